@@ -1,8 +1,6 @@
 """Outlier candidates and distribution checks built on the quintiles of duration and cost."""
 
-from functools import reduce
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from callsieve.functions.numbers import is_comparable, round_half_even
@@ -42,32 +40,25 @@ def quintiles_by_customer(detail: DataFrame) -> DataFrame:
     return quintiles(histogram(costs, ["customer_id"]), ["customer_id"])
 
 
-def _by_measure(choices: dict[str, Column], otherwise: Column) -> Column:
-    """Pick an expression by the row's ``column_name``."""
-    return reduce(
-        lambda rest, name: F.when(F.col("column_name") == name, choices[name]).otherwise(rest), choices, otherwise
-    )
-
-
 def outlier_candidate_rows(detail: DataFrame) -> DataFrame:
     """One row per record and measure whose value lies in a tail, with the bound that it passes."""
     records = materialize(detail.select("record_hash", "customer_id", *MEASURES))
     cuts = cut_points(measure_histogram(records))
-    unknown = F.lit(None).cast("double")
-    p20 = _by_measure({name: F.lit(points[0]) for name, points in cuts.items()}, unknown)
-    p80 = _by_measure({name: F.lit(points[-1]) for name, points in cuts.items()}, unknown)
-    is_low, is_high = F.col("value") < p20, F.col("value") > p80
-    return (
-        measure_values(records, "record_hash", "customer_id")
-        .where(is_low | is_high)
-        .select(
-            "record_hash",
-            "column_name",
-            "customer_id",
-            "value",
-            F.when(is_low, "lower").otherwise("upper").alias("tail"),
-            F.when(is_low, p20).otherwise(p80).alias("bound"),
+
+    def finding(name: str) -> Column:
+        value = F.col(name).cast("double")
+        p20, *_, p80 = (F.lit(cut).cast("double") for cut in cuts.get(name, (None, None)))
+        return F.struct(
+            F.lit(name).alias("column_name"),
+            value.alias("value"),
+            F.when(value < p20, "lower").when(value > p80, "upper").alias("tail"),
+            F.when(value < p20, p20).otherwise(p80).alias("bound"),
         )
+
+    return (
+        records.select("record_hash", "customer_id", F.inline(F.array(*map(finding, MEASURES))))
+        .where(F.col("tail").isNotNull())
+        .select("record_hash", "column_name", "customer_id", "value", "tail", "bound")
     )
 
 
@@ -97,8 +88,8 @@ def distribution_drift(baseline: DataFrame, delivery: DataFrame) -> DataFrame:
     old, new = concurrently(
         spark, lambda: materialize(measure_histogram(baseline)), lambda: materialize(measure_histogram(delivery))
     )
-    value = F.col("value")
-    value_band = _by_measure({name: band(value, cuts) for name, cuts in cut_points(old).items()}, F.lit(1))
+    value, cuts = F.col("value"), cut_points(old)
+    value_band = F.coalesce(*(F.when(F.col("column_name") == name, band(value, cuts.get(name, ()))) for name in MEASURES))
     counted = (
         old.withColumnRenamed("copies", "baseline_count")
         .unionByName(new.withColumnRenamed("copies", "new_count"), allowMissingColumns=True)
@@ -112,7 +103,7 @@ def distribution_drift(baseline: DataFrame, delivery: DataFrame) -> DataFrame:
     )
 
     def share(count: str) -> Column:
-        return (F.col(count) + 0.5) / (F.expr(f"sum({count}) OVER (PARTITION BY column_name)") + 0.5 * len(BANDS))
+        return (F.col(count) + 0.5) / F.sum(F.col(count) + 0.5).over(Window.partitionBy("column_name"))
 
     before, after = F.col("baseline_share"), F.col("new_share")
     return (

@@ -71,7 +71,8 @@ detail AS (
     FROM valid
     QUALIFY row_number() OVER (
         PARTITION BY record_hash
-        ORDER BY source_file, customer_id NULLS FIRST, call_id NULLS FIRST
+        ORDER BY source_file, [text IS NOT NULL FOR text IN
+            [destination_country, origin_country, call_type, customer_id, call_id]]
     ) = 1
 )"""
 

@@ -16,12 +16,16 @@ from callsieve.functions.csv_text import has_content, split_fields
 from callsieve.functions.reuse import built_once
 from callsieve.schema import RECORD_FIELDS
 from callsieve.sources.files import FileInfo, Location, exists, is_folder, list_files, literal
+from callsieve.sources.heads import can_read_heads, read_heads
 from callsieve.sources.tables import local_table
 from callsieve.workspace import materialize
 
 # Bounds the layouts that one scan broadcasts: a file name and ten integers each, under 100 MB.
 MAX_FILES_PER_SCAN = 250_000
 
+# The CSV parser fails on a line with more fields than this. Its default is only 20,480.
+_MAX_FIELDS_PER_LINE = 1_000_000
+
 _HIDDEN_PREFIXES = ("_", ".")
 
 
@@ -83,16 +87,20 @@ def read_headers(spark: SparkSession, batches: Sequence[FileInfo]) -> DataFrame:
 
     A batch without such a line has a null header and no columns.
     """
-    first_lines = (
+    first_lines = read_heads(spark, batches) if can_read_heads(batches) else _scan_for_headers(spark, batches)
+    return first_lines.withColumn("columns", _header_columns())
+
+
+def _scan_for_headers(spark: SparkSession, batches: Sequence[FileInfo]) -> DataFrame:
+    candidates = (
         read_lines(spark, batches)
         .where((F.col("block") == 0) & has_content(F.col("line")))
         .select("source_file", F.struct("sequence", "line").alias("candidate"))
     )
     return (
-        first_lines.unionByName(batch_table(spark, batches).select("source_file"), allowMissingColumns=True)
+        candidates.unionByName(batch_table(spark, batches).select("source_file"), allowMissingColumns=True)
         .groupBy("source_file")
         .agg(F.min("candidate")["line"].alias("header"))
-        .withColumn("columns", _header_columns())
     )
 
 
@@ -149,7 +157,8 @@ def _read_together(spark: SparkSession, batches: Sequence[FileInfo], with_cells:
     # One column more than is ever selected makes the parser pad and cut ragged lines by itself,
     # where it would otherwise raise and catch an error for each of them.
     schema = ", ".join(f"_{place} string" for place in range(1, width + 2))
-    cells = spark.read.csv([literal(batch.path) for batch in batches], schema, header=True, mode="PERMISSIVE")
+    paths = [literal(batch.path) for batch in batches]
+    cells = spark.read.csv(paths, schema, header=True, mode="PERMISSIVE", maxColumns=_MAX_FIELDS_PER_LINE)
 
     def pick(index: int, field: str) -> str:
         cases = "".join(f" WHEN {place} THEN _{place}" for place in places[index])
