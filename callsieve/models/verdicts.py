@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from callsieve.functions.numbers import finite
 from callsieve.functions.parsing import parse_code
 from callsieve.models.features import known_seconds, log_step, route, row_role, zone
-from callsieve.operators.cleaning import deduplicate, drop_negative_durations, normalize, with_derived_columns
+from callsieve.operators.cleaning import deduplicate, valid_records, with_derived_columns
 from callsieve.operators.quality import time_flags
 from callsieve.schema import RECORD_FIELDS
 from callsieve.workspace import materialize
@@ -27,8 +27,7 @@ def labelled_detail(reviewed: DataFrame) -> DataFrame:
     """
     verdict = parse_code("record_status")
     labelled = reviewed.withColumn("label", F.when(verdict == "REVIEW", 1).when(verdict == "OK", 0))
-    records = drop_negative_durations(normalize(labelled))
-    return with_derived_columns(deduplicate(records, F.max("label").alias("label")))
+    return with_derived_columns(deduplicate(valid_records(labelled), F.max("label").alias("label")))
 
 
 def _features() -> dict[str, Column]:

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from callsieve.functions import parsing
 from callsieve.functions.identity import fields_from_key, marker_bits, record_hash, record_key
 from callsieve.functions.reuse import built_once
+from callsieve.operators.spreading import spread_if_small
 from callsieve.schema import CRITICAL_FIELDS, DETAIL_SCHEMA, RAW_SCHEMA
 
 PARSERS = {
@@ -86,6 +87,14 @@ def drop_negative_durations(records: DataFrame) -> DataFrame:
     return records.where(F.coalesce("duration_seconds", F.lit(0)) >= 0)
 
 
+def valid_records(raw: DataFrame) -> DataFrame:
+    """The raw rows without a negative duration, normalized, repeats included.
+
+    The filter runs on the text, where it parses only the few durations that hold a minus sign.
+    """
+    return normalize(spread_if_small(raw).where(~is_discarded()))
+
+
 def deduplicate(records: DataFrame, *aggregates: Column, within: tuple[str, ...] = ()) -> DataFrame:
     """One row per record: the copy with the smallest ``source_file``.
 
@@ -120,12 +129,16 @@ def build_detail(records: DataFrame) -> DataFrame:
     The hash is added last, so it is computed once per kept record, and not at all if the caller
     does not select it.
     """
-    return with_derived_columns(deduplicate(drop_negative_durations(records))).select(*DETAIL_SCHEMA.names)
+    return _each_once(drop_negative_durations(records))
 
 
 def clean(raw: DataFrame) -> DataFrame:
     """The call detail of raw rows."""
-    return build_detail(normalize(raw))
+    return _each_once(valid_records(raw))
+
+
+def _each_once(records: DataFrame) -> DataFrame:
+    return with_derived_columns(deduplicate(records)).select(*DETAIL_SCHEMA.names)
 
 
 def discarded_rows(raw: DataFrame) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from callsieve.functions.identity import cost_from_key, record_hash, record_key
-from callsieve.operators.cleaning import drop_negative_durations, normalize
+from callsieve.operators.cleaning import valid_records
 from callsieve.workspace import materialize
 
 
@@ -28,7 +28,7 @@ def rerun_changes(raw: DataFrame, delivery: DataFrame) -> DataFrame:
     key = record_key()
     old, new = F.col("old_source_file"), F.col("new_source_file")
     return (
-        drop_negative_durations(normalize(rows))
+        valid_records(rows)
         .withColumns(key)
         .groupBy(*key)
         .agg(F.min(old).alias("old_source_file"), F.min(new).alias("new_source_file"))

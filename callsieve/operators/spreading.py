@@ -1,0 +1,20 @@
+"""Parallelism for deliveries that are too small to bring their own."""
+
+from pyspark.sql import DataFrame
+
+# A larger input has splits enough, and is never shuffled just to spread it.
+MAX_SPREAD_BYTES = 32 << 20
+
+# Less compressed input than this is not worth a task.
+MIN_BYTES_PER_TASK = 512 << 10
+
+
+def spread_if_small(raw: DataFrame) -> DataFrame:
+    """Deal the rows of a small input out evenly over the cores; return any other as it is.
+
+    One task reads a whole Parquet row group, which may be all of a small table, and cleaning a
+    row costs several times as much as moving it.
+    """
+    size = raw._jdf.queryExecution().analyzed().stats().sizeInBytes()
+    tasks = min(size // MIN_BYTES_PER_TASK, raw.sparkSession.sparkContext.defaultParallelism)
+    return raw.repartition(tasks) if tasks > 2 and size <= MAX_SPREAD_BYTES else raw

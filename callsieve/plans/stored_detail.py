@@ -7,14 +7,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from callsieve.operators.cleaning import (
-    clean,
-    deduplicate,
-    drop_negative_durations,
-    normalize,
-    parsed,
-    with_derived_columns,
-)
+from callsieve.operators.cleaning import clean, deduplicate, parsed, valid_records, with_derived_columns
 from callsieve.operators.redelivery import delivered_files
 from callsieve.schema import DETAIL_SCHEMA
 from callsieve.sinks.commits import AppendTable, KeyedTable
@@ -95,7 +88,7 @@ class ReplaceableDetail:
         self.table = KeyedTable(spark, folder, schema, ["record_hash", "source_file"])
 
     def load(self, raw: DataFrame) -> None:
-        copies = deduplicate(drop_negative_durations(normalize(raw)), within=("source_file",))
+        copies = deduplicate(valid_records(raw), within=("source_file",))
         incoming = with_derived_columns(copies).select(*DETAIL_SCHEMA.names)
         number = self.table.next_number()
         if number == 0:

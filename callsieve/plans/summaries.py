@@ -19,7 +19,6 @@ from callsieve.operators.traffic import hourly_sums
 from callsieve.plans.stored_detail import DetailLedger
 from callsieve.sinks.commits import KeyedTable
 from callsieve.sources.files import Location
-from callsieve.workspace import materialize
 
 
 class Summary(ABC):
@@ -112,5 +111,5 @@ class CustomerSessions(Summary):
             & (elapsed_seconds("last_start", "earliest") <= SESSION_GAP_SECONDS)
             & (elapsed_seconds("latest", "first_start") <= SESSION_GAP_SECONDS)
         )
-        reopened = materialize(self.table.read().join(spans, within_reach, "left_semi"))
+        reopened = self.table.read().join(spans, within_reach, "left_semi")
         self.table.commit(number, merge_sessions(reopened.unionByName(pieces)), removed=reopened)

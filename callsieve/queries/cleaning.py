@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from callsieve.operators import cleaning
+from callsieve.operators.spreading import spread_if_small
 from callsieve.schema import RECORD_FIELDS
 from callsieve.sinks.exports import publish_parquet
 from callsieve.sources.tables import read_raw_calls, read_table
@@ -109,7 +110,8 @@ NORMALIZE_RECORDS_SQL = f"{with_cleaned()} SELECT {FIELDS_SQL}, source_file FROM
 
 def record_hashes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The content hash of every raw row."""
-    return cleaning.with_record_hash(normalize_records(spark, data_dir)).select("source_file", "call_id", "record_hash")
+    records = cleaning.normalize(spread_if_small(read_raw_calls(spark, data_dir)))
+    return cleaning.with_record_hash(records).select("source_file", "call_id", "record_hash")
 
 
 RECORD_HASHES_SQL = f"{with_cleaned()} SELECT source_file, call_id, record_hash FROM typed"
