@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from callsieve.functions import parsing
 from callsieve.functions.identity import fields_from_key, marker_bits, record_hash, record_key
 from callsieve.functions.reuse import built_once
-from callsieve.operators.spreading import spread_if_small
+from callsieve.operators.sizes import spread_if_small
 from callsieve.schema import CRITICAL_FIELDS, DETAIL_SCHEMA, RAW_SCHEMA
 
 PARSERS = {
@@ -88,11 +88,14 @@ def drop_negative_durations(records: DataFrame) -> DataFrame:
 
 
 def valid_records(raw: DataFrame) -> DataFrame:
-    """The raw rows without a negative duration, normalized, repeats included.
+    """The raw rows without a negative duration, normalized, repeats included. Other columns stay.
 
-    The filter runs on the text, where it parses only the few durations that hold a minus sign.
+    The fields come out of a generator of one row, so each is parsed exactly once. From a plain
+    projection Spark would copy the parsers into every later filter, once per mention of a field.
     """
-    return normalize(spread_if_small(raw).where(~is_discarded()))
+    others = [name for name in raw.columns if name not in PARSERS]
+    fields = F.struct(*(parsed(field).alias(field) for field in PARSERS))
+    return drop_negative_durations(spread_if_small(raw).select(F.inline(F.array(fields)), *others))
 
 
 def deduplicate(records: DataFrame, *aggregates: Column, within: tuple[str, ...] = ()) -> DataFrame:

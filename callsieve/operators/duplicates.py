@@ -9,36 +9,26 @@ from pyspark.sql import functions as F
 
 from callsieve.functions.identity import NULL_MARKER
 from callsieve.functions.numbers import finite
-from callsieve.operators.cleaning import clean, is_discarded, normalize, parsed, with_record_hash
+from callsieve.operators.cleaning import clean, parsed, valid_records, with_record_hash
 from callsieve.operators.components import connected_components
+from callsieve.operators.joins import rows_sharing
 from callsieve.operators.quality import tally_by_file
 from callsieve.schema import RECORD_FIELDS
 from callsieve.workspace import materialize
 
 
-def _sharing(raw: DataFrame, *columns: Column) -> DataFrame:
-    """The valid raw rows that may share the values of ``columns`` with another row.
-
-    Rows are compared by a 64-bit fingerprint. A collision only lets a lone row through, which
-    the exact grouping afterwards leaves out.
-    """
-    marked = raw.withColumn("_fingerprint", F.xxhash64(*columns))
-    shared = materialize(marked.groupBy("_fingerprint").count().where(F.col("count") > 1).drop("count"))
-    return marked.join(shared, "_fingerprint", "left_semi").drop("_fingerprint").where(~is_discarded())
-
-
 def _hashed_call_id() -> Column:
     return F.nullif(parsed("call_id"), F.lit(NULL_MARKER))
 
 
 def _possible_repeats(raw: DataFrame) -> DataFrame:
-    return _sharing(raw, _hashed_call_id(), parsed("call_start"))
+    return rows_sharing(raw, _hashed_call_id(), parsed("call_start"))
 
 
 def _holdings(raw: DataFrame) -> DataFrame:
     """Per possibly repeated record and file that holds it: its ``copies`` there, and its ``kept_file``."""
     copies = (
-        with_record_hash(normalize(_possible_repeats(raw)))
+        with_record_hash(valid_records(_possible_repeats(raw)))
         .groupBy("record_hash", "source_file")
         .agg(F.count("*").alias("copies"))
     )
@@ -50,7 +40,7 @@ def duplicate_groups(raw: DataFrame) -> DataFrame:
     """Each valid record that came more than once: how often, in which files, in how many spellings."""
     spelled = _possible_repeats(raw).withColumn("spelling", F.to_json(F.array(*RECORD_FIELDS)))
     return (
-        with_record_hash(normalize(spelled))
+        with_record_hash(valid_records(spelled))
         .groupBy("record_hash")
         .agg(
             F.count("*").alias("copy_count"),
@@ -121,7 +111,7 @@ def call_id_conflicts(raw: DataFrame) -> DataFrame:
 
     differing = F.array(*(F.when(varies(field), field) for field in RECORD_FIELDS if field != "call_id"))
     return (
-        clean(_sharing(raw, _hashed_call_id()))
+        clean(rows_sharing(raw, _hashed_call_id()))
         .where(F.col("call_id").isNotNull())
         .groupBy("call_id")
         .agg(

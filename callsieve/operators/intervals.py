@@ -92,20 +92,29 @@ def session_pieces(detail: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) ->
     )
 
 
-def merge_sessions(pieces: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
-    """Join a customer's pieces or sessions wherever they overlap or lie at most a gap apart."""
+def with_sessions(pieces: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
+    """Number each customer's sessions in a column ``session``.
+
+    Pieces, which may be earlier sessions, share a number if they overlap or lie at most a gap apart.
+    """
     in_order = Window.partitionBy("customer_id").orderBy("first_start", "last_start")
     reach = F.max("last_start").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     opens_session = elapsed_seconds(reach, "first_start") > gap_seconds
-    return (
-        pieces.withColumn("opens_session", opens_session)
-        .withColumn("session", F.count_if("opens_session").over(in_order))
-        .groupBy("customer_id", "session")
-        .agg(
-            F.min("first_start").alias("first_start"),
-            F.max("last_start").alias("last_start"),
-            F.sum("total_calls").alias("total_calls"),
-            F.sum("international_calls").alias("international_calls"),
-        )
-        .drop("session")
-    )
+    marked = pieces.withColumn("opens_session", opens_session)
+    return marked.withColumn("session", F.count_if("opens_session").over(in_order)).drop("opens_session")
+
+
+def session_figures() -> dict[str, Column]:
+    """The aggregates that make one session of its pieces."""
+    return {
+        "first_start": F.min("first_start"),
+        "last_start": F.max("last_start"),
+        "total_calls": F.sum("total_calls"),
+        "international_calls": F.sum("international_calls"),
+    }
+
+
+def merge_sessions(pieces: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
+    """One row per customer and session of ``pieces``."""
+    figures = (figure.alias(name) for name, figure in session_figures().items())
+    return with_sessions(pieces, gap_seconds).groupBy("customer_id", "session").agg(*figures).drop("session")

@@ -1,13 +1,43 @@
-"""Joins on grouping keys."""
+"""Joins on grouping keys, and a self-join that hot keys cannot overload."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from callsieve.workspace import materialize
 
-def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """Join on equal ``keys``, null being equal to null. The result has the left side's keys."""
+# A key with more rows than this is hot.
+HOT_KEY_ROWS = 10_000
+
+# Bounds the broadcast of hot keys to 8 MB. A key that misses the list has under a millionth of the rows.
+MAX_HOT_KEYS = 1_000_000
+
+
+def join_on(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner", also: Sequence[Column] = ()
+) -> DataFrame:
+    """Join on equal ``keys``, null being equal to null, and ``also`` on further conditions.
+
+    The result has the left side's keys.
+    """
     aliases = {key: f"_right_{key}" for key in keys}
-    condition = [F.col(key).eqNullSafe(F.col(alias)) for key, alias in aliases.items()]
-    return left.join(right.withColumnsRenamed(aliases), condition, how).drop(*aliases.values())
+    conditions = [*(F.col(key).eqNullSafe(F.col(alias)) for key, alias in aliases.items()), *also]
+    return left.join(right.withColumnsRenamed(aliases), conditions, how).drop(*aliases.values())
+
+
+def rows_sharing(frame: DataFrame, *columns: Column) -> DataFrame:
+    """The rows that may share the values of ``columns`` with another row.
+
+    Rows are compared by a 64-bit fingerprint, so a lone row may slip through but none that has a
+    partner is lost. The rows of hot fingerprints bypass the join, which would send all of them
+    to one task, and stay in the partitions in which they were read.
+    """
+    marked = frame.withColumn("_fingerprint", F.xxhash64(*columns))
+    shared = materialize(marked.groupBy("_fingerprint").count().where(F.col("count") > 1))
+    hot = shared.where(F.col("count") > HOT_KEY_ROWS)
+    if hot.isEmpty():
+        return marked.join(shared, "_fingerprint", "left_semi").drop("_fingerprint")
+    hottest = F.broadcast(hot.orderBy(F.desc("count"), "_fingerprint").limit(MAX_HOT_KEYS))
+    ordinary = marked.join(hottest, "_fingerprint", "left_anti").join(shared, "_fingerprint", "left_semi")
+    return ordinary.unionByName(marked.join(hottest, "_fingerprint", "left_semi")).drop("_fingerprint")

@@ -1,4 +1,4 @@
-"""Parallelism for deliveries that are too small to bring their own."""
+"""Choices that depend on how large an input is."""
 
 from pyspark.sql import DataFrame
 
@@ -9,12 +9,17 @@ MAX_SPREAD_BYTES = 32 << 20
 MIN_BYTES_PER_TASK = 512 << 10
 
 
+def estimated_bytes(frame: DataFrame) -> int:
+    """Spark's estimate of the frame's size, which costs no job. For a scan it is the size of the files."""
+    return frame._jdf.queryExecution().analyzed().stats().sizeInBytes()
+
+
 def spread_if_small(raw: DataFrame) -> DataFrame:
     """Deal the rows of a small input out evenly over the cores; return any other as it is.
 
     One task reads a whole Parquet row group, which may be all of a small table, and cleaning a
     row costs several times as much as moving it.
     """
-    size = raw._jdf.queryExecution().analyzed().stats().sizeInBytes()
+    size = estimated_bytes(raw)
     tasks = min(size // MIN_BYTES_PER_TASK, raw.sparkSession.sparkContext.defaultParallelism)
     return raw.repartition(tasks) if tasks > 2 and size <= MAX_SPREAD_BYTES else raw

@@ -6,7 +6,7 @@ from pyspark.sql.types import StructType
 
 from callsieve.operators.cleaning import clean
 from callsieve.schema import DETAIL_SCHEMA
-from callsieve.sinks.commits import KeyedTable
+from callsieve.sinks.commits import INSERT, UPSERT, KeyedTable
 from callsieve.sources.files import Location
 
 # Switches reuse their ids, so it takes the start as well to name a call.
@@ -38,8 +38,8 @@ class CallVersions:
         if number > 0:
             version = F.struct("ingestion_date", "record_hash")
             stored = self.read().select(*CALL_KEY, version.alias("stored"))
-            is_newer = F.col("stored").isNull() | (version > F.col("stored"))
-            changes = changes.join(stored, list(CALL_KEY), "left").where(is_newer)
+            change = F.when(F.col("stored").isNull(), INSERT).when(version > F.col("stored"), UPSERT)
+            changes = changes.join(stored, list(CALL_KEY), "left").withColumn("change", change).dropna(subset="change")
         self.table.commit(number, changes)
 
     def read(self) -> DataFrame:

@@ -7,16 +7,27 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from callsieve.operators.cleaning import clean, deduplicate, parsed, valid_records, with_derived_columns
+from callsieve.functions.identity import record_key
+from callsieve.operators.cleaning import (
+    clean,
+    deduplicate,
+    parsed,
+    valid_records,
+    with_derived_columns,
+    with_record_hash,
+)
 from callsieve.operators.redelivery import delivered_files
-from callsieve.schema import DETAIL_SCHEMA
-from callsieve.sinks.commits import AppendTable, KeyedTable
+from callsieve.operators.sizes import estimated_bytes
+from callsieve.schema import DETAIL_SCHEMA, RAW_SCHEMA
+from callsieve.sinks.commits import DELETE, INSERT, UPSERT, AppendTable, KeyedTable
 from callsieve.sources.files import Location, exists
 from callsieve.sources.tables import read_parquet
 from callsieve.workspace import concurrently, materialize
 
-# A delivery with more dates than this is compared with the whole stored table.
-_MAX_PRUNING_DATES = 2_000
+# A delivery is compared with the whole stored table if that is smaller than this, or if the
+# delivery has more dates than this.
+MIN_PRUNING_BYTES = 64 << 20
+MAX_PRUNING_DATES = 2_000
 
 
 def _on_dates_of(raw: DataFrame, stored: DataFrame) -> DataFrame:
@@ -25,8 +36,10 @@ def _on_dates_of(raw: DataFrame, stored: DataFrame) -> DataFrame:
     The date is part of the hash, so no other row can match. As a list of literals the filter
     reaches the Parquet reader, which skips the folders or pages of all other dates.
     """
-    dates = raw.select(parsed("ingestion_date").cast("string").alias("date")).distinct().take(_MAX_PRUNING_DATES + 1)
-    if len(dates) > _MAX_PRUNING_DATES:
+    if estimated_bytes(stored) < MIN_PRUNING_BYTES:
+        return stored
+    dates = raw.select(parsed("ingestion_date").cast("string").alias("date")).distinct().take(MAX_PRUNING_DATES + 1)
+    if len(dates) > MAX_PRUNING_DATES:
         return stored
     known = ", ".join(f"DATE '{row.date}'" for row in dates if row.date is not None)
     is_undated = F.col("ingestion_date").isNull()
@@ -51,7 +64,9 @@ class MergedDetail:
         number, changes = self.table.next_number(), clean(raw)
         if number > 0:
             keepers = _on_dates_of(raw, self.read()).select("record_hash", F.col("source_file").alias("kept_file"))
-            changes = changes.join(keepers, "record_hash", "left").where("kept_file IS NULL OR source_file < kept_file")
+            kept_file = F.col("kept_file")
+            change = F.when(kept_file.isNull(), INSERT).when(F.col("source_file") < kept_file, UPSERT)
+            changes = changes.join(keepers, "record_hash", "left").withColumn("change", change).dropna(subset="change")
         self.table.commit(number, changes.sortWithinPartitions("ingestion_date"))
 
     def read(self) -> DataFrame:
@@ -88,32 +103,34 @@ class ReplaceableDetail:
         self.table = KeyedTable(spark, folder, schema, ["record_hash", "source_file"])
 
     def load(self, raw: DataFrame) -> None:
-        copies = deduplicate(valid_records(raw), within=("source_file",))
-        incoming = with_derived_columns(copies).select(*DETAIL_SCHEMA.names)
-        number = self.table.next_number()
+        number, incoming = self.table.next_number(), deduplicate(valid_records(raw), within=("source_file",))
         if number == 0:
-            self.table.commit(number, self._mark_kept(incoming))
+            self.table.commit(number, self._as_stored(incoming))
             return
 
-        stored = self.table.read().drop("is_kept")
+        stored = self.table.read()
         files = delivered_files(raw)
         arrived, withdrawn = concurrently(
             raw.sparkSession,
-            lambda: materialize(incoming),
+            lambda: materialize(with_record_hash(incoming)),
             lambda: materialize(stored.join(files, "source_file", "left_semi").select(*self.table.keys)),
         )
         affected = arrived.select("record_hash").union(withdrawn.select("record_hash"))
         remaining = stored.join(affected, "record_hash", "left_semi").join(files, "source_file", "left_anti")
-        self.table.commit(number, self._mark_kept(remaining.unionByName(arrived)), removed=withdrawn)
+        copies = remaining.select(*arrived.columns, F.lit(UPSERT).alias("change")).unionByName(
+            arrived.withColumn("change", F.lit(INSERT))
+        )
+        deletions = withdrawn.withColumn("change", F.lit(DELETE))
+        self.table.commit(number, self._as_stored(copies).unionByName(deletions, allowMissingColumns=True))
 
     def read(self) -> DataFrame:
         return self.table.read().where("is_kept").drop("is_kept")
 
     @staticmethod
-    def _mark_kept(copies: DataFrame) -> DataFrame:
+    def _as_stored(copies: DataFrame) -> DataFrame:
         # The window sees one row per file, however often the record comes.
-        place = F.row_number().over(Window.partitionBy("record_hash").orderBy("source_file"))
-        return copies.withColumn("is_kept", place == 1)
+        place = F.row_number().over(Window.partitionBy(*record_key().values()).orderBy("source_file"))
+        return with_derived_columns(copies.withColumn("is_kept", place == 1))
 
 
 class DatedDetail:
@@ -141,5 +158,6 @@ class DatedDetail:
 
     def _append(self, detail: DataFrame) -> None:
         # Rebalancing gives a small date one file and splits a large date over many tasks.
-        balanced = detail.hint("rebalance", "ingestion_date")
-        balanced.write.partitionBy("ingestion_date").parquet(self.folder, mode="append")
+        # The derived columns are left behind, since the hash would be most of what is shuffled.
+        balanced = with_derived_columns(detail.select(*RAW_SCHEMA.names).hint("rebalance", "ingestion_date"))
+        balanced.select(*DETAIL_SCHEMA.names).write.partitionBy("ingestion_date").parquet(self.folder, mode="append")

@@ -6,18 +6,24 @@ A summary has one commit for each commit of the ledger. Whatever stopped an earl
 
 from abc import ABC, abstractmethod
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from callsieve.functions.times import elapsed_seconds
 from callsieve.functions.totals import SUM_COLUMNS, SUM_SCHEMA, rounded_totals
 from callsieve.operators.customers import customer_sums
-from callsieve.operators.intervals import SESSION_GAP_SECONDS, merge_sessions, session_pieces
+from callsieve.operators.intervals import (
+    SESSION_GAP_SECONDS,
+    merge_sessions,
+    session_figures,
+    session_pieces,
+    with_sessions,
+)
 from callsieve.operators.joins import join_on
 from callsieve.operators.traffic import hourly_sums
 from callsieve.plans.stored_detail import DetailLedger
-from callsieve.sinks.commits import KeyedTable
+from callsieve.sinks.commits import DELETE, INSERT, KeyedTable
 from callsieve.sources.files import Location
 
 
@@ -97,10 +103,11 @@ class CustomerSessions(Summary):
 
     def _apply(self, added: DataFrame, number: int) -> None:
         pieces = session_pieces(added)
-        if self.table.next_number() == 0:
-            self.table.commit(number, merge_sessions(pieces))
-            return
+        is_first = self.table.next_number() == 0
+        self.table.commit(number, merge_sessions(pieces) if is_first else self._changes(self._near(added), pieces))
 
+    def _near(self, added: DataFrame) -> DataFrame:
+        """The stored sessions that come within a gap of the span of their customer's added calls."""
         spans = (
             added.where(F.col("customer_id").isNotNull())
             .groupBy(F.col("customer_id").alias("caller"))
@@ -111,5 +118,21 @@ class CustomerSessions(Summary):
             & (elapsed_seconds("last_start", "earliest") <= SESSION_GAP_SECONDS)
             & (elapsed_seconds("latest", "first_start") <= SESSION_GAP_SECONDS)
         )
-        reopened = self.table.read().join(spans, within_reach, "left_semi")
-        self.table.commit(number, merge_sessions(reopened.unionByName(pieces)), removed=reopened)
+        return self.table.read().join(spans, within_reach, "left_semi")
+
+    @staticmethod
+    def _changes(stored: DataFrame, pieces: DataFrame) -> DataFrame:
+        """For each session with a new piece: its insertion, and the deletion of the stored ones in it."""
+        change = F.col("change")
+        parts = stored.withColumn("change", F.lit(DELETE)).unionByName(pieces.withColumn("change", F.lit(INSERT)))
+        session = Window.partitionBy("customer_id", "session")
+        whole = F.struct(*(figure.over(session).alias(name) for name, figure in session_figures().items()))
+        first_new_start = F.min(F.when(change == INSERT, F.col("first_start"))).over(session)
+        figures = {name: F.when(change == INSERT, F.col("whole")[name]).otherwise(F.col(name)) for name in session_figures()}
+        return (
+            with_sessions(parts)
+            .withColumns({"whole": whole, "first_new_start": first_new_start})
+            .where(F.col("first_new_start").isNotNull())
+            .where((change == DELETE) | (F.col("first_start") == F.col("first_new_start")))
+            .withColumns(figures)
+        )

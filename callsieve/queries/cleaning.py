@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from callsieve.operators import cleaning
-from callsieve.operators.spreading import spread_if_small
+from callsieve.operators.sizes import spread_if_small
 from callsieve.schema import RECORD_FIELDS
 from callsieve.sinks.exports import publish_parquet
 from callsieve.sources.tables import read_raw_calls, read_table

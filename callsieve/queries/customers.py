@@ -3,7 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from callsieve.operators import customers
+from callsieve.operators.cleaning import clean, parsed
 from callsieve.queries.cleaning import silver_detail, with_cleaned
+from callsieve.sources.tables import read_raw_calls
 
 
 def cost_sum_sql(condition: str = "true", over: str = "") -> str:
@@ -65,7 +67,9 @@ FROM totals, cuts
 
 def top_customers_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten customers with the highest international spend toward each country."""
-    return customers.top_customers_by_country(silver_detail(spark, data_dir))
+    # No copy of a domestic call is international, so those rows need not be cleaned.
+    is_domestic = parsed("origin_country").eqNullSafe(parsed("destination_country"))
+    return customers.top_customers_by_country(clean(read_raw_calls(spark, data_dir).where(~is_domestic)))
 
 
 TOP_CUSTOMERS_BY_COUNTRY_SQL = f"""{with_cleaned()},

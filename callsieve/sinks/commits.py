@@ -7,7 +7,7 @@ update writes only what changes. Stored files are never rewritten. One writer at
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -15,6 +15,9 @@ from callsieve.operators.joins import join_on
 from callsieve.sources.files import Location, child, find_files, literal, total_bytes
 from callsieve.sources.tables import local_table
 
+# What a row of a commit does to its key. An insert promises that the key is not in the table.
+INSERT, UPSERT, DELETE = "insert", "upsert", "delete"
+
 
 class AppendTable:
     """A table to which each commit adds rows."""
@@ -76,40 +79,43 @@ class KeyedTable(AppendTable):
     def __init__(self, spark: SparkSession, folder: Location, schema: StructType, keys: Sequence[str]):
         super().__init__(spark, folder, schema)
         self.keys = list(keys)
-        self._stored_schema = StructType(list(schema)).add("_commit", "long").add("_removed", "boolean")
-
-    def commit(self, number: int, rows: DataFrame, removed: DataFrame | None = None) -> None:
-        """Remove the keys of ``removed``, then insert or replace ``rows``, all as commit ``number``."""
-        changes = rows.select(*self.schema.names, F.lit(False).alias("_removed"))
-        if removed is not None:
-            removals = removed.select(*self.keys, F.lit(True).alias("_removed"))
-            changes = changes.unionByName(removals, allowMissingColumns=True)
-        self._write("commit", number, changes.withColumn("_commit", F.lit(number).cast("long")))
+        self._stored_schema = StructType(list(schema)).add("change", "string").add("commit", "long")
+
+    def commit(self, number: int, rows: DataFrame) -> None:
+        """Apply ``rows`` as commit ``number``. They are upserts, unless a column ``change`` says otherwise."""
+        self._write_changes("commit", number, rows)
         if self._snapshot_is_due():
             self.snapshot()
 
     def read(self, through: int | None = None) -> DataFrame:
-        """The table's rows, now or as they were after commit ``through``."""
+        """The table's rows, now or as they were after commit ``through``.
+
+        A row holds until a later commit upserts or deletes its key. Inserts take no part in that
+        join, so a table that mostly grows is read without being shuffled.
+        """
         folders = self._live_folders(through)
-        rows = self._read(folders[:1], self._stored_schema)
+        rows = self._read(folders, self._stored_schema).where(F.col("change") != DELETE)
         if len(folders) > 1:
-            changes = self._read(folders[1:], self._stored_schema)
-            newest_first = Window.partitionBy(*self.keys).orderBy(F.desc("_commit"), "_removed")
-            newest = changes.withColumn("_age", F.row_number().over(newest_first)).where("_age = 1 AND NOT _removed")
-            untouched = join_on(rows, changes.select(*self.keys), self.keys, "left_anti")
-            rows = untouched.union(newest.drop("_age"))
+            replacements = self._read(folders[1:], self._stored_schema).where(F.col("change") != INSERT)
+            ended = replacements.groupBy(*self.keys).agg(F.max("commit").alias("ended_by"))
+            rows = join_on(rows, ended, self.keys, "left_anti", also=[F.col("commit") < F.col("ended_by")])
         return rows.select(*self.schema.names)
 
     def snapshot(self) -> None:
         """Write the table's rows as a new base."""
         if len(self._live_folders()) > 1:
-            self._write("snapshot", self.numbers()[-1], self.read())
+            self._write_changes("snapshot", self.numbers()[-1], self.read())
 
     def superseded_folders(self) -> list[str]:
         """The folders that reads of the present table no longer use, for a retention job to drop."""
         base = max(self._complete("snapshot"), default=-1)
         return [self._path(kind, n) for kind in ("commit", "snapshot") for n in self._complete(kind) if n < base]
 
+    def _write_changes(self, kind: str, number: int, rows: DataFrame) -> None:
+        change = F.col("change") if "change" in rows.columns else F.lit(UPSERT)
+        marked = rows.withColumns({"change": change, "commit": F.lit(number).cast("long")})
+        self._write(kind, number, marked.select(*self._stored_schema.names))
+
     def _live_folders(self, through: int | None = None) -> list[str]:
         """The base, then the commits after it."""
         snapshots, commits = (

@@ -65,7 +65,9 @@ def batch_table(spark: SparkSession, batches: Sequence[FileInfo]) -> DataFrame:
 
 def _source_file() -> Column:
     """The name of a row's file. Spark's metadata has it percent-encoded, but with plus signs as they are."""
-    return F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B"))).alias("source_file")
+    name = F.col("_metadata.file_name")
+    decoded = F.url_decode(F.replace(name, F.lit("+"), F.lit("%2B")))
+    return F.when(name.contains("%"), decoded).otherwise(name).alias("source_file")
 
 
 def read_lines(spark: SparkSession, batches: Sequence[FileInfo]) -> DataFrame:
@@ -148,24 +150,24 @@ def read_batches(spark: SparkSession, batches: Sequence[FileInfo], with_cells: b
 
 def _read_together(spark: SparkSession, batches: Sequence[FileInfo], with_cells: bool) -> Delivery:
     headers = materialize(read_headers(spark, batches))
-    layouts = headers.select("source_file", field_positions().alias("positions"), F.size("columns").alias("width"))
-    *places, widest = layouts.selectExpr(
-        *(f"sort_array(collect_set(positions[{index}]))" for index in range(len(RECORD_FIELDS))), "max(width)"
-    ).first()
-    width = widest if with_cells else max((place for used in places for place in used), default=0)
+    layouts = headers.select("source_file", field_positions().alias("positions"))
+    last_needed = F.size("columns") if with_cells else F.array_max(field_positions())
+    width = headers.agg(F.max(last_needed)).first()[0] or 1
 
     # One column more than is ever selected makes the parser pad and cut ragged lines by itself,
     # where it would otherwise raise and catch an error for each of them.
-    schema = ", ".join(f"_{place} string" for place in range(1, width + 2))
+    schema = ", ".join(f"_{place} string" for place in range(width + 1))
     paths = [literal(batch.path) for batch in batches]
-    cells = spark.read.csv(paths, schema, header=True, mode="PERMISSIVE", maxColumns=_MAX_FIELDS_PER_LINE)
+    lines = spark.read.csv(paths, schema, header=True, mode="PERMISSIVE", maxColumns=_MAX_FIELDS_PER_LINE)
+    rows = (
+        lines.select(_source_file(), F.array(*lines.columns[:width]).alias("cells"))
+        .join(F.broadcast(layouts), "source_file", "left")
+        .select(*_fields_from_cells(), "source_file", "cells")
+    )
+    return Delivery(rows if with_cells else rows.drop("cells"), headers)
 
-    def pick(index: int, field: str) -> str:
-        cases = "".join(f" WHEN {place} THEN _{place}" for place in places[index])
-        return f"CASE positions[{index}]{cases} END AS {field}" if cases else f"CAST(NULL AS STRING) AS {field}"
 
-    columns = [*(pick(index, field) for index, field in enumerate(RECORD_FIELDS)), "source_file"]
-    if with_cells:
-        columns.append(f"CAST(array({', '.join(cells.columns[:-1])}) AS ARRAY<STRING>) AS cells")
-    rows = cells.select("*", _source_file()).join(F.broadcast(layouts), "source_file", "left")
-    return Delivery(rows.selectExpr(*columns), headers)
+@built_once
+def _fields_from_cells() -> tuple[Column, ...]:
+    positions = F.col("positions")
+    return tuple(F.try_element_at("cells", positions[index]).alias(field) for index, field in enumerate(RECORD_FIELDS))

@@ -10,7 +10,7 @@ import pytest
 from callsieve.operators.components import connected_components
 from callsieve.operators.quantiles import histogram, quintiles
 from callsieve.operators.running import running_totals
-from callsieve.operators.trimming import trim
+from callsieve.operators.trimming import MAX_VALUES_PER_TASK, trim
 from callsieve.sources.tables import local_table
 from tests.support import assert_same_rows, rows_of
 
@@ -78,7 +78,9 @@ def trimmed_by_hand(values: list[float]) -> tuple:
         left, removals = inside, removals + 1
 
 
-def test_trimming_goes_on_until_every_group_has_settled(spark):
+@pytest.mark.parametrize("values_per_task", [0, MAX_VALUES_PER_TASK])
+def test_trimming_goes_on_until_every_group_has_settled(spark, monkeypatch, values_per_task):
+    monkeypatch.setattr("callsieve.operators.trimming.MAX_VALUES_PER_TASK", values_per_task)
     rng = random.Random(3)
     groups = {
         None: [rng.lognormvariate(0, 2) * rng.choice([1, 1, -1]) for _ in range(2_000)],

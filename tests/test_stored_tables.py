@@ -1,5 +1,6 @@
 """Tables that are updated delivery by delivery: commits, crashes and repeated loads."""
 
+from collections.abc import Iterable
 from datetime import date
 from pathlib import Path
 
@@ -10,7 +11,7 @@ from callsieve.operators.cleaning import clean
 from callsieve.plans.call_versions import CallVersions
 from callsieve.plans.stored_detail import DatedDetail, DetailLedger, MergedDetail, ReplaceableDetail
 from callsieve.plans.summaries import CustomerTotals
-from callsieve.sinks.commits import KeyedTable
+from callsieve.sinks.commits import DELETE, INSERT, UPSERT, KeyedTable
 from callsieve.sources.tables import local_table
 from tests.odd_tables import odd_rows
 from tests.support import assert_same_rows, call, raw_frame, rows_of
@@ -23,9 +24,16 @@ def table(spark, tmp_path):
     return KeyedTable(spark, tmp_path / "table [1]", StructType.fromDDL(PAIRS), ["key"])
 
 
-def commit(table: KeyedTable, rows: dict, removed: list | None = None) -> None:
-    removals = None if removed is None else local_table(table.spark, [(key,) for key in removed], "key string")
-    table.commit(table.next_number(), local_table(table.spark, rows.items(), PAIRS), removals)
+def commit(table: KeyedTable, rows: dict, removed: Iterable = (), change: str = UPSERT) -> None:
+    changes = [(key, value, change) for key, value in rows.items()] + [(key, None, DELETE) for key in removed]
+    table.commit(table.next_number(), local_table(table.spark, changes, f"{PAIRS}, change string"))
+
+
+def test_a_key_can_be_deleted_and_inserted_again_in_one_commit_or_in_two(table):
+    commit(table, {"a": 1, "b": 2}, change=INSERT)
+    commit(table, {"a": 10, "c": 3}, removed=["a", "b"], change=INSERT)
+    commit(table, {"b": 20}, change=INSERT)
+    assert_same_rows(rows_of(table.read()), {"a": 10, "b": 20, "c": 3}.items())
 
 
 def test_commits_insert_replace_and_remove_keys(table):
