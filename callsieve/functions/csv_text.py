@@ -5,6 +5,9 @@ import re
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# The separators that a drifted batch may use, the standard one first.
+DELIMITERS = (",", ";", "\t", "|")
+
 # Between double quotes, a backslash escapes the next character. An open quote runs to the end.
 _QUOTED_TEXT = r'"((?:[^"\\]++|\\.?)*+)"?'
 
@@ -33,3 +36,8 @@ def split_fields(line: Column, separator: str = ",") -> Column:
         return F.when(text.startswith('"'), F.regexp_replace(inner, r'\\(["\\])', "$1")).otherwise(text)
 
     return F.when(line.contains('"'), F.transform(written, unquote)).otherwise(F.split(line, mark))
+
+
+def split_at_delimiter(line: Column, delimiter: Column) -> Column:
+    """``split_fields`` with a separator that varies from row to row, among ``DELIMITERS``."""
+    return F.coalesce(*(F.when(delimiter == mark, split_fields(line, mark)) for mark in DELIMITERS))

@@ -33,11 +33,6 @@ def usage_sums(finite_costs_only: bool = False) -> tuple[Column, ...]:
     )
 
 
-def merged_sums() -> list[Column]:
-    """Aggregates that add up rows of ``SUM_COLUMNS``."""
-    return [F.sum(name).alias(name) for name in SUM_COLUMNS]
-
-
 def rounded_cost(millionths: Column, rest: Column) -> Column:
     """A summed cost to two decimals, halves away from zero; null if no cost was known."""
     return F.round(millionths / _MILLION + rest, 2)

@@ -8,13 +8,11 @@ alike, as starts and ends do, the column's name and its usual place decide.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from callsieve.functions.csv_text import has_content, split_fields
+from callsieve.functions.csv_text import DELIMITERS, has_content, split_at_delimiter
 from callsieve.schema import RECORD_FIELDS
 from callsieve.sources.landing import field_positions
 from callsieve.workspace import materialize
 
-DELIMITERS = (",", ";", "\t", "|")
-
 # A field is only suggested for a column whose shapes match it at least this well, from 0 to 1.
 MIN_CONTENT_MATCH = 0.5
 
@@ -28,10 +26,6 @@ def _shape(text: Column) -> Column:
     return F.regexp_replace(F.upper(F.trim(text)), "[0-9]", "9")
 
 
-def _split(line: Column) -> Column:
-    return F.coalesce(*(F.when(F.col("delimiter") == mark, split_fields(line, mark)) for mark in DELIMITERS))
-
-
 def _file_layouts(headers: DataFrame) -> DataFrame:
     """Per batch with content: its likeliest ``delimiter``, and the ``positions`` of the fields that are read now."""
     header = F.col("header")
@@ -41,18 +35,20 @@ def _file_layouts(headers: DataFrame) -> DataFrame:
     )
     return (
         headers.where(header.isNotNull())
-        .select("source_file", "header", field_positions().alias("positions"), F.greatest(*votes)["mark"].alias("delimiter"))
-        .withColumn("names", _split(header))
+        .select("source_file", "header", field_positions().alias("positions"))
+        .withColumn("delimiter", F.greatest(*votes)["mark"])
+        .withColumn("names", split_at_delimiter(header, F.col("delimiter")))
     )
 
 
 def _column_shapes(layouts: DataFrame, lines: DataFrame) -> DataFrame:
     """How many values of each shape each column of each file has, the first line apart."""
+    line_shapes = split_at_delimiter(_shape(F.col("line")), F.col("delimiter"))
     cells = (
         lines.where(has_content(F.col("line")))
         .join(layouts.select("source_file", "header", "delimiter"), "source_file")
         .where(F.col("line") != F.col("header"))
-        .select("source_file", F.posexplode(_split(_shape(F.col("line")))).alias("index", "shape"))
+        .select("source_file", F.posexplode(line_shapes).alias("index", "shape"))
     )
     return (
         cells.groupBy("source_file", (F.col("index") + 1).alias("column_position"), F.trim("shape").alias("shape"))

@@ -21,14 +21,15 @@ def _hashed_call_id() -> Column:
     return F.nullif(parsed("call_id"), F.lit(NULL_MARKER))
 
 
-def _possible_repeats(raw: DataFrame) -> DataFrame:
+def possible_repeats(raw: DataFrame) -> DataFrame:
+    """The raw rows that may share their call id and start with another row. All copies and versions do."""
     return rows_sharing(raw, _hashed_call_id(), parsed("call_start"))
 
 
 def _holdings(raw: DataFrame) -> DataFrame:
     """Per possibly repeated record and file that holds it: its ``copies`` there, and its ``kept_file``."""
     copies = (
-        with_record_hash(valid_records(_possible_repeats(raw)))
+        with_record_hash(valid_records(possible_repeats(raw)))
         .groupBy("record_hash", "source_file")
         .agg(F.count("*").alias("copies"))
     )
@@ -38,7 +39,7 @@ def _holdings(raw: DataFrame) -> DataFrame:
 
 def duplicate_groups(raw: DataFrame) -> DataFrame:
     """Each valid record that came more than once: how often, in which files, in how many spellings."""
-    spelled = _possible_repeats(raw).withColumn("spelling", F.to_json(F.array(*RECORD_FIELDS)))
+    spelled = possible_repeats(raw).withColumn("spelling", F.to_json(F.array(*RECORD_FIELDS)))
     return (
         with_record_hash(valid_records(spelled))
         .groupBy("record_hash")
@@ -128,7 +129,7 @@ def redelivered_charges(raw: DataFrame) -> DataFrame:
     """The calls that are in the detail under several ingestion dates, and the cost counted in excess."""
     call = [field for field in RECORD_FIELDS if field != "ingestion_date"]
     return (
-        clean(_possible_repeats(raw))
+        clean(possible_repeats(raw))
         .where(F.col("call_id").isNotNull())
         .groupBy(*call)
         .agg(

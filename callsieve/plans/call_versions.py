@@ -1,30 +1,15 @@
 """A stored table of each call's current version, kept while corrections and redeliveries arrive."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from callsieve.operators.cleaning import clean
+from callsieve.operators.versions import CALL_KEY, VERSION_COLUMNS, latest_versions
 from callsieve.schema import DETAIL_SCHEMA
 from callsieve.sinks.commits import INSERT, UPSERT, KeyedTable
 from callsieve.sources.files import Location
 
-# Switches reuse their ids, so it takes the start as well to name a call.
-CALL_KEY = ("call_id", "call_start")
-VERSION_COLUMNS = (*CALL_KEY, "record_hash", "customer_id", "duration_seconds", "cost_usd", "ingestion_date")
-
-
-def latest_versions(detail: DataFrame) -> DataFrame:
-    """Each call's record with the latest ingestion date, null being oldest; ties go to the greatest hash."""
-    # Spark applies the limit on the rank before the shuffle too, so a much-corrected call stays small.
-    newest_first = Window.partitionBy("call_start", "call_id").orderBy(F.desc("ingestion_date"), F.desc("record_hash"))
-    return (
-        detail.where(F.col("call_id").isNotNull() & F.col("call_start").isNotNull())
-        .withColumn("age", F.row_number().over(newest_first))
-        .where(F.col("age") == 1)
-        .select(*VERSION_COLUMNS)
-    )
-
 
 class CallVersions:
     """One row per call. An old version that arrives late never displaces a newer one."""

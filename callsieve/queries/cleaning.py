@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from callsieve.operators import cleaning
+from callsieve.operators import cleaning, repairs
 from callsieve.operators.sizes import spread_if_small
 from callsieve.schema import RECORD_FIELDS
 from callsieve.sinks.exports import publish_parquet
@@ -135,3 +135,20 @@ QUARANTINE_DISCARDED_RECORDS_SQL = f"""{with_cleaned()}
 SELECT written.*, duration_seconds AS parsed_duration_seconds, 'negative_duration' AS reason
 FROM typed WHERE duration_seconds < 0
 """
+
+
+def repair_negative_durations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The discarded rows that their own start and end can mend, ready to be loaded again."""
+    return repairs.repaired_durations(read_raw_calls(spark, data_dir))
+
+
+REPAIR_NEGATIVE_DURATIONS_SQL = f"""{with_cleaned()},
+discarded AS (
+    SELECT written.*, duration_seconds AS delivered_duration, date_diff('second', call_start, call_end) AS elapsed
+    FROM typed WHERE duration_seconds < 0 AND call_start <= call_end
+)
+SELECT
+    * EXCLUDE (elapsed) REPLACE (elapsed::VARCHAR AS duration_seconds),
+    if(delivered_duration = -elapsed, 'sign', 'value') AS fault
+FROM discarded
+"""

@@ -2,8 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from callsieve.operators import duplicates
+from callsieve.operators import duplicates, versions
 from callsieve.queries.cleaning import FIELDS_SQL, with_cleaned
+from callsieve.queries.customers import FINITE_TOTALS_SQL
 from callsieve.schema import RECORD_FIELDS
 from callsieve.sources.tables import read_raw_calls
 
@@ -86,3 +87,19 @@ SELECT
 FROM detail WHERE call_id IS NOT NULL
 GROUP BY {FIELDS_SQL.removesuffix(", ingestion_date")} HAVING count(*) > 1
 """
+
+
+def superseded_customer_usage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each customer's totals hold in excess, because corrected and redelivered calls count in every version."""
+    return versions.superseded_usage(read_raw_calls(spark, data_dir))
+
+
+SUPERSEDED_CUSTOMER_USAGE_SQL = f"""{with_cleaned()},
+superseded AS (
+    FROM detail WHERE call_id IS NOT NULL AND call_start IS NOT NULL
+    QUALIFY row_number() OVER (
+        PARTITION BY call_id, call_start ORDER BY ingestion_date DESC NULLS LAST, record_hash DESC
+    ) > 1
+)
+SELECT customer_id, {FINITE_TOTALS_SQL} FROM superseded WHERE customer_id IS NOT NULL GROUP BY 1
+"""

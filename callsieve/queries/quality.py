@@ -16,6 +16,14 @@ def _tally(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.tally_by_file(read_raw_calls(spark, data_dir))
 
 
+def records_by_file(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many raw rows each batch file gave."""
+    return _tally(spark, data_dir).select("source_file", "raw_rows")
+
+
+RECORDS_BY_FILE_SQL = "SELECT source_file, count(*) AS raw_rows FROM raw_calls GROUP BY 1"
+
+
 def quality_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row that accounts for every raw row."""
     return quality.row_accounting(_tally(spark, data_dir), silver_detail(spark, data_dir))

@@ -162,12 +162,13 @@ def _read_together(spark: SparkSession, batches: Sequence[FileInfo], with_cells:
     rows = (
         lines.select(_source_file(), F.array(*lines.columns[:width]).alias("cells"))
         .join(F.broadcast(layouts), "source_file", "left")
-        .select(*_fields_from_cells(), "source_file", "cells")
+        .select(*fields_from_cells(), "source_file", "cells")
     )
     return Delivery(rows if with_cells else rows.drop("cells"), headers)
 
 
 @built_once
-def _fields_from_cells() -> tuple[Column, ...]:
+def fields_from_cells() -> tuple[Column, ...]:
+    """The ten fields, picked from a line's ``cells`` by the ``positions`` of its file."""
     positions = F.col("positions")
     return tuple(F.try_element_at("cells", positions[index]).alias(field) for index, field in enumerate(RECORD_FIELDS))
