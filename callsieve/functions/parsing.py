@@ -1,4 +1,8 @@
-"""Tolerant parsers for raw text: a bad value becomes null, whether or not ANSI mode is on."""
+"""Tolerant parsers for raw text: a bad value becomes null, whether or not ANSI mode is on.
+
+``try_cast`` raises and catches an error for each bad value, which costs far more than a pattern
+does. So text is matched first, and a file full of blanks or decimal commas is as fast as any other.
+"""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -9,10 +13,12 @@ from callsieve.functions.times import utc_instant
 DATE_FORM = r"^(?!0000)\d{4}-\d\d-\d\d\z"
 TIMESTAMP_FORM = r"^(?!0000)\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d\z"
 
+# The forms of whole numbers: the usual one, and any other that is accepted.
+INTEGER_FORM = r"^-?\d++\z"
 DECIMAL_FORM = r"^\s*(?<sign>[+-]?)(?=[\d.])(?<whole>\d*)(?:\.\d*)?\s*\z"
 
-# Control characters other than white space. Spark's casts would ignore them around a number.
-CONTROL_CHARACTER = r"[\x00-\x08\x0e-\x1f]"
+# What a double may be written with. Spark's cast would also ignore control characters around it.
+REAL_CHARACTERS = r"^\s*+[\w.+-]++\s*+\z"
 
 
 def blank_to_null(text: Column | str) -> Column:
@@ -45,15 +51,11 @@ def parse_date(text: Column | str) -> Column:
 def parse_whole_number(text: Column | str) -> Column:
     """A 64-bit integer. A fraction is cut toward zero, so ``-0.4`` is 0; exponents are refused."""
     value = F.trim(text)
-    plain = value.try_cast("long")
     without_fraction = F.regexp_replace(value, DECIMAL_FORM, "${sign}0${whole}")
-    # Nearly all values are plain integers, which the first branch takes without a regex.
-    return F.when(plain.cast("string") == value, plain).when(
-        value.rlike(DECIMAL_FORM), without_fraction.try_cast("long")
-    )
+    return F.when(value.rlike(INTEGER_FORM), value).when(value.rlike(DECIMAL_FORM), without_fraction).try_cast("long")
 
 
 def parse_real_number(text: Column | str) -> Column:
     """A double in decimal or exponent form, or NaN, or an infinity."""
     value = F.trim(text)
-    return F.when(~value.rlike(CONTROL_CHARACTER), value.try_cast("double"))
+    return F.when(value.rlike(REAL_CHARACTERS), value).try_cast("double")

@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from callsieve.functions import parsing
 from callsieve.functions.identity import fields_from_key, marker_bits, record_hash, record_key
 from callsieve.functions.reuse import built_once
-from callsieve.operators.sizes import spread_if_small
 from callsieve.schema import CRITICAL_FIELDS, DETAIL_SCHEMA, RAW_SCHEMA
 
 PARSERS = {
@@ -94,26 +93,35 @@ def valid_records(raw: DataFrame) -> DataFrame:
     projection Spark would copy the parsers into every later filter, once per mention of a field.
     """
     others = [name for name in raw.columns if name not in PARSERS]
-    fields = F.struct(*(parsed(field).alias(field) for field in PARSERS))
-    return drop_negative_durations(spread_if_small(raw).select(F.inline(F.array(fields)), *others))
+    return drop_negative_durations(raw.select(_parsed_fields(), *others))
 
 
-def deduplicate(records: DataFrame, *aggregates: Column, within: tuple[str, ...] = ()) -> DataFrame:
-    """One row per record: the copy with the smallest ``source_file``.
+@built_once
+def _parsed_fields() -> Column:
+    return F.inline(F.array(F.struct(*(parsed(field).alias(field) for field in PARSERS))))
+
 
-    ``aggregates`` are evaluated over all copies of a record. With ``within``, a record is kept
-    once for each value of those columns.
+def deduplicate(records: DataFrame, *aggregates: Column) -> DataFrame:
+    """One row per record: the copy with the smallest ``source_file``, and ``aggregates`` over all its copies.
 
     This is an aggregation, so copies are merged before the one shuffle and a record that comes
     a billion times costs no more than others.
     """
     key = record_key()
     keyed = records.withColumns(key | {"_copy": F.struct("source_file", marker_bits().alias("bits"))})
-    kept = keyed.groupBy(*key, *within).agg(F.min("_copy").alias("_kept"), *aggregates)
+    kept = keyed.groupBy(*key).agg(F.min("_copy").alias("_kept"), *aggregates)
     restored = fields_from_key("_kept.bits") | {"source_file": F.col("_kept.source_file")}
     return kept.withColumns(restored).drop("_kept", "_negative_zero")
 
 
+def deduplicate_within_files(records: DataFrame) -> DataFrame:
+    """One row per record and file that holds it."""
+    key = record_key()
+    keyed = records.withColumns(key | {"_bits": marker_bits()})
+    kept = keyed.groupBy(*key, "source_file").agg(F.min("_bits").alias("_bits"))
+    return kept.withColumns(fields_from_key("_bits")).drop("_bits", "_negative_zero")
+
+
 def with_derived_columns(records: DataFrame) -> DataFrame:
     """Add the columns that the detail has beyond the normalized fields."""
     return records.withColumns(

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from callsieve.functions.identity import record_key
 from callsieve.functions.numbers import is_comparable
 from callsieve.functions.times import utc_date
-from callsieve.operators.cleaning import drop_negative_durations, parsed
+from callsieve.operators.cleaning import parsed, valid_records
 from callsieve.operators.quantiles import QUINTILES, measure_values
 from callsieve.schema import MEASURES
 from callsieve.sources.tables import local_table
@@ -82,7 +82,7 @@ def active_customers(sketches: DataFrame) -> DataFrame:
     )
 
 
-def duplicate_load(records: DataFrame) -> DataFrame:
+def duplicate_load(raw: DataFrame) -> DataFrame:
     """Per delivery day, the valid rows and an estimate of how many distinct records they are.
 
     Only sketches are shuffled, so this costs one scan where deduplication moves every row.
@@ -93,7 +93,7 @@ def duplicate_load(records: DataFrame) -> DataFrame:
     rows = F.count("*")
     estimate = F.hll_sketch_estimate(F.hll_sketch_agg("fingerprint", _LOG_REGISTERS))
     return (
-        drop_negative_durations(records)
+        valid_records(raw)
         .select("ingestion_date", fingerprint.alias("fingerprint"))
         .groupBy("ingestion_date")
         .agg(rows.alias("valid_rows"), F.least(estimate, rows).alias("distinct_records"))

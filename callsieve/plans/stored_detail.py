@@ -10,23 +10,22 @@ from pyspark.sql.types import StructType
 from callsieve.functions.identity import record_key
 from callsieve.operators.cleaning import (
     clean,
-    deduplicate,
+    deduplicate_within_files,
     parsed,
     valid_records,
     with_derived_columns,
     with_record_hash,
 )
 from callsieve.operators.redelivery import delivered_files
-from callsieve.operators.sizes import estimated_bytes
 from callsieve.schema import DETAIL_SCHEMA, RAW_SCHEMA
 from callsieve.sinks.commits import DELETE, INSERT, UPSERT, AppendTable, KeyedTable
 from callsieve.sources.files import Location, exists
 from callsieve.sources.tables import read_parquet
 from callsieve.workspace import concurrently, materialize
 
-# A delivery is compared with the whole stored table if that is smaller than this, or if the
+# A delivery is compared with the whole stored table if that has fewer files than this, or if the
 # delivery has more dates than this.
-MIN_PRUNING_BYTES = 64 << 20
+MIN_PRUNING_FILES = 100
 MAX_PRUNING_DATES = 2_000
 
 
@@ -36,7 +35,7 @@ def _on_dates_of(raw: DataFrame, stored: DataFrame) -> DataFrame:
     The date is part of the hash, so no other row can match. As a list of literals the filter
     reaches the Parquet reader, which skips the folders or pages of all other dates.
     """
-    if estimated_bytes(stored) < MIN_PRUNING_BYTES:
+    if len(stored.inputFiles()) < MIN_PRUNING_FILES:
         return stored
     dates = raw.select(parsed("ingestion_date").cast("string").alias("date")).distinct().take(MAX_PRUNING_DATES + 1)
     if len(dates) > MAX_PRUNING_DATES:
@@ -103,7 +102,7 @@ class ReplaceableDetail:
         self.table = KeyedTable(spark, folder, schema, ["record_hash", "source_file"])
 
     def load(self, raw: DataFrame) -> None:
-        number, incoming = self.table.next_number(), deduplicate(valid_records(raw), within=("source_file",))
+        number, incoming = self.table.next_number(), deduplicate_within_files(valid_records(raw))
         if number == 0:
             self.table.commit(number, self._as_stored(incoming))
             return

@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from callsieve.operators import cleaning, repairs
-from callsieve.operators.sizes import spread_if_small
 from callsieve.schema import RECORD_FIELDS
 from callsieve.sinks.exports import publish_parquet
 from callsieve.sources.tables import read_raw_calls, read_table
@@ -91,7 +90,7 @@ def detail_sql(raw: str) -> str:
 def conform_and_union(spark: SparkSession, data_dir: str) -> DataFrame:
     """Three feeds with extra, missing and reordered columns, stacked under the raw schema."""
     feeds = ("raw_calls", "reviewed_calls", "unrated_calls")
-    return cleaning.conform(*(read_table(spark, data_dir, name) for name in feeds))
+    return cleaning.conform(*(read_table(spark, data_dir, name, spread=False) for name in feeds))
 
 
 CONFORM_AND_UNION_SQL = f"""
@@ -110,8 +109,7 @@ NORMALIZE_RECORDS_SQL = f"{with_cleaned()} SELECT {FIELDS_SQL}, source_file FROM
 
 def record_hashes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The content hash of every raw row."""
-    records = cleaning.normalize(spread_if_small(read_raw_calls(spark, data_dir)))
-    return cleaning.with_record_hash(records).select("source_file", "call_id", "record_hash")
+    return cleaning.with_record_hash(normalize_records(spark, data_dir)).select("source_file", "call_id", "record_hash")
 
 
 RECORD_HASHES_SQL = f"{with_cleaned()} SELECT source_file, call_id, record_hash FROM typed"
@@ -127,7 +125,7 @@ SILVER_DETAIL_SQL = f"{with_cleaned()} FROM detail"
 
 def quarantine_discarded_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The discarded rows in their original text, as read back from a quarantine folder."""
-    discarded = cleaning.discarded_rows(read_raw_calls(spark, data_dir))
+    discarded = cleaning.discarded_rows(read_raw_calls(spark, data_dir, spread=False))
     return publish_parquet(discarded, scratch_folder(spark, "quarantine"))
 
 
@@ -139,7 +137,7 @@ FROM typed WHERE duration_seconds < 0
 
 def repair_negative_durations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The discarded rows that their own start and end can mend, ready to be loaded again."""
-    return repairs.repaired_durations(read_raw_calls(spark, data_dir))
+    return repairs.repaired_durations(read_raw_calls(spark, data_dir, spread=False))
 
 
 REPAIR_NEGATIVE_DURATIONS_SQL = f"""{with_cleaned()},

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from callsieve.operators import sketches
-from callsieve.queries.cleaning import normalize_records, silver_detail
+from callsieve.queries.cleaning import silver_detail
 from callsieve.sinks.exports import publish_parquet
 from callsieve.sources.tables import read_raw_calls
 from callsieve.workspace import scratch_folder
@@ -22,9 +22,9 @@ def approx_active_customers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_distinct_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each delivery day's share of duplicates, estimated without deduplicating."""
-    return sketches.duplicate_load(normalize_records(spark, data_dir))
+    return sketches.duplicate_load(read_raw_calls(spark, data_dir))
 
 
 def approx_heavy_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The accounts with about half a percent of the raw rows or more."""
-    return sketches.heavy_customers(read_raw_calls(spark, data_dir))
+    return sketches.heavy_customers(read_raw_calls(spark, data_dir, spread=False))

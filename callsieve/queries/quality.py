@@ -13,7 +13,7 @@ INCOMPLETE_SQL = " OR ".join(BLANK_SQL.values())
 
 
 def _tally(spark: SparkSession, data_dir: str) -> DataFrame:
-    return quality.tally_by_file(read_raw_calls(spark, data_dir))
+    return quality.tally_by_file(read_raw_calls(spark, data_dir, spread=False))
 
 
 def records_by_file(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,7 +81,7 @@ FROM came LEFT JOIN detail USING (source_file) GROUP BY 1, 2, 3, 4
 
 def daily_quality_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share of faulty rows per delivery day, with alerts for days far worse than the week before."""
-    return quality.daily_trend(read_raw_calls(spark, data_dir))
+    return quality.daily_trend(read_raw_calls(spark, data_dir, spread=False))
 
 
 DAILY_QUALITY_TREND_SQL = f"""{with_cleaned()},
@@ -100,7 +100,7 @@ SELECT *, coalesce(fault_rate > 2 * baseline_rate, false) AS is_alert FROM rates
 
 def null_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which critical fields go missing together."""
-    return quality.null_patterns(read_raw_calls(spark, data_dir))
+    return quality.null_patterns(read_raw_calls(spark, data_dir, spread=False))
 
 
 _MISSING_NAMES_SQL = ", ".join(f"CASE WHEN {blank} THEN '{field}' END" for field, blank in BLANK_SQL.items())
