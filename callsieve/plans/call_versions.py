@@ -6,6 +6,7 @@ from pyspark.sql.types import StructType
 
 from callsieve.operators.cleaning import clean
 from callsieve.operators.versions import CALL_KEY, VERSION_COLUMNS, latest_versions
+from callsieve.plans.lookup import narrow_for_join
 from callsieve.schema import DETAIL_SCHEMA
 from callsieve.sinks.commits import INSERT, UPSERT, KeyedTable
 from callsieve.sources.files import Location
@@ -22,7 +23,8 @@ class CallVersions:
         number, changes = self.table.next_number(), latest_versions(clean(raw))
         if number > 0:
             version = F.struct("ingestion_date", "record_hash")
-            stored = self.read().select(*CALL_KEY, version.alias("stored"))
+            changes, known = narrow_for_join(changes, self.read(), self.table.folder, CALL_KEY)
+            stored = known.select(*CALL_KEY, version.alias("stored"))
             change = F.when(F.col("stored").isNull(), INSERT).when(version > F.col("stored"), UPSERT)
             changes = changes.join(stored, list(CALL_KEY), "left").withColumn("change", change).dropna(subset="change")
         self.table.commit(number, changes)

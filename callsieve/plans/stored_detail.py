@@ -11,43 +11,23 @@ from callsieve.functions.identity import record_key
 from callsieve.operators.cleaning import (
     clean,
     deduplicate_within_files,
-    parsed,
     valid_records,
     with_derived_columns,
     with_record_hash,
 )
 from callsieve.operators.redelivery import delivered_files
+from callsieve.plans.lookup import narrow_for_join
 from callsieve.schema import DETAIL_SCHEMA, RAW_SCHEMA
 from callsieve.sinks.commits import DELETE, INSERT, UPSERT, AppendTable, KeyedTable
 from callsieve.sources.files import Location, exists
 from callsieve.sources.tables import read_parquet
 from callsieve.workspace import concurrently, materialize
 
-# A delivery is compared with the whole stored table if that has fewer files than this, or if the
-# delivery has more dates than this.
-MIN_PRUNING_FILES = 100
-MAX_PRUNING_DATES = 2_000
 
-
-def _on_dates_of(raw: DataFrame, stored: DataFrame) -> DataFrame:
-    """The stored rows that could be copies of ``raw`` rows: those with one of their ingestion dates.
-
-    The date is part of the hash, so no other row can match. As a list of literals the filter
-    reaches the Parquet reader, which skips the folders or pages of all other dates.
-    """
-    if len(stored.inputFiles()) < MIN_PRUNING_FILES:
-        return stored
-    dates = raw.select(parsed("ingestion_date").cast("string").alias("date")).distinct().take(MAX_PRUNING_DATES + 1)
-    if len(dates) > MAX_PRUNING_DATES:
-        return stored
-    known = ", ".join(f"DATE '{row.date}'" for row in dates if row.date is not None)
-    is_undated = F.col("ingestion_date").isNull()
-    return stored.where(is_undated | F.expr(f"ingestion_date IN ({known})") if known else is_undated)
-
-
-def _unseen(raw: DataFrame, stored: DataFrame) -> DataFrame:
-    """The detail rows of ``raw`` whose hash is not in ``stored``."""
-    return clean(raw).join(_on_dates_of(raw, stored).select("record_hash"), "record_hash", "left_anti")
+def _unseen(raw: DataFrame, stored: DataFrame, folder: Location) -> DataFrame:
+    """The detail rows of ``raw`` whose hash is not among those ``stored`` in ``folder``."""
+    incoming, known = narrow_for_join(clean(raw), stored, folder)
+    return incoming.join(known.select("record_hash"), "record_hash", "left_anti")
 
 
 class MergedDetail:
@@ -62,7 +42,8 @@ class MergedDetail:
     def load(self, raw: DataFrame) -> None:
         number, changes = self.table.next_number(), clean(raw)
         if number > 0:
-            keepers = _on_dates_of(raw, self.read()).select("record_hash", F.col("source_file").alias("kept_file"))
+            changes, known = narrow_for_join(changes, self.read(), self.table.folder)
+            keepers = known.select("record_hash", F.col("source_file").alias("kept_file"))
             kept_file = F.col("kept_file")
             change = F.when(kept_file.isNull(), INSERT).when(F.col("source_file") < kept_file, UPSERT)
             changes = changes.join(keepers, "record_hash", "left").withColumn("change", change).dropna(subset="change")
@@ -86,7 +67,7 @@ class DetailLedger(AppendTable):
         """Add the unseen records as the next commit, or as commit ``number`` unless that is done."""
         done = self.numbers()
         if number not in done:
-            added = _unseen(raw, self.read()) if done else clean(raw)
+            added = _unseen(raw, self.read(), self.folder) if done else clean(raw)
             self.commit(self.next_number() if number is None else number, added.sortWithinPartitions("ingestion_date"))
 
 
@@ -148,7 +129,7 @@ class DatedDetail:
         if not exists(self.spark, self.folder):
             self._append(clean(raw))
             return self.read()
-        added = materialize(_unseen(raw, self.read()))
+        added = materialize(_unseen(raw, self.read(), self.folder))
         self._append(added)
         return added
 

@@ -14,6 +14,7 @@ from pyspark.sql.types import StructType
 from callsieve.operators.joins import join_on
 from callsieve.sources.files import Location, child, find_files, literal, total_bytes
 from callsieve.sources.tables import local_table
+from callsieve.workspace import materialize
 
 # What a row of a commit does to its key. An insert promises that the key is not in the table.
 INSERT, UPSERT, DELETE = "insert", "upsert", "delete"
@@ -76,6 +77,10 @@ class KeyedTable(AppendTable):
     SNAPSHOT_AFTER_COMMITS = 16
     SNAPSHOT_AFTER_SHARE = 0.25
 
+    # Spark guesses the replaced keys from the size of the later commits, inserts included. Above
+    # this size they are stored first, so that it chooses the join by their true size.
+    MEASURE_AFTER_BYTES = 32 << 20
+
     def __init__(self, spark: SparkSession, folder: Location, schema: StructType, keys: Sequence[str]):
         super().__init__(spark, folder, schema)
         self.keys = list(keys)
@@ -98,6 +103,8 @@ class KeyedTable(AppendTable):
         if len(folders) > 1:
             replacements = self._read(folders[1:], self._stored_schema).where(F.col("change") != INSERT)
             ended = replacements.groupBy(*self.keys).agg(F.max("commit").alias("ended_by"))
+            if self._bytes_in(folders[1:]) > self.MEASURE_AFTER_BYTES:
+                ended = materialize(ended)
             rows = join_on(rows, ended, self.keys, "left_anti", also=[F.col("commit") < F.col("ended_by")])
         return rows.select(*self.schema.names)
 
@@ -130,5 +137,7 @@ class KeyedTable(AppendTable):
         base, *later = self._live_folders()
         if len(later) < self.SNAPSHOT_AFTER_COMMITS:
             return False
-        changed = sum(total_bytes(self.spark, folder) for folder in later)
-        return changed >= self.SNAPSHOT_AFTER_SHARE * total_bytes(self.spark, base)
+        return self._bytes_in(later) >= self.SNAPSHOT_AFTER_SHARE * self._bytes_in([base])
+
+    def _bytes_in(self, folders: Sequence[str]) -> int:
+        return sum(total_bytes(self.spark, folder) for folder in folders)

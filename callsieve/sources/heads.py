@@ -5,6 +5,7 @@ can, but knows fewer file systems than Hadoop and does not share its credentials
 """
 
 import io
+import math
 from collections.abc import Iterator, Sequence
 
 import pyarrow as pa
@@ -20,8 +21,11 @@ _ARROW_SCHEMES = {"s3a": "s3"}
 # Spark's CSV reader passes over lines that hold nothing but these characters.
 _BLANK = "".join(map(chr, range(0x21)))
 
+# Opening fewer files than this is not worth starting a Python worker.
+_MIN_FILES_PER_TASK = 128
 
-def _arrow_location(path: str) -> tuple[str, str]:
+
+def arrow_location(path: str) -> tuple[str, str]:
     """A URI that selects the file system of a full Hadoop path, and the path in Arrow's form."""
     scheme, _, rest = path.partition(":")
     scheme = _ARROW_SCHEMES.get(scheme, scheme)
@@ -34,7 +38,7 @@ def can_read_heads(files: Sequence[FileInfo]) -> bool:
     """Whether the files are uncompressed by their names, and Arrow finds the first as Hadoop did."""
     if not all(file.name.endswith(".csv") for file in files):
         return False
-    uri, path = _arrow_location(files[0].path)
+    uri, path = arrow_location(files[0].path)
     try:
         return pyarrow.fs.FileSystem.from_uri(uri)[0].get_file_info(path).size == files[0].size_bytes
     except (OSError, pa.ArrowException):
@@ -57,7 +61,9 @@ def read_heads(spark: SparkSession, files: Sequence[FileInfo]) -> DataFrame:
                     headers.append(next((line.removesuffix("\n") for line in lines if line.strip(_BLANK)), None))
             yield pa.record_batch({"source_file": table["source_file"], "header": pa.array(headers, pa.string())})
 
-    listing = [(file.name, *_arrow_location(file.path)) for file in files]
-    return local_table(spark, listing, "source_file string, uri string, path string").mapInArrow(
-        first_lines, "source_file string, header string"
+    listing = [(file.name, *arrow_location(file.path)) for file in files]
+    return (
+        local_table(spark, listing, "source_file string, uri string, path string")
+        .coalesce(math.ceil(len(files) / _MIN_FILES_PER_TASK))
+        .mapInArrow(first_lines, "source_file string, header string")
     )

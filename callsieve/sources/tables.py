@@ -34,12 +34,10 @@ def read_table(
     """
     path = child(data_dir, f"{name}.parquet")
     table = read_parquet(spark, path, schema)
-    cores = spark.sparkContext.defaultParallelism
-    if not spread or len(table.inputFiles()) >= cores:
+    if not spread or (size := total_bytes(spark, path)) > MAX_SPREAD_BYTES:
         return table
-    size = total_bytes(spark, path)
-    tasks = min(size // MIN_BYTES_PER_TASK, cores)
-    return table.repartition(tasks, "_metadata.row_index") if tasks > 2 and size <= MAX_SPREAD_BYTES else table
+    tasks = min(size // MIN_BYTES_PER_TASK, spark.sparkContext.defaultParallelism)
+    return table.repartition(tasks, "_metadata.row_index") if tasks > 2 * len(table.inputFiles()) else table
 
 
 def read_raw_calls(

@@ -1,5 +1,7 @@
 """Continuous ingestion of a landing folder."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
@@ -12,13 +14,32 @@ from callsieve.streaming.runner import Pace, file_source, start_stream
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
 
-class LandingStream:
-    """Appends each batch that arrives in a landing folder to a raw table, exactly once.
+def follow_landing(
+    spark: SparkSession, landing_folder: Location, store: Callable[[DataFrame, int], None], folder: Location, pace: Pace
+) -> StreamingQuery:
+    """Pass the raw rows of arriving CSV batches to ``store``, as ``start_stream`` does with a stream's rows.
 
     The stream only tracks which files have arrived. They are read like any delivery, each under
     its own header, so a layout may first appear at any time. Files must arrive whole, as by a
-    rename, and each name is loaded once.
+    rename, and each name is taken once.
     """
+    landing = qualified(spark, landing_folder)
+    files = file_source(spark, pace).format("binaryFile").schema(_BINARY_FILE_SCHEMA)
+    arrivals = files.load(child(literal(landing), "*.csv")).select("path", "length")
+
+    def read_and_store(arrived: DataFrame, number: int) -> None:
+        # Spark lists files repeatedly if a name in the micro-batch looks like a pattern.
+        # The pace bounds the distinct ones.
+        listed = map(FileInfo._make, arrived.distinct().collect())
+        batches = [file for file in listed if is_batch_name(file.name) and file.path == child(landing, file.name)]
+        if batches:
+            store(read_batches(spark, batches).rows, number)
+
+    return start_stream(arrivals, read_and_store, folder, pace)
+
+
+class LandingStream:
+    """Appends each batch that arrives in a landing folder to a raw table, exactly once."""
 
     def __init__(self, spark: SparkSession, folder: Location):
         self.spark = spark
@@ -26,21 +47,12 @@ class LandingStream:
         self.table = AppendTable(spark, child(folder, "raw"), RAW_SCHEMA)
 
     def start(self, landing_folder: Location, pace: Pace = Pace()) -> StreamingQuery:
-        landing = qualified(self.spark, landing_folder)
-        files = file_source(self.spark, pace).format("binaryFile").schema(_BINARY_FILE_SCHEMA)
-        arrivals = files.load(child(literal(landing), "*.csv")).select("path", "length")
-
-        def store(arrived: DataFrame, number: int) -> None:
-            if number in self.table.numbers():
-                return
-            # Spark lists files repeatedly if a name in the micro-batch looks like a pattern.
-            # The pace bounds the distinct ones.
-            listed = map(FileInfo._make, arrived.distinct().collect())
-            batches = [file for file in listed if is_batch_name(file.name) and file.path == child(landing, file.name)]
-            if batches:
-                self.table.commit(number, read_batches(self.spark, batches).rows)
-
-        return start_stream(arrivals, store, self.folder, pace)
+        """Follow the CSV batches that arrive in ``landing_folder``."""
+        return follow_landing(self.spark, landing_folder, self._store, self.folder, pace)
 
     def read(self) -> DataFrame:
         return self.table.read()
+
+    def _store(self, raw: DataFrame, number: int) -> None:
+        if number not in self.table.numbers():
+            self.table.commit(number, raw)

@@ -12,6 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 from callsieve.plans.stored_detail import DetailLedger
 from callsieve.plans.summaries import Summary
 from callsieve.sources.files import Location, child
+from callsieve.streaming.landing import follow_landing
 from callsieve.streaming.runner import Pace, start_stream, watch_raw_calls
 
 
@@ -32,6 +33,11 @@ class RecordStream:
         self._update_summaries()
         return start_stream(watch_raw_calls(self.spark, raw_folder, pace), self._store, self.folder, pace)
 
+    def start_on_landing(self, landing_folder: Location, pace: Pace = Pace()) -> StreamingQuery:
+        """Follow the CSV batches that arrive in ``landing_folder`` instead. A stream keeps to one source."""
+        self._update_summaries()
+        return follow_landing(self.spark, landing_folder, self._store, self.folder, pace)
+
     def read(self) -> DataFrame:
         return self.ledger.read()
 

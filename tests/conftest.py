@@ -48,7 +48,8 @@ def as_on_a_cluster(settings, monkeypatch):
     monkeypatch.setattr("callsieve.operators.joins.HOT_KEY_ROWS", 3)
     monkeypatch.setattr("callsieve.operators.joins.MAX_HOT_KEYS", 5)
     monkeypatch.setattr("callsieve.operators.trimming.MAX_VALUES_PER_TASK", 100)
-    monkeypatch.setattr("callsieve.plans.stored_detail.MIN_PRUNING_FILES", 0)
+    monkeypatch.setattr("callsieve.plans.lookup.MIN_PRUNING_BYTES", 0)
+    monkeypatch.setattr("callsieve.sinks.commits.KeyedTable.MEASURE_AFTER_BYTES", 0)
     with settings(
         {
             "spark.sql.adaptive.coalescePartitions.enabled": False,
