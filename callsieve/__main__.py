@@ -3,11 +3,10 @@
 import argparse
 from collections.abc import Sequence
 
-from pyspark.sql import SparkSession
-
 from callsieve.plans.batch import run_batch
 from callsieve.plans.report import render_report
 from callsieve.plans.validation import validate_outputs
+from callsieve.session import start_session
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -21,7 +20,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     mode.add_argument("--validate", action="store_true", help="check the written tables afterwards")
     options = parser.parse_args(arguments)
 
-    spark = SparkSession.builder.appName("callsieve").config("spark.ui.enabled", False).getOrCreate()
+    spark = start_session()
     result = run_batch(
         spark, options.input, options.output, write=not options.dry_run, single_csv_file=options.single_csv_file
     )

@@ -12,14 +12,14 @@ from pyspark.sql import functions as F
 
 from callsieve.functions.numbers import finite
 from callsieve.functions.times import utc_hour_of_day
-from callsieve.models.features import UNKNOWN, known_seconds, log_step, route, zone
+from callsieve.models.features import UNKNOWN, known_seconds, log_step, route
 from callsieve.operators.customers import STANDARD_CALL_TYPES
 from callsieve.workspace import materialize
 
 # Each scored trait, with the traits that it is judged by.
 FACTORS = {
     "route": ("kind",),
-    "hour": ("zone",),
+    "hour": ("kind",),
     "duration": ("kind",),
     "cost": ("kind", "route", "duration"),
 }
@@ -36,7 +36,6 @@ def _traits() -> dict[str, Column]:
     cost = finite(F.col("cost_usd"))
     return {
         "kind": F.when(F.col("call_type").isin(*STANDARD_CALL_TYPES), F.col("call_type")).otherwise(UNKNOWN),
-        "zone": zone(),
         "route": route(),
         "hour": F.coalesce(F.floor(utc_hour_of_day("call_start") / 4), F.lit(-1)).cast("int"),
         "duration": F.least(log_step(known_seconds()), F.lit(20)),
@@ -44,9 +43,22 @@ def _traits() -> dict[str, Column]:
     }
 
 
-def _others(*keys: str) -> Column:
-    """How many calls besides the one at hand share these columns."""
-    return F.sum("calls").over(Window.partitionBy(*keys)) - 1
+def _with_counts(cells: DataFrame, *owner: str) -> DataFrame:
+    """Add for each factor how many other calls of the ``owner`` are ``comparable``, and ``alike`` in its trait too.
+
+    The finest groups come first, so that the coarser ones find the cells sorted already.
+    """
+    groups = {f"comparable_{name}": given for name, given in FACTORS.items()}
+    groups |= {f"alike_{name}": (*given, name) for name, given in FACTORS.items()}
+    in_sort_order = sorted(groups.items(), key=lambda group: group[1], reverse=True)
+    return cells.withColumns(
+        {column: F.sum("calls").over(Window.partitionBy(*owner, *keys)) - 1 for column, keys in in_sort_order}
+    )
+
+
+def _probability(name: str, prior: Column | float, prior_calls: float) -> Column:
+    """The share of comparable calls that are alike in a trait, with ``prior_calls`` more at the share ``prior``."""
+    return (F.col(f"alike_{name}") + prior_calls * prior) / (F.col(f"comparable_{name}") + prior_calls)
 
 
 def anomaly_scores(detail: DataFrame) -> DataFrame:
@@ -57,32 +69,22 @@ def anomaly_scores(detail: DataFrame) -> DataFrame:
     """
     traits = _traits()
     account = F.coalesce("customer_id", F.lit("")).alias("account")
-    records = materialize(
-        detail.select("record_hash", "customer_id", account, *(trait.alias(name) for name, trait in traits.items()))
-    )
-    population = records.groupBy(*traits).agg(F.count("*").alias("calls"))
-    usual = materialize(
-        population.select(
-            *traits,
-            *(
-                ((_others(*given, name) + 1 / _POSSIBLE_VALUES) / (_others(*given) + 1)).alias(f"usual_{name}")
-                for name, given in FACTORS.items()
-            ),
-        )
-    )
+    records = materialize(detail.select("record_hash", account, *(trait.alias(name) for name, trait in traits.items())))
+    population = _with_counts(records.groupBy(*traits).agg(F.count("*").alias("calls")).repartition("kind"))
+    priors = {f"usual_{name}": _probability(name, 1 / _POSSIBLE_VALUES, 1) for name in FACTORS}
+    usual = materialize(population.withColumns(priors).select(*traits, *priors))
 
-    def surprise(name: str, given: tuple[str, ...]) -> Column:
+    def surprise(name: str) -> Column:
         prior = F.col(f"usual_{name}")
-        own = (_others("account", *given, name) + _PRIOR_CALLS * prior) / (_others("account", *given) + _PRIOR_CALLS)
-        return -F.log2(F.when(F.col("account") == "", prior).otherwise(own))
+        return -F.log2(F.when(F.col("account") == "", prior).otherwise(_probability(name, prior, _PRIOR_CALLS)))
 
-    surprises = {f"{name}_surprise": surprise(name, given) for name, given in FACTORS.items()}
+    surprises = {f"{name}_surprise": surprise(name) for name in FACTORS}
     cells = records.groupBy("account", *traits).agg(F.count("*").alias("calls")).join(usual, list(traits))
-    scored = cells.repartition("account").withColumns(surprises)
+    scored = _with_counts(cells.repartition("account"), "account").withColumns(surprises)
     reasons = (F.struct(F.col(f"{name}_surprise").alias("bits"), F.lit(name).alias("trait")) for name in FACTORS)
     return records.join(scored, ["account", *traits]).select(
         "record_hash",
-        "customer_id",
+        F.nullif("account", F.lit("")).alias("customer_id"),
         sum(map(F.col, surprises)).alias("anomaly_score"),
         F.greatest(*reasons)["trait"].alias("main_reason"),
         *surprises,

@@ -122,7 +122,8 @@ def _content_matches(shapes: DataFrame, learned: DataFrame) -> DataFrame:
         .agg(F.sum(F.sqrt("values") * F.sqrt("seen")).alias("overlap"))
         .join(column_sizes, _COLUMN)
         .join(field_sizes, "field")
-        .select(*_COLUMN, "field", (F.col("overlap") / F.sqrt("column_size") / F.sqrt("field_size")).alias("content_match"))
+        .withColumn("content_match", F.col("overlap") / F.sqrt("column_size") / F.sqrt("field_size"))
+        .select(*_COLUMN, "field", "content_match")
     )
 
 
@@ -133,9 +134,17 @@ def _usual_places(examples: DataFrame) -> DataFrame:
 
 
 def _name_match() -> Column:
-    """1 minus the relative edit distance of ``column_name`` and ``field``, by their letters alone."""
-    name, field = (F.regexp_replace(F.lower(column), "[^a-z]", "") for column in ("column_name", "field"))
-    return 1 - F.levenshtein(name, field) / F.greatest(F.length(name), F.length(field))
+    """How like ``field`` the ``column_name`` is, from 0 to 1, by its spelling or by its words.
+
+    The likeness is squared, because related fields such as start and end share half their names.
+    """
+    name_words, field_words = (
+        F.regexp_extract_all(F.lower(column), F.lit("[a-z]+"), 0) for column in ("column_name", "field")
+    )
+    name, field = F.array_join(name_words, ""), F.array_join(field_words, "")
+    by_spelling = 1 - F.levenshtein(name, field) / F.greatest(F.length(name), F.length(field))
+    by_words = F.try_divide(F.array_size(F.array_intersect(name_words, field_words)), F.array_size(name_words))
+    return F.greatest(by_spelling, by_words) ** 2
 
 
 def _assign(candidates: DataFrame) -> DataFrame:
@@ -145,14 +154,17 @@ def _assign(candidates: DataFrame) -> DataFrame:
     candidates are enough, and a batch collects a hundred at most.
     """
     best_first = Window.partitionBy("source_file", "field").orderBy(F.desc("confidence"), "column_position")
-    shortlist = candidates.withColumn("place", F.row_number().over(best_first)).where(F.col("place") <= len(RECORD_FIELDS))
+    placed = candidates.withColumn("place", F.row_number().over(best_first))
+    shortlist = placed.where(F.col("place") <= len(RECORD_FIELDS))
     pair = F.struct((-F.col("confidence")).alias("order"), "column_position", "field", "content_match", "confidence")
 
     def take_if_free(taken: Column, next_pair: Column) -> Column:
         clashes = F.exists(
-            taken, lambda old: (old["field"] == next_pair["field"]) | (old["column_position"] == next_pair["column_position"])
+            taken,
+            lambda old: (old["field"] == next_pair["field"]) | (old["column_position"] == next_pair["column_position"]),
         )
         return F.when(clashes, taken).otherwise(F.concat(taken, F.array(next_pair)))
 
     pairs = shortlist.groupBy("source_file").agg(F.sort_array(F.collect_list(pair)).alias("pairs"))
-    return pairs.select("source_file", F.inline(F.aggregate("pairs", F.slice("pairs", 1, 0), take_if_free))).drop("order")
+    assigned = F.aggregate("pairs", F.slice("pairs", 1, 0), take_if_free)
+    return pairs.select("source_file", F.inline(assigned)).drop("order")

@@ -1,5 +1,6 @@
 """Usage segments, learned from the customer totals with k-means."""
 
+from collections.abc import Sequence
 from functools import partial, reduce
 from operator import and_
 
@@ -18,27 +19,37 @@ def customer_segments(totals: DataFrame, segments: int = 4, starts: int = 3) ->
     """Add ``segment`` to customer totals, numbered from the lightest users to the heaviest.
 
     Customers are clustered on their standardized log totals. One whose totals are not all
-    finite and zero or more gets a null segment. A start of k-means can spend a centre on a single
-    extreme customer, so the tightest of several ``starts`` is taken.
+    finite and zero or more gets a null segment.
     """
     totals = materialize(totals)
     eligible = F.coalesce(reduce(and_, (finite(F.col(name).cast("double")) >= 0 for name in TOTALS)), F.lit(False))
     logs = [F.log1p(name) for name in TOTALS]
     scale = totals.where(eligible).agg(F.array(*map(F.avg, logs)), F.array(*map(F.stddev_pop, logs))).first()
-    unsegmented = F.lit(None).cast("int")
     if None in scale[0]:
-        return totals.withColumn("segment", unsegmented)
+        return totals.withColumn("segment", F.lit(None).cast("int"))
 
     coordinates = [(log - mean) / (spread or 1.0) for log, mean, spread in zip(logs, *scale, strict=True)]
-    points = totals.where(eligible).select(array_to_vector(F.array(*coordinates)).alias("features"))
-
-    def fit(seed: int) -> KMeansModel:
-        return KMeans(k=segments, seed=seed, maxIter=100, tol=5e-3).fit(points)
-
-    models = concurrently(totals.sparkSession, *(partial(fit, seed) for seed in range(starts)))
-    centres = sorted(min(models, key=lambda model: model.summary.trainingCost).clusterCenters(), key=sum)
+    points = totals.where(eligible).select(F.array(*coordinates).alias("point"))
+    centres = sorted(_centres(points, segments, starts), key=sum)
     distances = F.array(
         *(sum((x - float(c)) ** 2 for x, c in zip(coordinates, centre, strict=True)) for centre in centres)
     )
     nearest = F.array_position(distances, F.array_min(distances)) - 1
     return totals.withColumn("segment", F.when(eligible, nearest.cast("int")))
+
+
+def _centres(points: DataFrame, segments: int, starts: int) -> list[Sequence[float]]:
+    """The centres of the tightest of several ``starts``, since one can spend a centre on a single extreme customer.
+
+    So few points that each can have a segment, on which Spark's k-means fails, are their own centres.
+    """
+    first_points = points.distinct().take(segments + 1)
+    if len(first_points) <= segments:
+        return [row.point for row in first_points]
+    vectors = points.select(array_to_vector("point").alias("features"))
+
+    def fit(seed: int) -> KMeansModel:
+        return KMeans(k=segments, seed=seed, maxIter=100, tol=5e-3).fit(vectors)
+
+    models = concurrently(points.sparkSession, *(partial(fit, seed) for seed in range(starts)))
+    return min(models, key=lambda model: model.summary.trainingCost).clusterCenters()

@@ -89,7 +89,9 @@ def distribution_drift(baseline: DataFrame, delivery: DataFrame) -> DataFrame:
         spark, lambda: materialize(measure_histogram(baseline)), lambda: materialize(measure_histogram(delivery))
     )
     value, cuts = F.col("value"), cut_points(old)
-    value_band = F.coalesce(*(F.when(F.col("column_name") == name, band(value, cuts.get(name, ()))) for name in MEASURES))
+    value_band = F.coalesce(
+        *(F.when(F.col("column_name") == name, band(value, cuts.get(name, ()))) for name in MEASURES)
+    )
     counted = (
         old.withColumnRenamed("copies", "baseline_count")
         .unionByName(new.withColumnRenamed("copies", "new_count"), allowMissingColumns=True)

@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from callsieve.functions.numbers import round_half_even
 from callsieve.functions.reuse import built_once
 from callsieve.functions.times import elapsed_seconds, utc_date
-from callsieve.operators.cleaning import is_discarded, is_incomplete, is_missing, parsed
-from callsieve.schema import CRITICAL_FIELDS, RECORD_FIELDS, TEXT_FIELDS
+from callsieve.operators.cleaning import PARSERS, is_discarded, is_incomplete, is_missing, parsed
+from callsieve.schema import CRITICAL_FIELDS, RECORD_FIELDS
 from callsieve.sources.tables import local_table
 
 BASELINE_DAYS = 7
@@ -16,6 +16,9 @@ DURATION_TOLERANCE_SECONDS = 1
 
 _BLANK_COUNTS = {field: f"blank_{field}" for field in CRITICAL_FIELDS}
 
+# The fields in which different trimmed texts can stand for one value, such as 1.5 and 1.50.
+_RESPELLED_FIELDS = ("duration_seconds", "call_type", "origin_country", "destination_country", "cost_usd")
+
 
 @built_once
 def _tally_aggregates() -> tuple[Column, ...]:
@@ -137,63 +140,59 @@ def null_patterns(raw: DataFrame) -> DataFrame:
 
 
 @built_once
-def _profile_cells() -> Column:
-    """An array with one struct per field of a raw row: its ``length`` and its normalized value."""
-    as_number = {
-        "call_start": F.unix_seconds,
-        "call_end": F.unix_seconds,
-        "ingestion_date": F.unix_date,
-        "duration_seconds": lambda value: value,
-    }
-    cells = []
-    for field in RECORD_FIELDS:
-        value = F.col(f"typed_{field}")
-        unparsable = F.when(value.isNull() & ~is_missing(field), F.trim(field))
-        cells.append(
-            F.struct(
-                F.lit(field).alias("column_name"),
-                F.length(field).alias("length"),
-                (value if field in TEXT_FIELDS else F.lit(None)).cast("string").alias("text"),
-                (as_number[field](value) if field in as_number else F.lit(None)).cast("long").alias("whole"),
-                (value if field == "cost_usd" else F.lit(None)).cast("double").alias("real"),
-                unparsable.alias("unparsable"),
-            )
-        )
-    return F.array(*cells)
+def _text_outcome() -> tuple[Column, ...]:
+    """What the trimmed ``text`` of field number ``field`` comes to: ``is_filled``, ``unparsable`` and ``value``.
+
+    The value is given only for the fields in which texts must be merged to count the values.
+    """
+    text = F.col("text")
+    validity, values = [], []
+    for number, field in enumerate(RECORD_FIELDS):
+        is_field, value = F.col("field") == number, PARSERS[field](text)
+        validity.append(F.when(is_field, value.isNotNull()))
+        if field in _RESPELLED_FIELDS:
+            # Adding zero turns -0.0 into 0.0.
+            values.append(F.when(is_field, (value + 0.0 if field == "cost_usd" else value).cast("string")))
+    is_valid = F.coalesce(*validity)
+    return (
+        (text != "").alias("is_filled"),
+        F.when(~is_valid, F.nullif(text, F.lit(""))).alias("unparsable"),
+        F.coalesce(*values).alias("value"),
+    )
 
 
 def column_profile(raw: DataFrame) -> DataFrame:
     """Per field: blank, unparsable and valid values, exact distinct values, and the commonest bad text.
 
-    All ten fields share one scan and one large shuffle, which is keyed by field and value.
+    All ten fields share one scan and one large shuffle, which counts their trimmed texts. So each
+    distinct text is parsed once, however many rows hold it.
     """
-    cells = raw.withColumns({f"typed_{field}": parsed(field) for field in RECORD_FIELDS}).select(
-        F.inline(_profile_cells())
-    )
-    values = cells.groupBy("column_name", "text", "whole", "real", "unparsable").agg(
-        F.count("*").alias("rows"), F.max("length").alias("length")
+    cells = raw.select(F.posexplode(F.array(*RECORD_FIELDS)).alias("field", "written"))
+    texts = cells.groupBy("field", F.coalesce(F.trim("written"), F.lit("")).alias("text")).agg(
+        F.count("*").alias("rows"), F.max(F.length("written")).alias("length")
     )
-    is_valid = F.col("text").isNotNull() | F.col("whole").isNotNull() | F.col("real").isNotNull()
-    outcomes = values.groupBy("column_name", is_valid.alias("is_valid"), "unparsable").agg(
-        F.sum("rows").alias("rows"), F.count("*").alias("variants"), F.max("length").alias("length")
+    outcomes = texts.groupBy("field", *_text_outcome()).agg(
+        F.sum("rows").alias("rows"), F.count("*").alias("texts"), F.max("length").alias("length")
     )
-    every_field = local_table(raw.sparkSession, [(field,) for field in RECORD_FIELDS], "column_name string")
+    every_field = local_table(raw.sparkSession, enumerate(RECORD_FIELDS), "field int, column_name string")
 
-    def count(condition: Column, amount: str = "rows") -> Column:
-        return F.coalesce(F.sum(F.when(condition, F.col(amount))), F.lit(0))
+    def total(amount: Column, condition: Column) -> Column:
+        return F.coalesce(F.sum(F.when(condition, amount)), F.lit(0))
 
-    valid, bad = F.col("is_valid"), F.col("unparsable").isNotNull()
+    rows, is_filled, is_bad = F.col("rows"), F.col("is_filled"), F.col("unparsable").isNotNull()
     return (
         outcomes.unionByName(every_field, allowMissingColumns=True)
-        .groupBy("column_name")
+        .groupBy("field")
         .agg(
-            count(~valid & ~bad).alias("blank_count"),
-            count(bad).alias("unparsable_count"),
-            count(valid).alias("valid_count"),
-            count(valid, "variants").alias("distinct_count"),
+            F.max("column_name").alias("column_name"),
+            total(rows, ~is_filled).alias("blank_count"),
+            total(rows, is_bad).alias("unparsable_count"),
+            total(rows, is_filled & ~is_bad).alias("valid_count"),
+            total(F.nvl2("value", F.lit(1), "texts"), is_filled & ~is_bad).alias("distinct_count"),
             F.max("length").alias("max_length"),
-            F.min(F.when(bad, F.struct(-F.col("rows"), "unparsable")))["unparsable"].alias("top_unparsable"),
+            F.min(F.when(is_bad, F.struct(-rows, "unparsable")))["unparsable"].alias("top_unparsable"),
         )
+        .drop("field")
     )
 
 

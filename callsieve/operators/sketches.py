@@ -117,12 +117,12 @@ def heavy_customers(raw: DataFrame, share: float = 0.0045) -> DataFrame:
         F.count("*").alias("rows"),
         F.expr(f"approx_top_k_accumulate(customer_id, {_TRACKED_CUSTOMERS})").alias("sketch"),
     )
-    merged = sketches.agg(
+    # Without a grouping key, a task with no rows would emit an empty sketch, which Spark cannot write.
+    merged = sketches.groupBy(F.lit("all")).agg(
         F.sum("rows").alias("total_rows"), F.expr(f"approx_top_k_combine(sketch, {_TRACKED_CUSTOMERS})").alias("sketch")
     )
     return (
-        merged.where(F.col("total_rows") > 0)
-        .select("total_rows", F.inline(F.expr(f"approx_top_k_estimate(sketch, {places})")))
+        merged.select("total_rows", F.inline(F.expr(f"approx_top_k_estimate(sketch, {places})")))
         .where(F.col("count") >= share * F.col("total_rows"))
         .select(F.col("item").alias("customer_id"), F.col("count").alias("estimated_rows"), "total_rows")
     )

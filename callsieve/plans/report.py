@@ -45,7 +45,9 @@ def build_report(
         lambda: {} if headers is None else _keyed(header_profile(headers)),
     )
     discarded = counts.pop("negative_duration")
-    checks = {name: counts.pop(name) for name in ("raw_record_count", "duplicates_removed", "customer_id_nulls_in_silver")}
+    checks = {
+        name: counts.pop(name) for name in ("raw_record_count", "duplicates_removed", "customer_id_nulls_in_silver")
+    }
     checks["critical_nulls"] = nulls
     checks["discarded_records"] = {"negative_duration": discarded, "total": discarded}
     checks["quintile_outlier_candidates"] = {row.column_name: _outlier_entry(row) for row in outliers}

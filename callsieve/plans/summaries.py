@@ -97,7 +97,8 @@ class CustomerSessions(Summary):
     """Each customer's bursts of calls. A late record that bridges sessions joins them into one."""
 
     schema = (
-        "customer_id string, first_start timestamp, last_start timestamp, total_calls bigint, international_calls bigint"
+        "customer_id string, first_start timestamp, last_start timestamp,"
+        " total_calls bigint, international_calls bigint"
     )
     keys = ("customer_id", "first_start")
 
@@ -128,7 +129,9 @@ class CustomerSessions(Summary):
         session = Window.partitionBy("customer_id", "session")
         whole = F.struct(*(figure.over(session).alias(name) for name, figure in session_figures().items()))
         first_new_start = F.min(F.when(change == INSERT, F.col("first_start"))).over(session)
-        figures = {name: F.when(change == INSERT, F.col("whole")[name]).otherwise(F.col(name)) for name in session_figures()}
+        figures = {
+            name: F.when(change == INSERT, F.col("whole")[name]).otherwise(F.col(name)) for name in session_figures()
+        }
         return (
             with_sessions(parts)
             .withColumns({"whole": whole, "first_new_start": first_new_start})

@@ -34,7 +34,8 @@ held AS (
         count(*) OVER (PARTITION BY source_file) AS records
     FROM (SELECT DISTINCT record_hash, source_file FROM valid)
 )
-SELECT repeating_file, kept_file, count(*) AS shared_records, records AS file_records, count(*) / records AS shared_share
+SELECT
+    repeating_file, kept_file, count(*) AS shared_records, records AS file_records, count(*) / records AS shared_share
 FROM held WHERE repeating_file <> kept_file GROUP BY repeating_file, kept_file, records
 """
 

@@ -58,7 +58,8 @@ def upsert_customer_aggregates(spark: SparkSession, data_dir: str) -> DataFrame:
 UPSERT_CUSTOMER_AGGREGATES_SQL = f"""{_WITH_ADDED_SQL}
 SELECT
     customer_id, {TOTALS_SQL}, count(*) FILTER (is_added) AS added_calls,
-    CASE WHEN bool_and(is_added) THEN 'inserted' WHEN bool_or(is_added) THEN 'updated' ELSE 'unchanged' END AS load_action
+    CASE WHEN bool_and(is_added) THEN 'inserted' WHEN bool_or(is_added) THEN 'updated' ELSE 'unchanged' END
+        AS load_action
 FROM records WHERE customer_id IS NOT NULL GROUP BY 1
 """
 
@@ -82,7 +83,8 @@ def diff_between_runs(spark: SparkSession, data_dir: str) -> DataFrame:
 DIFF_BETWEEN_RUNS_SQL = f"""
 SELECT
     record_hash,
-    CASE WHEN a.source_file IS NULL THEN 'added' WHEN b.source_file IS NULL THEN 'removed' ELSE 'moved' END AS change_kind,
+    CASE WHEN a.source_file IS NULL THEN 'added' WHEN b.source_file IS NULL THEN 'removed' ELSE 'moved' END
+        AS change_kind,
     a.source_file AS old_source_file, b.source_file AS new_source_file
 FROM {_HISTORY_SQL} a FULL JOIN {_RERUN_SQL} b USING (record_hash)
 WHERE a.source_file IS DISTINCT FROM b.source_file

@@ -39,7 +39,8 @@ def quintiles_sql(values: str, keys: str) -> str:
 
 # Follows the WITH clause of the cleaning.
 BOUNDS_SQL = f"{MEASURED_SQL}, bounds AS ({quintiles_sql(_BOTH_MEASURES_SQL, 'column_name')})"
-_BAND_SQL = "CASE WHEN isnan(value) THEN 5 WHEN value IS NOT NULL THEN 1 + len([q FOR q IN [p20, p40, p60, p80] IF q < value]) END"
+_BAND_SQL = """CASE WHEN isnan(value) THEN 5
+    WHEN value IS NOT NULL THEN 1 + len([q FOR q IN [p20, p40, p60, p80] IF q < value]) END"""
 
 
 def quintile_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -122,7 +123,9 @@ sides AS (
     SELECT true, unnest(['duration_seconds', 'cost_usd']), unnest([duration_seconds::DOUBLE, cost_usd])
     FROM {detail_sql("FROM new_calls")}
 ),
-banded AS (SELECT is_new, column_name, {_BAND_SQL} AS band FROM sides JOIN bounds USING (column_name) WHERE NOT isnan(value)),
+banded AS (
+    SELECT is_new, column_name, {_BAND_SQL} AS band FROM sides JOIN bounds USING (column_name) WHERE NOT isnan(value)
+),
 counts AS (
     SELECT column_name, band::INTEGER AS band, count(*) FILTER (NOT is_new) AS baseline_count,
         count(*) FILTER (is_new) AS new_count
@@ -147,7 +150,8 @@ ITERATIVE_OUTLIER_TRIM_SQL = f"""
 WITH RECURSIVE
 groups AS (
     {with_cleaned()}, {MEASURED_SQL}
-    SELECT call_type, column_name, list(value ORDER BY value) AS sorted FROM measured WHERE isfinite(value) GROUP BY 1, 2
+    SELECT call_type, column_name, list(value ORDER BY value) AS sorted
+    FROM measured WHERE isfinite(value) GROUP BY 1, 2
 ),
 passes (call_type, column_name, value_count, remaining, lower_bound, upper_bound, rounds, settled) AS (
     SELECT call_type, column_name, len(sorted), sorted, NULL::DOUBLE, NULL::DOUBLE, -1, false FROM groups

@@ -81,7 +81,8 @@ def batch_rerun_replaces_outputs(spark: SparkSession, data_dir: str) -> DataFram
     """
     folder = scratch_folder(spark, "outputs")
     for table in ("new_calls", "raw_calls", "raw_calls"):
-        result = run_on_rows(read_raw_calls(spark, data_dir, table), folder, input_path=child(data_dir, f"{table}.parquet"))
+        raw = read_raw_calls(spark, data_dir, table)
+        result = run_on_rows(raw, folder, input_path=child(data_dir, f"{table}.parquet"))
     detail_rows = result.silver_detail.groupBy("customer_id").agg(F.count("*").alias("detail_rows"))
     return result.customer_aggregates.join(detail_rows, "customer_id", "left").fillna(0, ["detail_rows"])
 

@@ -156,7 +156,9 @@ def ingestion_lag_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 INGESTION_LAG_DISTRIBUTION_SQL = f"""{with_cleaned()},
-lags AS (SELECT (ingestion_date - call_start::DATE)::INTEGER AS lag_days, count(*) AS record_count FROM detail GROUP BY 1)
+lags AS (
+    SELECT (ingestion_date - call_start::DATE)::INTEGER AS lag_days, count(*) AS record_count FROM detail GROUP BY 1
+)
 SELECT
     *,
     (SELECT sum(record_count) FROM lags shorter WHERE shorter.lag_days <= lags.lag_days)

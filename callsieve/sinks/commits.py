@@ -79,7 +79,7 @@ class KeyedTable(AppendTable):
 
     # Spark guesses the replaced keys from the size of the later commits, inserts included. Above
     # this size they are stored first, so that it chooses the join by their true size.
-    MEASURE_AFTER_BYTES = 32 << 20
+    MEASURE_AFTER_BYTES = 8 << 20
 
     def __init__(self, spark: SparkSession, folder: Location, schema: StructType, keys: Sequence[str]):
         super().__init__(spark, folder, schema)

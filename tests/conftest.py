@@ -7,6 +7,14 @@ from pyspark.sql import SparkSession
 
 from tests.odd_tables import odd_rows, write_tables
 
+# The tests run thousands of tiny jobs, whose time goes to compiling code and clearing memory pages.
+QUICK_ON_SMALL_DATA = {
+    "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+    "spark.driver.memory": "4g",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.buffer.pageSize": "1m",
+}
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -18,6 +26,7 @@ def spark(tmp_path_factory):
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "America/New_York")
         .config("spark.sql.codegen.fallback", "false")
+        .config(map=QUICK_ON_SMALL_DATA)
         .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("shared")))
         .getOrCreate()
     )

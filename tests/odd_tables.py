@@ -26,7 +26,8 @@ _ODD_VALUES = {
 
 def _new_call(rng: random.Random) -> dict:
     # The starts lie around the hour that daylight saving skips in the tests' time zone.
-    start = datetime(2024, 3, 10, 2) + timedelta(days=rng.choice([-10, -8, -1, 0, 0, 0, 6]), minutes=rng.randrange(-200, 200, 10))
+    shift = timedelta(days=rng.choice([-10, -8, -1, 0, 0, 0, 6]), minutes=rng.randrange(-200, 200, 10))
+    start = datetime(2024, 3, 10, 2) + shift
     seconds = rng.choice([0, 59, 600, 1_200, 90_000, rng.randrange(900)])
     row = {
         "call_id": f"K{rng.randrange(600)}",

@@ -55,7 +55,9 @@ def write_files(folder: Path, files: dict[str, str]) -> Path:
 
 
 def _table_rows(table: pa.Table) -> list[tuple]:
-    columns = (column.cast(pa.timestamp("us")) if pa.types.is_timestamp(column.type) else column for column in table.columns)
+    columns = (
+        column.cast(pa.timestamp("us")) if pa.types.is_timestamp(column.type) else column for column in table.columns
+    )
     return list(zip(*(column.to_pylist() for column in columns), strict=True))
 
 

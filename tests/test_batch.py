@@ -17,7 +17,10 @@ from callsieve.schema import DETAIL_SCHEMA, RECORD_FIELDS
 from callsieve.sinks.exports import publish_csv, publish_parquet, read_csv_copy
 from tests.support import HEADER, assert_same_rows, call, csv_line, raw_frame, rows_of, write_files
 
-FIRST_DAY = [csv_line(call_id=f"K{n}", customer_id=f"A{n % 2}", duration_seconds=f"{60 * n}", cost_usd=f"{n}.5") for n in range(1, 7)]
+FIRST_DAY = [
+    csv_line(call_id=f"K{n}", customer_id=f"A{n % 2}", duration_seconds=f"{60 * n}", cost_usd=f"{n}.5")
+    for n in range(1, 7)
+]
 SECOND_DAY = [
     csv_line(call_id="K1", call_type="VoIcE", cost_usd="1.50"),
     csv_line(call_id="K7", duration_seconds="-50"),
@@ -84,7 +87,8 @@ def test_the_report_describes_the_run(spark, landing, finished):
         "missing_columns": [],
     }
     checks = report["quality_checks"]
-    assert (checks["raw_record_count"], checks["duplicates_removed"], checks["customer_id_nulls_in_silver"]) == (10, 1, 1)
+    assert checks["raw_record_count"] == 10
+    assert (checks["duplicates_removed"], checks["customer_id_nulls_in_silver"]) == (1, 1)
     assert checks["discarded_records"] == {"negative_duration": 2, "total": 2}
     assert checks["critical_nulls"]["customer_id"] == {"null_count": 1, "null_percentage": 10.0}
     assert checks["quintile_outlier_candidates"]["duration_seconds"] == {
@@ -162,7 +166,9 @@ def test_the_command_line_runs_one_file_and_prints_the_report(landing, tmp_path,
 
 
 def test_awkward_text_survives_the_csv_copy(spark, tmp_path):
-    texts = ['a,"b"', '"', '""', "\\", '\\"', "a\\", "\ta\t", "a\nb", "a\rb", "a\r\nb", "\r", "NULL", "NA", "#x", "a\0b", "é😀" * 9_000]
+    # These texts are made up for the test.
+    texts = ['a,"b"', '"', '""', "\\", '\\"', "a\\", "\ta\t", "a\nb", "a\rb", "a\r\nb", "\r"]
+    texts += ["NULL", "NA", "#x", "a\0b", "é😀" * 9_000]
     costs = ["NaN", "inf", "-inf", "-0.0", "3e-7", None]
     rows = [call(call_id=text, call_type=text, source_file=text, cost_usd=costs[n % 6]) for n, text in enumerate(texts)]
     detail = clean(raw_frame(spark, [*rows, call(call_start="0001-01-01T00:00:00", ingestion_date="1582-10-10")]))

@@ -26,7 +26,8 @@ def test_conform_matches_names_exactly_and_never_by_position(spark):
 
 def test_hash_is_sha256_of_the_normalized_fields_as_json(spark):
     row = call(call_id=' é"\\\t ', customer_id=None, call_start="2024-03-10T02:30:00", call_type="sms", cost_usd="25e6")
-    texts = ['é"\\\t', "__NULL__", "2024-03-10 02:30:00", "2024-03-01 10:01:00", "60", "SMS", "DE", "FR", "2.5E7", "2024-03-01"]
+    times = ["2024-03-10 02:30:00", "2024-03-01 10:01:00"]
+    texts = ['é"\\\t', "__NULL__", *times, "60", "SMS", "DE", "FR", "2.5E7", "2024-03-01"]
     expected = hashlib.sha256(json.dumps(texts, separators=(",", ":"), ensure_ascii=False).encode()).hexdigest()
     assert with_record_hash(normalize(raw_frame(spark, [row]))).first().record_hash == expected
 
@@ -92,7 +93,12 @@ def test_customer_totals_treat_unknown_and_extreme_costs(spark):
         None: ["5"],
     }
     rows = [
-        call(call_id=str(number), customer_id=customer, cost_usd=cost, duration_seconds=str(2**63 - 1) if customer == "huge" else None)
+        call(
+            call_id=str(number),
+            customer_id=customer,
+            cost_usd=cost,
+            duration_seconds=str(2**63 - 1) if customer == "huge" else None,
+        )
         for customer, values in costs.items()
         for number, cost in enumerate(values)
     ]

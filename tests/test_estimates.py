@@ -17,7 +17,9 @@ from tests.support import data_folder, dicts_of, rows_of
 
 @pytest.fixture(params=["delivered", "odd", "empty"])
 def folder(request):
-    return str(data_folder("sf0.01") if request.param == "delivered" else request.getfixturevalue(f"{request.param}_folder"))
+    if request.param == "delivered":
+        return str(data_folder("sf0.01"))
+    return str(request.getfixturevalue(f"{request.param}_folder"))
 
 
 def test_approximate_quintiles_are_close_in_rank_and_their_tails_exact(spark, folder):
@@ -35,7 +37,8 @@ def test_approximate_quintiles_are_close_in_rank_and_their_tails_exact(spark, fo
             target, slack = math.ceil(k * count / 5), 0.001 * count + 1
             assert cut in ranked
             assert bisect_left(ranked, cut) + 1 - slack <= target <= bisect_right(ranked, cut) + slack
-        assert (lower, upper) == (sum(value < cuts[0] for value in values), sum(not value <= cuts[3] for value in values))
+        assert lower == sum(value < cuts[0] for value in values)
+        assert upper == sum(not value <= cuts[3] for value in values)
         assert candidates == lower + upper
 
 
@@ -45,7 +48,8 @@ def test_active_customers_per_day_week_and_overall(spark, folder):
         day = start.date()
         for period in (("day", day), ("week", day - timedelta(days=day.weekday())), ("all", None)):
             callers[period].append(customer)
-    estimated = {(grain, start): rest for grain, start, *rest in estimates.approx_active_customers(spark, folder).collect()}
+    report = estimates.approx_active_customers(spark, folder).collect()
+    estimated = {(grain, start): rest for grain, start, *rest in report}
     assert estimated.keys() == callers.keys()
     for period, (calls, customers) in estimated.items():
         assert calls == len(callers[period])
@@ -77,11 +81,14 @@ def assert_heavy_customers_found(report, rows_by_customer: Counter) -> None:
 
 def test_heavy_customers(spark, folder):
     customers = (text.strip(" ") for (text,) in rows_of(read_raw_calls(spark, folder).select("customer_id").dropna()))
-    assert_heavy_customers_found(estimates.approx_heavy_customers(spark, folder).collect(), Counter(filter(None, customers)))
+    report = estimates.approx_heavy_customers(spark, folder).collect()
+    assert_heavy_customers_found(report, Counter(filter(None, customers)))
 
 
+@pytest.mark.usefixtures("as_on_a_cluster")
 def test_heavy_customers_among_more_customers_than_the_sketch_tracks(spark):
     place = F.col("id") % 1_000
-    customer = F.when(place < 300, "third").when(place < 305, "on the limit").when(place < 308, "below").otherwise(F.col("id").cast("string"))
+    heavy = F.when(place < 300, "third").when(place < 305, "on the limit").when(place < 308, "below")
+    customer = heavy.otherwise(F.col("id").cast("string"))
     raw = spark.range(0, 400_000, 1, 6).select(customer.alias("customer_id"))
     assert_heavy_customers_found(sketches.heavy_customers(raw).collect(), Counter(text for (text,) in rows_of(raw)))

@@ -103,7 +103,8 @@ def test_doubles_are_written_with_their_shortest_digits(spark):
     values = [0.0, -0.0, 2.0, 0.001, 0.00071, 1e7, 9999999.5, 2e23, 1e23, -8.41e21, 2.82879384806159e17, 2.0**-44]
     values += [float(f"{rng.uniform(-10, 10):.{rng.randrange(15)}f}e{rng.randrange(-300, 300)}") for _ in range(3_000)]
     values += [rng.lognormvariate(0, 5) for _ in range(3_000)]
-    assert [(value, text) for value, text in applied(spark, double_text, values, "double") if text != shortest_text(value)] == []
+    written = applied(spark, double_text, values, "double")
+    assert [(value, text) for value, text in written if text != shortest_text(value)] == []
     specials = applied(spark, double_text, [math.nan, math.inf, -math.inf, None], "double")
     assert {text for _, text in specials} == {"NaN", "Infinity", "-Infinity", None}
 

@@ -2,12 +2,13 @@
 
 import pytest
 
-from callsieve.operators import layouts
+from callsieve.operators import layouts, repairs
 from callsieve.operators.cleaning import normalize, with_record_hash
 from callsieve.schema import RAW_SCHEMA, RECORD_FIELDS
 from callsieve.sources import heads, landing
 from callsieve.sources.files import FileInfo
 from callsieve.sources.landing import list_batches, read_batches, read_delivery, read_headers, read_lines
+from callsieve.sources.tables import local_table
 from tests.support import HEADER, assert_same_rows, call, csv_line, dicts_of, raw_frame, rows_of, write_files
 
 ONE_CALL = f"{HEADER}\n{csv_line()}\n"
@@ -23,7 +24,8 @@ def test_only_visible_csv_files_directly_in_the_folder_are_batches(spark, tmp_pa
     folder = write_files(tmp_path / "in [box] 1%", dict.fromkeys(ODD_NAMES + IGNORED, ONE_CALL) | {"empty.csv": ""})
     sizes = {batch.name: batch.size_bytes for batch in list_batches(spark, folder)}
     assert sizes == dict.fromkeys(ODD_NAMES, len(ONE_CALL)) | {"empty.csv": 0}
-    assert_same_rows(rows_of(read_delivery(spark, folder).rows), [tuple(call(source_file=name).values()) for name in ODD_NAMES])
+    expected = [tuple(call(source_file=name).values()) for name in ODD_NAMES]
+    assert_same_rows(rows_of(read_delivery(spark, folder).rows), expected)
 
 
 def test_a_named_file_is_read_whatever_its_extension(spark, tmp_path):
@@ -122,7 +124,8 @@ def test_headers_are_the_same_where_arrow_cannot_reach_the_files(spark, drifted,
 
 
 def test_header_drift_has_one_row_per_layout(spark, drifted):
-    drift = {first: rest for first, _, *rest in layouts.header_drift(read_headers(spark, drifted), read_lines(spark, drifted)).collect()}
+    summary = layouts.header_drift(read_headers(spark, drifted), read_lines(spark, drifted))
+    drift = {first: rest for first, _, *rest in summary.collect()}
     assert len(drift) == 9
     assert drift["blank.csv"] == [2, 0, 0, 10, False, False]
     assert drift["quotes.csv"] == [2, 8, 0, 8, False, False]
@@ -140,6 +143,30 @@ def test_unexpected_values_are_linked_to_their_record(spark, tmp_path):
     )
 
 
+def test_a_mapping_wins_back_the_fields_of_drifted_batches(spark, drifted):
+    mapping = local_table(
+        spark,
+        [
+            ("case.csv", ",", True, 1, "call_id"),
+            ("case.csv", ",", True, 2, None),
+            ("headerless.csv", ",", False, 2, "customer_id"),
+            ("semicolons.csv", ";", True, 1, "call_id"),
+            ("semicolons.csv", ";", True, 2, "customer_id"),
+            ("blank_first.csv", ",", True, 2, None),
+        ],
+        "source_file string, delimiter string, has_header boolean, column_position int, suggested_field string",
+    )
+    assert_same_rows(
+        rows_of(repairs.remapped_rows(read_headers(spark, drifted), read_lines(spark, drifted), mapping)),
+        [
+            sparse("case.csv", call_id="K1", call_type=" sms "),
+            sparse("headerless.csv", customer_id="A1"),
+            sparse("headerless.csv", customer_id="A2"),
+            sparse("semicolons.csv", call_id="K1", customer_id="A1"),
+        ],
+    )
+
+
 @pytest.mark.usefixtures("as_on_a_cluster")
 def test_files_that_are_read_in_many_blocks_keep_their_rows_and_line_numbers(spark, tmp_path):
     odd = {7: "", 11: "short", 13: f"{csv_line()},extra", 17: HEADER}
@@ -150,7 +177,12 @@ def test_files_that_are_read_in_many_blocks_keep_their_rows_and_line_numbers(spa
     found = {"short": 1, odd[13]: 11}
     assert_same_rows(
         rows_of(layouts.malformed_lines(read_headers(spark, batches), read_lines(spark, batches))),
-        [(name, n, 10, found[line], line) for name in ("a.csv", "b.csv") for n, line in enumerate(lines, 1) if line in found],
+        [
+            (name, number, 10, found[line], line)
+            for name in ("a.csv", "b.csv")
+            for number, line in enumerate(lines, 1)
+            if line in found
+        ],
     )
 
 

@@ -41,9 +41,11 @@ def test_segments_are_tight_and_ordered_by_usage(spark):
 
 @pytest.mark.parametrize("eligible", [0, 1, 3])
 def test_segments_of_very_few_and_equal_customers(spark, eligible):
-    rows = [(f"A{n}", 1, 2.0, 3.0) for n in range(eligible)] + [("x", 1, None, 1.0), ("y", 1, 1.0, -1.0), ("z", 1, 1.0, np.nan)]
+    rows = [(f"A{n}", 1, 2.0, 3.0) for n in range(eligible)]
+    rows += [("x", 1, None, 1.0), ("y", 1, 1.0, -1.0), ("z", 1, 1.0, np.nan)]
     segments = customer_segments(local_table(spark, rows, CUSTOMER_AGGREGATE_SCHEMA))
-    assert dict(rows_of(segments.select("customer_id", "segment"))) == {row[0]: 0 if row[0][0] == "A" else None for row in rows}
+    expected = {customer: 0 if customer.startswith("A") else None for customer, *_ in rows}
+    assert dict(rows_of(segments.select("customer_id", "segment"))) == expected
 
 
 def area_under_curve(labels: pd.Series, scores: pd.Series) -> float:
@@ -66,9 +68,11 @@ def test_verdicts_are_predicted_on_held_out_records_without_their_labels(spark):
 def test_any_review_verdict_wins_and_one_label_alone_gives_a_constant(spark):
     rows = [call(call_id=name) for name in ("OK", " review ", "PENDING")] + [call(call_id="OK", ingestion_date=None)]
     reviewed = raw_frame(spark, rows).withColumn("record_status", F.col("call_id"))
-    disputed = reviewed.union(reviewed.where("ingestion_date IS NOT NULL AND call_id = 'OK'").withColumn("record_status", F.lit("Review")))
+    approved = reviewed.where("ingestion_date IS NOT NULL AND call_id = 'OK'")
+    disputed = reviewed.union(approved.withColumn("record_status", F.lit("Review")))
     scores = review_scores(labelled_detail(disputed), date(2024, 3, 2)).drop("record_hash")
-    assert_same_rows(rows_of(scores), [(1, "train", 0.75), (1, "train", 0.75), (None, "unlabelled", 0.75), (0, "test", 0.75)])
+    expected = [(1, "train", 0.75), (1, "train", 0.75), (None, "unlabelled", 0.75), (0, "test", 0.75)]
+    assert_same_rows(rows_of(scores), expected)
 
 
 def test_costs_are_estimated_on_held_out_records_without_their_costs(spark):
@@ -127,8 +131,10 @@ def test_a_call_is_unusual_for_one_customer_and_ordinary_for_another(spark):
         habitual("cost", "night owl", 2, "BR", 60, cost=5.0),
     ]
     detail = clean(raw_frame(spark, rows))
-    top = anomaly_scores(detail).join(detail.select("record_hash", "call_id"), "record_hash").orderBy(F.desc("anomaly_score")).take(4)
-    assert {row.call_id: row.main_reason for row in top} == {name: name for name in ("hour", "route", "duration", "cost")}
+    scores = anomaly_scores(detail).join(detail.select("record_hash", "call_id"), "record_hash")
+    top = scores.orderBy(F.desc("anomaly_score")).take(4)
+    reasons = {row.call_id: row.main_reason for row in top}
+    assert reasons == {name: name for name in ("hour", "route", "duration", "cost")}
 
 
 def test_drifted_columns_are_mapped_by_content_name_and_place(spark, tmp_path):
@@ -149,12 +155,14 @@ def test_drifted_columns_are_mapped_by_content_name_and_place(spark, tmp_path):
             for _ in range(count)
         ]
 
-    renamed = HEADER.replace("call_id", "ref").replace("call_start,call_end", "End,Start").replace("cost_usd", '"price, USD"')
+    renamed = HEADER.replace("call_id", "ref").replace("call_start,call_end", "End,Start")
+    renamed = renamed.replace("cost_usd", '"price, USD"')
     files = {
         "good.csv": [HEADER, *records(200)],
         "headerless.csv": records(30),
         "semicolons.csv": [line.replace(",", ";") for line in [HEADER, *records(30)]],
         "renamed.csv": [f"{renamed},status", *records(30, ",OK")],
+        "swapped.csv": [HEADER.replace("call_start,call_end", "CALL_END,CALL_START"), *records(30)],
         "empty.csv": [],
     }
     batches = list_batches(spark, write_files(tmp_path, {name: "\n".join(lines) for name, lines in files.items()}))
@@ -164,5 +172,9 @@ def test_drifted_columns_are_mapped_by_content_name_and_place(spark, tmp_path):
         rows_of(mapping.select("source_file", "delimiter", "has_header", "column_position", "suggested_field")),
         [("headerless.csv", ",", False, *field) for field in fields]
         + [("semicolons.csv", ";", True, *field) for field in fields]
-        + [("renamed.csv", ",", True, *field) for field in [(1, "call_id"), (3, "call_end"), (4, "call_start"), (9, "cost_usd"), (11, None)]],
+        + [("swapped.csv", ",", True, *field) for field in [(3, "call_end"), (4, "call_start")]]
+        + [
+            ("renamed.csv", ",", True, *field)
+            for field in [(1, "call_id"), (3, "call_end"), (4, "call_start"), (9, "cost_usd"), (11, None)]
+        ],
     )

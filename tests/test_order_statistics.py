@@ -29,7 +29,8 @@ def counted(spark, groups: dict):
 @pytest.mark.usefixtures("any_slicing")
 def test_running_totals_carry_over_from_slice_to_slice(spark):
     rng = random.Random(1)
-    groups = {key: [rng.randrange(-5, 50) for _ in range(size)] for key, size in [(None, 300), ("a", 1), ("b", 900), ("c", 40)]}
+    sizes = {None: 300, "a": 1, "b": 900, "c": 40}
+    groups = {key: [rng.randrange(-5, 50) for _ in range(size)] for key, size in sizes.items()}
     rows = [(key, place, amount) for key, amounts in groups.items() for place, amount in enumerate(amounts)]
     rng.shuffle(rows)
     totals = running_totals(local_table(spark, rows, "key string, place int, n int"), ["key"], ["place"], ["n"])

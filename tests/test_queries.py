@@ -5,6 +5,7 @@ import inspect
 import pytest
 
 from callsieve.queries import cleaning, customers, duplicates, incremental, outliers, publishing, quality, traffic
+from callsieve.queries.__main__ import main, ready_made
 from tests.support import assert_matches_sql, data_folder
 
 QUERIES = [
@@ -30,3 +31,9 @@ def test_on_odd_tables_in_many_partitions(spark, odd_folder, query, sql):
 @pytest.mark.parametrize(("query", "sql"), QUERIES)
 def test_on_empty_tables(spark, empty_folder, query, sql):
     assert_matches_sql(query(spark, str(empty_folder)), sql, empty_folder)
+
+
+def test_the_command_line_offers_every_query_and_stores_a_result(spark, odd_folder, tmp_path):
+    assert {query.id for query in QUERIES} < ready_made().keys()
+    main(["null_patterns", "--data", str(odd_folder), "--output", str(tmp_path / "result")])
+    assert_matches_sql(spark.read.parquet(str(tmp_path / "result")), quality.NULL_PATTERNS_SQL, odd_folder)

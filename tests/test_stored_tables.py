@@ -128,5 +128,9 @@ def test_totals_catch_up_after_a_crash_and_carry_no_rounding(spark, tmp_path):
     totals.catch_up(ledger)
     assert_same_rows(
         rows_of(totals.read_with_changes(since=0)),
-        [("A1", 2, 2.0, 0.01, 1, "updated"), ("idle", 1, 1.0, None, 0, "unchanged"), ("new", 1, 1.0, 0.5, 1, "inserted")],
+        [
+            ("A1", 2, 2.0, 0.01, 1, "updated"),
+            ("idle", 1, 1.0, None, 0, "unchanged"),
+            ("new", 1, 1.0, 0.5, 1, "inserted"),
+        ],
     )

@@ -14,6 +14,7 @@ from callsieve.operators.quality import tally_by_file
 from callsieve.operators.traffic import hourly_sums
 from callsieve.plans.summaries import CustomerSessions, CustomerTotals, HourlyTraffic
 from callsieve.sources.landing import read_delivery
+from callsieve.streaming.__main__ import main
 from callsieve.streaming.file_quality import FileQualityStream
 from callsieve.streaming.landing import LandingStream
 from callsieve.streaming.records import RecordStream
@@ -52,24 +53,33 @@ def sessions_by_hand(records: list[dict]) -> list[tuple]:
             own.append([])
         own[-1].append(record)
     return [
-        (customer, burst[0]["call_start"], burst[-1]["call_start"], len(burst), sum(r["is_international_call"] is True for r in burst))
+        (
+            customer,
+            burst[0]["call_start"],
+            burst[-1]["call_start"],
+            len(burst),
+            sum(record["is_international_call"] is True for record in burst),
+        )
         for customer, own in bursts.items()
         for burst in own
     ]
 
 
 def test_detail_and_summaries_count_each_record_once(spark, tmp_path):
-    totals, hours, sessions = (kind(spark, tmp_path / kind.__name__) for kind in (CustomerTotals, HourlyTraffic, CustomerSessions))
+    kinds = (CustomerTotals, HourlyTraffic, CustomerSessions)
+    totals, hours, sessions = (kind(spark, tmp_path / kind.__name__) for kind in kinds)
     deliver(RecordStream(spark, tmp_path / "stream", totals, sessions), tmp_path / "in", PORTIONS)
     # The hours join late, and the first portion is sent again.
     stream = RecordStream(spark, tmp_path / "stream", totals, hours, sessions)
     deliver(stream, tmp_path / "in", PORTIONS[:1])
 
     detail = stream.read()
-    assert_same_rows(rows_of(detail.select("record_hash")), rows_of(clean(raw_frame(spark, ROWS)).select("record_hash")))
+    at_once = clean(raw_frame(spark, ROWS))
+    assert_same_rows(rows_of(detail.select("record_hash")), rows_of(at_once.select("record_hash")))
     assert stream.ledger.read_commit(stream.ledger.numbers()[-1]).count() == 0
     assert_same_rows(rows_of(totals.read()), rows_of(customer_totals(detail)))
-    assert_same_rows(rows_of(hours.read()), rows_of(hourly_sums(detail).select("hour_start", "call_type", *rounded_totals())))
+    hourly = hourly_sums(detail).select("hour_start", "call_type", *rounded_totals())
+    assert_same_rows(rows_of(hours.read()), rows_of(hourly))
     assert_same_rows(rows_of(sessions.read()), sessions_by_hand(dicts_of(detail)))
 
 
@@ -78,7 +88,8 @@ def test_a_late_record_joins_the_sessions_that_it_bridges(spark, tmp_path):
         return [call(call_start=f"2024-03-01T{time}") for time in times]
 
     def spans() -> list[tuple]:
-        return sorted((str(first.time()), str(last.time()), count) for _, first, last, count, _ in rows_of(sessions.read()))
+        stored = rows_of(sessions.read())
+        return sorted((str(first.time()), str(last.time()), count) for _, first, last, count, _ in stored)
 
     sessions = CustomerSessions(spark, tmp_path / "sessions")
     stream = RecordStream(spark, tmp_path / "stream", sessions)
@@ -133,3 +144,17 @@ def test_a_stream_with_an_interval_keeps_running(spark, tmp_path):
         assert query.isActive and stream.read().count() == 1
     finally:
         query.stop()
+
+
+def test_the_command_line_keeps_totals_current_from_arriving_batches(spark, tmp_path):
+    landing, tables = tmp_path / "in", tmp_path / "tables"
+    waves = [
+        {"b.csv": f"{HEADER}\n{csv_line()}\n"},
+        {"folder.csv/x.csv": f"{HEADER}\n{csv_line(call_id='no batch')}\n"},
+        {"a.csv": f"note,{HEADER}\nresent,{csv_line()}\nnew,{csv_line(call_id='K2')}\n"},
+    ]
+    for wave in waves:
+        main(["--input", str(write_files(landing, wave)), "--output", str(tables)])
+        forget_last_commit(tables)
+    assert RecordStream(spark, tables).read().count() == 2
+    assert rows_of(CustomerTotals(spark, tables / "customer_totals").read()) == [("A1", 2, 2.0, 1.0)]
