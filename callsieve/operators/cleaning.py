@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from callsieve.functions import parsing
-from callsieve.functions.identity import fields_from_key, marker_bits, record_hash, record_key
+from callsieve.functions.identity import NULL_MARKER, fields_from_key, marker_bits, record_hash, record_key
 from callsieve.functions.reuse import built_once
 from callsieve.schema import CRITICAL_FIELDS, DETAIL_SCHEMA, RAW_SCHEMA
 
@@ -122,6 +122,17 @@ def deduplicate_within_files(records: DataFrame) -> DataFrame:
     return kept.withColumns(fields_from_key("_bits")).drop("_bits", "_negative_zero")
 
 
+def records_keyed_by(raw: DataFrame, field: str) -> DataFrame:
+    """The detail's records that have the text ``field``, with repeats, for work to which repeats make no difference.
+
+    This spares most rows the shuffle of ``clean``. Only where the field is null or the null marker
+    do the copies of a record disagree on it, so only those rows are deduplicated.
+    """
+    is_disputed = F.coalesce(parsed(field), F.lit(NULL_MARKER)) == NULL_MARKER
+    settled = deduplicate(valid_records(raw.where(is_disputed))).where(F.col(field).isNotNull())
+    return valid_records(raw.where(~is_disputed)).unionByName(settled)
+
+
 def with_derived_columns(records: DataFrame) -> DataFrame:
     """Add the columns that the detail has beyond the normalized fields."""
     return records.withColumns(

@@ -77,7 +77,8 @@ def malformed_lines(headers: DataFrame, lines: DataFrame) -> DataFrame:
     One pass keeps those lines and folds all others into a count per block. The counts of the
     blocks before a line then turn its place in the block into its place in the file.
     """
-    expected = headers.select("source_file", F.size("columns").alias("expected_fields"))
+    # Stored, so that Spark sees how small it is before it plans a shuffle of all the lines.
+    expected = materialize(headers.select("source_file", F.size("columns").alias("expected_fields")))
     counted = lines.join(expected, "source_file", "left").withColumn("found_fields", field_count(F.col("line")))
     is_malformed = (F.col("found_fields") != F.col("expected_fields")) & has_content(F.col("line"))
     finding = F.when(is_malformed, F.struct("sequence", "expected_fields", "found_fields", "line"))

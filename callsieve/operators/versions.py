@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from callsieve.functions.identity import marker_bits
 from callsieve.functions.totals import rounded_totals, usage_sums
 from callsieve.operators.cleaning import clean
 from callsieve.operators.duplicates import possible_repeats
@@ -13,12 +14,17 @@ CALL_KEY = ("call_id", "call_start")
 VERSION_COLUMNS = (*CALL_KEY, "record_hash", "customer_id", "duration_seconds", "cost_usd", "ingestion_date")
 
 
-def latest_versions(detail: DataFrame) -> DataFrame:
-    """Each call's record with the latest ingestion date, null being oldest; ties go to the greatest hash."""
+def latest_versions(records: DataFrame) -> DataFrame:
+    """Each call's record with the latest ingestion date, null being oldest; ties go to the greatest hash.
+
+    ``records`` have their hash and may repeat. Of a record's copies, the one in the detail is taken.
+    """
     # Spark applies the limit on the rank before the shuffle too, so a much-corrected call stays small.
-    newest_first = Window.partitionBy("call_start", "call_id").orderBy(F.desc("ingestion_date"), F.desc("record_hash"))
+    newest_first = Window.partitionBy("call_start", "call_id").orderBy(
+        F.desc("ingestion_date"), F.desc("record_hash"), "source_file", marker_bits()
+    )
     return (
-        detail.dropna(subset=list(CALL_KEY))
+        records.dropna(subset=list(CALL_KEY))
         .withColumn("age", F.row_number().over(newest_first))
         .where(F.col("age") == 1)
         .select(*VERSION_COLUMNS)
@@ -30,7 +36,7 @@ def superseded_usage(raw: DataFrame) -> DataFrame:
 
     The customer totals count every version of a call, so this is what to take off them for a bill.
     """
-    versions = materialize(clean(possible_repeats(raw)).dropna(subset=list(CALL_KEY)).select(*VERSION_COLUMNS))
+    versions = materialize(clean(possible_repeats(raw)).dropna(subset=list(CALL_KEY)))
     return (
         versions.join(latest_versions(versions), "record_hash", "left_anti")
         .where(F.col("customer_id").isNotNull())

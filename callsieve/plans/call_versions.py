@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from callsieve.operators.cleaning import clean
+from callsieve.operators.cleaning import records_keyed_by, with_record_hash
 from callsieve.operators.versions import CALL_KEY, VERSION_COLUMNS, latest_versions
 from callsieve.plans.lookup import narrow_for_join
 from callsieve.schema import DETAIL_SCHEMA
@@ -20,7 +20,9 @@ class CallVersions:
         self.table = KeyedTable(spark, folder, schema, CALL_KEY)
 
     def load(self, raw: DataFrame) -> None:
-        number, changes = self.table.next_number(), latest_versions(clean(raw))
+        """Insert the new calls among the raw rows, and replace the stored ones that have a newer version."""
+        number = self.table.next_number()
+        changes = latest_versions(with_record_hash(records_keyed_by(raw, "call_id")))
         if number > 0:
             version = F.struct("ingestion_date", "record_hash")
             changes, known = narrow_for_join(changes, self.read(), self.table.folder, CALL_KEY)

@@ -40,6 +40,7 @@ class MergedDetail:
         self.table = KeyedTable(spark, folder, DETAIL_SCHEMA, ["record_hash"])
 
     def load(self, raw: DataFrame) -> None:
+        """Merge raw rows in, writing only the records that change."""
         number, changes = self.table.next_number(), clean(raw)
         if number > 0:
             changes, known = narrow_for_join(changes, self.read(), self.table.folder)
@@ -83,6 +84,7 @@ class ReplaceableDetail:
         self.table = KeyedTable(spark, folder, schema, ["record_hash", "source_file"])
 
     def load(self, raw: DataFrame) -> None:
+        """Withdraw the stored rows of every file that the raw rows name, and store these in their place."""
         number, incoming = self.table.next_number(), deduplicate_within_files(valid_records(raw))
         if number == 0:
             self.table.commit(number, self._as_stored(incoming))

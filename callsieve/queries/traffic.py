@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from callsieve.operators import intervals, traffic
-from callsieve.operators.cleaning import clean, parsed
+from callsieve.operators.cleaning import clean, parsed, records_keyed_by
 from callsieve.queries.cleaning import silver_detail, with_cleaned
 from callsieve.queries.customers import FINITE_TOTALS_SQL
 from callsieve.sources.tables import read_raw_calls
@@ -48,14 +48,14 @@ WHERE customer_id IS NULL GROUP BY ingestion_date
 """
 
 
-def _voice_detail(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The voice calls of the detail. All copies of a record have one type, so it can be filtered first."""
-    return clean(read_raw_calls(spark, data_dir).where(parsed("call_type") == "VOICE"))
+def _voice_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw rows of voice calls. All copies of a record have one type, so this may come before cleaning."""
+    return read_raw_calls(spark, data_dir).where(parsed("call_type") == "VOICE")
 
 
 def overlapping_calls(spark: SparkSession, data_dir: str) -> DataFrame:
     """The voice calls that overlap other calls of the same customer."""
-    return intervals.overlapping_calls(_voice_detail(spark, data_dir))
+    return intervals.overlapping_calls(records_keyed_by(_voice_rows(spark, data_dir), "customer_id"))
 
 
 OVERLAPPING_CALLS_SQL = f"""{with_cleaned()},
@@ -71,7 +71,7 @@ GROUP BY 1, 2, 3 HAVING count(*) > 1
 
 def peak_concurrent_calls(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily peak of simultaneous voice calls per origin country."""
-    return intervals.peak_concurrent_calls(_voice_detail(spark, data_dir))
+    return intervals.peak_concurrent_calls(clean(_voice_rows(spark, data_dir)))
 
 
 PEAK_CONCURRENT_CALLS_SQL = f"""{with_cleaned()},

@@ -7,7 +7,7 @@ import random
 
 from pyspark.sql import functions as F
 
-from callsieve.operators.cleaning import clean, conform, discarded_rows, normalize, with_record_hash
+from callsieve.operators.cleaning import clean, conform, discarded_rows, normalize, records_keyed_by, with_record_hash
 from callsieve.operators.customers import customer_aggregates
 from callsieve.operators.quality import critical_nulls, tally_by_file
 from callsieve.plans.validation import require_schema
@@ -68,6 +68,13 @@ def test_the_kept_copy_decides_between_null_and_the_null_marker(spark):
     assert dict(rows_of(clean(raw_frame(spark, rows)).select("call_id", "customer_id"))) == {"1": "__NULL__", "2": None}
 
 
+def test_skipping_deduplication_leaves_the_keys_as_the_detail_has_them(spark):
+    raw = raw_frame(spark, odd_rows(2_000, seed=3))
+    for field in ("call_id", "customer_id"):
+        repeated = with_record_hash(records_keyed_by(raw, field)).select("record_hash", field)
+        assert set(rows_of(repeated)) == set(rows_of(clean(raw).select("record_hash", field).dropna()))
+
+
 def test_zero_costs_of_opposite_sign_are_two_records(spark):
     detail = clean(raw_frame(spark, [call(cost_usd=cost) for cost in ("0", "-0.0", "-0", "NaN", "nan")]))
     assert sorted(repr(row.cost_usd) for row in detail.collect()) == ["-0.0", "0.0", "nan"]

@@ -8,10 +8,11 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from callsieve.operators.cleaning import clean
+from callsieve.operators.cleaning import clean, valid_records, with_record_hash
 from callsieve.operators.customers import customer_totals
 from callsieve.operators.joins import rows_sharing
 from callsieve.operators.running import running_totals
+from callsieve.operators.versions import latest_versions
 from callsieve.plans import lookup
 from callsieve.plans.stored_detail import MergedDetail
 from callsieve.queries import estimates, quality
@@ -42,6 +43,12 @@ def test_cleaning_merges_copies_before_its_one_shuffle_and_needs_no_python(spark
     assert "partial_min" in plan and "Python" not in plan
 
 
+def test_older_versions_are_dropped_before_the_one_shuffle(spark, odd_folder):
+    latest = latest_versions(with_record_hash(valid_records(read_raw_calls(spark, odd_folder))))
+    assert shuffles(latest) == 1
+    assert "row_number(), 1, Partial" in plan_of(latest)
+
+
 def test_the_hash_is_not_computed_where_nothing_uses_it(spark, odd_folder):
     detail = clean(read_raw_calls(spark, odd_folder))
     assert "sha2" in plan_of(detail)
