@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from callsieve.functions.numbers import finite
 from callsieve.functions.reuse import built_once
 
-SUM_COLUMNS = ("total_calls", "seconds", "cost_millionths", "cost_rest")
 SUM_SCHEMA = "total_calls bigint, seconds double, cost_millionths double, cost_rest double"
 
 _MILLION = 1e6
@@ -22,7 +21,7 @@ _LARGEST_SPLIT_COST = 1e9
 
 @built_once
 def usage_sums(finite_costs_only: bool = False) -> tuple[Column, ...]:
-    """Aggregates over detail rows that give ``SUM_COLUMNS``."""
+    """Aggregates over detail rows that give the columns of ``SUM_SCHEMA``."""
     cost = finite(F.col("cost_usd")) if finite_costs_only else F.col("cost_usd")
     millionths = F.when(F.abs(cost) < _LARGEST_SPLIT_COST, F.rint(cost * _MILLION)).otherwise(0.0)
     return (
@@ -40,7 +39,7 @@ def rounded_cost(millionths: Column, rest: Column) -> Column:
 
 @built_once
 def rounded_totals() -> tuple[Column, ...]:
-    """``total_calls``, ``total_duration_minutes`` and ``total_cost`` from ``SUM_COLUMNS``."""
+    """``total_calls``, ``total_duration_minutes`` and ``total_cost`` from the columns of ``SUM_SCHEMA``."""
     return (
         F.col("total_calls"),
         F.round(F.col("seconds") / 60, 2).alias("total_duration_minutes"),

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from callsieve.functions.times import elapsed_seconds
-from callsieve.functions.totals import SUM_COLUMNS, SUM_SCHEMA, rounded_totals
+from callsieve.functions.totals import SUM_SCHEMA, rounded_totals
 from callsieve.operators.customers import customer_sums
 from callsieve.operators.intervals import (
     SESSION_GAP_SECONDS,
@@ -57,13 +57,10 @@ class _RunningTotals(Summary):
     @staticmethod
     @abstractmethod
     def _sums(detail: DataFrame) -> DataFrame:
-        """The keys and ``SUM_COLUMNS`` of detail rows."""
+        """The keys and ``usage_sums`` of detail rows."""
 
     def _apply(self, added: DataFrame, number: int) -> None:
-        earlier = {name: f"earlier_{name}" for name in SUM_COLUMNS}
-        joined = join_on(self._sums(added), self.table.read().withColumnsRenamed(earlier), self.keys, "left")
-        totals = {name: F.coalesce(F.col(name) + F.col(other), name, other) for name, other in earlier.items()}
-        self.table.commit(number, joined.withColumns(totals))
+        self.table.accumulate(number, self._sums(added))
 
     def read(self) -> DataFrame:
         return self.table.read().select(*self.keys, *rounded_totals())

@@ -92,6 +92,16 @@ class KeyedTable(AppendTable):
         if self._snapshot_is_due():
             self.snapshot()
 
+    def accumulate(self, number: int, amounts: DataFrame) -> None:
+        """As commit ``number``, add ``amounts``, one row per key, to the stored ones. Nulls add nothing."""
+        if self.numbers():
+            earlier = {name: f"earlier_{name}" for name in self.schema.names if name not in self.keys}
+            joined = join_on(amounts, self.read().withColumnsRenamed(earlier), self.keys, "left")
+            amounts = joined.withColumns(
+                {name: F.coalesce(F.col(name) + F.col(other), name, other) for name, other in earlier.items()}
+            )
+        self.commit(number, amounts)
+
     def read(self, through: int | None = None) -> DataFrame:
         """The table's rows, now or as they were after commit ``through``.
 

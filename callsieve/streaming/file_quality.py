@@ -14,8 +14,8 @@ from callsieve.streaming.runner import Pace, start_stream, watch_raw_calls
 class FileQualityStream:
     """Counts each file's rows, negative durations and blank critical fields while its rows arrive.
 
-    This is a streaming aggregation whose state is one row per file. The rows that a micro-batch
-    changes are upserted into the stored counts.
+    Each micro-batch's counts are added to the stored ones. A streaming aggregation would keep a
+    second copy of them for good, and write state files for every shuffle partition each time.
     """
 
     def __init__(self, spark: SparkSession, folder: Location):
@@ -26,17 +26,13 @@ class FileQualityStream:
 
     def start(self, raw_folder: Location, pace: Pace = Pace()) -> StreamingQuery:
         """Follow the Parquet files of raw rows that arrive in ``raw_folder``."""
-        counts = tally_by_file(watch_raw_calls(self.spark, raw_folder, pace))
-        return start_stream(counts, self._store, self.folder, pace, mode="update")
+        return start_stream(watch_raw_calls(self.spark, raw_folder, pace), self._store, self.folder, pace)
 
     def read(self) -> DataFrame:
         """One row per file and critical field."""
         counts = blank_counts(self.table.read(), "source_file", "raw_rows", "negative_duration")
         return counts.select("source_file", "column_name", "null_count", "raw_rows", "negative_duration")
 
-    def _store(self, changed: DataFrame, number: int) -> None:
-        if number in self.table.numbers():
-            # A replayed micro-batch is already stored, but Spark saves its state only if it runs.
-            changed.write.format("noop").mode("append").save()
-        else:
-            self.table.commit(number, changed)
+    def _store(self, raw: DataFrame, number: int) -> None:
+        if number >= self.table.next_number():
+            self.table.accumulate(number, tally_by_file(raw))

@@ -39,9 +39,9 @@ def watch_raw_calls(spark: SparkSession, folder: Location, pace: Pace) -> DataFr
 
 
 def start_stream(
-    stream: DataFrame, store: Callable[[DataFrame, int], None], folder: Location, pace: Pace, mode: str = "append"
+    stream: DataFrame, store: Callable[[DataFrame, int], None], folder: Location, pace: Pace
 ) -> StreamingQuery:
     """Pass each micro-batch and its number to ``store``, resuming from the progress saved in ``folder``."""
-    writer = stream.writeStream.outputMode(mode).foreachBatch(store)
+    writer = stream.writeStream.foreachBatch(store)
     writer = writer.trigger(processingTime=pace.interval) if pace.interval else writer.trigger(availableNow=True)
     return writer.option("checkpointLocation", child(folder, "progress")).start()
