@@ -20,7 +20,6 @@ from callsieve.operators.intervals import (
     session_pieces,
     with_sessions,
 )
-from callsieve.operators.joins import join_on
 from callsieve.operators.traffic import hourly_sums
 from callsieve.plans.stored_detail import DetailLedger
 from callsieve.sinks.commits import DELETE, INSERT, KeyedTable
