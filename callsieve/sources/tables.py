@@ -8,13 +8,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from callsieve.schema import RAW_SCHEMA
-from callsieve.sources.files import Location, child, literal, total_bytes
-
-# A larger table has row groups enough, and is never shuffled just to spread it.
-MAX_SPREAD_BYTES = 32 << 20
-
-# Less compressed input than this is not worth a task.
-MIN_BYTES_PER_TASK = 256 << 10
+from callsieve.sources.files import Location, child, literal
 
 
 def read_parquet(spark: SparkSession, path: Location, schema: StructType | str | None = None) -> DataFrame:
@@ -23,28 +17,14 @@ def read_parquet(spark: SparkSession, path: Location, schema: StructType | str |
     return reader.parquet(literal(path))
 
 
-def read_table(
-    spark: SparkSession, data_dir: Location, name: str, schema: StructType | None = None, *, spread: bool = True
-) -> DataFrame:
-    """The table ``NAME.parquet`` of a data folder.
-
-    One task reads a whole row group, which may be all of a small table, and typing a row costs
-    several times as much as moving it. So with ``spread`` a small table is dealt out over the cores.
-    That goes by a row's place in its file, which is even under any skew and the same in a retry.
-    """
-    path = child(data_dir, f"{name}.parquet")
-    table = read_parquet(spark, path, schema)
-    if not spread or (size := total_bytes(spark, path)) > MAX_SPREAD_BYTES:
-        return table
-    tasks = min(size // MIN_BYTES_PER_TASK, spark.sparkContext.defaultParallelism)
-    return table.repartition(tasks, "_metadata.row_index") if tasks > 2 * len(table.inputFiles()) else table
-
-
-def read_raw_calls(
-    spark: SparkSession, data_dir: Location, name: str = "raw_calls", *, spread: bool = True
-) -> DataFrame:
-    """``read_table`` under the raw schema. Work that types few values is faster without ``spread``."""
-    return read_table(spark, data_dir, name, RAW_SCHEMA, spread=spread)
+def read_table(spark: SparkSession, data_dir: Location, name: str, schema: StructType | None = None) -> DataFrame:
+    """The table ``NAME.parquet`` of a data folder."""
+    return read_parquet(spark, child(data_dir, f"{name}.parquet"), schema)
+
+
+def read_raw_calls(spark: SparkSession, data_dir: Location, name: str = "raw_calls") -> DataFrame:
+    """``read_table`` under the raw schema."""
+    return read_table(spark, data_dir, name, RAW_SCHEMA)
 
 
 def local_table(spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str) -> DataFrame:
