@@ -3,10 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from callsieve.workspace import materialize
-
-# How many links one job follows. Paths shrink by this factor with every job.
-_HOPS_PER_JOB = 4
+from callsieve.operators.joins import salted_join
+from callsieve.workspace import Scratch, materialize
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -16,35 +14,39 @@ def connected_components(edges: DataFrame) -> DataFrame:
     smallest neighbour, and the trees that result are contracted to their roots. The number of
     nodes at least halves in two passes, and long chains take a logarithmic number of jobs.
     """
-    edges = _tidy(edges)
-    roots = edges.limit(0)
-    while not edges.isEmpty():
-        merged = _flatten(edges.groupBy("node").agg(F.min("root").alias("root")))
-        edges = _tidy(_follow(_follow(edges, merged, "node"), merged, "root"))
-        roots = _follow(roots, merged, "root").unionByName(merged)
-    return roots
+    with Scratch(edges.sparkSession) as scratch:
+        edges = scratch.store(_tidy(edges))
+        roots = edges.limit(0)
+        while not edges.isEmpty():
+            merged = _flatten(scratch.store(edges.groupBy("node").agg(F.min("root").alias("root"))), scratch)
+            half_moved = _follow(edges, merged, "node")
+            edges = scratch.store(_tidy(_follow(half_moved, merged, "root", counts=edges.groupBy("root").count())))
+            roots = scratch.store(_follow(roots, merged, "root").unionByName(merged))
+        return materialize(roots)
 
 
 def _tidy(edges: DataFrame) -> DataFrame:
     """Each edge once, without loops, leading from the greater ``node`` to the smaller ``root``."""
     one, other = edges.columns
     pointing = edges.select(F.greatest(one, other).alias("node"), F.least(one, other).alias("root"))
-    return materialize(pointing.where(F.col("node") != F.col("root")).distinct())
+    return pointing.where(F.col("node") != F.col("root")).distinct()
+
+
+def _with_target(edges: DataFrame, links: DataFrame, column: str, counts: DataFrame | None = None) -> DataFrame:
+    """Add ``target``: what the node in ``column`` links to, if anything. One node may be in most of the edges."""
+    targets = links.select(F.col("node").alias(column), F.col("root").alias("target"))
+    return salted_join(edges, targets, [column], "left", spread_by=F.struct("node", "root"), counts=counts)
 
 
-def _follow(frame: DataFrame, links: DataFrame, column: str) -> DataFrame:
+def _follow(edges: DataFrame, links: DataFrame, column: str, counts: DataFrame | None = None) -> DataFrame:
     """Replace the nodes in ``column`` by what they link to, where they link to anything."""
-    targets = links.select(F.col("node").alias("_from"), F.col("root").alias("_to"))
-    joined = frame.join(targets, F.col(column) == F.col("_from"), "left")
-    return joined.withColumn(column, F.coalesce("_to", column)).drop("_from", "_to")
-
-
-def _flatten(links: DataFrame) -> DataFrame:
-    """Let every node of a forest link straight to the root of its tree."""
-    links = materialize(links)
-    while not links.join(links.select(F.col("node").alias("root")), "root", "left_semi").isEmpty():
-        further = links
-        for _ in range(_HOPS_PER_JOB - 1):
-            further = _follow(further, links, "root")
-        links = materialize(further)
-    return links
+    return _with_target(edges, links, column, counts).withColumn(column, F.coalesce("target", column)).drop("target")
+
+
+def _flatten(links: DataFrame, scratch: Scratch) -> DataFrame:
+    """Let every node of a forest link straight to the root of its tree. Each job halves the depth."""
+    while True:
+        further = scratch.store(_with_target(links, links, "root"))
+        if further.where(F.col("target").isNotNull()).isEmpty():
+            return links
+        links = further.select("node", F.coalesce("target", "root").alias("root"))

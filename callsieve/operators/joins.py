@@ -13,6 +13,12 @@ HOT_KEY_ROWS = 10_000
 # Bounds the broadcast of hot keys to 8 MB. A key that misses the list has under a millionth of the rows.
 MAX_HOT_KEYS = 1_000_000
 
+# A key with more rows is hot. Salting adds one copy of a table entry for this many rows.
+ROWS_PER_SALT = 128
+
+# Bounds the broadcast of hot keys to 160 kB. A key that misses the list has under a ten-thousandth of the rows.
+MAX_SALTED_KEYS = 10_000
+
 
 def join_on(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner", also: Sequence[Column] = ()
@@ -26,6 +32,42 @@ def join_on(
     return left.join(right.withColumnsRenamed(aliases), conditions, how).drop(*aliases.values())
 
 
+def salted_join(
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    *,
+    spread_by: Column | str,
+    counts: DataFrame | None = None,
+) -> DataFrame:
+    """``join_on`` for ``rows`` of which any share may have one key, and a ``table`` that may be of any size.
+
+    The rows of a hot key are dealt over many tasks by the hash of ``spread_by``, and its entry in
+    the table is repeated for each. ``how`` must not be a join that keeps the table's unmatched
+    entries, and the keys must have the same types on both sides. ``counts`` is
+    ``rows.groupBy(keys).count()``, for callers that have it already; keys that it lacks are not hot.
+    """
+    counts = rows.groupBy(*keys).count() if counts is None else counts
+    key = F.xxhash64(*keys)
+    salts = F.least(F.ceil(F.col("count") / ROWS_PER_SALT), F.lit(MAX_SALTED_KEYS))
+    hot = F.broadcast(
+        counts.where(F.col("count") > ROWS_PER_SALT)
+        .select(key.alias("_hot"), "count")
+        .orderBy(F.desc("count"), "_hot")
+        .limit(MAX_SALTED_KEYS)
+        .select("_hot", salts.alias("_salts"))
+    )
+
+    def salted(frame: DataFrame, salt: Column) -> DataFrame:
+        return frame.join(hot, key == F.col("_hot"), "left").withColumn("_salt", salt).drop("_hot", "_salts")
+
+    ways = F.coalesce("_salts", F.lit(1))
+    dealt = salted(rows, F.pmod(F.xxhash64(spread_by), ways))
+    repeated = salted(table, F.explode(F.sequence(F.lit(0), ways - 1)))
+    return join_on(dealt, repeated, [*keys, "_salt"], how).drop("_salt")
+
+
 def rows_sharing(frame: DataFrame, *columns: Column) -> DataFrame:
     """The rows that may share the values of ``columns`` with another row.
 

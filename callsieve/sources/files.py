@@ -1,6 +1,7 @@
 """Paths and small files on any file system that Hadoop can reach."""
 
 import re
+from contextlib import closing
 from os import PathLike
 from typing import NamedTuple
 
@@ -76,21 +77,23 @@ def _files(statuses) -> list[FileInfo]:
     )
 
 
-def write_text(spark: SparkSession, path: Location, text: str) -> None:
-    """Write one small UTF-8 file under exactly this name, in place of an earlier one."""
+def write_bytes(spark: SparkSession, path: Location, content: bytes) -> None:
+    """Write one small file under exactly this name, in place of an earlier one."""
     file_system, location = locate(spark, path)
-    stream = file_system.create(location, True)
-    try:
-        stream.write(text.encode())
-    finally:
-        stream.close()
+    with closing(file_system.create(location, True)) as stream:
+        stream.write(content)
 
 
-def read_text(spark: SparkSession, path: Location) -> str:
-    """The content of one small UTF-8 file."""
+def read_bytes(spark: SparkSession, path: Location) -> bytes:
+    """The content of one small file."""
     file_system, location = locate(spark, path)
-    stream = file_system.open(location)
-    try:
-        return bytes(stream.readAllBytes()).decode()
-    finally:
-        stream.close()
+    with closing(file_system.open(location)) as stream:
+        return bytes(stream.readAllBytes())
+
+
+def write_text(spark: SparkSession, path: Location, text: str) -> None:
+    write_bytes(spark, path, text.encode())
+
+
+def read_text(spark: SparkSession, path: Location) -> str:
+    return read_bytes(spark, path).decode()

@@ -4,14 +4,17 @@ import atexit
 import shutil
 import tempfile
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from functools import cache
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
-from callsieve.sources.files import child, literal
+from callsieve.sources.files import child, literal, locate
+
+_RELEASE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 @cache
@@ -29,7 +32,7 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        if not spark.sparkContext.master.startswith("local"):
+        if spark.sparkContext.master.partition("[")[0] != "local":
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share")
         root = _local_root()
     return child(root, f"{purpose}-{uuid.uuid4().hex}")
@@ -41,12 +44,47 @@ def materialize(frame: DataFrame) -> DataFrame:
     This cuts the lineage in a way that survives the loss of executors. It also gives Spark the
     true size of the table, so a later join broadcasts it only if it is small.
     """
+    return _store(frame, scratch_folder(frame.sparkSession, "table"))
+
+
+class Scratch:
+    """Intermediate tables that live as long as a ``with`` block. What must outlive it goes to ``materialize``."""
+
+    def __init__(self, spark: SparkSession):
+        self._spark = spark
+        self._folder = scratch_folder(spark, "steps")
+
+    def store(self, frame: DataFrame) -> DataFrame:
+        """As ``materialize``, in this block's own folder."""
+        return _store(frame, child(self._folder, uuid.uuid4().hex))
+
+    def __enter__(self) -> "Scratch":
+        return self
+
+    def __exit__(self, *_) -> None:
+        file_system, folder = locate(self._spark, self._folder)
+        file_system.delete(folder, True)
+
+
+def _store(frame: DataFrame, folder: str) -> DataFrame:
     spark = frame.sparkSession
-    folder = scratch_folder(spark, "table")
-    frame.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).parquet(folder)
+    with _releasing_shuffle_files(spark):
+        frame.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).parquet(folder)
     return spark.read.schema(frame.schema).parquet(literal(folder))
 
 
+@contextmanager
+def _releasing_shuffle_files(spark: SparkSession) -> Iterator[None]:
+    """Nothing reads the shuffles of a finished write, so they need not wait on disk for a garbage collection."""
+    already = spark.conf.get(_RELEASE_SHUFFLE_FILES) == "true"
+    spark.conf.set(_RELEASE_SHUFFLE_FILES, True)
+    try:
+        yield
+    finally:
+        if not already:
+            spark.conf.set(_RELEASE_SHUFFLE_FILES, False)
+
+
 def concurrently(spark: SparkSession, *actions: Callable[[], object]) -> list:
     """Run independent actions side by side and return their results in order.
 
