@@ -19,7 +19,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from callsieve.llm.arrays import GOLDEN, Ragged, mix
-from callsieve.llm.tasks import lists_of, map_slices, per_text, struct, text_of
+from callsieve.llm.columns import content_key, text_of
+from callsieve.llm.tasks import lists_of, map_slices, per_text, struct
 from callsieve.llm.vocabulary import Encoder, share_vocabulary
 from callsieve.operators.joins import salted_join
 from callsieve.sources.files import Location
@@ -44,7 +45,7 @@ def encode_documents(
     """
     spark = documents.sparkSession
     file = share_vocabulary(spark, vocabulary)
-    texts = documents.select(F.col("doc_id").cast("long"), text_of().alias("text"), _content_key().alias("content"))
+    texts = documents.select(F.col("doc_id").cast("long"), text_of().alias("text"), content_key().alias("content"))
     # Texts cross the network compressed, at two thirds of what the shuffle's own codec leaves.
     compressed = per_text(spark, _compress, "binary").alias("compressed")
     parcels = texts.select("doc_id", "content", F.octet_length("text").alias("size"), compressed)
@@ -76,11 +77,6 @@ def decode_documents(encoded: DataFrame, vocabulary: Location) -> DataFrame:
     return map_slices(rows, decode, "doc_id long, decoded string", 4 * F.size("ids"))
 
 
-def _content_key() -> Column:
-    """128 bits that stand for the text, so that its copies share one set of chunks whatever their ids."""
-    return F.unhex(F.substring(F.sha2(text_of(), 256), 1, 32))
-
-
 def _compress(texts: pa.Array) -> list[bytes]:
     return list(map(zstandard.ZstdCompressor(level=1).compress, texts.cast(pa.binary()).to_pylist()))
 

@@ -19,7 +19,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from callsieve.llm.arrays import GOLDEN, Ragged, minhashes, mix, rows_of_matrix, shingles, spaced_words
-from callsieve.llm.tasks import map_groups, per_text, struct, text_of
+from callsieve.llm.columns import text_of
+from callsieve.llm.tasks import map_groups, per_text, struct
 from callsieve.operators.components import connected_components
 from callsieve.operators.joins import salted_join
 from callsieve.workspace import Scratch, materialize

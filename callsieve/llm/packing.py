@@ -16,7 +16,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from callsieve.llm.arrays import Ragged, bounds_of, ranges, rows_of_matrix
-from callsieve.llm.tasks import arrow_schema, byte_lengths, lists_of, map_groups, slices, text_of
+from callsieve.llm.columns import text_of
+from callsieve.llm.tasks import arrow_schema, byte_lengths, lists_of, map_groups, slices
 from callsieve.llm.vocabulary import END_OF_TEXT, share_vocabulary
 from callsieve.sources.files import Location
 from callsieve.sources.tables import read_parquet

@@ -1,12 +1,21 @@
 """Each operator with its production settings, over the whole tables of a data folder."""
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from callsieve.llm import neighbours
 from callsieve.llm.chunked_bpe import encode_documents
+from callsieve.llm.columns import in_fold
 from callsieve.llm.decontamination import find_contamination
+from callsieve.llm.language_id import fit_languages, identify_languages
+from callsieve.llm.main_text import extract_main_text
 from callsieve.llm.near_duplicates import near_duplicate_groups
 from callsieve.llm.packing import write_packed
+from callsieve.llm.personal_data import SEED_FORMS, find_personal_data
+from callsieve.llm.secret_scan import KNOWN_FORMS, find_secrets
+from callsieve.llm.toxicity import fit_toxicity, score_toxicity
 from callsieve.llm.vocabulary import public_vocabulary
 from callsieve.sources.tables import read_table
 from callsieve.workspace import scratch_folder
@@ -26,6 +35,24 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return near_duplicate_groups(read_table(spark, data_dir, "documents"))
 
 
+def secrets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each document holds credentials: those of known forms, counted, and other random strings."""
+    return _span_report(find_secrets(read_table(spark, data_dir, "documents")), list(KNOWN_FORMS))
+
+
+def languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's predicted language. A quarter is held out of training, so that accuracy can be measured."""
+    documents, held_out = read_table(spark, data_dir, "documents"), in_fold(4, 2)
+    predictions = identify_languages(documents, fit_languages(documents.where(~held_out)))
+    language = F.col("language").alias("lang_pred")
+    return predictions.select("doc_id", held_out.alias("held_out"), language, "score", "accepted")
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each document holds personal data: validated forms, counted, and what their contexts reveal."""
+    return _span_report(find_personal_data(read_table(spark, data_dir, "documents")), list(SEED_FORMS))
+
+
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode and decode each document, with digests by which two runs or two tokenizers can be compared."""
     documents = read_table(spark, data_dir, "documents")
@@ -38,6 +65,42 @@ def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Index all embeddings, and find the five nearest for those whose id is divisible by 50."""
+    embeddings = read_table(spark, data_dir, "embeddings")
+    return neighbours.search(neighbours.build_index(embeddings), embeddings.where(F.col("vec_id") % 50 == 0), 5)
+
+
+def toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity and toxic passages. A fifth of the labels is held out of training."""
+    documents, held_out = read_table(spark, data_dir, "documents"), in_fold(5, 0)
+    model = fit_toxicity(documents, read_table(spark, data_dir, "labels").where(~held_out))
+    predicted = (F.col("score") >= 0.5).cast("int").alias("predicted")
+    return score_toxicity(documents, model).select("doc_id", held_out.alias("held_out"), "score", predicted, "passages")
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article of each web page as plain text."""
+    return extract_main_text(read_table(spark, data_dir, "pages"))
+
+
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """The documents that contain a benchmark item, with the item and the share of it that they hold."""
     return find_contamination(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+
+
+def _span_report(found: DataFrame, base_kinds: Sequence[str]) -> DataFrame:
+    """Counts and a digest of the spans that fixed rules find, which never vary, and then all spans as text."""
+
+    def of_kinds(*kinds: str) -> Column:
+        return F.filter("spans", lambda span: span["kind"].isin(*kinds))
+
+    def listed(spans: Column | str) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    return found.select(
+        "doc_id",
+        *(F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in base_kinds),
+        F.sha2(listed(of_kinds(*base_kinds)), 256).alias("base_sha256"),
+        listed("spans").alias("spans"),
+    )

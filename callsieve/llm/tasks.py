@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema, to_arrow_type
 from pyspark.sql.types import DataType, StructType
 
+from callsieve.llm.columns import text_of
 from callsieve.sources.files import child, qualified, write_bytes
 from callsieve.workspace import scratch_folder
 
@@ -44,11 +45,6 @@ def _ship(context: SparkContext) -> None:
     context.addPyFile(path)
 
 
-def text_of(column: str = "text") -> Column:
-    """The text as the operators see it: empty for null, and with U+FFFD for bytes that are not UTF-8."""
-    return F.make_valid_utf8(F.coalesce(F.col(column).cast("string"), F.lit("")))
-
-
 def byte_lengths(texts: pa.Array) -> np.ndarray:
     return pc.binary_length(texts).fill_null(0).to_numpy()
 
