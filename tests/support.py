@@ -1,13 +1,18 @@
 """Helpers for building small inputs and for comparing results."""
 
+import contextlib
+import io
 import math
 import os
+import re
 from collections.abc import Iterable
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+import pytest
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from callsieve.schema import RAW_SCHEMA, RECORD_FIELDS
 from callsieve.sources.tables import local_table
@@ -30,6 +35,8 @@ _ORDINARY_ROW = {
 
 
 def data_folder(scale: str) -> Path:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"]) / scale
 
 
@@ -102,3 +109,18 @@ def assert_matches_sql(frame: DataFrame, sql: str, data_dir: Path) -> None:
     expected = run_sql(sql, data_dir)
     assert frame.columns == expected.column_names
     assert_same_rows(rows_of(frame), _table_rows(expected))
+
+
+def plan_of(frame: DataFrame) -> str:
+    with contextlib.redirect_stdout(io.StringIO()) as printed:
+        frame.explain("formatted")
+    return printed.getvalue()
+
+
+def shuffles(frame: DataFrame) -> int:
+    return len(re.findall(r"^\(\d+\) Exchange", plan_of(frame), re.MULTILINE))
+
+
+def largest_task_share(frame: DataFrame) -> float:
+    sizes = [row["count"] for row in frame.select(F.spark_partition_id().alias("id")).groupBy("id").count().collect()]
+    return max(sizes) / sum(sizes)

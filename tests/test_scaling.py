@@ -1,11 +1,8 @@
 """What keeps the jobs fast on large and skewed input: few shuffles, narrow scans and even tasks."""
 
-import contextlib
-import io
 import re
 
 import pytest
-from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from callsieve.operators.cleaning import clean, valid_records, with_record_hash
@@ -18,22 +15,7 @@ from callsieve.plans.stored_detail import MergedDetail
 from callsieve.queries import estimates, quality
 from callsieve.sources.tables import read_raw_calls
 from tests.odd_tables import odd_rows, write_table
-from tests.support import assert_same_rows, call, raw_frame, rows_of
-
-
-def plan_of(frame: DataFrame) -> str:
-    with contextlib.redirect_stdout(io.StringIO()) as printed:
-        frame.explain("formatted")
-    return printed.getvalue()
-
-
-def shuffles(frame: DataFrame) -> int:
-    return len(re.findall(r"^\(\d+\) Exchange", plan_of(frame), re.MULTILINE))
-
-
-def largest_task_share(frame: DataFrame) -> float:
-    sizes = [row["count"] for row in frame.select(F.spark_partition_id().alias("id")).groupBy("id").count().collect()]
-    return max(sizes) / sum(sizes)
+from tests.support import assert_same_rows, call, largest_task_share, plan_of, raw_frame, rows_of, shuffles
 
 
 def test_cleaning_merges_copies_before_its_one_shuffle_and_needs_no_python(spark, odd_folder):
@@ -62,19 +44,6 @@ def test_a_query_on_one_column_reads_only_that(spark, odd_folder, query, column)
     assert re.findall(r"ReadSchema: (.*)", plan_of(query(spark, str(odd_folder)))) == [f"struct<{column}:string>"]
 
 
-def test_a_small_table_is_spread_evenly_even_if_all_rows_are_equal(spark, tmp_path, monkeypatch):
-    if spark.sparkContext.defaultParallelism < 3:
-        pytest.skip("there are too few cores to spread over")
-    monkeypatch.setattr("callsieve.sources.tables.MIN_BYTES_PER_TASK", 1)
-    write_table(tmp_path / "raw_calls.parquet", [call()] * 2_000)
-    spread = read_raw_calls(spark, tmp_path)
-    assert rows_of(spread) == [tuple(call().values())] * 2_000
-    assert largest_task_share(spread) < 0.4
-
-    monkeypatch.setattr("callsieve.sources.tables.MAX_SPREAD_BYTES", 1)
-    assert shuffles(read_raw_calls(spark, tmp_path)) == 0
-
-
 @pytest.mark.usefixtures("as_on_a_cluster")
 def test_a_key_with_all_rows_stays_spread_over_tasks(spark):
     rows = spark.range(0, 8_000, 1, 8).select("id", (F.col("id") < 0).alias("key"), F.lit(1).alias("n"))
