@@ -7,6 +7,7 @@ to the shared scratch space and read from there by the next, so a lost executor
 """
 
 import argparse
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -75,12 +76,12 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         return materialize(STAGES[-1][1](spark, docs, sf_dir))
 
 
-def main() -> None:
+def main(arguments: Sequence[str] | None = None) -> None:
     parser = argparse.ArgumentParser(description="Filter, deduplicate, mask and tokenize a corpus.")
     parser.add_argument("--data", required=True, help="folder with the tables documents, labels and benchmark")
     parser.add_argument("--output", required=True, help="new folder for the tokenized documents")
-    arguments = parser.parse_args()
-    run(start_session(), arguments.data).write.parquet(arguments.output)
+    options = parser.parse_args(arguments)
+    run(start_session(), options.data).write.parquet(options.output)
 
 
 if __name__ == "__main__":
