@@ -46,6 +46,9 @@ _FURNITURE = frozenset(
 _NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
+# Python refuses to read numbers of thousands of digits. Eight are beyond any character already.
+_OVERLONG_REFERENCE = re.compile("&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
+
 # The share of a paragraph's points that its container, and each ancestor above that, receives.
 _SHARES = (1, 1 / 2, 1 / 6, 1 / 9, 1 / 12)
 
@@ -80,8 +83,12 @@ class _Element:
     block: "_Element | None" = None
     article: "_Element | None" = None
     holds: set = field(default_factory=set)
+    lines: int = 0
     chars: int = 0
     link_chars: int = 0
+    # Its characters and those in links, without the lists of links in it.
+    prose_chars: int = 0
+    prose_link_chars: int = 0
     points: float = 0.0
     kept: bool = False
 
@@ -89,6 +96,15 @@ class _Element:
     def link_density(self) -> float:
         return self.link_chars / max(self.chars, 1)
 
+    @property
+    def is_link_list(self) -> bool:
+        return self.tag in _CONTAINERS and self.tag != "article" and self.prose_link_chars > 0.6 * self.prose_chars
+
+    @property
+    def is_paragraph(self) -> bool:
+        """Many pages use a div for each paragraph."""
+        return self.tag in _PARAGRAPHS or (self.tag in ("div", "blockquote") and self.lines == 1)
+
     @property
     def score(self) -> float:
         return self.points * (1 - self.link_density)
@@ -170,12 +186,13 @@ class _Page(HTMLParser):
 
 def main_text(html: str) -> str:
     """The article of one page, a line for each block."""
-    page = _Page(html.removeprefix("\ufeff"))
+    page = _Page(_OVERLONG_REFERENCE.sub(r"&#\1", html.removeprefix("\ufeff")))
     _hide_furniture(page.elements)
-    lines = [line for pieces in page.blocks if (line := _weigh_block(pieces))]
+    lines = [line for pieces in page.blocks if (line := _measure_block(pieces))]
     for element in reversed(page.elements[1:]):
-        element.parent.chars += element.chars
-        element.parent.link_chars += element.link_chars
+        _add_to_parent(element)
+    for text, holder in lines:
+        _pass_points_up(text, holder)
     # A page that marks its article is believed, unless something else is far richer in prose.
     best = max(page.elements, key=lambda each: 3 * each.score + 5 if each.article and each.score else each.score)
     if not best.score:
@@ -195,23 +212,39 @@ def _hide_furniture(elements: list[_Element]) -> None:
         element.hidden |= element.parent.hidden or (element.furniture and not titled and "main" not in element.holds)
 
 
-def _weigh_block(pieces: list[tuple[str, _Element, bool]]) -> tuple[str, _Element] | None:
-    """The visible text of a block and the element that holds it. Its points go to the containers above."""
+def _measure_block(pieces: list[tuple[str, _Element, bool]]) -> tuple[str, _Element] | None:
+    """The visible text of a block and the element that holds it, to whose measures it is added."""
     visible = [piece for piece in pieces if not piece[1].hidden]
     text = " ".join("".join(data for data, _, _ in visible).split())
     if not text:
         return None
     holder = visible[0][1].block
-    holder.chars += len(text)
-    holder.link_chars += len(" ".join("".join(data for data, _, in_link in visible if in_link).split()))
+    in_links = len(" ".join("".join(data for data, _, in_link in visible if in_link).split()))
+    holder.lines += 1
+    holder.chars = holder.prose_chars = holder.chars + len(text)
+    holder.link_chars = holder.prose_link_chars = holder.link_chars + in_links
+    return text, holder
+
+
+def _add_to_parent(element: _Element) -> None:
+    parent = element.parent
+    parent.lines += element.lines
+    parent.chars += element.chars
+    parent.link_chars += element.link_chars
+    if not element.is_link_list:
+        parent.prose_chars += element.prose_chars
+        parent.prose_link_chars += element.prose_link_chars
+
+
+def _pass_points_up(text: str, holder: _Element) -> None:
+    """A paragraph earns a point once it has 25 characters, one for each comma, and up to three for more length."""
     points = min(len(text) / 25, 1) + sum(map(text.count, ",，、،")) + min(len(text) / 100, 3)
-    container = holder.parent.block if holder.tag in _PARAGRAPHS else holder
+    container = holder.parent.block if holder.is_paragraph else holder
     for share in _SHARES:
         container.points += share * points
-        if not container.parent:
+        if not container.parent or container.is_link_list:
             break
         container = container.parent.block
-    return text, holder
 
 
 def _keep_with_siblings(best: _Element, elements: list[_Element]) -> None:
@@ -220,12 +253,12 @@ def _keep_with_siblings(best: _Element, elements: list[_Element]) -> None:
     while top.parent and top.parent.chars == top.chars:
         top = top.parent
     for element in elements:
-        if element is top:
+        if element is top or element is best:
             element.kept = True
         elif element.parent is top.parent:
             element.kept = not best.article and element.link_density < 0.25 and _continues(element, top, best.score)
         elif element.parent:
-            element.kept = element.parent.kept and not (element.tag in _CONTAINERS and element.link_density > 0.6)
+            element.kept = element.parent.kept and not element.is_link_list
 
 
 def _continues(sibling: _Element, top: _Element, best_score: float) -> bool:

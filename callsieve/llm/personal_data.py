@@ -221,11 +221,11 @@ def _discover(mentions: DataFrame, settings: Bootstrap, scratch: Scratch) -> Dat
     seed_votes = of_seeds.select("pattern", F.col("seed_kind").alias("kind"), F.lit(1.0).alias("confidence"))
     open_edges = edges.where(F.col("seed_kind").isNull()).drop("seed_kind")
     discovered = instances.select("instance", "kind", F.lit(1.0).alias("confidence")).limit(0)
-    votes, n_trusted = seed_votes, 0
+    votes, trust = seed_votes, None
     for _ in range(settings.rounds):
         trusted = scratch.store(_trusted_patterns(votes, patterns, chance, settings))
-        before, n_trusted = n_trusted, trusted.count()
-        if n_trusted == before:
+        before, trust = trust, trusted.agg(_exact_sum("precision")).first()[0]
+        if trust == before:
             break
         vouched = salted_join(open_edges, trusted, ["pattern"], spread_by="instance", counts=patterns)
         discovered = scratch.store(_likely_instances(vouched, instances.drop("kind"), settings))
@@ -234,6 +234,11 @@ def _discover(mentions: DataFrame, settings: Bootstrap, scratch: Scratch) -> Dat
     return discovered
 
 
+def _exact_sum(column: str) -> Column:
+    """Decimals add up alike in any order."""
+    return F.sum(F.col(column).cast("decimal(18, 6)")).cast("double")
+
+
 def _share(counts: dict, key: str) -> float:
     return counts.get(key, 0) / (sum(counts.values()) + 1)
 
@@ -243,11 +248,9 @@ def _trusted_patterns(votes: DataFrame, patterns: DataFrame, chance: Column, set
     n, precision, z = F.col("count"), F.col("support") / F.col("count"), settings.standard_errors
     margin = z * F.sqrt(precision * (1 - precision) / n + z**2 / 4 / n / n)
     at_least = (precision + z**2 / 2 / n - margin) / (1 + z**2 / n)
-    # Decimals add up alike in any order.
-    support = F.sum(F.col("confidence").cast("decimal(18, 6)")).cast("double").alias("support")
     return (
         votes.groupBy("pattern", "kind")
-        .agg(support)
+        .agg(_exact_sum("confidence").alias("support"))
         .join(patterns, "pattern")
         .where(at_least >= chance + settings.min_reliability * (1 - chance))
         .select("pattern", "kind", precision.alias("precision"))

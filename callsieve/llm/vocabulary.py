@@ -101,6 +101,8 @@ class Encoder:
         spaces = np.flatnonzero((data[:-1] == ord(" ")) | (data[:-1] == ord("\n")))
         is_cut = np.zeros(len(data) + 1, bool)
         is_cut[spaces[self._begins_word[data[spaces + 1]]]] = True
+        # What follows the last byte of a text is another text, and no word.
+        is_cut[texts.bounds - 1] = False
         is_cut[stops[(data[stops - 1] - ord("a")) < 26]] = True
         is_cut[texts.bounds] = True
         cuts = np.flatnonzero(is_cut)
