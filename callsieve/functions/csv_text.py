@@ -1,4 +1,4 @@
-"""Expressions on single lines of CSV text, for the checks that Spark's CSV reader hides."""
+"""Expressions on single lines of CSV text. Reading and auditing batches share this one parser."""
 
 import re
 
@@ -13,8 +13,8 @@ _QUOTED_TEXT = r'"((?:[^"\\]++|\\.?)*+)"?'
 
 
 def has_content(line: Column) -> Column:
-    """Whether Spark's CSV reader takes notice of the line: it holds more than white space."""
-    return line.rlike(r"[^\x00-\x20]")
+    """Whether the line holds more than ASCII white space. Control characters mark damage, and count."""
+    return line.rlike(r"\S")
 
 
 def field_count(line: Column, separator: str = ",") -> Column:
@@ -25,19 +25,24 @@ def field_count(line: Column, separator: str = ",") -> Column:
     return F.octet_length(unquoted) - F.octet_length(F.replace(unquoted, F.lit(separator))) + 1
 
 
-def split_fields(line: Column, separator: str = ",") -> Column:
+def split_fields(line: Column, separator: str = ",", lone_quote: str = "") -> Column:
     """The line's fields as an array: untrimmed, without their quoting, empty ones as ''."""
     mark = re.escape(separator)
     field = rf"(?s)\G{mark}((?:{_QUOTED_TEXT})?+[^{mark}]*+)"
     written = F.regexp_extract_all(F.concat(F.lit(separator), line), F.lit(field), 1)
 
     def unquote(text: Column) -> Column:
-        inner = F.regexp_replace(text, rf"(?s)^{_QUOTED_TEXT}", "$1")
-        return F.when(text.startswith('"'), F.regexp_replace(inner, r'\\(["\\])', "$1")).otherwise(text)
+        inner = F.regexp_replace(F.regexp_replace(text, rf"(?s)^{_QUOTED_TEXT}", "$1"), r'\\(["\\])', "$1")
+        return F.when(~text.startswith('"'), text).when(text == '"', lone_quote).otherwise(inner)
 
     return F.when(line.contains('"'), F.transform(written, unquote)).otherwise(F.split(line, mark))
 
 
+def split_record(line: Column, separator: str = ",") -> Column:
+    """As ``split_fields``, but a quote that opens at the very end is kept, as the sign of a value that broke off."""
+    return split_fields(line, separator, lone_quote='"')
+
+
 def split_at_delimiter(line: Column, delimiter: Column) -> Column:
-    """``split_fields`` with a separator that varies from row to row, among ``DELIMITERS``."""
-    return F.coalesce(*(F.when(delimiter == mark, split_fields(line, mark)) for mark in DELIMITERS))
+    """``split_record`` with a separator that varies from row to row, among ``DELIMITERS``."""
+    return F.coalesce(*(F.when(delimiter == mark, split_record(line, mark)) for mark in DELIMITERS))

@@ -9,6 +9,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from callsieve.functions.csv_text import DELIMITERS, has_content, split_at_delimiter
+from callsieve.operators.joins import join_per_file, salted_join
+from callsieve.operators.repairs import remapped_rows
 from callsieve.schema import RECORD_FIELDS
 from callsieve.sources.landing import field_positions
 from callsieve.workspace import materialize
@@ -45,8 +47,7 @@ def _column_shapes(layouts: DataFrame, lines: DataFrame) -> DataFrame:
     """How many values of each shape each column of each file has, the first line apart."""
     line_shapes = split_at_delimiter(_shape(F.col("line")), F.col("delimiter"))
     cells = (
-        lines.where(has_content(F.col("line")))
-        .join(layouts.select("source_file", "header", "delimiter"), "source_file")
+        join_per_file(lines.where(has_content(F.col("line"))), layouts.select("source_file", "header", "delimiter"))
         .where(F.col("line") != F.col("header"))
         .select("source_file", F.posexplode(line_shapes).alias("index", "shape"))
     )
@@ -98,6 +99,12 @@ def suggest_header_mapping(headers: DataFrame, lines: DataFrame) -> DataFrame:
     )
 
 
+def recover_drifted_batches(headers: DataFrame, lines: DataFrame) -> DataFrame:
+    """The raw rows of the batches for which a field is suggested, read again under the suggestions."""
+    headers = materialize(headers)
+    return remapped_rows(headers, lines, suggest_header_mapping(headers, lines))
+
+
 def _unused_columns(layouts: DataFrame, learned: DataFrame) -> DataFrame:
     """The columns that give no field now. A first line made mostly of known shapes is no header."""
     cells = layouts.select("source_file", "delimiter", "positions", F.posexplode("names").alias("index", "name"))
@@ -117,7 +124,7 @@ def _content_matches(shapes: DataFrame, learned: DataFrame) -> DataFrame:
     column_sizes = shapes.groupBy(*_COLUMN).agg(F.sum("values").alias("column_size"))
     field_sizes = learned.groupBy("field").agg(F.sum("seen").alias("field_size"))
     return (
-        shapes.join(learned, "shape")
+        salted_join(shapes, learned, ["shape"], spread_by="source_file")
         .groupBy(*_COLUMN, "field")
         .agg(F.sum(F.sqrt("values") * F.sqrt("seen")).alias("overlap"))
         .join(column_sizes, _COLUMN)

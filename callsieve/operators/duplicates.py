@@ -1,45 +1,39 @@
 """Where repeated records come from, and the repeats that deduplication cannot see.
 
-All of these take raw rows. They start by setting aside the great majority that cannot be part of
-a repeat, so that hashing and the wide aggregations only see the rest.
+All of these take raw rows, scan them once, and merge copies before the first shuffle.
 """
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from callsieve.functions.identity import NULL_MARKER
+from callsieve.functions.identity import record_hash
 from callsieve.functions.numbers import finite
-from callsieve.operators.cleaning import clean, parsed, valid_records, with_record_hash
+from callsieve.operators.cleaning import clean, normalize, valid_records, with_record_hash
 from callsieve.operators.components import connected_components
-from callsieve.operators.joins import rows_sharing
-from callsieve.operators.quality import tally_by_file
+from callsieve.operators.joins import salted_join
 from callsieve.schema import RECORD_FIELDS
 from callsieve.workspace import materialize
 
 
-def _hashed_call_id() -> Column:
-    return F.nullif(parsed("call_id"), F.lit(NULL_MARKER))
+def _holdings(records: DataFrame, record: Column) -> DataFrame:
+    """Per ``source_file`` and ``kept_file``: the ``shared_records`` that the one holds and the other keeps.
 
-
-def possible_repeats(raw: DataFrame) -> DataFrame:
-    """The raw rows that may share their call id and start with another row. All copies and versions do."""
-    return rows_sharing(raw, _hashed_call_id(), parsed("call_start"))
-
-
-def _holdings(raw: DataFrame) -> DataFrame:
-    """Per possibly repeated record and file that holds it: its ``copies`` there, and its ``kept_file``."""
-    copies = (
-        with_record_hash(valid_records(possible_repeats(raw)))
-        .groupBy("record_hash", "source_file")
-        .agg(F.count("*").alias("copies"))
+    A null ``record`` is shared with no other file. The window sees one row per file, however often
+    the record comes.
+    """
+    keeper = F.min("source_file").over(Window.partitionBy("record"))
+    return materialize(
+        records.select(F.unhex(record).alias("record"), "source_file")
+        .distinct()
+        .withColumn("kept_file", F.nvl2("record", keeper, "source_file"))
+        .groupBy("source_file", "kept_file")
+        .agg(F.count("*").alias("shared_records"))
     )
-    # The window sees one row per file, however often the record comes.
-    return copies.withColumn("kept_file", F.min("source_file").over(Window.partitionBy("record_hash")))
 
 
 def duplicate_groups(raw: DataFrame) -> DataFrame:
     """Each valid record that came more than once: how often, in which files, in how many spellings."""
-    spelled = possible_repeats(raw).withColumn("spelling", F.to_json(F.array(*RECORD_FIELDS)))
+    spelled = raw.withColumn("spelling", F.xxhash64(F.to_json(F.array(*RECORD_FIELDS))))
     return (
         with_record_hash(valid_records(spelled))
         .groupBy("record_hash")
@@ -60,19 +54,8 @@ def duplicate_file_pairs(raw: DataFrame) -> DataFrame:
     A record pairs each of its files with its keeper only, so the pairs grow with the copies and
     not with their square.
     """
-    pairs = materialize(
-        _holdings(raw)
-        .groupBy("source_file", "kept_file")
-        .agg(F.count("*").alias("shared_records"), F.sum(F.col("copies") - 1).alias("inner_repeats"))
-    )
-    valid_rows = tally_by_file(raw).select(
-        "source_file", (F.col("raw_rows") - F.col("negative_duration")).alias("records")
-    )
-    file_records = (
-        valid_rows.union(pairs.select("source_file", -F.col("inner_repeats")))
-        .groupBy("source_file")
-        .agg(F.sum("records").alias("file_records"))
-    )
+    pairs = _holdings(valid_records(raw), record_hash())
+    file_records = pairs.groupBy("source_file").agg(F.sum("shared_records").alias("file_records"))
     return (
         pairs.where(F.col("source_file") != F.col("kept_file"))
         .join(file_records, "source_file")
@@ -91,16 +74,18 @@ def file_families(raw: DataFrame) -> DataFrame:
 
     Records without a call id link nothing: unrelated files share the all-blank record.
     """
-    links = _holdings(raw.where(parsed("call_id").isNotNull())).select("source_file", "kept_file")
+    is_linking = F.col("call_id").isNotNull() & (F.coalesce("duration_seconds", F.lit(0)) >= 0)
+    links = _holdings(normalize(raw), F.when(is_linking, record_hash())).select("source_file", "kept_file")
     roots = connected_components(links).withColumnRenamed("node", "source_file")
-    members = (
-        raw.select("source_file")
+    members = materialize(
+        links.select("source_file")
         .distinct()
         .join(roots, "source_file", "left")
         .select("source_file", F.coalesce("root", "source_file").alias("family_id"))
     )
-    sizes = members.groupBy("family_id").agg(F.count("*").alias("family_files"))
-    return members.join(sizes, "family_id").select("source_file", "family_id", "family_files")
+    sizes = members.groupBy("family_id").count()
+    sized = salted_join(members, sizes, ["family_id"], spread_by="source_file", counts=sizes)
+    return sized.withColumnRenamed("count", "family_files")
 
 
 def call_id_conflicts(raw: DataFrame) -> DataFrame:
@@ -112,7 +97,7 @@ def call_id_conflicts(raw: DataFrame) -> DataFrame:
 
     differing = F.array(*(F.when(varies(field), field) for field in RECORD_FIELDS if field != "call_id"))
     return (
-        clean(rows_sharing(raw, _hashed_call_id()))
+        clean(raw)
         .where(F.col("call_id").isNotNull())
         .groupBy("call_id")
         .agg(
@@ -129,7 +114,7 @@ def redelivered_charges(raw: DataFrame) -> DataFrame:
     """The calls that are in the detail under several ingestion dates, and the cost counted in excess."""
     call = [field for field in RECORD_FIELDS if field != "ingestion_date"]
     return (
-        clean(possible_repeats(raw))
+        clean(raw)
         .where(F.col("call_id").isNotNull())
         .groupBy(*call)
         .agg(

@@ -1,17 +1,15 @@
-"""Joins on grouping keys, and a self-join that hot keys cannot overload."""
+"""Joins on grouping keys, and joins that hot keys cannot overload."""
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from callsieve.workspace import materialize
 
-# A key with more rows than this is hot.
-HOT_KEY_ROWS = 10_000
-
-# Bounds the broadcast of hot keys to 8 MB. A key that misses the list has under a millionth of the rows.
-MAX_HOT_KEYS = 1_000_000
+# Bounds each broadcast of a table that has one row per file, measured as JSON text.
+MAX_FILE_TABLE_BYTES = 100 << 20
 
 # A key with more rows is hot. Salting adds one copy of a table entry for this many rows.
 ROWS_PER_SALT = 128
@@ -68,18 +66,14 @@ def salted_join(
     return join_on(dealt, repeated, [*keys, "_salt"], how).drop("_salt")
 
 
-def rows_sharing(frame: DataFrame, *columns: Column) -> DataFrame:
-    """The rows that may share the values of ``columns`` with another row.
+def join_per_file(rows: DataFrame, table: DataFrame, how: str = "inner") -> DataFrame:
+    """Join on ``source_file`` without moving the ``rows``, of which one file may hold any share.
 
-    Rows are compared by a 64-bit fingerprint, so a lone row may slip through but none that has a
-    partner is lost. The rows of hot fingerprints bypass the join, which would send all of them
-    to one task, and stay in the partitions in which they were read.
+    The ``table`` is measured and broadcast in as many parts as its size takes, each to the rows of
+    its own files. Where the rows are lines of those files, every file is still read once.
     """
-    marked = frame.withColumn("_fingerprint", F.xxhash64(*columns))
-    shared = materialize(marked.groupBy("_fingerprint").count().where(F.col("count") > 1))
-    hot = shared.where(F.col("count") > HOT_KEY_ROWS)
-    if hot.isEmpty():
-        return marked.join(shared, "_fingerprint", "left_semi").drop("_fingerprint")
-    hottest = F.broadcast(hot.orderBy(F.desc("count"), "_fingerprint").limit(MAX_HOT_KEYS))
-    ordinary = marked.join(hottest, "_fingerprint", "left_anti").join(shared, "_fingerprint", "left_semi")
-    return ordinary.unionByName(marked.join(hottest, "_fingerprint", "left_semi")).drop("_fingerprint")
+    table = materialize(table)
+    size = table.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
+    parts = size // MAX_FILE_TABLE_BYTES + 1
+    chosen = (F.pmod(F.xxhash64("source_file"), F.lit(parts)) == part for part in range(parts))
+    return reduce(DataFrame.union, (rows.where(c).join(F.broadcast(table.where(c)), "source_file", how) for c in chosen))

@@ -5,7 +5,9 @@ from pyspark.sql import functions as F
 
 from callsieve.functions.csv_text import field_count, has_content
 from callsieve.operators.cleaning import normalize, with_record_hash
+from callsieve.operators.joins import join_per_file
 from callsieve.schema import RECORD_FIELDS
+from callsieve.sources.landing import numbered
 from callsieve.workspace import materialize
 
 
@@ -55,18 +57,18 @@ def header_drift(headers: DataFrame, lines: DataFrame) -> DataFrame:
 
 def unexpected_values(headers: DataFrame, rows_with_cells: DataFrame) -> DataFrame:
     """The values in unexpected columns, which conforming drops, each with its record's hash."""
-    numbered = F.transform(
+    placed = F.transform(
         "columns", lambda name, index: F.struct((index + 1).alias("column_position"), name.alias("column_name"))
     )
     extras = headers.select(
-        "source_file", F.filter(numbered, lambda column: ~column["column_name"].isin(*RECORD_FIELDS)).alias("extras")
+        "source_file", F.filter(placed, lambda column: ~column["column_name"].isin(*RECORD_FIELDS)).alias("extras")
     )
-    affected = rows_with_cells.join(extras.where(F.size("extras") > 0), "source_file")
+    affected = join_per_file(rows_with_cells, extras.where(F.size("extras") > 0))
     return (
         with_record_hash(normalize(affected))
         .select("source_file", "record_hash", "cells", F.inline("extras"))
         .withColumn("raw_value", F.try_element_at("cells", F.col("column_position")))
-        .where(F.col("raw_value").isNotNull())
+        .where(F.col("raw_value") != "")
         .drop("cells")
     )
 
@@ -77,9 +79,8 @@ def malformed_lines(headers: DataFrame, lines: DataFrame) -> DataFrame:
     One pass keeps those lines and folds all others into a count per block. The counts of the
     blocks before a line then turn its place in the block into its place in the file.
     """
-    # Stored, so that Spark sees how small it is before it plans a shuffle of all the lines.
-    expected = materialize(headers.select("source_file", F.size("columns").alias("expected_fields")))
-    counted = lines.join(expected, "source_file", "left").withColumn("found_fields", field_count(F.col("line")))
+    expected = headers.select("source_file", F.size("columns").alias("expected_fields"))
+    counted = numbered(join_per_file(lines, expected, "left")).withColumn("found_fields", field_count(F.col("line")))
     is_malformed = (F.col("found_fields") != F.col("expected_fields")) & has_content(F.col("line"))
     finding = F.when(is_malformed, F.struct("sequence", "expected_fields", "found_fields", "line"))
     folded = materialize(

@@ -5,12 +5,11 @@ from pyspark.sql import functions as F
 
 from callsieve.functions.identity import cost_from_key, record_hash, record_key
 from callsieve.operators.cleaning import valid_records
-from callsieve.workspace import materialize
+from callsieve.operators.joins import join_per_file
 
 
 def delivered_files(raw: DataFrame) -> DataFrame:
-    """The distinct ``source_file`` names, stored so that joins know how few they are."""
-    return materialize(raw.select("source_file").distinct())
+    return raw.select("source_file").distinct()
 
 
 def rerun_changes(raw: DataFrame, delivery: DataFrame) -> DataFrame:
@@ -21,7 +20,7 @@ def rerun_changes(raw: DataFrame, delivery: DataFrame) -> DataFrame:
     """
     file = F.col("source_file")
     replaced = delivered_files(delivery).withColumn("replaced", F.lit(True))
-    earlier = raw.join(replaced, "source_file", "left").withColumns(
+    earlier = join_per_file(raw, replaced, "left").withColumns(
         {"old_source_file": file, "new_source_file": F.when(F.col("replaced").isNull(), file)}
     )
     rows = earlier.unionByName(delivery.withColumn("new_source_file", file), allowMissingColumns=True)

@@ -5,28 +5,40 @@ from pyspark.sql import functions as F
 
 from callsieve.functions.csv_text import has_content, split_at_delimiter
 from callsieve.functions.times import elapsed_seconds
-from callsieve.operators.cleaning import discarded_rows, parsed
+from callsieve.operators.cleaning import discarded_rows, is_discarded, parsed
+from callsieve.operators.joins import join_per_file, salted_join
 from callsieve.schema import RAW_SCHEMA, RECORD_FIELDS
 from callsieve.sources.landing import field_positions, fields_from_cells
 from callsieve.workspace import materialize
 
+MAX_PLAUSIBLE_SECONDS = 12 * 3600
 
-def repaired_durations(raw: DataFrame) -> DataFrame:
+
+def repaired_durations(raw: DataFrame, longest_seconds: int = MAX_PLAUSIBLE_SECONDS) -> DataFrame:
     """The discarded rows whose start and end give a duration of zero or more, as raw rows with that duration.
 
     ``delivered_duration`` is the negative one. ``fault`` is 'sign' if only its sign was wrong, which
-    confirms the times, and else 'value'. The rows can be loaded like any delivery.
+    confirms the times, and else 'value'. Only rows whose ``status`` is 'loadable' should be loaded. It is
+    'already_present' if a valid row has the same call id and start, so that the call would count
+    twice, and 'implausible' if the call would last over ``longest_seconds``, which points to a wrong end.
     """
     elapsed, delivered = F.col("elapsed"), F.col("parsed_duration_seconds")
-    return (
+    call = {"id": parsed("call_id"), "start": parsed("call_start")}
+    repaired = materialize(
         discarded_rows(raw)
-        .withColumn("elapsed", elapsed_seconds(parsed("call_start"), parsed("call_end")))
+        .withColumns(call | {"elapsed": elapsed_seconds(parsed("call_start"), parsed("call_end"))})
         .where(elapsed >= 0)
+    )
+    present = raw.where(~is_discarded()).withColumns(call).select(*call, F.col("id").alias("present")).distinct()
+    status = F.when(F.col("present").isNotNull(), "already_present").when(elapsed > longest_seconds, "implausible")
+    return (
+        salted_join(repaired, present, list(call), "left", spread_by="_metadata.row_index")
         .withColumn("duration_seconds", elapsed.cast("string"))
         .select(
             *RAW_SCHEMA.names,
             delivered.alias("delivered_duration"),
             F.when(delivered == -elapsed, "sign").otherwise("value").alias("fault"),
+            status.otherwise("loadable").alias("status"),
         )
     )
 
@@ -40,7 +52,7 @@ def remapped_rows(headers: DataFrame, lines: DataFrame, mapping: DataFrame) -> D
     """
     field = F.col("suggested_field")
     suggested = F.array(*(F.min(F.when(field == name, F.col("column_position"))) for name in RECORD_FIELDS))
-    layouts = materialize(
+    layouts = (
         mapping.where(field.isNotNull())
         .groupBy("source_file", "delimiter", "has_header")
         .agg(suggested.alias("suggested"))
@@ -54,9 +66,8 @@ def remapped_rows(headers: DataFrame, lines: DataFrame, mapping: DataFrame) -> D
     )
     line = F.col("line")
     return (
-        lines.join(layouts, "source_file")
+        join_per_file(lines, layouts)
         .where(has_content(line) & ~line.eqNullSafe(F.col("header")))
         .withColumn("cells", split_at_delimiter(line, F.col("delimiter")))
         .select(*fields_from_cells(), "source_file")
-        .replace("", None, list(RECORD_FIELDS))
     )

@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from callsieve.functions.identity import marker_bits
 from callsieve.functions.totals import rounded_totals, usage_sums
 from callsieve.operators.cleaning import clean
-from callsieve.operators.duplicates import possible_repeats
 from callsieve.workspace import materialize
 
 # Switches reuse their ids, so it takes the start as well to name a call.
@@ -36,7 +35,7 @@ def superseded_usage(raw: DataFrame) -> DataFrame:
 
     The customer totals count every version of a call, so this is what to take off them for a bill.
     """
-    versions = materialize(clean(possible_repeats(raw)).dropna(subset=list(CALL_KEY)))
+    versions = materialize(clean(raw).dropna(subset=list(CALL_KEY)))
     return (
         versions.join(latest_versions(versions), "record_hash", "left_anti")
         .where(F.col("customer_id").isNotNull())

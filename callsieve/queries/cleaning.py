@@ -136,17 +136,20 @@ FROM typed WHERE duration_seconds < 0
 
 
 def repair_negative_durations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The discarded rows that their own start and end can mend, ready to be loaded again."""
+    """The discarded rows that their own start and end can mend, and which of them can be loaded again."""
     return repairs.repaired_durations(read_raw_calls(spark, data_dir))
 
 
 REPAIR_NEGATIVE_DURATIONS_SQL = f"""{with_cleaned()},
 discarded AS (
-    SELECT written.*, duration_seconds AS delivered_duration, date_diff('second', call_start, call_end) AS elapsed
+    SELECT
+        written.*, duration_seconds AS delivered_duration, date_diff('second', call_start, call_end) AS elapsed,
+        EXISTS (FROM valid WHERE valid.call_id = typed.call_id AND valid.call_start = typed.call_start) AS present
     FROM typed WHERE duration_seconds < 0 AND call_start <= call_end
 )
 SELECT
-    * EXCLUDE (elapsed) REPLACE (elapsed::VARCHAR AS duration_seconds),
-    if(delivered_duration = -elapsed, 'sign', 'value') AS fault
+    * EXCLUDE (elapsed, present) REPLACE (elapsed::VARCHAR AS duration_seconds),
+    if(delivered_duration = -elapsed, 'sign', 'value') AS fault,
+    CASE WHEN present THEN 'already_present' WHEN elapsed > 43200 THEN 'implausible' ELSE 'loadable' END AS status
 FROM discarded
 """

@@ -3,24 +3,12 @@
 import re
 from contextlib import closing
 from os import PathLike
-from typing import NamedTuple
 
 from pyspark.sql import SparkSession
 
 Location = str | PathLike
 
 
-class FileInfo(NamedTuple):
-    """A file's full path and its length."""
-
-    path: str
-    size_bytes: int
-
-    @property
-    def name(self) -> str:
-        return self.path.rpartition("/")[2]
-
-
 def child(folder: Location, name: str) -> str:
     """The path of ``name`` below ``folder``."""
     return f"{str(folder).rstrip('/')}/{name}"
@@ -59,22 +47,19 @@ def total_bytes(spark: SparkSession, path: Location) -> int:
     return file_system.getContentSummary(location).getLength()
 
 
-def list_files(spark: SparkSession, path: Location) -> list[FileInfo]:
-    """The files directly in a folder, or the one file that ``path`` names, sorted."""
-    file_system, location = locate(spark, path)
-    return _files(file_system.listStatus(location))
-
-
-def find_files(spark: SparkSession, folder: Location, pattern: str) -> list[FileInfo]:
-    """The files that match a glob pattern below ``folder``, sorted."""
+def find_paths(spark: SparkSession, folder: Location, pattern: str) -> list[str]:
+    """The full paths that match a glob pattern below ``folder``. They leave the JVM in one piece."""
     file_system, location = locate(spark, child(literal(folder), pattern))
-    return _files(file_system.globStatus(location) or [])
+    found = file_system.globStatus(location)
+    if not found:
+        return []
+    paths = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(found)
+    return getattr(spark._jvm, "scala.Predef").genericWrapArray(paths).mkString("\0").split("\0")
 
 
-def _files(statuses) -> list[FileInfo]:
-    return sorted(
-        FileInfo(status.getPath().toString(), status.getLen()) for status in statuses if status.isFile()
-    )
+def copy_file(spark: SparkSession, source: Location, target: Location) -> None:
+    origin, destination = locate(spark, source), locate(spark, target)
+    getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil").copy(*origin, *destination, False, origin[0].getConf())
 
 
 def write_bytes(spark: SparkSession, path: Location, content: bytes) -> None:

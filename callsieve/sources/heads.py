@@ -6,25 +6,34 @@ can, but knows fewer file systems than Hadoop and does not share its credentials
 
 import io
 import math
+import string
 from collections.abc import Iterator, Sequence
+from typing import NamedTuple
 
 import pyarrow as pa
 import pyarrow.fs
 from pyspark.sql import DataFrame, SparkSession
 
-from callsieve.sources.files import FileInfo
 from callsieve.sources.tables import local_table
 
 # Hadoop's schemes that Arrow knows under another name.
 _ARROW_SCHEMES = {"s3a": "s3"}
 
-# Spark's CSV reader passes over lines that hold nothing but these characters.
-_BLANK = "".join(map(chr, range(0x21)))
-
 # Opening fewer files than this is not worth starting a Python worker.
 _MIN_FILES_PER_TASK = 128
 
 
+class Batch(NamedTuple):
+    """The full path from which a batch is read, and the name under which it was delivered."""
+
+    path: str
+    name: str
+
+    @property
+    def is_copy(self) -> bool:
+        return not self.path.endswith(f"/{self.name}")
+
+
 def arrow_location(path: str) -> tuple[str, str]:
     """A URI that selects the file system of a full Hadoop path, and the path in Arrow's form."""
     scheme, _, rest = path.partition(":")
@@ -34,18 +43,18 @@ def arrow_location(path: str) -> tuple[str, str]:
     return f"{scheme}://{authority}/", f"{authority}/{inner}" if has_buckets else f"/{inner}"
 
 
-def can_read_heads(files: Sequence[FileInfo]) -> bool:
+def can_read_heads(files: Sequence[Batch]) -> bool:
     """Whether the files are uncompressed by their names, and Arrow finds the first as Hadoop did."""
-    if not all(file.name.endswith(".csv") for file in files):
+    if not all(file.path.endswith(".csv") for file in files):
         return False
     uri, path = arrow_location(files[0].path)
     try:
-        return pyarrow.fs.FileSystem.from_uri(uri)[0].get_file_info(path).size == files[0].size_bytes
+        return pyarrow.fs.FileSystem.from_uri(uri)[0].get_file_info(path).is_file
     except (OSError, pa.ArrowException):
         return False
 
 
-def read_heads(spark: SparkSession, files: Sequence[FileInfo]) -> DataFrame:
+def read_heads(spark: SparkSession, files: Sequence[Batch]) -> DataFrame:
     """Per file: ``source_file`` and its first line with content as ``header``, or null."""
 
     # Defined here so that it is sent to the executors whole; they need not have this package.
@@ -58,7 +67,8 @@ def read_heads(spark: SparkSession, files: Sequence[FileInfo]) -> DataFrame:
                     file_systems[uri] = pyarrow.fs.FileSystem.from_uri(uri)[0]
                 stream = file_systems[uri].open_input_stream(path, compression=None)
                 with io.TextIOWrapper(stream, encoding="utf-8-sig", errors="replace") as lines:
-                    headers.append(next((line.removesuffix("\n") for line in lines if line.strip(_BLANK)), None))
+                    filled = (line.removesuffix("\n") for line in lines if line.strip(string.whitespace))
+                    headers.append(next(filled, None))
             yield pa.record_batch({"source_file": table["source_file"], "header": pa.array(headers, pa.string())})
 
     listing = [(file.name, *arrow_location(file.path)) for file in files]

@@ -1,32 +1,33 @@
 """Reading a landing folder of CSV batches whose headers drift.
 
 Spark's CSV reader applies one file's column order to all files of a read, and a read per file
-gives a plan that grows with the folder. So the files are read together by position, and each row
-picks its fields by the layout of its own file, which a first job takes from the headers.
+gives a plan that grows with the folder. It also fails on very wide lines, passes over lines of
+control characters, and looks for a header in a file's first block only. So the files are read
+together as lines, and each line picks its fields by the layout of its own file.
 """
 
 from collections.abc import Sequence
+from contextlib import closing
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from py4j.protocol import Py4JJavaError
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
-from callsieve.functions.csv_text import has_content, split_fields
+from callsieve.functions.csv_text import has_content, split_fields, split_record
 from callsieve.functions.reuse import built_once
 from callsieve.schema import RECORD_FIELDS
-from callsieve.sources.files import FileInfo, Location, exists, is_folder, list_files, literal
-from callsieve.sources.heads import can_read_heads, read_heads
-from callsieve.sources.tables import local_table
-from callsieve.workspace import materialize
+from callsieve.sources.files import Location, child, copy_file, exists, is_folder, literal, locate, qualified
+from callsieve.sources.heads import Batch, can_read_heads, read_heads
+from callsieve.sources.tables import files_of, load_paths, local_table
+from callsieve.workspace import materialize, scratch_folder
 
-# Bounds the layouts that one scan broadcasts: a file name and ten integers each, under 100 MB.
+# Bounds the layouts that one scan broadcasts: a file name and eleven integers each, under 100 MB.
 MAX_FILES_PER_SCAN = 250_000
 
-# The CSV parser fails on a line with more fields than this. Its default is only 20,480.
-_MAX_FIELDS_PER_LINE = 1_000_000
-
-_HIDDEN_PREFIXES = ("_", ".")
+# Hadoop's checksums of local files cannot cope with a colon in a name, and deliveries come without them anyway.
+_WITHOUT_CHECKSUMS = {"fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem", "fs.file.impl.disable.cache": True}
 
 
 @dataclass(frozen=True)
@@ -37,73 +38,116 @@ class Delivery:
     headers: DataFrame
 
 
-def is_batch_name(name: str) -> bool:
-    """Whether a file of this name in a landing folder is a batch."""
-    return name.endswith(".csv") and not name.startswith(_HIDDEN_PREFIXES)
+def _reader(spark: SparkSession, source: str) -> DataFrameReader:
+    return spark.read.format(source).options(**_WITHOUT_CHECKSUMS)
+
+
+def _decoded(uri: Column) -> Column:
+    """Spark gives paths percent-encoded, but with plus signs as they are."""
+    return F.when(uri.contains("%"), F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))).otherwise(uri)
+
+
+def batches_among(files: DataFrame, folder: Location) -> DataFrame:
+    """The rows whose ``path`` is a batch of the folder, with its name as ``source_file``.
+
+    A batch lies directly in the folder, ends in ``.csv`` and does not start with ``_`` or ``.``.
+    """
+    name = F.substring_index("path", "/", -1)
+    directly_in_folder = F.col("path") == F.concat(F.lit(child(qualified(files.sparkSession, folder), "")), name)
+    return files.where(directly_in_folder & name.rlike(r"(?s)^[^_.].*\.csv\z")).withColumn("source_file", name)
+
+
+def _csv_files(spark: SparkSession, folder: Location) -> tuple[DataFrame, DataFrame]:
+    """Spark's own listing of the folder, which has no rows for files without bytes, and all batches in it."""
+    if not exists(spark, folder):
+        raise FileNotFoundError(f"The input path {folder} does not exist")
+    # A listing that is not recursive would take a subfolder such as state=held for a partition.
+    files = _reader(spark, "binaryFile").load(literal(folder), recursiveFileLookup=True, pathGlobFilter="*.csv")
+    path = _decoded(F.regexp_replace("uri", r"^(\w+:)///", "$1/"))
+    return files, batches_among(files_of(files).select(path.alias("path")), folder)
+
+
+def _no_batch(folder: Location) -> FileNotFoundError:
+    return FileNotFoundError(f"The folder {folder} holds no CSV batch")
+
 
+def batch_table(spark: SparkSession, folder: Location) -> DataFrame:
+    """One row per batch of a landing folder: ``source_file`` and ``size_bytes``. Tasks look the sizes up."""
+    files, batches = _csv_files(spark, folder)
+    if batches.isEmpty():
+        raise _no_batch(folder)
+    sized = batches_among(files.select("path", "length"), folder).unionByName(batches.withColumn("length", F.lit(0)))
+    return sized.groupBy("source_file").agg(F.max("length").alias("size_bytes"))
 
-def list_batches(spark: SparkSession, input_path: Location) -> list[FileInfo]:
-    """The batches directly in a folder, or the one file, of any extension, that the path names."""
-    if not exists(spark, input_path):
-        raise FileNotFoundError(f"The input path {input_path} does not exist")
-    files = list_files(spark, input_path)
-    if not is_folder(spark, input_path):
-        if files[0].name.startswith(_HIDDEN_PREFIXES):
-            raise ValueError(f"Spark does not read files whose names start with '_' or '.': {input_path}")
-        return files
-    batches = [file for file in files if is_batch_name(file.name)]
+
+def list_batches(spark: SparkSession, input_path: Location) -> list[Batch]:
+    """The batches of a landing folder, or the one file, of any name, that the path names."""
+    if exists(spark, input_path) and not is_folder(spark, input_path):
+        return [_readable_batch(spark, qualified(spark, input_path))]
+    batches = sorted(map(Batch._make, _csv_files(spark, input_path)[1].collect()))
     if not batches:
-        raise FileNotFoundError(f"The folder {input_path} holds no CSV batch")
+        raise _no_batch(input_path)
     return batches
 
 
-def batch_table(spark: SparkSession, batches: Sequence[FileInfo]) -> DataFrame:
-    """One row per batch: ``source_file`` and ``size_bytes``."""
-    rows = ((batch.name, batch.size_bytes) for batch in batches)
-    return local_table(spark, rows, "source_file string, size_bytes bigint")
+def _readable_batch(spark: SparkSession, path: str) -> Batch:
+    """A file that Spark would hide for its name, or wrongly take for compressed, is read from a neutral copy."""
+    name = path.rpartition("/")[2]
+    if not (name.startswith(("_", ".")) or name.endswith("._COPYING_") or _only_looks_compressed(spark, path)):
+        return Batch(path, name)
+    copy = qualified(spark, child(scratch_folder(spark, "batch"), "batch.csv"))
+    copy_file(spark, path, copy)
+    return Batch(copy, name)
+
+
+def _only_looks_compressed(spark: SparkSession, path: str) -> bool:
+    file_system, location = locate(spark, path)
+    codecs = getattr(spark._jvm, "org.apache.hadoop.io.compress.CompressionCodecFactory")(file_system.getConf())
+    if (codec := codecs.getCodec(location)) is None:
+        return False
+    try:
+        with closing(file_system.open(location)) as stream:
+            # The bzip2 decoder does not fail on other content, but finds no block in it.
+            return codec.createInputStream(stream).read() < 0 and path.endswith(".bz2")
+    except Py4JJavaError:
+        return True
 
 
-def _source_file() -> Column:
-    """The name of a row's file. Spark's metadata has it percent-encoded, but with plus signs as they are."""
-    name = F.col("_metadata.file_name")
-    decoded = F.url_decode(F.replace(name, F.lit("+"), F.lit("%2B")))
-    return F.when(name.contains("%"), decoded).otherwise(name).alias("source_file")
+def read_lines(spark: SparkSession, batches: Sequence[Batch]) -> DataFrame:
+    """Every ``line`` of the batches, with its ``source_file``. A filter on that name skips whole files."""
+    name = F.lit(batches[0].name) if batches[0].is_copy else _decoded(F.col("_metadata.file_name"))
+    lines = load_paths(_reader(spark, "text"), [batch.path for batch in batches])
+    block = F.col("_metadata.file_block_start")
+    return lines.select(name.alias("source_file"), block.alias("block"), F.col("value").alias("line"))
 
 
-def read_lines(spark: SparkSession, batches: Sequence[FileInfo]) -> DataFrame:
-    """Every ``line`` of the batches, with its ``source_file``.
+def numbered(lines: DataFrame) -> DataFrame:
+    """A file is read in blocks, and ``block`` is the offset of a line's. ``sequence`` goes up by one within it.
 
-    A file is read in blocks. ``block`` is the offset of a line's block, and ``sequence`` goes up
-    by one from line to line within it. Both hold within one evaluation of the frame only.
+    Both hold within one evaluation of the frame only.
     """
-    return spark.read.text([literal(batch.path) for batch in batches]).select(
-        _source_file(),
-        F.col("_metadata.file_block_start").alias("block"),
-        F.monotonically_increasing_id().alias("sequence"),
-        F.col("value").alias("line"),
-    )
+    return lines.withColumn("sequence", F.monotonically_increasing_id())
 
 
-def read_headers(spark: SparkSession, batches: Sequence[FileInfo]) -> DataFrame:
+def read_headers(spark: SparkSession, batches: Sequence[Batch]) -> DataFrame:
     """Per batch: ``source_file``, its first line with content as ``header``, and the ``columns`` in it.
 
     A batch without such a line has a null header and no columns.
     """
-    first_lines = read_heads(spark, batches) if can_read_heads(batches) else _scan_for_headers(spark, batches)
-    return first_lines.withColumn("columns", _header_columns())
+    return _first_lines(spark, batches).withColumn("columns", _header_columns())
 
 
-def _scan_for_headers(spark: SparkSession, batches: Sequence[FileInfo]) -> DataFrame:
-    candidates = (
-        read_lines(spark, batches)
-        .where((F.col("block") == 0) & has_content(F.col("line")))
-        .select("source_file", F.struct("sequence", "line").alias("candidate"))
-    )
-    return (
-        candidates.unionByName(batch_table(spark, batches).select("source_file"), allowMissingColumns=True)
-        .groupBy("source_file")
-        .agg(F.min("candidate")["line"].alias("header"))
-    )
+def _first_lines(spark: SparkSession, batches: Sequence[Batch]) -> DataFrame:
+    if can_read_heads(batches):
+        return read_heads(spark, batches)
+    lines = numbered(read_lines(spark, batches)).where(has_content(F.col("line")))
+    candidates = lines.select("source_file", F.struct("block", "sequence", "line").alias("candidate"))
+    return _for_every_batch(candidates, batches, F.min("candidate")["line"].alias("header"))
+
+
+def _for_every_batch(rows: DataFrame, batches: Sequence[Batch], *aggregates: Column) -> DataFrame:
+    names = local_table(rows.sparkSession, ([batch.name] for batch in batches), "source_file string").coalesce(1)
+    return rows.unionByName(names, allowMissingColumns=True).groupBy("source_file").agg(*aggregates)
 
 
 @built_once
@@ -131,7 +175,7 @@ def read_delivery(spark: SparkSession, input_path: Location) -> Delivery:
     return read_batches(spark, list_batches(spark, input_path))
 
 
-def read_batches(spark: SparkSession, batches: Sequence[FileInfo], with_cells: bool = False) -> Delivery:
+def read_batches(spark: SparkSession, batches: Sequence[Batch], with_cells: bool = False) -> Delivery:
     """Read batches into the raw schema, each under its own header.
 
     Every line with content after the header gives a row. A field is null if the header lacks it,
@@ -139,36 +183,38 @@ def read_batches(spark: SparkSession, batches: Sequence[FileInfo], with_cells: b
     ``with_cells`` adds an array ``cells`` of all the line's values by position.
     """
     scans = [
-        _read_together(spark, batches[start : start + MAX_FILES_PER_SCAN], with_cells)
+        _read_together(spark, batches[start : start + MAX_FILES_PER_SCAN])
         for start in range(0, len(batches), MAX_FILES_PER_SCAN)
     ]
-    return Delivery(
-        rows=reduce(DataFrame.unionByName, (scan.rows for scan in scans)),
-        headers=reduce(DataFrame.unionByName, (scan.headers for scan in scans)),
-    )
-
-
-def _read_together(spark: SparkSession, batches: Sequence[FileInfo], with_cells: bool) -> Delivery:
-    headers = materialize(read_headers(spark, batches))
-    layouts = headers.select("source_file", field_positions().alias("positions"))
-    last_needed = F.size("columns") if with_cells else F.array_max(field_positions())
-    width = headers.agg(F.max(last_needed)).first()[0] or 1
-
-    # One column more than is ever selected makes the parser pad and cut ragged lines by itself,
-    # where it would otherwise raise and catch an error for each of them.
-    schema = ", ".join(f"_{place} string" for place in range(width + 1))
-    paths = [literal(batch.path) for batch in batches]
-    lines = spark.read.csv(paths, schema, header=True, mode="PERMISSIVE", maxColumns=_MAX_FIELDS_PER_LINE)
-    rows = (
-        lines.select(_source_file(), F.array(*lines.columns[:width]).alias("cells"))
-        .join(F.broadcast(layouts), "source_file", "left")
-        .select(*fields_from_cells(), "source_file", "cells")
-    )
+    rows = reduce(DataFrame.unionByName, (scan.rows for scan in scans))
+    headers = reduce(DataFrame.unionByName, (scan.headers for scan in scans))
     return Delivery(rows if with_cells else rows.drop("cells"), headers)
 
 
+def _read_together(spark: SparkSession, batches: Sequence[Batch]) -> Delivery:
+    """A scan cannot tell the header from a later line with its text. So all are left out, and the later ones put back."""
+    lines, is_header = read_lines(spark, batches), F.xxhash64("line") == F.col("header_hash")
+    header_hash = F.xxhash64("header").alias("header_hash")
+    first_lines = F.broadcast(_first_lines(spark, batches).select("source_file", header_hash))
+    like_header = lines.join(first_lines, "source_file", "left").where(is_header)
+    counted = _for_every_batch(like_header, batches, F.min("line").alias("header"), F.count("line").alias("copies"))
+    headers = materialize(counted.withColumn("columns", _header_columns()).withColumn("positions", field_positions()))
+
+    layouts = F.broadcast(headers.select("source_file", header_hash, "positions"))
+    others = lines.where(has_content(F.col("line"))).join(layouts, "source_file", "left").where(~is_header)
+    repeats = headers.where(F.col("copies") > 1).withColumn("copy", F.explode(F.sequence(F.lit(2), "copies")))
+    records = others.select("source_file", "positions", "line").union(repeats.select("source_file", "positions", "header"))
+    rows = records.withColumn("cells", _cells()).select(*fields_from_cells(), "source_file", "cells")
+    return Delivery(rows, headers.drop("copies", "positions"))
+
+
+@built_once
+def _cells() -> Column:
+    return split_record(F.col("line"))
+
+
 @built_once
 def fields_from_cells() -> tuple[Column, ...]:
-    """The ten fields, picked from a line's ``cells`` by the ``positions`` of its file."""
-    positions = F.col("positions")
-    return tuple(F.try_element_at("cells", positions[index]).alias(field) for index, field in enumerate(RECORD_FIELDS))
+    """The ten fields, picked from a line's ``cells`` by the ``positions`` of its file. An empty one is null."""
+    picked = (F.try_element_at("cells", F.col("positions")[index]) for index in range(len(RECORD_FIELDS)))
+    return tuple(F.nullif(cell, F.lit("")).alias(field) for cell, field in zip(picked, RECORD_FIELDS, strict=True))

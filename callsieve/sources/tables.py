@@ -3,7 +3,7 @@
 from collections.abc import Iterable, Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -27,6 +27,21 @@ def read_raw_calls(spark: SparkSession, data_dir: Location, name: str = "raw_cal
     return read_table(spark, data_dir, name, RAW_SCHEMA)
 
 
+def load_paths(reader: DataFrameReader, paths: Sequence[str]) -> DataFrame:
+    """``reader.load`` for many paths, none of which is a pattern. They enter the JVM in one piece."""
+    spark = reader._spark
+    array = getattr(spark._jvm, "java.util.regex.Pattern").compile("\0").split("\0".join(map(literal, paths)))
+    return DataFrame(reader._jreader.load(array), spark)
+
+
+def files_of(frame: DataFrame) -> DataFrame:
+    """The ``uri`` of every file that a frame reads, as a table. The list never leaves the JVM."""
+    spark = frame.sparkSession
+    uris = getattr(spark._jvm, "scala.Predef").genericWrapArray(frame._jdf.inputFiles()).toSeq()
+    strings = getattr(spark._jvm, "org.apache.spark.sql.Encoders").STRING()
+    return DataFrame(spark._jsparkSession.createDataset(uris, strings).toDF(), spark).toDF("uri")
+
+
 def local_table(spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str) -> DataFrame:
     """A DataFrame of a few Python rows. They travel as Arrow data, so no Python task is needed."""
     struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema

@@ -1,13 +1,14 @@
 """Listing, reading and auditing landing folders. The damaged files are made up for the tests."""
 
+import gzip
+
 import pytest
 
 from callsieve.operators import layouts, repairs
 from callsieve.operators.cleaning import normalize, with_record_hash
 from callsieve.schema import RAW_SCHEMA, RECORD_FIELDS
 from callsieve.sources import heads, landing
-from callsieve.sources.files import FileInfo
-from callsieve.sources.landing import list_batches, read_batches, read_delivery, read_headers, read_lines
+from callsieve.sources.landing import batch_table, list_batches, read_batches, read_delivery, read_headers, read_lines
 from callsieve.sources.tables import local_table
 from tests.support import HEADER, assert_same_rows, call, csv_line, dicts_of, raw_frame, rows_of, write_files
 
@@ -22,15 +23,22 @@ def sparse(source_file: str, **fields: str) -> tuple:
 
 def test_only_visible_csv_files_directly_in_the_folder_are_batches(spark, tmp_path):
     folder = write_files(tmp_path / "in [box] 1%", dict.fromkeys(ODD_NAMES + IGNORED, ONE_CALL) | {"empty.csv": ""})
-    sizes = {batch.name: batch.size_bytes for batch in list_batches(spark, folder)}
+    sizes = dict(rows_of(batch_table(spark, folder)))
     assert sizes == dict.fromkeys(ODD_NAMES, len(ONE_CALL)) | {"empty.csv": 0}
     expected = [tuple(call(source_file=name).values()) for name in ODD_NAMES]
     assert_same_rows(rows_of(read_delivery(spark, folder).rows), expected)
 
 
-def test_a_named_file_is_read_whatever_its_extension(spark, tmp_path):
-    write_files(tmp_path, {"sub/manual.txt": ONE_CALL, "sub/neighbour.csv": ONE_CALL})
-    assert dicts_of(read_delivery(spark, tmp_path / "sub/manual.txt").rows) == [call(source_file="manual.txt")]
+@pytest.mark.parametrize("name", ["manual.txt", "a.csv._COPYING_", "plain.gz", "plain.bz2", "_a.csv", "10:00", "real.gz"])
+def test_a_named_file_is_read_whatever_its_name(spark, tmp_path, name):
+    write_files(tmp_path, {f"sub/{name}": ONE_CALL, "sub/neighbour.csv": ONE_CALL})
+    (tmp_path / "sub/real.gz").write_bytes(gzip.compress(ONE_CALL.encode()))
+    assert dicts_of(read_delivery(spark, tmp_path / "sub" / name).rows) == [call(source_file=name)]
+
+
+def test_a_name_with_a_colon_does_not_fail_its_delivery(spark, tmp_path):
+    delivery = read_delivery(spark, write_files(tmp_path, dict.fromkeys(["cdr_10:00.csv", "g[1].csv"], ONE_CALL)))
+    assert_same_rows(rows_of(delivery.rows.select("source_file")), [("cdr_10:00.csv",), ("g[1].csv",)])
 
 
 def test_input_without_a_readable_batch_is_an_error(spark, tmp_path):
@@ -39,8 +47,8 @@ def test_input_without_a_readable_batch_is_an_error(spark, tmp_path):
         list_batches(spark, tmp_path)
     with pytest.raises(FileNotFoundError, match="does not exist"):
         list_batches(spark, tmp_path / "nowhere")
-    with pytest.raises(ValueError, match="does not read"):
-        list_batches(spark, tmp_path / "_x.csv")
+    with pytest.raises(FileNotFoundError, match="holds no CSV batch"):
+        batch_table(spark, tmp_path)
 
 
 DRIFTED = {
@@ -98,10 +106,26 @@ def test_a_delivery_without_any_record_field_is_still_read(spark, tmp_path, text
 
 
 def test_a_line_with_very_many_fields_does_not_fail_the_read(spark, tmp_path):
-    delivery = read_delivery(spark, write_files(tmp_path, {"a.csv": "call_id\nK1" + ",x" * 50_000 + "\nK2\n"}))
+    delivery = read_delivery(spark, write_files(tmp_path, {"a.csv": "call_id\nK1" + "," * 1_100_000 + "\nK2\n"}))
     assert_same_rows(rows_of(delivery.rows), [sparse("a.csv", call_id="K1"), sparse("a.csv", call_id="K2")])
 
 
+def test_signs_of_damage_are_kept_by_the_reader_and_reported_by_the_audit(spark, tmp_path):
+    text = 'call_id,customer_id\nK1,"\n\0\0\n\x0b\x0c\n\x1a'
+    batches = list_batches(spark, write_files(tmp_path, {"a.csv": text}))
+    expected = [sparse("a.csv", call_id="K1", customer_id='"'), *(sparse("a.csv", call_id=x) for x in ("\0\0", "\x1a"))]
+    assert_same_rows(rows_of(read_batches(spark, batches).rows), expected)
+    malformed = layouts.malformed_lines(read_headers(spark, batches), read_lines(spark, batches))
+    assert_same_rows(rows_of(malformed), [("a.csv", 3, 2, 1, "\0\0"), ("a.csv", 5, 2, 1, "\x1a")])
+
+
+@pytest.mark.usefixtures("as_on_a_cluster")
+@pytest.mark.parametrize("name", ["late.csv", "late.txt"])
+def test_a_header_beyond_the_first_block_is_found_and_is_no_record(spark, tmp_path, name):
+    write_files(tmp_path, {name: "\n" * 9_000 + ONE_CALL})
+    assert dicts_of(read_delivery(spark, tmp_path / name).rows) == [call(source_file=name)]
+
+
 def test_header_profile_compares_names_exactly(spark, drifted):
     profiles = {name: lists for name, *lists in layouts.header_profile(read_headers(spark, drifted)).collect()}
 
@@ -117,7 +141,7 @@ def test_header_profile_compares_names_exactly(spark, drifted):
 
 def test_headers_are_the_same_where_arrow_cannot_reach_the_files(spark, drifted, monkeypatch):
     assert heads.can_read_heads(drifted)
-    assert not heads.can_read_heads([FileInfo("unknown://host/a.csv", 1)])
+    assert not heads.can_read_heads([heads.Batch("unknown://host/a.csv", "a.csv")])
     from_heads = rows_of(read_headers(spark, drifted))
     monkeypatch.setattr(landing, "can_read_heads", lambda batches: False)
     assert_same_rows(rows_of(read_headers(spark, drifted)), from_heads)

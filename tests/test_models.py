@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from callsieve.models.anomalies import anomaly_scores
 from callsieve.models.costs import estimate_costs
-from callsieve.models.header_mapping import suggest_header_mapping
+from callsieve.models.header_mapping import recover_drifted_batches, suggest_header_mapping
 from callsieve.models.segments import TOTALS, customer_segments
 from callsieve.models.verdicts import labelled_detail, review_scores
 from callsieve.operators.cleaning import clean
@@ -20,11 +20,13 @@ from callsieve.sources.landing import list_batches, read_headers, read_lines
 from callsieve.sources.tables import local_table, read_table
 from tests.support import HEADER, assert_same_rows, call, csv_line, data_folder, raw_frame, rows_of, write_files
 
-DELIVERED = str(data_folder("sf0.01"))
+
+def delivered() -> str:
+    return str(data_folder("sf0.01"))
 
 
 def test_segments_are_tight_and_ordered_by_usage(spark):
-    customers = learning.customer_segments(spark, DELIVERED).toPandas()
+    customers = learning.customer_segments(spark, delivered()).toPandas()
     totals = customers[list(TOTALS)].astype(float)
     eligible = (np.isfinite(totals) & (totals >= 0)).all(axis=1)
     assert customers.segment.notna().equals(eligible)
@@ -54,7 +56,7 @@ def area_under_curve(labels: pd.Series, scores: pd.Series) -> float:
 
 
 def test_verdicts_are_predicted_on_held_out_records_without_their_labels(spark):
-    labelled = labelled_detail(read_table(spark, DELIVERED, "reviewed_calls"))
+    labelled = labelled_detail(read_table(spark, delivered(), "reviewed_calls"))
     scores = review_scores(labelled, learning.TEST_FROM).toPandas().set_index("record_hash").sort_index()
     held_out = scores[scores.row_role == "test"]
     assert area_under_curve(held_out.label, held_out.review_probability) >= 0.75
@@ -76,7 +78,7 @@ def test_any_review_verdict_wins_and_one_label_alone_gives_a_constant(spark):
 
 
 def test_costs_are_estimated_on_held_out_records_without_their_costs(spark):
-    detail = cleaning.silver_detail(spark, DELIVERED)
+    detail = cleaning.silver_detail(spark, delivered())
     estimates = estimate_costs(detail, learning.TEST_FROM).toPandas().set_index("record_hash").sort_index()
     train, test = (estimates[estimates.row_role == role] for role in ("train", "test"))
     baseline_error = (test.cost_usd - train.cost_usd.median()).abs().mean()
@@ -178,3 +180,22 @@ def test_drifted_columns_are_mapped_by_content_name_and_place(spark, tmp_path):
             for field in [(1, "call_id"), (3, "call_end"), (4, "call_start"), (9, "cost_usd"), (11, None)]
         ],
     )
+
+
+def test_batches_with_scrambled_headers_come_back_with_their_values(spark, tmp_path):
+    rows = [call(call_id=f"K{n:06d}", customer_id=f"A{n % 7:03d}", cost_usd=f"{n % 9}.25") for n in range(40)]
+    scrambled = {"cost_usd": "price", "call_end": "End", "customer_id": "acct", "call_start": "Start", "call_id": "ref"}
+    order = [*scrambled, *(name for name in RECORD_FIELDS if name not in scrambled)]
+
+    def lines(fields, separator: str) -> list[str]:
+        return [separator.join(row[name] for name in fields) for row in rows]
+
+    files = {
+        "good.csv": [HEADER, *lines(RECORD_FIELDS, ",")],
+        "scrambled.csv": [";".join(scrambled.get(name, name) for name in order), *lines(order, ";")],
+        "headerless.csv": lines(RECORD_FIELDS, ","),
+    }
+    batches = list_batches(spark, write_files(tmp_path, {name: "\n".join(text) for name, text in files.items()}))
+    recovered = recover_drifted_batches(read_headers(spark, batches), read_lines(spark, batches))
+    expected = [row | {"source_file": name} for name in ("scrambled.csv", "headerless.csv") for row in rows]
+    assert_same_rows(rows_of(recovered), [tuple(row.values()) for row in expected])
