@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 
 from callsieve.functions.numbers import finite
 from callsieve.functions.times import utc_hour_of_day
-from callsieve.models.features import UNKNOWN, known_seconds, log_step, route
-from callsieve.operators.customers import STANDARD_CALL_TYPES
+from callsieve.models.features import call_kind, known_seconds, log_step, route
+from callsieve.operators.joins import salted_join
 from callsieve.workspace import materialize
 
 # Each scored trait, with the traits that it is judged by.
@@ -35,7 +35,7 @@ def _traits() -> dict[str, Column]:
     """Each trait takes a bounded number of values and is never null."""
     cost = finite(F.col("cost_usd"))
     return {
-        "kind": F.when(F.col("call_type").isin(*STANDARD_CALL_TYPES), F.col("call_type")).otherwise(UNKNOWN),
+        "kind": call_kind(),
         "route": route(),
         "hour": F.coalesce(F.floor(utc_hour_of_day("call_start") / 4), F.lit(-1)).cast("int"),
         "duration": F.least(log_step(known_seconds()), F.lit(20)),
@@ -70,19 +70,21 @@ def anomaly_scores(detail: DataFrame) -> DataFrame:
     traits = _traits()
     account = F.coalesce("customer_id", F.lit("")).alias("account")
     records = materialize(detail.select("record_hash", account, *(trait.alias(name) for name, trait in traits.items())))
-    population = _with_counts(records.groupBy(*traits).agg(F.count("*").alias("calls")).repartition("kind"))
+    cells = materialize(records.groupBy("account", *traits).agg(F.count("*").alias("calls")))
+    population = _with_counts(cells.groupBy(*traits).agg(F.sum("calls").alias("calls")).repartition("kind"))
     priors = {f"usual_{name}": _probability(name, 1 / _POSSIBLE_VALUES, 1) for name in FACTORS}
-    usual = materialize(population.withColumns(priors).select(*traits, *priors))
+    # The values that the traits can take bound this table.
+    usual = F.broadcast(population.withColumns(priors).select(*traits, *priors))
 
     def surprise(name: str) -> Column:
         prior = F.col(f"usual_{name}")
         return -F.log2(F.when(F.col("account") == "", prior).otherwise(_probability(name, prior, _PRIOR_CALLS)))
 
     surprises = {f"{name}_surprise": surprise(name) for name in FACTORS}
-    cells = records.groupBy("account", *traits).agg(F.count("*").alias("calls")).join(usual, list(traits))
-    scored = _with_counts(cells.repartition("account"), "account").withColumns(surprises)
+    scored = _with_counts(cells.join(usual, list(traits)).repartition("account"), "account").withColumns(surprises)
     reasons = (F.struct(F.col(f"{name}_surprise").alias("bits"), F.lit(name).alias("trait")) for name in FACTORS)
-    return records.join(scored, ["account", *traits]).select(
+    sizes = cells.withColumnRenamed("calls", "count")
+    return salted_join(records, scored, ["account", *traits], spread_by="record_hash", counts=sizes).select(
         "record_hash",
         F.nullif("account", F.lit("")).alias("customer_id"),
         sum(map(F.col, surprises)).alias("anomaly_score"),

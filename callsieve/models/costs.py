@@ -11,7 +11,7 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from callsieve.models.features import known_seconds, log_step, route, row_role, zone
+from callsieve.models.features import call_kind, known_seconds, log_step, route, row_role, zone
 from callsieve.workspace import materialize
 
 MAX_USABLE_COST = 1_000.0
@@ -41,7 +41,7 @@ def estimate_costs(detail: DataFrame, test_from: date) -> DataFrame:
             "record_hash",
             "cost_usd",
             row_role(cost.between(0, MAX_USABLE_COST), test_from, "unrated").alias("row_role"),
-            F.coalesce("call_type", F.lit("")).alias("kind"),
+            call_kind().alias("kind"),
             zone().alias("zone"),
             route().alias("route"),
             log_step(seconds).alias("doublings"),
@@ -54,7 +54,7 @@ def estimate_costs(detail: DataFrame, test_from: date) -> DataFrame:
     if typical is None:
         return records.select(*result, F.lit(0.0).alias("estimated_cost"))
 
-    # The traits take a bounded number of values, which bounds the cells of a call type.
+    # The traits take a bounded number of values, which bounds the cells and so the tariff.
     cells = records.groupBy(*_CELL).agg(
         F.count(log_cost).alias("rated"), F.coalesce(F.sum(log_cost), F.lit(0.0)).alias("log_sum")
     )
@@ -64,5 +64,5 @@ def estimate_costs(detail: DataFrame, test_from: date) -> DataFrame:
         unexplained = F.sum(F.col("log_sum") - F.col("rated") * F.col("fitted")).over(alike)
         cells = cells.withColumn("fitted", F.col("fitted") + unexplained / (F.sum("rated").over(alike) + _SHRINKAGE))
     estimate = F.least(F.greatest(F.exp("fitted") - _CENT, F.lit(0.0)), F.lit(MAX_USABLE_COST))
-    tariff = materialize(cells.select(*_CELL, F.round(estimate, 4).alias("estimated_cost")))
-    return records.join(tariff, list(_CELL)).select(*result, "estimated_cost")
+    tariff = cells.select(*_CELL, F.round(estimate, 4).alias("estimated_cost"))
+    return records.join(F.broadcast(tariff), list(_CELL)).select(*result, "estimated_cost")

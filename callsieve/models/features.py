@@ -6,6 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from callsieve.functions.times import elapsed_seconds
+from callsieve.operators.customers import STANDARD_CALL_TYPES
 
 UNKNOWN = "?"
 
@@ -19,6 +20,11 @@ def row_role(is_labelled: Column, test_from: date, unlabelled: str) -> Column:
     )
 
 
+def call_kind() -> Column:
+    """A standard call type, or unknown. The field itself is free text with any number of values."""
+    return F.when(F.col("call_type").isin(*STANDARD_CALL_TYPES), F.col("call_type")).otherwise(UNKNOWN)
+
+
 def zone() -> Column:
     """'domestic', 'international' or unknown."""
     abroad = F.col("is_international_call")

@@ -22,10 +22,6 @@ def running_totals(
     from a sample, and both uses must see the same ones.
     """
     sliced = materialize(frame.repartitionByRange(*keys, *order).withColumn("_slice", F.spark_partition_id()))
-    if len(sliced.inputFiles()) <= 1:
-        # Spark found the rows few enough for one slice, so they need no further shuffle.
-        return _window_totals(sliced.coalesce(1), keys, order, amounts).drop("_slice")
-
     part = [*keys, "_slice"]
     slice_sums = sliced.groupBy(*part).agg(*(F.sum(name).alias(name) for name in amounts))
     spanning = (

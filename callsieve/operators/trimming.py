@@ -3,21 +3,13 @@
 from collections.abc import Sequence
 from functools import reduce
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from callsieve.functions.numbers import finite
 from callsieve.operators.joins import join_on
 from callsieve.operators.quantiles import histogram, holds_rank, measure_values, quintile_rank, rank_values
-from callsieve.workspace import materialize
-
-# One task trims the histogram of a group with up to this many distinct values, about 10 MB.
-MAX_VALUES_PER_TASK = 250_000
-
-_OUTCOME_SCHEMA = "value_count bigint, kept_count bigint, lower_bound double, upper_bound double, rounds int"
+from callsieve.workspace import Scratch, materialize
 
 
 def trim_by_call_type(detail: DataFrame, reach: float = 3.0) -> DataFrame:
@@ -30,72 +22,30 @@ def trim_by_call_type(detail: DataFrame, reach: float = 3.0) -> DataFrame:
 def trim(counted: DataFrame, keys: Sequence[str], reach: float = 3.0) -> DataFrame:
     """Remove each group's values that lie over ``reach`` times (p80 - p20) outside p20 and p80, until none do.
 
-    ``counted`` is a histogram of finite values. Seconds and cents take few distinct values however
-    many calls there are, so most groups settle within one job. The others stay spread over the
-    cluster and take two jobs per pass. Both ways are exact.
+    ``counted`` is a histogram of finite values. It is ranked once, and what remains of a group is
+    always a run of ranks, ``kept_count`` long and after ``skipped`` others. A pass only moves those two
+    numbers. They are stored, one row per group, which lets Spark send them to the histogram instead
+    of shuffling that. Groups that have settled take no part in later passes.
     """
-    counted = materialize(counted)
-    wide = counted.groupBy(*keys).count().where(F.col("count") > MAX_VALUES_PER_TASK).select(*keys)
-    if wide.isEmpty():
-        return _trim_in_tasks(counted, keys, reach)
-    wide = materialize(wide)
-    return _trim_in_tasks(join_on(counted, wide, keys, "left_anti"), keys, reach).unionByName(
-        _trim_in_passes(join_on(counted, wide, keys, "left_semi"), keys, reach)
-    )
-
-
-def _trim_in_tasks(counted: DataFrame, keys: Sequence[str], reach: float) -> DataFrame:
-    # Defined here so that it is sent to the executors whole; they need not have this package.
-    def settle(group: pa.Table) -> pa.Table:
-        group = group.sort_by("value")
-        values, copies = group["value"].to_numpy(), group["copies"].to_numpy()
-        value_count, rounds = copies.sum(), 0
-        while True:
-            through = copies.cumsum()
-            p20, p80 = (float(values[through.searchsorted((k * through[-1] + 4) // 5)]) for k in (1, 4))
-            lower, upper = p20 - reach * (p80 - p20), p80 + reach * (p80 - p20)
-            inside = (lower <= values) & (values <= upper)
-            if inside.all():
-                break
-            values, copies, rounds = values[inside], copies[inside], rounds + 1
-        outcome = {
-            "value_count": [value_count],
-            "kept_count": [through[-1]],
-            "lower_bound": [lower],
-            "upper_bound": [upper],
-            "rounds": [np.int32(rounds)],
-        }
-        return pa.table({key: group[key][:1] for key in keys} | outcome)
-
-    schema = StructType([*counted.select(*keys).schema, *StructType.fromDDL(_OUTCOME_SCHEMA)])
-    return counted.groupBy(*keys).applyInArrow(settle, schema)
-
-
-def _trim_in_passes(counted: DataFrame, keys: Sequence[str], reach: float) -> DataFrame:
-    """The histogram is ranked once, and groups that have settled take no part in later passes.
-
-    What remains of a group is always a run of ranks, ``kept_count`` long and after ``skipped``
-    others, so a pass only moves those two numbers. They are stored, one row per group, which lets
-    Spark send them to the histogram instead of shuffling that.
-    """
-    ranked = materialize(rank_values(counted, keys))
-    moving = materialize(
-        ranked.where(F.col("below") == 0).select(
-            *keys, F.col("below").alias("skipped"), F.col("value_count").alias("kept_count")
+    with Scratch(counted.sparkSession) as scratch:
+        ranked = scratch.store(rank_values(counted, keys))
+        moving = scratch.store(
+            ranked.where(F.col("below") == 0).select(
+                *keys, F.col("below").alias("skipped"), F.col("value_count").alias("kept_count")
+            )
         )
-    )
-    passes = []
-    while not moving.isEmpty():
-        outcome = materialize(_trim_once(ranked, moving, keys, reach).withColumn("rounds", F.lit(len(passes))))
-        passes.append(outcome)
-        moving = outcome.where(F.col("removed") > 0).select(*keys, "skipped", "kept_count")
-    return reduce(DataFrame.union, passes).where(F.col("removed") == 0).drop("skipped", "removed")
+        passes = []
+        while not passes or not moving.isEmpty():
+            outcome = _trim_once(ranked, moving, keys, reach, scratch)
+            passes.append(scratch.store(outcome.withColumn("rounds", F.lit(len(passes)))))
+            moving = passes[-1].where(F.col("removed") > 0).select(*keys, "skipped", "kept_count")
+        return materialize(reduce(DataFrame.union, passes).where(F.col("removed") == 0).drop("skipped", "removed"))
 
 
-def _trim_once(ranked: DataFrame, moving: DataFrame, keys: Sequence[str], reach: float) -> DataFrame:
+def _trim_once(ranked: DataFrame, moving: DataFrame, keys: Sequence[str], reach: float, scratch: Scratch) -> DataFrame:
     skipped, kept, value = F.col("skipped"), F.col("kept_count"), F.col("value")
     p20, p80 = (F.max(F.when(holds_rank(skipped + quintile_rank(k, kept)), value)) for k in (1, 4))
-    bounds = materialize(
+    bounds = scratch.store(
         join_on(ranked, moving, keys)
         .groupBy(*keys, "skipped", "kept_count")
         .agg((p20 - reach * (p80 - p20)).alias("lower_bound"), (p80 + reach * (p80 - p20)).alias("upper_bound"))

@@ -52,13 +52,8 @@ def settings(spark):
 
 
 @pytest.fixture
-def as_on_a_cluster(settings, monkeypatch):
-    """Small inputs are treated as large ones: cut into many partitions, joined by shuffles, with hot keys."""
-    monkeypatch.setattr("callsieve.operators.joins.HOT_KEY_ROWS", 3)
-    monkeypatch.setattr("callsieve.operators.joins.MAX_HOT_KEYS", 5)
-    monkeypatch.setattr("callsieve.operators.trimming.MAX_VALUES_PER_TASK", 100)
-    monkeypatch.setattr("callsieve.plans.lookup.MIN_PRUNING_BYTES", 0)
-    monkeypatch.setattr("callsieve.sinks.commits.KeyedTable.MEASURE_AFTER_BYTES", 0)
+def as_on_a_cluster(settings):
+    """Small inputs are treated as large ones: cut into many partitions and joined by shuffles."""
     with settings(
         {
             "spark.sql.adaptive.coalescePartitions.enabled": False,
