@@ -6,7 +6,7 @@ from pyspark.sql.types import StructType
 
 from callsieve.operators.cleaning import records_keyed_by, with_record_hash
 from callsieve.operators.versions import CALL_KEY, VERSION_COLUMNS, latest_versions
-from callsieve.plans.lookup import narrow_for_join
+from callsieve.plans.lookup import call_day, narrow_for_join
 from callsieve.schema import DETAIL_SCHEMA
 from callsieve.sinks.commits import INSERT, UPSERT, KeyedTable
 from callsieve.sources.files import Location
@@ -17,19 +17,18 @@ class CallVersions:
 
     def __init__(self, spark: SparkSession, folder: Location):
         schema = StructType([DETAIL_SCHEMA[name] for name in VERSION_COLUMNS])
-        self.table = KeyedTable(spark, folder, schema, CALL_KEY)
+        self.table = KeyedTable(spark, folder, schema, CALL_KEY, call_day())
 
     def load(self, raw: DataFrame) -> None:
         """Insert the new calls among the raw rows, and replace the stored ones that have a newer version."""
-        number = self.table.next_number()
         changes = latest_versions(with_record_hash(records_keyed_by(raw, "call_id")))
-        if number > 0:
+        if self.table.log():
             version = F.struct("ingestion_date", "record_hash")
-            changes, known = narrow_for_join(changes, self.read(), self.table.folder, CALL_KEY)
+            changes, known = narrow_for_join(changes, self.table, CALL_KEY)
             stored = known.select(*CALL_KEY, version.alias("stored"))
             change = F.when(F.col("stored").isNull(), INSERT).when(version > F.col("stored"), UPSERT)
             changes = changes.join(stored, list(CALL_KEY), "left").withColumn("change", change).dropna(subset="change")
-        self.table.commit(number, changes)
+        self.table.commit(changes)
 
     def read(self) -> DataFrame:
         return self.table.read()

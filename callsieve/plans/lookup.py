@@ -1,47 +1,50 @@
-"""Finding the few stored rows that a delivery concerns, so that a load does not shuffle the history."""
+"""Finding the few stored rows that a delivery concerns, so that a load costs what the delivery weighs."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from callsieve.sources.files import Location, total_bytes
+from callsieve.functions.times import utc_date
+from callsieve.sinks.commits import NO_DAY, AppendTable, Day
 from callsieve.workspace import materialize
 
-# A smaller stored table is joined with the delivery whole.
-MIN_PRUNING_BYTES = 256 << 20
+# Bounds the broadcast of a delivery's key fingerprints to 40 MB. A larger delivery shuffles the days that it reaches.
+MAX_BROADCAST_KEYS = 5_000_000
 
-# A delivery with more ingestion dates is compared with all stored dates.
-MAX_PRUNING_DATES = 2_000
 
-# Bounds the broadcast of a delivery's key fingerprints to 40 MB. A larger delivery is joined by a shuffle.
-MAX_BROADCAST_KEYS = 5_000_000
+def delivery_day() -> Day:
+    """The ingestion date is part of a record's hash, so all its copies are of one such day."""
+    return Day("ingestion_date", F.col("ingestion_date"))
+
+
+def call_day() -> Day:
+    """The start is part of a call's key, so all its versions are of one such day."""
+    return Day("call_date", utc_date("call_start"))
+
+
+def day_name(day: Day) -> Column:
+    """A row's day as its folder names it."""
+    return F.coalesce(day.value.cast("string"), F.lit(NO_DAY))
+
+
+def rows_per_day(rows: DataFrame, day: Day) -> dict[str, int]:
+    """The calendar bounds what is collected."""
+    return dict(rows.groupBy(day_name(day)).count().collect())
 
 
 def narrow_for_join(
-    incoming: DataFrame, stored: DataFrame, folder: Location, keys: Sequence[str] = ("record_hash",)
+    incoming: DataFrame, table: AppendTable, keys: Sequence[str] = ("record_hash",)
 ) -> tuple[DataFrame, DataFrame]:
-    """Both sides of a join on ``keys``: the ``incoming`` rows, and those ``stored`` in ``folder`` that may match.
+    """Both sides of a join on ``keys``, which fix a row's day: the ``incoming`` rows, and the stored that may match.
 
-    No match is lost. A large table is filtered while it is scanned, and the incoming rows are
-    then read from the scratch space, so that they are cleaned only once.
+    Only the delivery's days are read, and they are filtered while they are scanned. The incoming
+    rows come from the scratch space, so that they are cleaned only once.
     """
-    if total_bytes(incoming.sparkSession, folder) < MIN_PRUNING_BYTES:
-        return incoming, stored
     incoming = materialize(incoming)
-    if "record_hash" in keys:
-        # The ingestion date is part of the hash, so no row of another date can match.
-        stored = stored.where(_on_dates_of(incoming))
-    if incoming.count() <= MAX_BROADCAST_KEYS:
+    days = rows_per_day(incoming, table.day)
+    stored = table.read(days)
+    if sum(days.values()) <= MAX_BROADCAST_KEYS:
         wanted = F.broadcast(incoming.select(F.xxhash64(*keys).alias("_wanted")))
         stored = stored.join(wanted, F.xxhash64(*keys) == F.col("_wanted"), "left_semi")
     return incoming, stored
-
-
-def _on_dates_of(incoming: DataFrame) -> Column:
-    """A filter for the rows' ingestion dates. As literals, they let the Parquet reader skip folders and pages."""
-    dates = incoming.select(F.col("ingestion_date").cast("string")).dropna().distinct().take(MAX_PRUNING_DATES + 1)
-    if len(dates) > MAX_PRUNING_DATES:
-        return F.lit(True)
-    literals = ", ".join(f"DATE '{date}'" for (date,) in dates) or "NULL"
-    return F.expr(f"ingestion_date IS NULL OR ingestion_date IN ({literals})")

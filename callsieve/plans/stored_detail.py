@@ -15,18 +15,21 @@ from callsieve.operators.cleaning import (
     with_derived_columns,
     with_record_hash,
 )
+from callsieve.operators.joins import join_per_file
 from callsieve.operators.redelivery import delivered_files
-from callsieve.plans.lookup import narrow_for_join
+from callsieve.plans.lookup import day_name, delivery_day, narrow_for_join, rows_per_day
 from callsieve.schema import DETAIL_SCHEMA, RAW_SCHEMA
-from callsieve.sinks.commits import DELETE, INSERT, UPSERT, AppendTable, KeyedTable
-from callsieve.sources.files import Location, exists
+from callsieve.sinks.commits import DELETE, INSERT, UPSERT, AppendTable, Days, KeyedTable
+from callsieve.sources.files import Location, child, exists
 from callsieve.sources.tables import read_parquet
-from callsieve.workspace import concurrently, materialize
+from callsieve.workspace import materialize
 
+_FILE_DAY = ("source_file", "ingestion_date")
 
-def _unseen(raw: DataFrame, stored: DataFrame, folder: Location) -> DataFrame:
-    """The detail rows of ``raw`` whose hash is not among those ``stored`` in ``folder``."""
-    incoming, known = narrow_for_join(clean(raw), stored, folder)
+
+def _unseen(raw: DataFrame, table: "AppendTable | DatedDetail") -> DataFrame:
+    """The detail rows of ``raw`` whose hash is not in the table."""
+    incoming, known = narrow_for_join(clean(raw), table)
     return incoming.join(known.select("record_hash"), "record_hash", "left_anti")
 
 
@@ -37,18 +40,18 @@ class MergedDetail:
     """
 
     def __init__(self, spark: SparkSession, folder: Location):
-        self.table = KeyedTable(spark, folder, DETAIL_SCHEMA, ["record_hash"])
+        self.table = KeyedTable(spark, folder, DETAIL_SCHEMA, ["record_hash"], delivery_day())
 
     def load(self, raw: DataFrame) -> None:
         """Merge raw rows in, writing only the records that change."""
-        number, changes = self.table.next_number(), clean(raw)
-        if number > 0:
-            changes, known = narrow_for_join(changes, self.read(), self.table.folder)
+        changes = clean(raw)
+        if self.table.log():
+            changes, known = narrow_for_join(changes, self.table)
             keepers = known.select("record_hash", F.col("source_file").alias("kept_file"))
             kept_file = F.col("kept_file")
             change = F.when(kept_file.isNull(), INSERT).when(F.col("source_file") < kept_file, UPSERT)
             changes = changes.join(keepers, "record_hash", "left").withColumn("change", change).dropna(subset="change")
-        self.table.commit(number, changes.sortWithinPartitions("ingestion_date"))
+        self.table.commit(changes)
 
     def read(self) -> DataFrame:
         return self.table.read()
@@ -62,48 +65,42 @@ class DetailLedger(AppendTable):
     """
 
     def __init__(self, spark: SparkSession, folder: Location):
-        super().__init__(spark, folder, DETAIL_SCHEMA)
+        super().__init__(spark, folder, DETAIL_SCHEMA, delivery_day())
 
-    def load(self, raw: DataFrame, number: int | None = None) -> None:
-        """Add the unseen records as the next commit, or as commit ``number`` unless that is done."""
-        done = self.numbers()
-        if number not in done:
-            added = _unseen(raw, self.read(), self.folder) if done else clean(raw)
-            self.commit(self.next_number() if number is None else number, added.sortWithinPartitions("ingestion_date"))
+    def load(self, raw: DataFrame, origin: str = "load") -> None:
+        """Add the unseen records as the next commit."""
+        self.commit(_unseen(raw, self) if self.log() else clean(raw), origin)
 
 
 class ReplaceableDetail:
     """A detail in which a file that comes again under its name replaces its earlier version.
 
     One row is stored for each file that holds a record, and one of them is marked as kept. When
-    that file is withdrawn, another file's copy takes over without the old input being read.
+    that file is withdrawn, another file's copy takes over without the old input being read. A small
+    second table notes the days of each file, so a load reads only the days that it can change.
     """
 
     def __init__(self, spark: SparkSession, folder: Location):
         schema = StructType(list(DETAIL_SCHEMA)).add("is_kept", "boolean")
-        self.table = KeyedTable(spark, folder, schema, ["record_hash", "source_file"])
+        self.table = KeyedTable(spark, child(folder, "copies"), schema, ["record_hash", "source_file"], delivery_day())
+        self.file_days = AppendTable(spark, child(folder, "file_days"), StructType([schema[n] for n in _FILE_DAY]))
 
     def load(self, raw: DataFrame) -> None:
         """Withdraw the stored rows of every file that the raw rows name, and store these in their place."""
-        number, incoming = self.table.next_number(), deduplicate_within_files(valid_records(raw))
-        if number == 0:
-            self.table.commit(number, self._as_stored(incoming))
-            return
-
-        stored = self.table.read()
-        files = delivered_files(raw)
-        arrived, withdrawn = concurrently(
-            raw.sparkSession,
-            lambda: materialize(with_record_hash(incoming)),
-            lambda: materialize(stored.join(files, "source_file", "left_semi").select(*self.table.keys)),
-        )
+        arrived = materialize(with_record_hash(deduplicate_within_files(valid_records(raw))))
+        # A day that is noted in vain does no harm, so this may come first.
+        self.file_days.commit(arrived.select(*_FILE_DAY).distinct())
+        files = materialize(delivered_files(raw).withColumn("is_withdrawn", F.lit(True)))
+        days = rows_per_day(self.file_days.read().join(files, "source_file", "left_semi"), delivery_day())
+        stored = join_per_file(self.table.read(days), files, "left")
+
+        withdrawn = stored.where("is_withdrawn").select("record_hash", *_FILE_DAY, F.lit(DELETE).alias("change"))
         affected = arrived.select("record_hash").union(withdrawn.select("record_hash"))
-        remaining = stored.join(affected, "record_hash", "left_semi").join(files, "source_file", "left_anti")
+        remaining = stored.where(F.col("is_withdrawn").isNull()).join(affected, "record_hash", "left_semi")
         copies = remaining.select(*arrived.columns, F.lit(UPSERT).alias("change")).unionByName(
             arrived.withColumn("change", F.lit(INSERT))
         )
-        deletions = withdrawn.withColumn("change", F.lit(DELETE))
-        self.table.commit(number, self._as_stored(copies).unionByName(deletions, allowMissingColumns=True))
+        self.table.commit(self._as_stored(copies).unionByName(withdrawn, allowMissingColumns=True))
 
     def read(self) -> DataFrame:
         return self.table.read().where("is_kept").drop("is_kept")
@@ -125,18 +122,20 @@ class DatedDetail:
     def __init__(self, spark: SparkSession, folder: Location):
         self.spark = spark
         self.folder = str(folder)
+        self.day = delivery_day()
 
     def load(self, raw: DataFrame) -> DataFrame:
         """Add the records that are not stored yet, and return them."""
         if not exists(self.spark, self.folder):
             self._append(clean(raw))
             return self.read()
-        added = materialize(_unseen(raw, self.read(), self.folder))
+        added = materialize(_unseen(raw, self))
         self._append(added)
         return added
 
-    def read(self) -> DataFrame:
-        return read_parquet(self.spark, self.folder, DETAIL_SCHEMA)
+    def read(self, days: Days = None) -> DataFrame:
+        rows = read_parquet(self.spark, self.folder, DETAIL_SCHEMA)
+        return rows if days is None else rows.where(day_name(self.day).isin(list(days)))
 
     def _append(self, detail: DataFrame) -> None:
         # Rebalancing gives a small date one file and splits a large date over many tasks.

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from callsieve.functions.times import elapsed_seconds
+from callsieve.functions.times import elapsed_seconds, utc_date
 from callsieve.functions.totals import SUM_SCHEMA, rounded_totals
 from callsieve.operators.customers import customer_sums
 from callsieve.operators.intervals import (
@@ -21,8 +21,9 @@ from callsieve.operators.intervals import (
     with_sessions,
 )
 from callsieve.operators.traffic import hourly_sums
+from callsieve.plans.lookup import rows_per_day
 from callsieve.plans.stored_detail import DetailLedger
-from callsieve.sinks.commits import DELETE, INSERT, KeyedTable
+from callsieve.sinks.commits import DELETE, INSERT, NO_DAY, Day, KeyedTable
 from callsieve.sources.files import Location
 
 
@@ -33,20 +34,27 @@ class Summary(ABC):
     keys: tuple[str, ...]
 
     def __init__(self, spark: SparkSession, folder: Location):
-        self.table = KeyedTable(spark, folder, StructType.fromDDL(self.schema), self.keys)
+        self.table = KeyedTable(spark, folder, StructType.fromDDL(self.schema), self.keys, self._day())
 
     def catch_up(self, ledger: DetailLedger) -> None:
         """Apply the ledger's commits that this summary has not seen."""
         first = self.table.next_number()
-        for number in ledger.numbers():
-            if number >= first:
-                self._apply(ledger.read_commit(number), number)
+        missing = [entry for entry in ledger.log() if entry.number >= first]
+        if any(entry.kind == "snapshot" for entry in missing):
+            raise RuntimeError(f"{ledger.folder} was compacted before {self.table.folder} had seen all its commits")
+        for entry in missing:
+            self._apply(ledger.read_write(entry.write))
 
     def read(self) -> DataFrame:
         return self.table.read()
 
+    @staticmethod
+    def _day() -> Day | None:
+        """How a summary that grows with the calls is partitioned."""
+        return None
+
     @abstractmethod
-    def _apply(self, added: DataFrame, number: int) -> None:
+    def _apply(self, added: DataFrame) -> None:
         """Commit what the ``added`` detail rows change."""
 
 
@@ -58,8 +66,8 @@ class _RunningTotals(Summary):
     def _sums(detail: DataFrame) -> DataFrame:
         """The keys and ``usage_sums`` of detail rows."""
 
-    def _apply(self, added: DataFrame, number: int) -> None:
-        self.table.accumulate(number, self._sums(added))
+    def _apply(self, added: DataFrame) -> None:
+        self.table.accumulate(self._sums(added))
 
     def read(self) -> DataFrame:
         return self.table.read().select(*self.keys, *rounded_totals())
@@ -98,10 +106,15 @@ class CustomerSessions(Summary):
     )
     keys = ("customer_id", "first_start")
 
-    def _apply(self, added: DataFrame, number: int) -> None:
+    @staticmethod
+    def _day() -> Day:
+        """The day on which a session starts. The few that go on beyond the next day have none, and are always read."""
+        first, last = utc_date("first_start"), utc_date("last_start")
+        return Day("start_date", F.when(F.datediff(last, first) <= 1, first))
+
+    def _apply(self, added: DataFrame) -> None:
         pieces = session_pieces(added)
-        is_first = self.table.next_number() == 0
-        self.table.commit(number, merge_sessions(pieces) if is_first else self._changes(self._near(added), pieces))
+        self.table.commit(self._changes(self._near(added), pieces) if self.table.log() else merge_sessions(pieces))
 
     def _near(self, added: DataFrame) -> DataFrame:
         """The stored sessions that come within a gap of the span of their customer's added calls."""
@@ -115,7 +128,10 @@ class CustomerSessions(Summary):
             & (elapsed_seconds("last_start", "earliest") <= SESSION_GAP_SECONDS)
             & (elapsed_seconds("latest", "first_start") <= SESSION_GAP_SECONDS)
         )
-        return self.table.read().join(spans, within_reach, "left_semi")
+        # A call reaches into the days next to its own, and a session there may have begun the day before.
+        offsets = added.select(utc_date("call_start").alias("day"), F.explode(F.lit([-2, -1, 0, 1])).alias("offset"))
+        days = rows_per_day(offsets, Day("reached", F.date_add("day", F.col("offset"))))
+        return self.table.read([*days, NO_DAY]).join(spans, within_reach, "left_semi")
 
     @staticmethod
     def _changes(stored: DataFrame, pieces: DataFrame) -> DataFrame:

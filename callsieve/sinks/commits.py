@@ -1,153 +1,192 @@
-"""Parquet tables that change by whole, numbered commits.
+"""Partitioned Parquet tables that change by whole, numbered commits.
 
-A commit is a folder, which counts once Spark has put its ``_SUCCESS`` file there. So a job that
-dies leaves the table as it was, a micro-batch that is replayed finds its number taken, and an
-update writes only what changes. Stored files are never rewritten. One writer at a time.
+Rows lie in ``DAY/write=ID``, and a write counts once an empty file in ``_log`` names it. So a job
+that dies leaves the table as it was, an update writes only what changes, and a reader of some days
+does not even list the others. Stored files are never rewritten. One writer at a time.
 """
 
-from collections.abc import Sequence
+import uuid
+from collections import defaultdict
+from collections.abc import Collection, Sequence
+from itertools import chain
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from callsieve.operators.joins import join_on
-from callsieve.sources.files import Location, child, find_files, literal, total_bytes
-from callsieve.sources.tables import local_table
+from callsieve.sources.files import Location, child, find_paths, locate, total_bytes, write_text
+from callsieve.sources.tables import load_paths, local_table
 from callsieve.workspace import materialize
 
 # What a row of a commit does to its key. An insert promises that the key is not in the table.
 INSERT, UPSERT, DELETE = "insert", "upsert", "delete"
 
+# Days are named as in their folders: yyyy-MM-dd, or this for the rows without one. None stands for all days.
+NO_DAY = "__HIVE_DEFAULT_PARTITION__"
+Days = Collection[str] | None
+
+
+class Day(NamedTuple):
+    """The name of a table's date partitions, and how a row's date is found."""
+
+    name: str
+    value: Column
+
+
+class Entry(NamedTuple):
+    """A finished write. A 'snapshot' takes the place of all earlier writes on the days that it has rows for."""
+
+    number: int
+    kind: str
+    write: str
+    origin: str
+
 
 class AppendTable:
     """A table to which each commit adds rows."""
 
-    def __init__(self, spark: SparkSession, folder: Location, schema: StructType):
+    def __init__(self, spark: SparkSession, folder: Location, schema: StructType, day: Day | None = None):
         self.spark = spark
         self.folder = str(folder)
         self.schema = schema
+        self.day = day
+        self._stored_schema = schema
+        self._own_writes: set[str] = set()
 
-    def numbers(self) -> list[int]:
-        """The numbers of the complete commits, ascending."""
-        return self._complete("commit")
+    def log(self) -> list[Entry]:
+        names = (path.rpartition("/")[2].split(".") for path in find_paths(self.spark, self.folder, "_log/[0-9]*"))
+        return sorted(Entry(int(number), *rest) for number, *rest in names)
 
     def next_number(self) -> int:
-        return max(self.numbers(), default=-1) + 1
-
-    def commit(self, number: int, rows: DataFrame) -> None:
-        """Store ``rows`` as commit ``number``, in place of an unfinished attempt at it."""
-        self._write("commit", number, rows.select(*self.schema.names))
+        return max((entry.number for entry in self.log()), default=-1) + 1
+
+    def commit(self, rows: DataFrame, origin: str = "load") -> Entry:
+        """Store ``rows`` as the next commit. ``origin`` is a word that the log keeps, to say where they came from."""
+        return self.publish(Entry(self.next_number(), "commit", self.stage(self._by_day(rows)), origin))
+
+    def stage(self, rows: DataFrame) -> str:
+        """Write rows, as they are partitioned, where no reader sees them yet. Returns the id of the write."""
+        write = uuid.uuid4().hex
+        self._own_writes.add(write)
+        folders = dict([self.day] if self.day else []) | {"write": F.lit(write)}
+        stored = rows.select(*self._stored_schema.names).withColumns(folders)
+        stored.write.partitionBy(*folders).parquet(self.folder, mode="append")
+        return write
+
+    def publish(self, entry: Entry) -> Entry:
+        write_text(self.spark, child(self.folder, "_log/{:010d}.{}.{}.{}".format(*entry)), "")
+        return entry
+
+    def read(self, days: Days = None) -> DataFrame:
+        """The table's rows."""
+        return self._read(list(chain(*self.live_folders(days).values())))
+
+    def read_write(self, write: str) -> DataFrame:
+        """The rows of one write."""
+        return self._read(list(chain(*self.folders(write=write).values())))
+
+    def folders(self, days: Days = None, write: str = "*") -> dict[str, list[str]]:
+        """The folders of all writes, finished or not, by day."""
+        wanted = "*" if days is None else "{" + ",".join(days) + "}"
+        pattern = f"{self.day.name}={wanted}/write={write}" if self.day else f"write={write}"
+        found = defaultdict(list)
+        for path in find_paths(self.spark, self.folder, pattern):
+            found[path.split("/")[-2].partition("=")[2] if self.day else NO_DAY].append(path)
+        return found
+
+    def live_folders(self, days: Days = None, through: int | None = None) -> dict[str, list[str]]:
+        """By day, oldest first: its latest snapshot and the commits after it, up to number ``through``."""
+        log = {entry.write: entry for entry in self.log() if through is None or entry.number <= through}
+        live = {}
+        for day, paths in self.folders(days).items():
+            for entry, path in sorted((log[_write_of(path)], path) for path in paths if _write_of(path) in log):
+                live[day] = [path] if entry.kind == "snapshot" else [*live.get(day, ()), path]
+        return live
 
-    def read_commit(self, number: int) -> DataFrame:
-        """The rows of one commit."""
-        return self._read([self._path("commit", number)], self.schema)
+    def superseded_folders(self) -> list[str]:
+        """The folders that reads of the present table do not use: replaced by a snapshot, or never finished."""
+        return sorted(set(chain(*self.folders().values())) - set(chain(*self.live_folders().values())))
 
-    def read(self) -> DataFrame:
-        """The table's rows."""
-        return self._read([self._path("commit", number) for number in self.numbers()], self.schema)
+    def release(self, folders: Sequence[str]) -> list[str]:
+        """Remove those of the folders that this very object wrote. The rest is returned, for its owner to remove."""
+        for folder in folders:
+            if _write_of(folder) in self._own_writes:
+                file_system, location = locate(self.spark, folder)
+                file_system.delete(location, True)
+        return [folder for folder in folders if _write_of(folder) not in self._own_writes]
 
-    def _path(self, kind: str, number: int) -> str:
-        return child(self.folder, f"{kind}-{number:010d}")
+    def _by_day(self, rows: DataFrame) -> DataFrame:
+        """Rebalancing gives a small day one file and splits a large day over many tasks."""
+        return rows.withColumn(*self.day).hint("rebalance", self.day.name) if self.day else rows
 
-    def _complete(self, kind: str) -> list[int]:
-        markers = find_files(self.spark, self.folder, f"{kind}-*/_SUCCESS")
-        return [int(marker.path.removesuffix("/_SUCCESS").rpartition("-")[2]) for marker in markers]
+    def _read(self, folders: Sequence[str]) -> DataFrame:
+        if not folders:
+            return local_table(self.spark, [], self._stored_schema)
+        schema = StructType(list(self._stored_schema)).add("write", "string")
+        reader = self.spark.read.format("parquet").schema(schema).option("basePath", self.folder)
+        return load_paths(reader, folders).select(*self._stored_schema.names)
 
-    def _write(self, kind: str, number: int, rows: DataFrame) -> None:
-        if number in self._complete(kind):
-            raise FileExistsError(f"{self._path(kind, number)} is already complete")
-        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-        writer.parquet(self._path(kind, number), mode="overwrite")
 
-    def _read(self, paths: Sequence[str], schema: StructType) -> DataFrame:
-        if not paths:
-            return local_table(self.spark, [], schema)
-        return self.spark.read.schema(schema).parquet(*map(literal, paths))
+def _write_of(folder: str) -> str:
+    return folder.rpartition("/write=")[2]
 
 
 class KeyedTable(AppendTable):
     """A table with one row per key, whose commits insert, replace and remove rows.
 
-    Reading applies the later commits to a base: the first commit, or the latest snapshot. A new
-    snapshot is written when the commits since the base are many and weigh a good part of it,
-    which keeps reads short at a fixed multiple of the bytes committed.
+    A row that replaces or removes another must be of the same day. Reading applies a day's later
+    commits to its base. A new snapshot is written when those are many and weigh a good part of the
+    base, which keeps reads short at a fixed multiple of the bytes committed.
     """
 
     SNAPSHOT_AFTER_COMMITS = 16
     SNAPSHOT_AFTER_SHARE = 0.25
 
-    # Spark guesses the replaced keys from the size of the later commits, inserts included. Above
-    # this size they are stored first, so that it chooses the join by their true size.
-    MEASURE_AFTER_BYTES = 8 << 20
-
-    def __init__(self, spark: SparkSession, folder: Location, schema: StructType, keys: Sequence[str]):
-        super().__init__(spark, folder, schema)
+    def __init__(
+        self, spark: SparkSession, folder: Location, schema: StructType, keys: Sequence[str], day: Day | None = None
+    ):
+        super().__init__(spark, folder, schema, day)
         self.keys = list(keys)
         self._stored_schema = StructType(list(schema)).add("change", "string").add("commit", "long")
 
-    def commit(self, number: int, rows: DataFrame) -> None:
-        """Apply ``rows`` as commit ``number``. They are upserts, unless a column ``change`` says otherwise."""
-        self._write_changes("commit", number, rows)
-        if self._snapshot_is_due():
-            self.snapshot()
-
-    def accumulate(self, number: int, amounts: DataFrame) -> None:
-        """As commit ``number``, add ``amounts``, one row per key, to the stored ones. Nulls add nothing."""
-        if self.numbers():
-            earlier = {name: f"earlier_{name}" for name in self.schema.names if name not in self.keys}
-            joined = join_on(amounts, self.read().withColumnsRenamed(earlier), self.keys, "left")
-            amounts = joined.withColumns(
-                {name: F.coalesce(F.col(name) + F.col(other), name, other) for name, other in earlier.items()}
-            )
-        self.commit(number, amounts)
-
-    def read(self, through: int | None = None) -> DataFrame:
+    def commit(self, rows: DataFrame, origin: str = "load") -> Entry:
+        """Apply ``rows`` as the next commit. They are upserts, unless a column ``change`` says otherwise."""
+        entry = self._write_changes(rows, self.next_number(), "commit", origin)
+        touched = self.live_folders(list(self.folders(write=entry.write)))
+        if due := [day for day, folders in touched.items() if self._snapshot_is_due(*folders)]:
+            self._write_changes(self.read(due), entry.number, "snapshot", origin)
+        return entry
+
+    def accumulate(self, amounts: DataFrame, origin: str = "load") -> None:
+        """As the next commit, add ``amounts``, one row per key, to the stored ones. Nulls add nothing."""
+        earlier = {name: f"earlier_{name}" for name in self.schema.names if name not in self.keys}
+        joined = join_on(amounts, self.read().withColumnsRenamed(earlier), self.keys, "left")
+        sums = {name: F.coalesce(F.col(name) + F.col(other), name, other) for name, other in earlier.items()}
+        self.commit(joined.withColumns(sums), origin)
+
+    def read(self, days: Days = None, through: int | None = None) -> DataFrame:
         """The table's rows, now or as they were after commit ``through``.
 
-        A row holds until a later commit upserts or deletes its key. Inserts take no part in that
-        join, so a table that mostly grows is read without being shuffled.
+        A row holds until a later commit upserts or deletes its key. Those keys are stored first, so
+        that Spark knows how few they are, and a table that mostly grows is read without a shuffle.
         """
-        folders = self._live_folders(through)
-        rows = self._read(folders, self._stored_schema).where(F.col("change") != DELETE)
-        if len(folders) > 1:
-            replacements = self._read(folders[1:], self._stored_schema).where(F.col("change") != INSERT)
-            ended = replacements.groupBy(*self.keys).agg(F.max("commit").alias("ended_by"))
-            if self._bytes_in(folders[1:]) > self.MEASURE_AFTER_BYTES:
-                ended = materialize(ended)
+        live = self.live_folders(days, through).values()
+        rows = self._read(list(chain(*live))).where(F.col("change") != DELETE)
+        if later := [folder for folders in live for folder in folders[1:]]:
+            replacements = self._read(later).where(F.col("change") != INSERT)
+            ended = materialize(replacements.groupBy(*self.keys).agg(F.max("commit").alias("ended_by")))
             rows = join_on(rows, ended, self.keys, "left_anti", also=[F.col("commit") < F.col("ended_by")])
         return rows.select(*self.schema.names)
 
-    def snapshot(self) -> None:
-        """Write the table's rows as a new base."""
-        if len(self._live_folders()) > 1:
-            self._write_changes("snapshot", self.numbers()[-1], self.read())
-
-    def superseded_folders(self) -> list[str]:
-        """The folders that reads of the present table no longer use, for a retention job to drop."""
-        base = max(self._complete("snapshot"), default=-1)
-        return [self._path(kind, n) for kind in ("commit", "snapshot") for n in self._complete(kind) if n < base]
-
-    def _write_changes(self, kind: str, number: int, rows: DataFrame) -> None:
+    def _write_changes(self, rows: DataFrame, number: int, kind: str, origin: str) -> Entry:
         change = F.col("change") if "change" in rows.columns else F.lit(UPSERT)
         marked = rows.withColumns({"change": change, "commit": F.lit(number).cast("long")})
-        self._write(kind, number, marked.select(*self._stored_schema.names))
-
-    def _live_folders(self, through: int | None = None) -> list[str]:
-        """The base, then the commits after it."""
-        snapshots, commits = (
-            [number for number in self._complete(kind) if through is None or number <= through]
-            for kind in ("snapshot", "commit")
-        )
-        base = max(snapshots, default=-1)
-        later = [self._path("commit", number) for number in commits if number > base]
-        return [self._path("snapshot", base), *later] if snapshots else later
-
-    def _snapshot_is_due(self) -> bool:
-        base, *later = self._live_folders()
+        return self.publish(Entry(number, kind, self.stage(self._by_day(marked)), origin))
+
+    def _snapshot_is_due(self, base: str, *later: str) -> bool:
         if len(later) < self.SNAPSHOT_AFTER_COMMITS:
             return False
-        return self._bytes_in(later) >= self.SNAPSHOT_AFTER_SHARE * self._bytes_in([base])
-
-    def _bytes_in(self, folders: Sequence[str]) -> int:
-        return sum(total_bytes(self.spark, folder) for folder in folders)
+        added = sum(total_bytes(self.spark, folder) for folder in later)
+        return added >= self.SNAPSHOT_AFTER_SHARE * total_bytes(self.spark, base)

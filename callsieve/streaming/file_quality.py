@@ -8,7 +8,7 @@ from callsieve.schema import RAW_SCHEMA
 from callsieve.sinks.commits import KeyedTable
 from callsieve.sources.files import Location, child
 from callsieve.sources.tables import local_table
-from callsieve.streaming.runner import Pace, start_stream, watch_raw_calls
+from callsieve.streaming.runner import Pace, require_own_progress, start_stream, watch_raw_calls
 
 
 class FileQualityStream:
@@ -26,13 +26,13 @@ class FileQualityStream:
 
     def start(self, raw_folder: Location, pace: Pace = Pace()) -> StreamingQuery:
         """Follow the Parquet files of raw rows that arrive in ``raw_folder``."""
-        return start_stream(watch_raw_calls(self.spark, raw_folder, pace), self._store, self.folder, pace)
+        require_own_progress(self.table, self.folder)
+        return start_stream(watch_raw_calls(self.spark, raw_folder, pace), self.table, self._store, self.folder, pace)
 
     def read(self) -> DataFrame:
         """One row per file and critical field."""
         counts = blank_counts(self.table.read(), "source_file", "raw_rows", "negative_duration")
         return counts.select("source_file", "column_name", "null_count", "raw_rows", "negative_duration")
 
-    def _store(self, raw: DataFrame, number: int) -> None:
-        if number >= self.table.next_number():
-            self.table.accumulate(number, tally_by_file(raw))
+    def _store(self, raw: DataFrame, origin: str) -> None:
+        self.table.accumulate(tally_by_file(raw), origin)

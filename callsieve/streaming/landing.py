@@ -1,21 +1,20 @@
 """Continuous ingestion of a landing folder."""
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from callsieve.schema import RAW_SCHEMA
 from callsieve.sinks.commits import AppendTable
-from callsieve.sources.files import FileInfo, Location, child, literal, qualified
-from callsieve.sources.landing import is_batch_name, read_batches
-from callsieve.streaming.runner import Pace, file_source, start_stream
+from callsieve.sources.files import Location, child, literal, qualified
+from callsieve.sources.heads import Batch
+from callsieve.sources.landing import batches_among, read_batches
+from callsieve.streaming.runner import Pace, Store, file_source, require_own_progress, start_stream
 
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
 
 def follow_landing(
-    spark: SparkSession, landing_folder: Location, store: Callable[[DataFrame, int], None], folder: Location, pace: Pace
+    landing_folder: Location, table: AppendTable, store: Store, folder: Location, pace: Pace
 ) -> StreamingQuery:
     """Pass the raw rows of arriving CSV batches to ``store``, as ``start_stream`` does with a stream's rows.
 
@@ -23,19 +22,19 @@ def follow_landing(
     its own header, so a layout may first appear at any time. Files must arrive whole, as by a
     rename, and each name is taken once.
     """
+    spark = table.spark
     landing = qualified(spark, landing_folder)
     files = file_source(spark, pace).format("binaryFile").schema(_BINARY_FILE_SCHEMA)
-    arrivals = files.load(child(literal(landing), "*.csv")).select("path", "length")
+    arrivals = files.load(child(literal(landing), "*.csv")).select("path")
 
-    def read_and_store(arrived: DataFrame, number: int) -> None:
+    def read_and_store(arrived: DataFrame, origin: str) -> None:
         # Spark lists files repeatedly if a name in the micro-batch looks like a pattern.
         # The pace bounds the distinct ones.
-        listed = map(FileInfo._make, arrived.distinct().collect())
-        batches = [file for file in listed if is_batch_name(file.name) and file.path == child(landing, file.name)]
+        batches = sorted(map(Batch._make, batches_among(arrived, landing).distinct().collect()))
         if batches:
-            store(read_batches(spark, batches).rows, number)
+            store(read_batches(spark, batches).rows, origin)
 
-    return start_stream(arrivals, read_and_store, folder, pace)
+    return start_stream(arrivals, table, read_and_store, folder, pace)
 
 
 class LandingStream:
@@ -48,11 +47,8 @@ class LandingStream:
 
     def start(self, landing_folder: Location, pace: Pace = Pace()) -> StreamingQuery:
         """Follow the CSV batches that arrive in ``landing_folder``."""
-        return follow_landing(self.spark, landing_folder, self._store, self.folder, pace)
+        require_own_progress(self.table, self.folder)
+        return follow_landing(landing_folder, self.table, self.table.commit, self.folder, pace)
 
     def read(self) -> DataFrame:
         return self.table.read()
-
-    def _store(self, raw: DataFrame, number: int) -> None:
-        if number not in self.table.numbers():
-            self.table.commit(number, raw)

@@ -19,7 +19,8 @@ from callsieve.streaming.runner import Pace, start_stream, watch_raw_calls
 class RecordStream:
     """Keeps a stored detail current, and with it any summaries, such as ``CustomerTotals``.
 
-    A summary may be added at a later start; it then catches up with the records so far.
+    A summary may be added at a later start; it then catches up with the records so far. The
+    detail may have been loaded before, and a stream that has lost its progress just adds nothing twice.
     """
 
     def __init__(self, spark: SparkSession, folder: Location, *summaries: Summary):
@@ -31,18 +32,18 @@ class RecordStream:
     def start(self, raw_folder: Location, pace: Pace = Pace()) -> StreamingQuery:
         """Follow the Parquet files of raw rows that arrive in ``raw_folder``."""
         self._update_summaries()
-        return start_stream(watch_raw_calls(self.spark, raw_folder, pace), self._store, self.folder, pace)
+        return start_stream(watch_raw_calls(self.spark, raw_folder, pace), self.ledger, self._store, self.folder, pace)
 
     def start_on_landing(self, landing_folder: Location, pace: Pace = Pace()) -> StreamingQuery:
         """Follow the CSV batches that arrive in ``landing_folder`` instead. A stream keeps to one source."""
         self._update_summaries()
-        return follow_landing(self.spark, landing_folder, self._store, self.folder, pace)
+        return follow_landing(landing_folder, self.ledger, self._store, self.folder, pace)
 
     def read(self) -> DataFrame:
         return self.ledger.read()
 
-    def _store(self, raw: DataFrame, number: int) -> None:
-        self.ledger.load(raw, number)
+    def _store(self, raw: DataFrame, origin: str) -> None:
+        self.ledger.load(raw, origin)
         self._update_summaries()
 
     def _update_summaries(self) -> None:

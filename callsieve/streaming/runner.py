@@ -1,5 +1,6 @@
 """What all streaming jobs share: the file source and how they are started."""
 
+import json
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -8,22 +9,30 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
 from callsieve.schema import RAW_SCHEMA
-from callsieve.sources.files import Location, child, literal
+from callsieve.sinks.commits import AppendTable
+from callsieve.sources.files import Location, child, exists, literal, read_text
 
 _ENCODED_PATTERN_CHARACTER = r"%(5B|5D|7B|7D|3F|5C)|\*"
 
+# Stores a micro-batch as one commit, with the given origin.
+Store = Callable[[DataFrame, str], object]
+
 
 @dataclass(frozen=True)
 class Pace:
-    """How a stream runs: a micro-batch every ``interval``, or, without one, until it has caught up."""
+    """How a stream runs: a micro-batch every ``interval``, or, without one, until it has caught up.
+
+    Spark remembers the names of the files of the last ``max_file_age``, counted from the newest, and
+    ignores older files. The default ignores none; a stream of millions of files should set a horizon.
+    """
 
     interval: str | None = None
     max_files_per_batch: int = 10_000
+    max_file_age: str = "36500d"
 
 
 def file_source(spark: SparkSession, pace: Pace) -> DataStreamReader:
-    """A reader for arriving files that takes them however old their modification time is."""
-    return spark.readStream.options(maxFilesPerTrigger=pace.max_files_per_batch, maxFileAge="36500d")
+    return spark.readStream.options(maxFilesPerTrigger=pace.max_files_per_batch, maxFileAge=pace.max_file_age)
 
 
 def watch_raw_calls(spark: SparkSession, folder: Location, pace: Pace) -> DataFrame:
@@ -38,10 +47,34 @@ def watch_raw_calls(spark: SparkSession, folder: Location, pace: Pace) -> DataFr
     return rows.where(F.assert_true(~path.rlike(_ENCODED_PATTERN_CHARACTER), complaint).isNull())
 
 
-def start_stream(
-    stream: DataFrame, store: Callable[[DataFrame, int], None], folder: Location, pace: Pace
-) -> StreamingQuery:
-    """Pass each micro-batch and its number to ``store``, resuming from the progress saved in ``folder``."""
-    writer = stream.writeStream.foreachBatch(store)
+def start_stream(stream: DataFrame, table: AppendTable, store: Store, folder: Location, pace: Pace) -> StreamingQuery:
+    """Have ``store`` commit each micro-batch to ``table`` once, resuming from the progress saved in ``folder``.
+
+    The origin of a commit is the stream's id with the micro-batch's number. Only a micro-batch
+    whose very origin is in the table's log is skipped as a replay.
+    """
+
+    def store_once(rows: DataFrame, number: int) -> None:
+        origin = f"{_stream_name(table.spark, folder)}-{number}"
+        if all(entry.origin != origin for entry in table.log()):
+            store(rows, origin)
+
+    writer = stream.writeStream.foreachBatch(store_once)
     writer = writer.trigger(processingTime=pace.interval) if pace.interval else writer.trigger(availableNow=True)
     return writer.option("checkpointLocation", child(folder, "progress")).start()
+
+
+def require_own_progress(table: AppendTable, folder: Location) -> None:
+    """For tables that cannot recognize a row which they already have: refuse a stream that would start over."""
+    own = _stream_name(table.spark, folder)
+    if any(entry.origin.startswith("stream-") and entry.origin.rpartition("-")[0] != own for entry in table.log()):
+        raise RuntimeError(
+            f"The stream that filled {table.folder} has lost its progress, and would store its input again. "
+            f"Restore {child(folder, 'progress')}, or start anew in an empty folder."
+        )
+
+
+def _stream_name(spark: SparkSession, folder: Location) -> str | None:
+    """A stream keeps its id over restarts, as long as it keeps its progress."""
+    metadata = child(folder, "progress/metadata")
+    return f"stream-{json.loads(read_text(spark, metadata))['id']}" if exists(spark, metadata) else None

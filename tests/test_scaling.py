@@ -5,17 +5,23 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from callsieve import workspace
+from callsieve.models.anomalies import anomaly_scores
+from callsieve.operators import duplicates, joins, versions
 from callsieve.operators.cleaning import clean, valid_records, with_record_hash
 from callsieve.operators.customers import customer_totals
-from callsieve.operators.joins import rows_sharing
+from callsieve.operators.layouts import unexpected_values
 from callsieve.operators.running import running_totals
 from callsieve.operators.versions import latest_versions
 from callsieve.plans import lookup
-from callsieve.plans.stored_detail import MergedDetail
+from callsieve.plans.call_versions import CallVersions
+from callsieve.plans.stored_detail import DatedDetail, DetailLedger, MergedDetail, ReplaceableDetail
+from callsieve.plans.summaries import CustomerSessions
 from callsieve.queries import estimates, quality
+from callsieve.sources.landing import list_batches, read_batches
 from callsieve.sources.tables import read_raw_calls
-from tests.odd_tables import odd_rows, write_table
-from tests.support import assert_same_rows, call, largest_task_share, plan_of, raw_frame, rows_of, shuffles
+from tests.odd_tables import odd_rows
+from tests.support import assert_same_rows, call, largest_task_share, plan_of, raw_frame, rows_of, shuffles, write_files
 
 
 def test_cleaning_merges_copies_before_its_one_shuffle_and_needs_no_python(spark, odd_folder):
@@ -47,7 +53,9 @@ def test_a_query_on_one_column_reads_only_that(spark, odd_folder, query, column)
 @pytest.mark.usefixtures("as_on_a_cluster")
 def test_a_key_with_all_rows_stays_spread_over_tasks(spark):
     rows = spark.range(0, 8_000, 1, 8).select("id", (F.col("id") < 0).alias("key"), F.lit(1).alias("n"))
-    assert largest_task_share(rows_sharing(rows, F.col("key"))) < 0.2
+    table = spark.range(2).select((F.col("id") == 0).alias("key"), F.col("id").alias("entry"))
+    joined = joins.salted_join(rows, table, ["key"], spread_by="id")
+    assert largest_task_share(joined) < 0.3 and joined.where("entry = 1").count() == joined.count() == 8_000
     assert largest_task_share(running_totals(rows, ["key"], ["id"], ["n"]).where("n_so_far > 0")) < 0.6
 
 
@@ -61,10 +69,9 @@ def history(spark, tmp_path_factory):
 @pytest.mark.usefixtures("as_on_a_cluster")
 def test_a_large_history_is_cut_down_to_the_matches_while_it_is_scanned(spark, history):
     delivery = clean(raw_frame(spark, odd_rows(100, seed=2)))
-    incoming, known = lookup.narrow_for_join(delivery, history.read(), history.table.folder)
+    incoming, known = lookup.narrow_for_join(delivery, history.table)
     matches = rows_of(history.read().join(delivery, "record_hash", "left_semi"))
     assert matches and shuffles(known) == 0
-    assert re.search(r"PushedFilters: .*In\(ingestion_date", plan_of(known))
     assert_same_rows(rows_of(known), matches)
     assert_same_rows(rows_of(incoming), rows_of(delivery))
 
@@ -72,8 +79,72 @@ def test_a_large_history_is_cut_down_to_the_matches_while_it_is_scanned(spark, h
 @pytest.mark.usefixtures("as_on_a_cluster")
 def test_a_delivery_beyond_the_bounds_is_not_broadcast_and_loses_no_match(spark, history, monkeypatch):
     monkeypatch.setattr(lookup, "MAX_BROADCAST_KEYS", 10)
-    monkeypatch.setattr(lookup, "MAX_PRUNING_DATES", 2)
     delivery = clean(raw_frame(spark, odd_rows(100, seed=2)))
-    _, known = lookup.narrow_for_join(delivery, history.read(), history.table.folder)
+    _, known = lookup.narrow_for_join(delivery, history.table)
     assert "Broadcast" not in plan_of(known)
-    assert_same_rows(rows_of(known), rows_of(history.read()))
+    assert history.read().join(delivery, "record_hash", "left_semi").join(known, "record_hash", "left_anti").isEmpty()
+
+
+@pytest.mark.usefixtures("as_on_a_cluster")
+def test_an_account_with_half_the_calls_is_scored_by_all_tasks(spark):
+    rows = [call(call_id=f"K{n}", customer_id=f"A{n % 2 and n}") for n in range(8_000)]
+    assert largest_task_share(anomaly_scores(clean(raw_frame(spark, rows)))) < 0.3
+
+
+@pytest.mark.usefixtures("as_on_a_cluster")
+def test_the_lines_of_a_large_file_stay_where_they_are_however_large_the_table_of_files(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(joins, "MAX_FILE_TABLE_BYTES", 300)
+    files = {f"{n}.csv": "call_id,note\n" + "K1,x\n" * (300 if n else 3_000) for n in range(11)}
+    delivery = read_batches(spark, list_batches(spark, write_files(tmp_path, files)), with_cells=True)
+    values = unexpected_values(delivery.headers, delivery.rows)
+    assert shuffles(values) == 0 and values.count() == 6_000 and largest_task_share(values) < 0.15
+
+
+@pytest.mark.usefixtures("as_on_a_cluster")
+@pytest.mark.parametrize(
+    "audit",
+    [
+        duplicates.duplicate_groups,
+        duplicates.duplicate_file_pairs,
+        duplicates.file_families,
+        duplicates.call_id_conflicts,
+        duplicates.redelivered_charges,
+        versions.superseded_usage,
+    ],
+)
+def test_a_duplicate_audit_scans_once_and_aggregates_before_its_first_shuffle(spark, odd_folder, monkeypatch, audit):
+    plans, store = [], workspace._store
+    monkeypatch.setattr(workspace, "_store", lambda frame, folder: plans.append(plan_of(frame)) or store(frame, folder))
+    plans.append(plan_of(audit(read_raw_calls(spark, odd_folder))))
+    _, after_scan = "".join(plans).split("raw_calls.parquet")
+    assert re.search(r"^\(\d+\) (\w*Aggregate|Exchange)", after_scan, re.MULTILINE)[1].endswith("Aggregate")
+
+
+def calls_of(*days: str, **fields: str) -> list[dict]:
+    return [call(ingestion_date=day, call_start=f"{day}T10:00:00", source_file=f"{day}.csv", **fields) for day in days]
+
+
+def spoil(folder, day: str) -> None:
+    """Make any read of a day's stored files fail."""
+    files = [file for file in folder.rglob("*.parquet") if f"={day}/" in str(file)]
+    assert files
+    for file in files:
+        file.write_bytes(b"spoilt for the test")
+
+
+@pytest.mark.parametrize("kind", [MergedDetail, DetailLedger, ReplaceableDetail, DatedDetail, CallVersions])
+def test_a_delivery_of_one_day_reads_no_other_day(spark, tmp_path, kind):
+    table = kind(spark, tmp_path / "table")
+    table.load(raw_frame(spark, calls_of("2024-03-01", "2024-03-02")))
+    spoil(tmp_path, "2024-03-01")
+    table.load(raw_frame(spark, calls_of("2024-03-02", cost_usd="9")))
+
+
+def test_new_calls_are_compared_with_the_sessions_of_nearby_days_only(spark, tmp_path):
+    ledger, sessions = DetailLedger(spark, tmp_path / "ledger"), CustomerSessions(spark, tmp_path / "sessions")
+    ledger.load(raw_frame(spark, calls_of("2024-03-01", "2024-03-05")))
+    sessions.catch_up(ledger)
+    spoil(tmp_path, "2024-03-01")
+    ledger.load(raw_frame(spark, calls_of("2024-03-05", call_id="K2")))
+    sessions.catch_up(ledger)
+    assert rows_of(sessions.table.read(["2024-03-05"]).select("total_calls")) == [(2,)]

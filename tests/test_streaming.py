@@ -1,8 +1,9 @@
 """The streaming jobs end where a batch run over the same input ends, however the stream is cut."""
 
 import os
+import shutil
 from collections import defaultdict
-from datetime import timedelta
+from datetime import datetime, timedelta
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -76,7 +77,7 @@ def test_detail_and_summaries_count_each_record_once(spark, tmp_path):
     detail = stream.read()
     at_once = clean(raw_frame(spark, ROWS))
     assert_same_rows(rows_of(detail.select("record_hash")), rows_of(at_once.select("record_hash")))
-    assert stream.ledger.read_commit(stream.ledger.numbers()[-1]).count() == 0
+    assert stream.ledger.read_write(stream.ledger.log()[-1].write).count() == 0
     assert_same_rows(rows_of(totals.read()), rows_of(customer_totals(detail)))
     hourly = hourly_sums(detail).select("hour_start", "call_type", *rounded_totals())
     assert_same_rows(rows_of(hours.read()), rows_of(hourly))
@@ -99,6 +100,43 @@ def test_a_late_record_joins_the_sessions_that_it_bridges(spark, tmp_path):
     assert spans() == [("09:30:00", "11:00:00", 4), ("11:30:01", "11:30:01", 1)]
 
 
+def test_sessions_are_joined_across_midnight_and_over_many_days(spark, tmp_path):
+    start = datetime(2024, 3, 1, 23, 15)
+    rows = [call(call_start=(start + timedelta(minutes=30 * step)).isoformat()) for step in range(250)]
+    sessions = CustomerSessions(spark, tmp_path / "sessions")
+    stream = RecordStream(spark, tmp_path / "stream", sessions)
+    deliver(stream, tmp_path / "in", [rows[:50], rows[50:-1], rows[-1:]])
+    assert rows_of(sessions.read()) == [("A1", start, start + timedelta(minutes=30 * 249), 250, 250)]
+
+
+def without_progress(folder):
+    """A copy of a stream's folder that has lost its progress."""
+    return shutil.copytree(folder, folder.with_name("restored"), ignore=shutil.ignore_patterns("progress"))
+
+
+def test_a_record_stream_starts_on_a_loaded_table_and_survives_the_loss_of_its_progress(spark, tmp_path):
+    stream = RecordStream(spark, tmp_path / "stream")
+    stream.ledger.load(raw_frame(spark, [call(call_id="history")]))
+    deliver(stream, tmp_path / "in", [[call(call_id="first")]])
+    write_table(tmp_path / "in" / "later.parquet", [call(call_id="later")])
+    stream = RecordStream(spark, without_progress(stream.folder))
+    stream.start(tmp_path / "in").awaitTermination()
+    assert_same_rows(rows_of(stream.read().select("call_id")), [("history",), ("first",), ("later",)])
+
+
+def test_streams_that_would_count_twice_start_on_a_loaded_table_but_not_without_their_progress(spark, tmp_path):
+    history = raw_frame(spark, [call()])
+    counts, rows = FileQualityStream(spark, tmp_path / "counts/stream"), LandingStream(spark, tmp_path / "rows/stream")
+    counts.table.accumulate(tally_by_file(history))
+    rows.table.commit(history)
+    deliver(counts, tmp_path / "in", [[call()]])
+    rows.start(write_files(tmp_path / "landing", {"b.csv": f"{HEADER}\n{csv_line()}"})).awaitTermination()
+    assert counts.table.read().first().raw_rows == rows.read().count() == 2
+    for stream in (counts, rows):
+        with pytest.raises(RuntimeError, match="lost its progress"):
+            type(stream)(spark, without_progress(stream.folder)).start(tmp_path / "in")
+
+
 def test_file_counts_add_up_over_portions_and_replays(spark, tmp_path):
     stream = FileQualityStream(spark, tmp_path / "stream")
     deliver(stream, tmp_path / "in", PORTIONS)
