@@ -12,7 +12,7 @@ from callsieve.session import start_session
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run the job and print its quality report."""
     parser = argparse.ArgumentParser("callsieve", description="Clean CSV batches of call records and report on them.")
-    parser.add_argument("--input", default="data", help="a landing folder, or one file of any extension")
+    parser.add_argument("--input", required=True, help="a landing folder, or one file of any extension")
     parser.add_argument("--output", default="outputs", help="the folder for the tables, CSV copies and report")
     parser.add_argument("--single-csv-file", action="store_true", help="make each CSV copy one file")
     mode = parser.add_mutually_exclusive_group()

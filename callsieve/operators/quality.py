@@ -14,7 +14,7 @@ BASELINE_DAYS = 7
 ALERT_FACTOR = 2
 DURATION_TOLERANCE_SECONDS = 1
 
-_BLANK_COUNTS = {field: f"blank_{field}" for field in CRITICAL_FIELDS}
+BLANK_COUNTS = {field: f"blank_{field}" for field in CRITICAL_FIELDS}
 
 # The fields in which different trimmed texts can stand for one value, such as 1.5 and 1.50.
 _RESPELLED_FIELDS = ("duration_seconds", "call_type", "origin_country", "destination_country", "cost_usd")
@@ -26,7 +26,7 @@ def _tally_aggregates() -> tuple[Column, ...]:
         F.count("*").alias("raw_rows"),
         F.count_if(is_incomplete()).alias("incomplete_rows"),
         F.count_if(is_discarded()).alias("negative_duration"),
-        *(F.count_if(is_missing(field)).alias(name) for field, name in _BLANK_COUNTS.items()),
+        *(F.count_if(is_missing(field)).alias(name) for field, name in BLANK_COUNTS.items()),
     )
 
 
@@ -45,13 +45,13 @@ def _total(column: str) -> Column:
 
 def blank_counts(tally: DataFrame, *keep: str) -> DataFrame:
     """A tally in long form: the ``keep`` columns, ``column_name`` and its ``null_count``."""
-    named = tally.withColumnsRenamed({name: field for field, name in _BLANK_COUNTS.items()})
+    named = tally.withColumnsRenamed({name: field for field, name in BLANK_COUNTS.items()})
     return named.unpivot(list(keep), list(CRITICAL_FIELDS), "column_name", "null_count")
 
 
 def critical_nulls(tally: DataFrame) -> DataFrame:
     """For each critical field, how many raw rows of all files lack it, also in percent."""
-    overall = tally.agg(_total("raw_rows"), *map(_total, _BLANK_COUNTS.values()))
+    overall = tally.agg(_total("raw_rows"), *map(_total, BLANK_COUNTS.values()))
     percentage = F.coalesce(F.try_divide("null_count", "raw_rows") * 100, F.lit(0.0))
     return blank_counts(overall, "raw_rows").select(
         "column_name", "null_count", round_half_even(percentage, 2).alias("null_percentage")

@@ -3,13 +3,13 @@
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 
 from callsieve.operators.cleaning import clean
 from callsieve.operators.customers import customer_aggregates
-from callsieve.operators.quality import tally_by_file
+from callsieve.operators.outliers import quintile_outliers
 from callsieve.plans import outputs
-from callsieve.plans.report import build_report, write_report
+from callsieve.plans.report import build_report, count_input, count_output, withdraw_report, write_report
 from callsieve.sinks.exports import publish_csv, publish_parquet
 from callsieve.sources.files import Location, child
 from callsieve.sources.landing import read_delivery
@@ -64,9 +64,9 @@ def run_on_rows(
     The raw rows are read twice, once to count and once to clean. Everything else is derived from
     the stored detail, so the report describes what was written.
 
-    Each output replaces its predecessor and the report comes last. A run that was stopped is
-    repaired by starting it again. ``on_published`` is called with the relative path of each
-    output when it is complete. ``single_csv_file`` makes each CSV copy one file.
+    Each output replaces its predecessor. The old report is withdrawn first and the new one comes last.
+    A run that was stopped is repaired by starting it again. ``on_published`` is called with the
+    relative path of each output when it is complete. ``single_csv_file`` makes each CSV copy one file.
     """
     spark = raw.sparkSession
 
@@ -86,20 +86,25 @@ def run_on_rows(
             publish_csv(table, child(output_path, relative_path), order_by, single_csv_file)
             announce(relative_path)
 
-    def store_aggregates() -> DataFrame:
+    def store_aggregates() -> tuple[DataFrame, Row]:
         stored = store(customer_aggregates(detail), outputs.AGGREGATES_PATH)
-        copy_as_csv(stored, outputs.AGGREGATES_CSV_PATH, "customer_id")
-        return stored.orderBy("customer_id")
+        counts, _ = concurrently(
+            spark,
+            lambda: count_output(detail, stored),
+            lambda: copy_as_csv(stored, outputs.AGGREGATES_CSV_PATH, "customer_id"),
+        )
+        return stored.orderBy("customer_id"), counts
 
-    detail, tally = concurrently(
-        spark, lambda: store(clean(raw), outputs.DETAIL_PATH), lambda: materialize(tally_by_file(raw))
-    )
-    report, aggregates, _ = concurrently(
+    if output_path is not None:
+        withdraw_report(spark, child(output_path, outputs.REPORT_PATH))
+    detail, files = concurrently(spark, lambda: store(clean(raw), outputs.DETAIL_PATH), lambda: count_input(raw, headers))
+    outliers, (aggregates, counts), _ = concurrently(
         spark,
-        lambda: build_report(tally, detail, headers, input_path),
+        lambda: quintile_outliers(detail).collect(),
         store_aggregates,
         lambda: copy_as_csv(detail, outputs.DETAIL_CSV_PATH),
     )
+    report = build_report(files, counts, outliers, input_path)
     if output_path is not None:
         write_report(spark, report, child(output_path, outputs.REPORT_PATH))
         announce(outputs.REPORT_PATH)

@@ -1,25 +1,23 @@
 """The quality report: one JSON document about one run.
 
-Spark computes every figure. What is collected here is what the document shows: a fixed number of
-totals, and one entry per batch file.
+What is collected here is what the document shows: a fixed number of figures, and one entry per batch file.
 """
 
 import json
 from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 
 from callsieve.operators.layouts import header_profile
-from callsieve.operators.outliers import quintile_outliers
-from callsieve.operators.quality import critical_nulls, row_accounting
+from callsieve.operators.quality import BLANK_COUNTS, tally_by_file
 from callsieve.operators.quantiles import QUINTILES, TAIL_COUNTS
 from callsieve.plans import outputs
-from callsieve.sources.files import Location, read_text, write_text
+from callsieve.sources.files import Location, exists, read_text, write_text
 from callsieve.sources.tables import local_table
-from callsieve.workspace import concurrently
 
 # The fixed texts of the report.
-OUTLIER_METHOD = "values below p20 or above p80 are marked as outlier candidates"
+OUTLIER_METHOD = "a value is an outlier candidate if it lies outside the closed range from p20 to p80"
 IDEMPOTENCY = {"strategy": "canonical_sha256_record_hash", "key_column": "record_hash", "write_mode": "overwrite"}
 OUTPUT_PATHS = {
     "silver_detail_path": outputs.DETAIL_PATH,
@@ -29,39 +27,48 @@ OUTPUT_PATHS = {
 }
 
 
-def build_report(
-    tally: DataFrame, detail: DataFrame, headers: DataFrame | None = None, input_path: Location = ""
-) -> dict:
-    """The report on a run, from the tally of its raw rows, its detail and, if it read CSV, its headers.
-
-    ``tally`` and ``detail`` are read several times, so they should be stored tables.
-    """
-    outliers, counts, nulls, file_rows, profiles = concurrently(
-        detail.sparkSession,
-        lambda: quintile_outliers(detail).collect(),
-        lambda: row_accounting(tally, detail).first().asDict(),
-        lambda: _keyed(critical_nulls(tally)),
-        lambda: dict(tally.select("source_file", "raw_rows").collect()),
-        lambda: {} if headers is None else _keyed(header_profile(headers)),
-    )
-    discarded = counts.pop("negative_duration")
+def count_input(raw: DataFrame, headers: DataFrame | None = None) -> list[Row]:
+    """The tally of each batch file's raw rows and, if it was read from CSV, its header ``profile``."""
+    tally = tally_by_file(raw)
+    if headers is None:
+        return tally.collect()
+    profile = F.struct("columns", "unexpected_columns", "missing_columns").alias("profile")
+    return header_profile(headers).select("source_file", profile).join(tally, "source_file", "full").fillna(0).collect()
+
+
+def count_output(detail: DataFrame, aggregates: DataFrame) -> Row:
+    """The detail's ``records``, and from the stored totals the ``customers`` and the records ``attributed`` to them."""
+    calls = detail.select(F.lit(None).alias("calls")).union(aggregates.select("total_calls"))
+    records, attributed = F.count_if(F.col("calls").isNull()), F.coalesce(F.sum("calls"), F.lit(0))
+    return calls.agg(records.alias("records"), F.count("calls").alias("customers"), attributed.alias("attributed")).first()
+
+
+def build_report(files: list[Row], output: Row, outliers: list[Row], input_path: Location = "") -> dict:
+    """The report on a run, from ``count_input``, ``count_output`` and the rows of ``quintile_outliers``."""
+    raw_rows, discarded = (sum(file[name] for file in files) for name in ("raw_rows", "negative_duration"))
+    blanks = {field: sum(file[name] for file in files) for field, name in BLANK_COUNTS.items()}
+    delivered = {
+        "path": str(input_path),
+        "files": {file.source_file: file.profile.asDict() for file in files if "profile" in file},
+        "records_by_file": {file.source_file: file.raw_rows for file in files if file.raw_rows},
+    }
     checks = {
-        name: counts.pop(name) for name in ("raw_record_count", "duplicates_removed", "customer_id_nulls_in_silver")
+        "raw_record_count": raw_rows,
+        "duplicates_removed": raw_rows - discarded - output.records,
+        "customer_id_nulls_in_silver": output.records - output.attributed,
+        "critical_nulls": {
+            field: {"null_count": count, "null_percentage": round(count / max(raw_rows, 1) * 100, 2)}
+            for field, count in blanks.items()
+        },
+        "discarded_records": {"negative_duration": discarded, "total": discarded},
+        "quintile_outlier_candidates": {row.column_name: _outlier_entry(row) for row in outliers},
     }
-    checks["critical_nulls"] = nulls
-    checks["discarded_records"] = {"negative_duration": discarded, "total": discarded}
-    checks["quintile_outlier_candidates"] = {row.column_name: _outlier_entry(row) for row in outliers}
-    return {
-        "input": {"path": str(input_path), "files": profiles, "records_by_file": file_rows},
-        "quality_checks": checks,
-        "outputs": counts | OUTPUT_PATHS,
-        "idempotency": dict(IDEMPOTENCY),
+    sizes = {
+        "silver_detail_rows": output.records,
+        "customer_aggregate_input_rows": output.attributed,
+        "customer_aggregate_rows": output.customers,
     }
-
-
-def _keyed(frame: DataFrame) -> dict[str, dict]:
-    """The rows as dictionaries, under the value of their first column."""
-    return {key: dict(zip(frame.columns[1:], rest, strict=True)) for key, *rest in frame.collect()}
+    return {"input": delivered, "quality_checks": checks, "outputs": sizes | OUTPUT_PATHS, "idempotency": {**IDEMPOTENCY}}
 
 
 def _outlier_entry(row: Row) -> dict:
@@ -78,6 +85,12 @@ def write_report(spark: SparkSession, report: dict, path: Location) -> None:
     write_text(spark, path, render_report(report))
 
 
+def withdraw_report(spark: SparkSession, path: Location) -> None:
+    """Replace an earlier report by a notice, so that its figures are never taken for those of newer tables."""
+    if exists(spark, path):
+        write_report(spark, {"status": "a run has begun to replace the outputs and has not finished"}, path)
+
+
 def read_report(spark: SparkSession, path: Location) -> dict:
     return json.loads(read_text(spark, path))
 
