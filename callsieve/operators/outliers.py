@@ -1,5 +1,7 @@
 """Outlier candidates and distribution checks built on the quintiles of duration and cost."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -21,10 +23,16 @@ from callsieve.workspace import concurrently, materialize
 BANDS = range(1, len(QUINTILES) + 2)
 
 
-def quintile_outliers(detail: DataFrame) -> DataFrame:
-    """One row per measure: its exact quintiles, shown to six decimals, and its tail counts."""
+def outlier_report(table: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """One row per chosen numeric column of any table: its exact quintiles, shown to six decimals, and tail counts."""
     shown = (round_half_even(F.col(name), 6).alias(name) for name in QUINTILES)
-    return quintiles(measure_histogram(detail), ["column_name"]).select("column_name", *shown, *TAIL_COUNTS)
+    exact = quintiles(measure_histogram(table, columns), ["column_name"])
+    return exact.select("column_name", "value_count", *shown, *TAIL_COUNTS)
+
+
+def quintile_outliers(detail: DataFrame) -> DataFrame:
+    """The ``outlier_report`` on duration and cost, as the quality report shows it."""
+    return outlier_report(detail, MEASURES).drop("value_count")
 
 
 def quintiles_by_call_type(detail: DataFrame) -> DataFrame:

@@ -9,6 +9,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
 from callsieve.functions.numbers import is_comparable
 from callsieve.functions.reuse import built_once
@@ -30,10 +31,15 @@ def histogram(values: DataFrame, keys: Sequence[str]) -> DataFrame:
     return values.groupBy(*keys, "value").agg(F.count("*").alias("copies"))
 
 
-def measure_histogram(detail: DataFrame) -> DataFrame:
-    """The histogram of each measure. Both measures occur in it even if the detail is empty."""
-    placeholders = local_table(detail.sparkSession, [(None, None)], "duration_seconds bigint, cost_usd double")
-    return histogram(measure_values(detail.select(*MEASURES).union(placeholders)), ["column_name"])
+def measure_histogram(table: DataFrame, columns: Sequence[str] = MEASURES) -> DataFrame:
+    """The histogram of each of the numeric ``columns``, as doubles. All occur in it even if the table is empty."""
+    numeric = {field.name for field in table.schema if isinstance(field.dataType, NumericType)}
+    if not columns or not numeric.issuperset(columns):
+        raise ValueError(f"Choose among the numeric columns {sorted(numeric)}, not {sorted(set(columns) - numeric)}")
+    quoted = {name: "`" + name.replace("`", "``") + "`" for name in columns}
+    doubles = table.select(*(F.col(reference).cast("double").alias(name) for name, reference in quoted.items()))
+    placeholders = local_table(table.sparkSession, [(name, None) for name in quoted], "column_name string, value double")
+    return histogram(doubles.unpivot([], None, "column_name", "value").union(placeholders), ["column_name"])
 
 
 def rank_values(counted: DataFrame, keys: Sequence[str]) -> DataFrame:

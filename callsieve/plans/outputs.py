@@ -5,3 +5,7 @@ AGGREGATES_PATH = "silver/customer_aggregates"
 DETAIL_CSV_PATH = "csv/cdr_calls"
 AGGREGATES_CSV_PATH = "csv/customer_aggregates"
 REPORT_PATH = "reports/data_quality_report.json"
+
+# Written only where batches are judged before they are published.
+VERDICTS_PATH = "reports/batch_verdicts"
+HELD_ROWS_PATH = "quarantine/held_batches"

@@ -1,13 +1,17 @@
 """Loading the next delivery into tables that hold the history."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from callsieve.operators.redelivery import rerun_changes
 from callsieve.plans.call_versions import CallVersions
+from callsieve.plans.maintenance import RetainedDetail
+from callsieve.plans.quarantine import Quarantine
 from callsieve.plans.stored_detail import DatedDetail, DetailLedger, MergedDetail, ReplaceableDetail
 from callsieve.plans.summaries import CustomerTotals
-from callsieve.queries.cleaning import detail_sql
+from callsieve.queries.cleaning import detail_sql, with_cleaned
 from callsieve.queries.customers import TOTALS_SQL
 from callsieve.sources.tables import read_raw_calls
 from callsieve.workspace import scratch_folder
@@ -130,3 +134,51 @@ SELECT
     count(*) AS rows_after
 FROM records GROUP BY 1
 """
+
+
+def settle_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The discarded records of history and delivery: which are settled by a valid call, and which are still owed."""
+    history, delivery = _history_and_delivery(spark, data_dir)
+    quarantine = Quarantine(spark, scratch_folder(spark, "quarantine"))
+    for raw in (history, delivery, delivery):
+        quarantine.load(raw)
+    return quarantine.read()
+
+
+SETTLE_QUARANTINE_SQL = f"""{with_cleaned("FROM raw_calls UNION ALL FROM new_calls")},
+held AS (
+    SELECT record_hash, source_file, call_id, call_start FROM typed WHERE duration_seconds < 0
+    QUALIFY row_number() OVER (PARTITION BY record_hash ORDER BY source_file, call_id NULLS FIRST) = 1
+),
+settlers AS (
+    SELECT call_id, call_start, record_hash AS settled_by FROM (FROM {_HISTORY_SQL} UNION ALL FROM {_DELIVERY_SQL})
+    WHERE duration_seconds IS NOT NULL
+    QUALIFY row_number() OVER (
+        PARTITION BY call_id, call_start ORDER BY ingestion_date DESC NULLS LAST, record_hash DESC
+    ) = 1
+)
+SELECT
+    held.*,
+    CASE WHEN call_id IS NULL OR call_start IS NULL THEN 'unmatchable' WHEN settled_by IS NULL THEN 'open'
+        ELSE 'settled' END AS status,
+    settled_by
+FROM held LEFT JOIN settlers USING (call_id, call_start)
+"""
+
+
+def expire_old_detail(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lifetime totals per customer, after February expired, the delivery was loaded and one more week expired."""
+    detail = RetainedDetail(spark, scratch_folder(spark, "retained-detail"))
+    for raw, cutoff in zip(_history_and_delivery(spark, data_dir), (date(2024, 3, 1), date(2024, 3, 8)), strict=True):
+        detail.load(raw)
+        detail.expire(cutoff)
+    return detail.lifetime_totals()
+
+
+EXPIRE_OLD_DETAIL_SQL = f"""{_WITH_ADDED_SQL}
+SELECT customer_id, expired_calls, total_calls - expired_calls AS stored_calls, total_duration_minutes, total_cost
+FROM (
+    SELECT customer_id, count(*) FILTER (ingestion_date < '2024-03-08') AS expired_calls, {TOTALS_SQL}
+    FROM records WHERE (is_added AND ingestion_date < '2024-03-01') IS NOT TRUE GROUP BY 1
+)
+"""

@@ -1,11 +1,12 @@
 """Quintiles of duration and cost, and the records in their tails."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from callsieve.operators import outliers, trimming
 from callsieve.operators.cleaning import clean
 from callsieve.queries.cleaning import detail_sql, silver_detail, with_cleaned
-from callsieve.sources.tables import read_raw_calls
+from callsieve.sources.tables import read_raw_calls, read_table
 
 # Follows the WITH clause of the cleaning: one row per record and measure.
 MEASURED_SQL = """
@@ -58,6 +59,32 @@ FROM bounds
 QUINTILE_OUTLIERS_SQL = f"{with_cleaned()}, {BOUNDS_SQL} {SHOWN_BOUNDS_SQL}"
 
 
+_LINEITEM_MEASURES = ("l_quantity", "l_extendedprice", "l_discount", "l_tax")
+
+
+def outliers_for_chosen_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The outlier report on other columns and tables: the detail's minutes, and the amounts of ``lineitem``."""
+    minutes = outliers.outlier_report(silver_detail(spark, data_dir), ["call_duration_minutes"])
+    amounts = outliers.outlier_report(read_table(spark, data_dir, "lineitem"), _LINEITEM_MEASURES)
+    return minutes.select(F.lit("silver_detail").alias("table_name"), "*").union(amounts.select(F.lit("lineitem"), "*"))
+
+
+_CHOSEN_VALUES_SQL = " UNION ALL ".join(
+    f"SELECT '{name}' AS table_name, '{column}' AS column_name, value::DOUBLE AS value"
+    f" FROM (SELECT {column} AS value FROM {table} UNION ALL SELECT NULL)"
+    for name, table, column in [
+        ("silver_detail", "detail", "call_duration_minutes"),
+        *(("lineitem", "lineitem", measure) for measure in _LINEITEM_MEASURES),
+    ]
+)
+OUTLIERS_FOR_CHOSEN_COLUMNS_SQL = f"""{with_cleaned()}, chosen AS ({_CHOSEN_VALUES_SQL})
+SELECT
+    table_name, column_name, value_count, printf('%.6f', COLUMNS(['p20', 'p40', 'p60', 'p80']))::DOUBLE,
+    lower_tail_count, upper_tail_count, outlier_candidate_count
+FROM ({quintiles_sql("chosen", "table_name, column_name")})
+"""
+
+
 def outlier_candidate_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records behind the tail counts, with the bound that each one passes."""
     return outliers.outlier_candidate_rows(silver_detail(spark, data_dir))

@@ -1,5 +1,6 @@
 """Small tables full of awkward values. All values, the corrupt ones too, are made up for the tests."""
 
+import math
 import random
 from datetime import datetime, timedelta
 from pathlib import Path
@@ -81,4 +82,7 @@ def write_tables(folder: Path, history: list[dict], delivery: list[dict]) -> Pat
     write_table(folder / "new_calls.parquet", delivery)
     write_table(folder / "reviewed_calls.parquet", reviewed, [*RAW_SCHEMA.names, "record_status"])
     write_table(folder / "unrated_calls.parquet", delivery, unrated_columns)
+    amounts = pa.array([[1.5, None, math.nan, -math.inf, n / 7][n % 5] for n in range(len(delivery))], pa.float64())
+    measures = ("l_quantity", "l_extendedprice", "l_discount", "l_tax")
+    pq.write_table(pa.table(dict.fromkeys(measures, amounts)), folder / "lineitem.parquet")
     return folder

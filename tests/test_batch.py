@@ -3,6 +3,7 @@
 import csv
 import json
 import math
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -11,7 +12,8 @@ from callsieve import run_batch
 from callsieve.__main__ import main
 from callsieve.operators.cleaning import clean
 from callsieve.plans import outputs
-from callsieve.plans.report import report_figures
+from callsieve.plans.gate import publish_accepted
+from callsieve.plans.report import OUTLIER_METHOD, report_figures
 from callsieve.plans.validation import InvalidOutputError, reconcile_outputs, validate_outputs
 from callsieve.schema import DETAIL_SCHEMA, RECORD_FIELDS
 from callsieve.sinks.exports import publish_csv, publish_parquet, read_csv_copy
@@ -96,7 +98,7 @@ def test_the_report_describes_the_run(spark, landing, finished):
         "lower_tail_count": 1,
         "upper_tail_count": 1,
         "outlier_candidate_count": 2,
-        "method": "values below p20 or above p80 are marked as outlier candidates",
+        "method": OUTLIER_METHOD,
     }
     assert report["outputs"] == {
         "silver_detail_rows": 7,
@@ -143,6 +145,52 @@ def test_a_stopped_run_is_repaired_by_starting_it_again(spark, landing, tmp_path
     assert_outputs_agree(spark, tmp_path)
 
 
+def test_a_stopped_rerun_leaves_no_stale_figures(spark, landing, tmp_path):
+    def stop(_: str) -> None:
+        raise InterruptedError
+
+    run_batch(spark, landing, tmp_path)
+    with pytest.raises(InterruptedError):
+        run_batch(spark, landing / "day1.csv", tmp_path, on_published=stop)
+    assert list(json.loads((tmp_path / outputs.REPORT_PATH).read_text())) == ["status"]
+
+
+def test_a_run_takes_nine_actions_that_start_jobs(spark, landing, tmp_path):
+    def actions() -> set[int]:
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+        executions = spark._jsparkSession.sharedState().statusStore().executionsList().takeRight(50)
+        latest = (executions.apply(place) for place in range(executions.size()))
+        return {execution.executionId() for execution in latest if execution.jobs().nonEmpty()}
+
+    before = actions()
+    run_batch(spark, landing, tmp_path)
+    assert len(actions() - before) == 9
+
+
+def test_only_accepted_batches_are_published_and_without_any_the_old_outputs_stay(spark, tmp_path):
+    lines = [csv_line(call_id=f"K{n}") for n in range(3)]
+    held = {
+        "a_bad.csv": "\n".join([HEADER, *lines[:2], csv_line(cost_usd=" ")]),
+        "b_narrow.csv": "call_id\nK9",
+        "c_empty.csv": "call_id",
+    }
+    quarter = {"d_quarter.csv": "\n".join([HEADER, *lines, csv_line(duration_seconds="-1")])}
+    verdicts = [("a_bad.csv", 3, 1, "too_faulty", 0), ("b_narrow.csv", 1, 1, "missing_columns", 0)]
+    verdicts.append(("c_empty.csv", 0, 0, "empty", 0))
+    first = publish_accepted(spark, write_files(tmp_path / "first", held | quarter), tmp_path / "out")
+    assert_same_rows(rows_of(first), [*verdicts, ("d_quarter.csv", 4, 1, "accepted", 3)])
+    assert_same_rows(rows_of(publish_accepted(spark, write_files(tmp_path / "next", held), tmp_path / "out")), verdicts)
+    assert spark.read.parquet(str(tmp_path / "out" / outputs.HELD_ROWS_PATH)).count() == 4
+    assert_outputs_agree(spark, tmp_path / "out", records=3, customers=1)
+
+
+@pytest.mark.usefixtures("spark")
+def test_the_example_batches_run_from_a_checkout(capsys):
+    main(["--input", str(Path(__file__).parents[1] / "examples/landing"), "--dry-run"])
+    checks = json.loads(capsys.readouterr().out)["quality_checks"]
+    assert (checks["raw_record_count"], checks["duplicates_removed"], checks["discarded_records"]["total"]) == (8, 1, 1)
+
+
 def test_batches_without_records_give_empty_tables_and_zeros(spark, tmp_path):
     result = run_batch(spark, write_files(tmp_path / "in", {"a.csv": HEADER, "b.csv": ""}), tmp_path / "out")
     checks = result.report["quality_checks"]

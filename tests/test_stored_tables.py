@@ -2,13 +2,14 @@
 
 from collections.abc import Iterable
 from datetime import date
-from pathlib import Path
 
 import pytest
 from pyspark.sql.types import StructType
 
 from callsieve.operators.cleaning import clean
 from callsieve.plans.call_versions import CallVersions
+from callsieve.plans.maintenance import RetainedDetail, compact, files_per_day
+from callsieve.plans.quarantine import Quarantine
 from callsieve.plans.stored_detail import DatedDetail, DetailLedger, MergedDetail, ReplaceableDetail
 from callsieve.plans.summaries import CustomerTotals
 from callsieve.sinks.commits import DELETE, INSERT, UPSERT, KeyedTable
@@ -24,9 +25,13 @@ def table(spark, tmp_path):
     return KeyedTable(spark, tmp_path / "table [1]", StructType.fromDDL(PAIRS), ["key"])
 
 
+def stop(*_) -> None:
+    raise InterruptedError
+
+
 def commit(table: KeyedTable, rows: dict, removed: Iterable = (), change: str = UPSERT) -> None:
     changes = [(key, value, change) for key, value in rows.items()] + [(key, None, DELETE) for key in removed]
-    table.commit(table.next_number(), local_table(table.spark, changes, f"{PAIRS}, change string"))
+    table.commit(local_table(table.spark, changes, f"{PAIRS}, change string"))
 
 
 def test_a_key_can_be_deleted_and_inserted_again_in_one_commit_or_in_two(table):
@@ -45,24 +50,23 @@ def test_commits_insert_replace_and_remove_keys(table):
     assert_same_rows(rows_of(table.read(through=1)), {"a": 10, "c": 3, "d": 5, None: 40}.items())
 
 
-def test_an_unfinished_commit_is_invisible_and_a_finished_one_is_final(table):
+def test_an_unfinished_commit_is_invisible(table, monkeypatch):
     commit(table, {"a": 1})
-    commit(table, {"half-written": 2})
-    (Path(table.folder) / "commit-0000000001" / "_SUCCESS").unlink()
+    with monkeypatch.context() as crash, pytest.raises(InterruptedError):
+        crash.setattr(table, "publish", stop)
+        commit(table, {"half-written": 2})
     assert rows_of(table.read()) == [("a", 1)]
     commit(table, {"b": 2})
     assert_same_rows(rows_of(table.read()), [("a", 1), ("b", 2)])
-    with pytest.raises(FileExistsError):
-        table.commit(1, table.read())
+    assert len(table.superseded_folders()) == 1
 
 
-def test_snapshots_keep_reads_short_and_make_older_folders_needless(table, tmp_path):
+def test_snapshots_keep_reads_short_and_make_older_folders_needless(table):
     table.SNAPSHOT_AFTER_COMMITS = 3
     for number in range(6):
         commit(table, {"latest": number, f"key {number}": number}, removed=[f"key {number - 2}"])
-    superseded = [Path(folder) for folder in table.superseded_folders()]
-    assert [folder.name for folder in superseded] == [f"commit-000000000{number}" for number in range(3)]
-    assert not any(folder.name in file for folder in superseded for file in table.read().inputFiles())
+    superseded = table.superseded_folders()
+    assert len(superseded) == 4 and table.release(superseded) == []
     assert_same_rows(rows_of(table.read()), [("latest", 5), ("key 4", 4), ("key 5", 5)])
 
 
@@ -71,7 +75,7 @@ def test_merging_a_delivery_again_writes_no_row(spark, tmp_path):
     history, delivery = raw_frame(spark, odd_rows(300, seed=2)), raw_frame(spark, odd_rows(300, seed=1))
     for raw in (history, delivery, delivery):
         detail.load(raw)
-    assert detail.table.read_commit(2).count() == 0
+    assert detail.table.read_write(detail.table.log()[-1].write).count() == 0
     keepers = ["record_hash", "source_file"]
     assert_same_rows(rows_of(detail.read().select(*keepers)), rows_of(clean(history.union(delivery)).select(*keepers)))
 
@@ -134,3 +138,51 @@ def test_totals_catch_up_after_a_crash_and_carry_no_rounding(spark, tmp_path):
             ("new", 1, 1.0, 0.5, 1, "inserted"),
         ],
     )
+
+
+@pytest.mark.parametrize("order", [1, -1])
+def test_a_discarded_record_is_settled_whichever_came_first(spark, tmp_path, order):
+    owed = [call(call_id=name, duration_seconds="-5", source_file="b.csv") for name in ("K1", "K2", None)]
+    latest = call(ingestion_date="2024-03-09")
+    valid = [call(), latest, call(call_id="K2", duration_seconds=None), owed[1] | {"source_file": "a.csv"}]
+    quarantine = Quarantine(spark, tmp_path)
+    for rows in [owed, valid][::order]:
+        quarantine.load(raw_frame(spark, rows))
+    settler = clean(raw_frame(spark, [latest])).first().record_hash
+    assert_same_rows(
+        rows_of(quarantine.read().select("call_id", "source_file", "status", "settled_by")),
+        [("K1", "b.csv", "settled", settler), ("K2", "a.csv", "open", None), (None, "b.csv", "unmatchable", None)],
+    )
+
+
+def test_a_stopped_expiry_doubles_nothing_and_expired_records_never_return(spark, tmp_path, monkeypatch):
+    rows = [call(ingestion_date=day, cost_usd="0.004") for day in ("2024-02-29", "2024-03-01", None)]
+    detail = RetainedDetail(spark, tmp_path)
+    detail.load(raw_frame(spark, rows))
+    with monkeypatch.context() as crash, pytest.raises(InterruptedError):
+        crash.setattr(detail.ledger, "release", stop)
+        detail.expire(date(2024, 3, 1))
+    # Another run finds the files, but leaves their removal to the caller.
+    assert len(RetainedDetail(spark, tmp_path).expire(date(2024, 3, 1))) == 1
+    assert detail.expire(date(2024, 3, 1)) == [] and not list(tmp_path.glob("detail/*=2024-02-29/*/*.parquet"))
+    detail.load(raw_frame(spark, [*rows, call(call_id="late", ingestion_date="2024-01-01")]))
+    assert rows_of(detail.lifetime_totals()) == [("A1", 1, 2, 3.0, 0.01)]
+
+
+def test_a_stopped_compaction_changes_no_record_and_tidy_days_stay_untouched(spark, tmp_path, monkeypatch):
+    ledger = DetailLedger(spark, tmp_path)
+    for number, days in enumerate([("2024-03-01", "2024-03-02", None), ("2024-03-01", None)]):
+        ledger.load(raw_frame(spark, [call(call_id=f"K{number}", ingestion_date=day, cost_usd="-0.0") for day in days]))
+    records, tidy = rows_of(ledger.read()), set(tmp_path.glob("*=2024-03-02/*/*.parquet"))
+    for step in ("publish", "release"):
+        with monkeypatch.context() as crash, pytest.raises(InterruptedError):
+            crash.setattr(ledger, step, stop)
+            compact(ledger)
+        assert_same_rows(rows_of(ledger.read()), records)
+    assert compact(ledger).days == []
+    assert_same_rows(rows_of(ledger.read()), records)
+    assert [row.files for row in files_per_day(ledger).collect()] == [1, 1, 1]
+    left = set(tmp_path.rglob("*.parquet"))
+    assert len(left) == 3 and tidy < left
+    with pytest.raises(RuntimeError, match="was compacted"):
+        CustomerTotals(spark, tmp_path / "late_totals").catch_up(ledger)
