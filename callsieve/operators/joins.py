@@ -75,5 +75,9 @@ def join_per_file(rows: DataFrame, table: DataFrame, how: str = "inner") -> Data
     table = materialize(table)
     size = table.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
     parts = size // MAX_FILE_TABLE_BYTES + 1
-    chosen = (F.pmod(F.xxhash64("source_file"), F.lit(parts)) == part for part in range(parts))
-    return reduce(DataFrame.union, (rows.where(c).join(F.broadcast(table.where(c)), "source_file", how) for c in chosen))
+
+    def join_part(part: int) -> DataFrame:
+        in_part = F.pmod(F.xxhash64("source_file"), F.lit(parts)) == part
+        return rows.where(in_part).join(F.broadcast(table.where(in_part)), "source_file", how)
+
+    return reduce(DataFrame.union, map(join_part, range(parts)))

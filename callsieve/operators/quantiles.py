@@ -38,8 +38,8 @@ def measure_histogram(table: DataFrame, columns: Sequence[str] = MEASURES) -> Da
         raise ValueError(f"Choose among the numeric columns {sorted(numeric)}, not {sorted(set(columns) - numeric)}")
     quoted = {name: "`" + name.replace("`", "``") + "`" for name in columns}
     doubles = table.select(*(F.col(reference).cast("double").alias(name) for name, reference in quoted.items()))
-    placeholders = local_table(table.sparkSession, [(name, None) for name in quoted], "column_name string, value double")
-    return histogram(doubles.unpivot([], None, "column_name", "value").union(placeholders), ["column_name"])
+    nulls = local_table(table.sparkSession, [(name, None) for name in quoted], "column_name string, value double")
+    return histogram(doubles.unpivot([], None, "column_name", "value").union(nulls), ["column_name"])
 
 
 def rank_values(counted: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -97,7 +97,9 @@ def run_on_rows(
 
     if output_path is not None:
         withdraw_report(spark, child(output_path, outputs.REPORT_PATH))
-    detail, files = concurrently(spark, lambda: store(clean(raw), outputs.DETAIL_PATH), lambda: count_input(raw, headers))
+    detail, files = concurrently(
+        spark, lambda: store(clean(raw), outputs.DETAIL_PATH), lambda: count_input(raw, headers)
+    )
     outliers, (aggregates, counts), _ = concurrently(
         spark,
         lambda: quintile_outliers(detail).collect(),

@@ -5,7 +5,6 @@ again. They then remove the files that the same object wrote. Folders of earlier
 removed here; they are returned, for whoever owns the storage to delete.
 """
 
-import math
 from dataclasses import dataclass
 from datetime import date
 from itertools import chain
@@ -46,8 +45,8 @@ def compact(ledger: DetailLedger, target_bytes: int = 128 << 20) -> Compaction:
     The new files count only after their records have been checked against the old. Summaries must
     have caught up with the ledger before, since they read it commit by commit.
     """
-    sizes = files_per_day(ledger).select(day_name(ledger.day), "files", "bytes").collect()
-    wanted = {day: math.ceil(size / target_bytes) for day, files, size in sizes if files > math.ceil(size / target_bytes)}
+    needed = F.ceil(F.col("bytes") / target_bytes)
+    wanted = dict(files_per_day(ledger).where(F.col("files") > needed).select(day_name(ledger.day), needed).collect())
     if wanted:
         old = ledger.read(wanted)
         # One row for each day, so the calendar bounds this broadcast.

@@ -13,7 +13,9 @@ from callsieve.plans.stored_detail import DetailLedger
 from callsieve.sinks.commits import INSERT, UPSERT, KeyedTable
 from callsieve.sources.files import Location, child
 
-_ENTRY = "record_hash string, source_file string, call_id string, call_start timestamp, status string, settled_by string"
+_ENTRY = (
+    "record_hash string, source_file string, call_id string, call_start timestamp, status string, settled_by string"
+)
 
 
 class Quarantine:
@@ -27,7 +29,8 @@ class Quarantine:
     def __init__(self, spark: SparkSession, folder: Location):
         self.detail = DetailLedger(spark, child(folder, "detail"))
         self.valid_calls = CallVersions(spark, child(folder, "valid_calls"))
-        self.table = KeyedTable(spark, child(folder, "entries"), StructType.fromDDL(_ENTRY), ["record_hash"], call_day())
+        schema = StructType.fromDDL(_ENTRY)
+        self.table = KeyedTable(spark, child(folder, "entries"), schema, ["record_hash"], call_day())
 
     def load(self, raw: DataFrame) -> None:
         """Add a delivery, and review the entries of the days on which its calls start. It may be repeated."""

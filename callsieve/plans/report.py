@@ -39,8 +39,11 @@ def count_input(raw: DataFrame, headers: DataFrame | None = None) -> list[Row]:
 def count_output(detail: DataFrame, aggregates: DataFrame) -> Row:
     """The detail's ``records``, and from the stored totals the ``customers`` and the records ``attributed`` to them."""
     calls = detail.select(F.lit(None).alias("calls")).union(aggregates.select("total_calls"))
-    records, attributed = F.count_if(F.col("calls").isNull()), F.coalesce(F.sum("calls"), F.lit(0))
-    return calls.agg(records.alias("records"), F.count("calls").alias("customers"), attributed.alias("attributed")).first()
+    return calls.agg(
+        F.count_if(F.col("calls").isNull()).alias("records"),
+        F.count("calls").alias("customers"),
+        F.coalesce(F.sum("calls"), F.lit(0)).alias("attributed"),
+    ).first()
 
 
 def build_report(files: list[Row], output: Row, outliers: list[Row], input_path: Location = "") -> dict:
@@ -63,12 +66,12 @@ def build_report(files: list[Row], output: Row, outliers: list[Row], input_path:
         "discarded_records": {"negative_duration": discarded, "total": discarded},
         "quintile_outlier_candidates": {row.column_name: _outlier_entry(row) for row in outliers},
     }
-    sizes = {
+    written = OUTPUT_PATHS | {
         "silver_detail_rows": output.records,
         "customer_aggregate_input_rows": output.attributed,
         "customer_aggregate_rows": output.customers,
     }
-    return {"input": delivered, "quality_checks": checks, "outputs": sizes | OUTPUT_PATHS, "idempotency": {**IDEMPOTENCY}}
+    return {"input": delivered, "quality_checks": checks, "outputs": written, "idempotency": dict(IDEMPOTENCY)}
 
 
 def _outlier_entry(row: Row) -> dict:

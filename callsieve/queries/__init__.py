@@ -2,8 +2,9 @@
 
 A data folder holds Parquet tables of raw rows: ``raw_calls.parquet`` with the history,
 ``new_calls.parquet`` with the next delivery, ``reviewed_calls.parquet`` with a ``record_status``,
-and ``unrated_calls.parquet`` without costs. Queries that store something do so in the shared
-scratch space; to keep the result, use the class or function in ``callsieve.plans`` that they call.
+and ``unrated_calls.parquet`` without costs. One outlier report also reads the order lines in
+``lineitem.parquet``. Queries that store something do so in the shared scratch space; to keep the
+result, use the class or function in ``callsieve.plans`` that they call.
 
 A constant ``NAME_SQL`` beside a query says in DuckDB's SQL what it returns. The tests compare the two.
 """

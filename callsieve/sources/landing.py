@@ -192,7 +192,7 @@ def read_batches(spark: SparkSession, batches: Sequence[Batch], with_cells: bool
 
 
 def _read_together(spark: SparkSession, batches: Sequence[Batch]) -> Delivery:
-    """A scan cannot tell the header from a later line with its text. So all are left out, and the later ones put back."""
+    """A scan cannot tell the header from a later line with its text. So all are left out, and the rest put back."""
     lines, is_header = read_lines(spark, batches), F.xxhash64("line") == F.col("header_hash")
     header_hash = F.xxhash64("header").alias("header_hash")
     first_lines = F.broadcast(_first_lines(spark, batches).select("source_file", header_hash))
@@ -203,7 +203,8 @@ def _read_together(spark: SparkSession, batches: Sequence[Batch]) -> Delivery:
     layouts = F.broadcast(headers.select("source_file", header_hash, "positions"))
     others = lines.where(has_content(F.col("line"))).join(layouts, "source_file", "left").where(~is_header)
     repeats = headers.where(F.col("copies") > 1).withColumn("copy", F.explode(F.sequence(F.lit(2), "copies")))
-    records = others.select("source_file", "positions", "line").union(repeats.select("source_file", "positions", "header"))
+    layout = ("source_file", "positions")
+    records = others.select(*layout, "line").union(repeats.select(*layout, "header"))
     rows = records.withColumn("cells", _cells()).select(*fields_from_cells(), "source_file", "cells")
     return Delivery(rows, headers.drop("copies", "positions"))
 

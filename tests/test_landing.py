@@ -29,7 +29,7 @@ def test_only_visible_csv_files_directly_in_the_folder_are_batches(spark, tmp_pa
     assert_same_rows(rows_of(read_delivery(spark, folder).rows), expected)
 
 
-@pytest.mark.parametrize("name", ["manual.txt", "a.csv._COPYING_", "plain.gz", "plain.bz2", "_a.csv", "10:00", "real.gz"])
+@pytest.mark.parametrize("name", ["a.txt", "a.csv._COPYING_", "plain.gz", "plain.bz2", "_a.csv", "10:00", "real.gz"])
 def test_a_named_file_is_read_whatever_its_name(spark, tmp_path, name):
     write_files(tmp_path, {f"sub/{name}": ONE_CALL, "sub/neighbour.csv": ONE_CALL})
     (tmp_path / "sub/real.gz").write_bytes(gzip.compress(ONE_CALL.encode()))

@@ -69,7 +69,8 @@ def test_a_redelivery_is_charged_again_and_a_correction_is_none(check):
 
 
 def test_superseded_usage_is_that_of_all_versions_but_the_latest(check):
-    rows = [call(), call(), call(ingestion_date=None, cost_usd="2"), call(ingestion_date="2024-03-02", customer_id="A2")]
+    rows = [call(), call(), call(ingestion_date=None, cost_usd="2")]
+    rows.append(call(ingestion_date="2024-03-02", customer_id="A2"))
     check(duplicates.superseded_customer_usage, [*rows, call(call_id="K2")], [("A1", 2, 2.0, 2.5)])
 
 
@@ -183,7 +184,8 @@ def test_the_profile_of_a_column(check):
 
 def test_unreadable_text_and_a_missing_delivery_date_are_in_no_null_pattern(check):
     rows = [call(cost_usd="free"), call(ingestion_date=None), call(cost_usd=" ", call_id=None, source_file="b.csv")]
-    check(quality.null_patterns, [*rows, call(cost_usd=None, call_id="")], [("", 2, 1, 0.5), ("call_id,cost_usd", 2, 2, 0.5)])
+    rows.append(call(cost_usd=None, call_id=""))
+    check(quality.null_patterns, rows, [("", 2, 1, 0.5), ("call_id,cost_usd", 2, 2, 0.5)])
 
 
 def test_a_second_of_difference_is_consistent_and_two_are_not(check):
@@ -234,7 +236,8 @@ def test_short_dear_and_long_cheap_calls_fill_the_other_diagonal(check):
 def test_the_exported_customers_stand_in_byte_order(check):
     names = ["\tz", "B", "NULL", "a", "é", "～", "😀"]
     expected = [(name, place) for place, name in enumerate(names, 1)]
-    check(publishing.export_aggregates_csv, [call(customer_id=n) for n in names[::-1]], expected, "customer_id row_position")
+    rows = [call(customer_id=name) for name in reversed(names)]
+    check(publishing.export_aggregates_csv, rows, expected, "customer_id row_position")
 
 
 def test_the_outlier_report_takes_any_numeric_columns_and_no_others(spark):
