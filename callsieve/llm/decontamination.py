@@ -153,5 +153,7 @@ class _Partition:
         for factor, occupied, values, items in tables:
             least = (windows * factor).min(axis=0)
             probing = np.flatnonzero(occupied.take(least & self.low_bits))
+            # A text that repeats a phrase in every window asks for it once.
+            probing = probing[np.unique(owner[probing] << 32 | least[probing], return_index=True)[1]]
             first, end = (np.searchsorted(values, least[probing], side) for side in ("left", "right"))
             yield np.repeat(owner[probing], end - first), items[ranges(first, end - first)]

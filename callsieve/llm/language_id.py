@@ -160,10 +160,10 @@ def _sums(table: np.ndarray, bags: Ragged) -> np.ndarray:
 
 def _descend(model: LanguageModel, bags: Ragged, n_words: np.ndarray, labels: np.ndarray, rate: float) -> None:
     """One step down the cross-entropy of a batch. Only the embeddings of its subwords are touched."""
-    means = (_sums(model.embeddings, bags) / bags.lengths).T
+    means = (_sums(model.embeddings, bags) / bags.lengths.clip(1)).T
     errors = model.probabilities(means, n_words)
     errors[np.arange(len(labels)), labels] -= 1
-    shares = (rate * model.weights @ errors.T / bags.lengths).astype(np.float32)
+    shares = (rate * model.weights @ errors.T / bags.lengths.clip(1)).astype(np.float32)
     model.weights[:] -= rate * means.T @ errors / len(labels)
     for dimension, share in zip(model.embeddings, np.repeat(shares, bags.lengths, axis=1), strict=True):
         np.subtract.at(dimension, bags.values, share)
@@ -173,7 +173,7 @@ def _calibrated(
     model: LanguageModel, bags: Ragged, n_words: np.ndarray, labels: np.ndarray, precision: float
 ) -> LanguageModel:
     """Choose the scaling under which unseen examples are likeliest, and then the threshold of rejection."""
-    means = (_sums(model.embeddings, bags) / bags.lengths).T
+    means = (_sums(model.embeddings, bags) / bags.lengths.clip(1)).T
 
     def likelihood(scaled: LanguageModel) -> float:
         return np.log(scaled.probabilities(means, n_words)[np.arange(len(labels)), labels] + 1e-6).sum()

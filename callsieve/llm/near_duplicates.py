@@ -157,11 +157,12 @@ def _verified_links(seats: DataFrame, texts: DataFrame, similarity: Similarity,
     )
 
     def verify(placed: DataFrame) -> DataFrame:
-        schema = "leader long, blocks long, load long, doc_id long, root long, in_core boolean"
+        schema = "leader long, blocks long, block long, load long, doc_id long, root long, in_core boolean"
         return map_groups(placed, ["leader", "block"], partial(_verify_block, similarity), schema)
 
     first = scratch.store(verify(_blocks_with_leader(members.select("doc_id", "text", F.inline("seats")))))
-    tiles = _tiles_of_fringe(first.where(F.col("blocks") > 1), members.select("doc_id", "text"), scratch)
+    split = first.where((F.col("blocks") > 1) & ((F.col("doc_id") != F.col("leader")) | (F.col("block") == 0)))
+    tiles = _tiles_of_fringe(split, members.select("doc_id", "text"), scratch)
     return first.union(verify(tiles)).select("doc_id", "root")
 
 
@@ -204,7 +205,7 @@ def _verify_block(similarity: Similarity, block: pa.Table) -> dict:
     groups = _linked_groups(similarity.shingle_sets(block["text"]), in_core, similarity.percent)
     roots = np.full(groups.max() + 1, ids.max())
     np.minimum.at(roots, groups, ids)
-    carried = {name: block[name] for name in ("leader", "blocks", "load", "doc_id")}
+    carried = {name: block[name] for name in ("leader", "blocks", "block", "load", "doc_id")}
     return carried | {"root": roots[groups], "in_core": groups == 0}
 
 

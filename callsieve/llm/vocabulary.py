@@ -36,7 +36,7 @@ MAX_REMEMBERED_WORDS = 650_000
 MAX_REMEMBERED_WORD_BYTES = 40
 
 # A made-up text on which a vocabulary has to show that it can be applied word by word.
-_PROBE = "It's one of the  texts,\n\nin New York, e.g. at a.com: 12 345 \t(naïve) ΟΔΟΣ  x\n    def f ( ) :\n"
+_PROBE = "It's one of the  texts,\n\nin New York, e.g. at a.com: 12 345 \t(naïve) ΟΔΟΣ \u00a0x\n    def f ( ) :\n"
 
 
 def public_vocabulary(name: str, folder: Location | None = None) -> str:

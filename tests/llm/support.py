@@ -20,8 +20,8 @@ ODD_TEXTS = [
     " \t\r\n\x0b\x0c",
     "one",
     "...",
-    "﻿a byte order mark\x00and a NUL",
-    "ÉCOLE İstanbul ΟΔΟΣ é straße   no break 😀😀 漢字のテキスト",
+    "\ufeffa byte order mark\x00and a NUL",
+    "ÉCOLE İstanbul ΟΔΟΣ e\u0301 straße \u00a0 no\u2003break 😀😀 漢字のテキスト",
     "x" * 30_000,
 ]
 

@@ -25,13 +25,14 @@ LAYOUTS = {
         <section id="comments"><article>{CHATTER * 9}</article></section></main><aside>{CHATTER}</aside>""",
     "plain divs": f"""<div><ul>{LINKS}</ul></div><div><h2>Flood</h2><div><p>{ONE}</p><p>{TWO}</p></div><p>End.</p>
         <div><a href="/">Back</a></div></div><div>All rights kept</div>""",
-    "split body": f"""<div class="cookie-notice">{CHATTER}</div><div><div class="part"><h1>Flood</h1><p>{ONE}<p>{TWO}</div>
+    "split body": f"""<div class="cookie-notice">{CHATTER}</div>
+        <div><div class="part"><h1>Flood</h1><p>{ONE}<p>{TWO}</div>
         <div class="x"><ul>{LINKS}</ul></div><div class="part"><p>End.</div></div>""",
     "table": f"<table><tr><td><ul>{LINKS}</ul><td><h1>Flood</h1>{ONE}<br><br>{TWO}<br> <br>End.<tr><td>Imprint</table>",
-    "a div for each paragraph": f"<div><ul>{LINKS}</ul></div><div><h1>Flood</h1><div>{ONE}</div><div>{TWO}</div><div>End.",
+    "div paragraphs": f"<div><ul>{LINKS}</ul></div><div><h1>Flood</h1><div>{ONE}</div><div>{TWO}</div><div>End.",
     "all in a form": f"""<body class="has-sidebar"><form><div class="with-sidebar"><main><h1>Flood</h1><p>{ONE}</p>
-        <ul>{LINKS}</ul><p>{TWO}<span hidden>unseen</span></p><p style="display: none">unseen</p><p>End.</p></main></div>
-        </form><form><p>Sign up, today, for more</p><input></form>""",
+        <ul>{LINKS}</ul><p>{TWO}<span hidden>unseen</span></p><p style="display: none">unseen</p>
+        <p>End.</p></main></div></form><form><p>Sign up, today, for more</p><input></form>""",
 }
 
 
@@ -45,7 +46,7 @@ def test_the_article_is_found_in_any_layout(layout):
     [
         ("<p>a &amp;amp; b&nbsp;&#233;&#x1F600; &lt;i&gt;\n\t <b>bo</b>ld<br>on</p>", "a &amp; b é😀 <i> bold on"),
         ('<title>T</title><script>var p = "</p><p>x";</script><style>p {}</style><!-- <p>y --><p>Text', "Text"),
-        ("<article><p>Hi</p><p>Hi</p><p><a href=x>A link</a></p></article><div>Other words here</div>", "Hi\nHi\nA link"),
+        ("<article><p>Hi</p><p>Hi</p><p><a href=x>A link</a></p></article><div>Other words</div>", "Hi\nHi\nA link"),
         ("<![unknown]></div></p>bare text <", "bare text <"),
         (f"<nav>Menu</nav><ul>{LINKS}</ul>", ""),
     ],
@@ -65,11 +66,12 @@ def test_any_markup_gives_trimmed_lines(page):
 
 def test_odd_rows_and_huge_pages(spark):
     pages = {None: "", "": "", "<div>" * 50_000 + "deep": "deep", f"<p>{ONE}" * 20_000: "\n".join([ONE] * 20_000)}
-    pages |= {"<p>😀 &#" + "9" * 5_000 + ";": "😀 �"}
+    pages |= {"<p>😀 &#" + "9" * 5_000 + ";": "😀 \ufffd"}
     rows = [(page_id, None, page) for page_id in (None, 1, 1) for page in pages]
     table = local_table(spark, rows, "page_id long, url string, html string")
     table = table.withColumns(dict.fromkeys(["text", "n_chars", "_bytes"], F.lit("extra")))
-    assert_same_rows(rows_of(extract_main_text(table)), [(i, None, pages[page], len(pages[page])) for i, _, page in rows])
+    expected = [(page_id, None, pages[page], len(pages[page])) for page_id, _, page in rows]
+    assert_same_rows(rows_of(extract_main_text(table)), expected)
     assert extract_main_text(table.limit(0)).count() == 0
 
 

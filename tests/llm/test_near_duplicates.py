@@ -79,7 +79,7 @@ def test_dropping_keeps_one_row_of_each_group_with_its_columns(spark):
     table = documents(spark, [*rows, (7, "one version"), (7, "another version")])
     kept = drop_near_duplicates(table)
     assert kept.dtypes == table.dtypes
-    assert_same_rows(rows_of(kept.select("doc_id", "kept")), [(doc_id, "extra") for doc_id in (5, None, None, 1, 2, 3, 7)])
+    assert_same_rows(rows_of(kept.select("doc_id", "kept")), [(i, "extra") for i in (5, None, None, 1, 2, 3, 7)])
 
 
 def test_an_empty_table_has_no_groups(spark):

@@ -3,7 +3,6 @@
 import math
 
 import numpy as np
-import pytest
 from pyspark.sql import functions as F
 
 from callsieve.llm import neighbours, queries
@@ -28,7 +27,8 @@ def nearest_by_brute_force(rows: list[tuple], every: int) -> list[tuple]:
     found = []
     for query_id, query in zip(ids, vectors, strict=True):
         if query_id % every == 0:
-            others = sorted((-score, i) for i, score in zip(ids, (vectors * query).sum(1), strict=True) if i != query_id)
+            scores = (vectors * query).sum(axis=1)
+            others = sorted((-score, i) for i, score in zip(ids, scores, strict=True) if i != query_id)
             found += [(query_id, rank, i, float(-score)) for rank, (score, i) in enumerate(others[:5], 1)]
     return found
 
@@ -83,4 +83,5 @@ def test_recall_on_the_delivered_embeddings(spark):
     scores = {(row[0], row[2]): row[3] for row in exact}
     found = rows_of(queries.nearest_neighbours(spark, str(folder)))
     assert len(found) == len(exact)
-    assert sum(math.isclose(scores.get((row[0], row[2]), 2), row[3], rel_tol=1e-12) for row in found) >= 0.95 * len(exact)
+    right = sum(math.isclose(scores.get((row[0], row[2]), 2), row[3], rel_tol=1e-12) for row in found)
+    assert right >= 0.95 * len(exact)

@@ -48,7 +48,8 @@ def test_the_written_matrices_hold_every_token_of_every_document(spark, tmp_path
         shards_of_repeats |= {row["shard"]} if -1 in row["doc_ids"] else set()
     library = Tokenizer.from_file(public_vocabulary("byte_bpe_50k.json"))
     encoded = [(doc_id, [*library.encode(text or "").ids, END]) for doc_id, text in rows]
-    assert_same_rows(pieces, [(doc_id, at, ids[at : at + 64]) for doc_id, ids in encoded for at in range(0, len(ids), 64)])
+    expected = [(doc_id, at, ids[at : at + 64]) for doc_id, ids in encoded for at in range(0, len(ids), 64)]
+    assert_same_rows(pieces, expected)
     assert len(shards_of_repeats) > 1
 
 
@@ -71,7 +72,8 @@ def test_the_delivered_documents_come_back_from_tightly_packed_sequences(spark):
         for doc_id, offset, span in zip(row["doc_ids"], row["doc_offsets"], pairwise(row["cu_seqlens"]), strict=True):
             pieces[doc_id].append((offset, ids[slice(*span)].tolist()))
     library = Tokenizer.from_file(public_vocabulary("byte_bpe_50k.json"))
-    texts = [(doc_id, library.decode([i for _, ids in sorted(own) for i in ids][:-1])) for doc_id, own in pieces.items()]
+    tokens = {doc_id: [token for _, ids in sorted(own) for token in ids] for doc_id, own in pieces.items()}
+    texts = [(doc_id, library.decode(ids[:-1])) for doc_id, ids in tokens.items()]
     assert_same_rows(texts, rows_of(spark.read.parquet(str(folder / "documents.parquet")).select("doc_id", "text")))
 
 

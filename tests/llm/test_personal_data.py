@@ -89,7 +89,7 @@ def test_trusted_patterns_reveal_identifiers_that_reveal_more_patterns(spark, ch
 
 def test_masking_changes_nothing_but_the_spans(spark):
     cases = {
-        "﻿😀 ann@mail.example,﻿ 10.0.0.1": "﻿😀 <EMAIL>,﻿ <IP>",
+        "\ufeff😀 ann@mail.example,\ufeff 10.0.0.1": "\ufeff😀 <EMAIL>,\ufeff <IP>",
         "+378282246310005 and x@10.0.0.1.example!": "<PHONE> and <EMAIL>!",
         "4111-1111-1111-1111 but 4111-1111-1111-1112, 1.2.3.256": "<CARD> but 4111-1111-1111-1112, 1.2.3.256",
         "version 2.0 of 20240101": "version 2.0 of 20240101",
