@@ -39,7 +39,8 @@ def trim(counted: DataFrame, keys: Sequence[str], reach: float = 3.0) -> DataFra
             outcome = _trim_once(ranked, moving, keys, reach, scratch)
             passes.append(scratch.store(outcome.withColumn("rounds", F.lit(len(passes)))))
             moving = passes[-1].where(F.col("removed") > 0).select(*keys, "skipped", "kept_count")
-        return materialize(reduce(DataFrame.union, passes).where(F.col("removed") == 0).drop("skipped", "removed"))
+        settled = reduce(DataFrame.union, passes).where(F.col("removed") == 0)
+        return materialize(settled.select(*keys, "value_count", "kept_count", "lower_bound", "upper_bound", "rounds"))
 
 
 def _trim_once(ranked: DataFrame, moving: DataFrame, keys: Sequence[str], reach: float, scratch: Scratch) -> DataFrame:

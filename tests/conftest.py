@@ -7,9 +7,13 @@ from pyspark.sql import SparkSession
 
 from tests.odd_tables import odd_rows, write_tables
 
-# The tests run thousands of tiny jobs, whose time goes to compiling code and clearing memory pages.
+# The tests run thousands of tiny jobs, whose time goes to compiling code, clearing memory pages and making files.
 QUICK_ON_SMALL_DATA = {
-    "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+    "spark.driver.extraJavaOptions": (
+        "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+        " -Djdk.lang.Process.launchMechanism=VFORK"
+    ),
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "10000",
     "spark.driver.memory": "4g",
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.buffer.pageSize": "1m",

@@ -7,7 +7,15 @@ import random
 
 from pyspark.sql import functions as F
 
-from callsieve.operators.cleaning import clean, conform, discarded_rows, normalize, records_keyed_by, with_record_hash
+from callsieve.operators.cleaning import (
+    build_detail,
+    clean,
+    conform,
+    discarded_rows,
+    normalize,
+    records_keyed_by,
+    with_record_hash,
+)
 from callsieve.operators.customers import customer_aggregates
 from callsieve.operators.quality import critical_nulls, tally_by_file
 from callsieve.plans.validation import require_schema
@@ -47,6 +55,11 @@ def test_detail_has_the_declared_schema_and_derived_columns(spark):
     )
 
 
+def test_the_detail_of_normalized_records_is_that_of_their_raw_rows(spark):
+    raw = raw_frame(spark, odd_rows(500, seed=3))
+    assert_same_rows(rows_of(build_detail(normalize(raw))), rows_of(clean(raw)))
+
+
 def test_respelled_copies_are_one_record_under_the_smallest_file_name(spark):
     rows = [
         call(source_file="é.csv"),
