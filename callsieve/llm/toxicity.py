@@ -25,6 +25,9 @@ from callsieve.workspace import Scratch
 # A passage is significant if chance gives a clean text fewer of its kind than this.
 SIGNIFICANCE = 0.05
 
+# Unless the examples say otherwise, a text is as likely toxic as not if chance gives this many passages like its own.
+_EVEN_ODDS = 0.002
+
 # An example counts if it is the first to have most of these MinHash values.
 _ORIGINALITY_HASHES = 5
 
@@ -58,7 +61,7 @@ class ToxicityModel:
     rate: float = 1e-3
     decay: float = 1.0
     slope: float = 3.0
-    intercept: float = -6.0
+    intercept: float = 0.0
 
 
 def fit_toxicity(documents: DataFrame, labels: DataFrame, training: Training = Training()) -> ToxicityModel:
@@ -172,7 +175,10 @@ def _passages(model: ToxicityModel) -> Column:
 
 
 def _evidence(model: ToxicityModel) -> Column:
-    """The sum of the surprises, on a log scale, of the best segment and of every other significant one."""
+    """The sum of the surprises, on a log scale, of the best segment and of every other significant one.
+
+    It is zero at even odds, so that making the logistic curve steeper does not move its midpoint.
+    """
 
     def surprise(segment: Column) -> Column:
         """log(1 + 1 / expected), which is about -log of the chance of such a segment, and never overflows."""
@@ -182,7 +188,7 @@ def _evidence(model: ToxicityModel) -> Column:
     surprises = F.transform("scan.segments", surprise)
     significant = F.filter(surprises, lambda each: each >= math.log1p(1 / SIGNIFICANCE))
     total = F.aggregate(significant, F.lit(0.0), lambda so_far, each: so_far + each)
-    return F.log1p(F.greatest(total, F.array_max(surprises)))
+    return F.log1p(F.greatest(total, F.array_max(surprises))) - math.log1p(math.log1p(1 / _EVEN_ODDS))
 
 
 def _probability(model: ToxicityModel) -> Column:
