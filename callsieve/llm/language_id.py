@@ -6,6 +6,7 @@ calibrate the probabilities, which must be more cautious for a few words than fo
 find the confidence below which a prediction is rejected.
 """
 
+from collections import Counter
 from dataclasses import dataclass, replace
 from itertools import product
 
@@ -13,7 +14,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from callsieve.llm.arrays import Ragged, bounds_of, lexical_words, mix, ranges
@@ -116,21 +117,25 @@ def identify_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
 
 
 def _draw_sample(documents: DataFrame, training: Training) -> pa.Table:
-    """Texts in the order of their hash, one of each language in turn. Only hashes and lengths are ranked."""
+    """One text of each language in turn, while there is room.
+
+    Each language has a fixed number of slots, and the least hash that falls into a slot takes it.
+    That is an aggregation, so the commonest language weighs no more on a task than any other.
+    """
     labelled = documents.where(F.col("lang").isNotNull() & text_of().rlike(r"\p{L}")).select(
         F.col("lang").cast("string"), text_of().alias("text"), F.xxhash64("lang", "text").alias("draw")
     )
-    ranked = (
-        labelled.select("lang", "draw", F.octet_length("text").alias("size"))
-        .distinct()
-        .withColumn("rank", F.row_number().over(Window.partitionBy("lang").orderBy("draw")))
-        .where(F.col("rank") <= training.max_documents_per_language)
-    )
+    slot = F.pmod("draw", F.lit(training.max_documents_per_language)).alias("slot")
+    slots = labelled.groupBy("lang", slot).agg(F.min("draw"), F.min_by(F.octet_length("text"), "draw"))
+    drawn, ranked = Counter(), []
+    for language, _, draw, size in slots.orderBy("slot", "lang").take(training.max_documents):
+        drawn[language] += 1
+        ranked.append((drawn[language], draw, size))
     chosen, room = [], training.max_bytes
-    for text in ranked.orderBy("rank", "lang").take(training.max_documents):
-        if text.size <= room:
-            chosen.append((text.draw, text.rank))
-            room -= text.size
+    for rank, draw, size in sorted(ranked):
+        if size <= room:
+            chosen.append((draw, rank))
+            room -= size
     wanted = F.broadcast(local_table(documents.sparkSession, chosen, "draw long, rank int"))
     return labelled.join(wanted, "draw").dropDuplicates(["draw"]).toArrow().sort_by("draw")
 
