@@ -17,14 +17,14 @@ from pyspark.sql import functions as F
 
 from callsieve.llm.arrays import Ragged, bounds_of, ranges, rows_of_matrix
 from callsieve.llm.columns import text_of
-from callsieve.llm.tasks import arrow_schema, byte_lengths, lists_of, map_groups, slices
+from callsieve.llm.tasks import arrow_schema, byte_lengths, deal_shards, lists_of, map_groups, slices
 from callsieve.llm.vocabulary import END_OF_TEXT, share_vocabulary
 from callsieve.sources.files import Location
 from callsieve.sources.tables import read_parquet
 
 _PIECES = "doc_id long, identity long, repeat long, offset long, ids binary"
 SEQUENCES = (
-    "shard long, row int, length int, n_tokens int, input_ids binary, position_ids binary, "
+    "shard int, row int, length int, n_tokens int, input_ids binary, position_ids binary, "
     "cu_seqlens array<int>, doc_ids array<long>, doc_offsets array<long>"
 )
 
@@ -51,12 +51,12 @@ def pack_documents(
         raise ValueError(f"{vocabulary} has no {END_OF_TEXT} token")
     texts = documents.select(F.col("doc_id").cast("long"), text_of().alias("text"))
     # A row is counted with some bytes more, so that a flood of empty texts cannot crowd a shard.
-    total_bytes = texts.agg(F.sum(F.octet_length("text") + 32)).first()[0] or 0
-    shard = F.pmod(F.xxhash64("identity", "repeat", "offset"), F.lit(total_bytes // shard_bytes + 1))
+    shards = (texts.agg(F.sum(F.octet_length("text") + 32)).first()[0] or 0) // shard_bytes + 1
+    shard = F.pmod(F.xxhash64("identity", "repeat", "offset"), F.lit(shards))
     split = partial(_split_documents, file, length, arrow_schema(_PIECES))
     pieces = texts.withColumn("identity", F.xxhash64("doc_id", "text")).mapInArrow(split, _PIECES)
     pack = partial(_pack_shard, length, encoder.dtype, encoder.end_of_text)
-    return map_groups(pieces.withColumn("shard", shard), ["shard"], pack, SEQUENCES)
+    return map_groups(deal_shards(pieces.withColumn("shard", shard), shards), ["shard"], pack, SEQUENCES)
 
 
 def write_packed(documents: DataFrame, vocabulary: Location, output: Location, **options: int) -> DataFrame:

@@ -95,6 +95,12 @@ def map_groups(frame: DataFrame, keys: Sequence[str], compute: Callable[[pa.Tabl
     return frame.groupBy(*keys).applyInArrow(lambda group: pa.Table.from_pydict(compute(group), columns), schema)
 
 
+def deal_shards(frame: DataFrame, shards: int) -> DataFrame:
+    """Deal the shards, numbered from 0 in the column ``shard``, to the tasks in turn. Hashing would pile some up."""
+    tasks = min(max(shards, 1), int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    return frame.withColumn("shard", F.col("shard").cast("int")).repartitionById(tasks, "shard")
+
+
 def arrow_schema(schema: str) -> pa.Schema:
     return to_arrow_schema(StructType.fromDDL(schema))
 
