@@ -38,8 +38,8 @@ def test_running_sums_of_arrays_of_every_small_size(spark):
 
 def test_seeds_are_counted_and_digested_as_plain_patterns_find_them(spark, tmp_path):
     rng = random.Random(1)
-    bits = ["4111 1111 1111 1111", "+1 (555)", "1.", "0255.", "10.0.", "256", "7", "12345", "a", "@", "b.c", "_", "x@y.z"]
-    bits += [" ", " ", "-", ".", "+", ")", "😀", "é", "\n", "٣"]
+    bits = ["4111 1111 1111 1111", "+1 (555)", "1.", "0255.", "10.0.", "256", "7", "12345", "a", "@", "b.c"]
+    bits += ["_", "x@y.z", " ", " ", "-", ".", "+", ")", "😀", "é", "\n", "٣"]
     texts = [*ODD_TEXTS[:-1], "a@b.c_d@e.f", *("".join(rng.choices(bits, k=50)) for _ in range(600))]
     rows = [*enumerate(texts), (None, texts[20]), *[(3, texts[21])] * 200]
     documents(spark, rows).write.parquet(str(tmp_path / "documents.parquet"))
