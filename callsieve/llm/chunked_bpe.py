@@ -57,7 +57,9 @@ def encode_documents(
             .groupBy("content")
             .agg(F.max("copies").alias("count"), F.collect_list(F.struct("start", "end", "ids")).alias("chunks"))
         )
-    supplied = salted_join(parcels, reusable.drop("count"), ["content"], "left", spread_by="doc_id", counts=reusable)
+    # Without a shuffle between compressing and assembling, every task would keep two Python workers.
+    chunks = reusable.drop("count").hint("merge")
+    supplied = salted_join(parcels, chunks, ["content"], "left", spread_by="doc_id", counts=reusable)
     ids_type = "binary" if packed_ids else "array<int>"
     schema = f"doc_id long, n_tokens long, ids {ids_type}, decoded string, reused_bytes long"
     return map_slices(supplied, partial(_assemble, file, packed_ids), schema, F.col("size"))

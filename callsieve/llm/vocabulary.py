@@ -9,7 +9,7 @@ import base64
 import os
 from dataclasses import dataclass
 from functools import cached_property, lru_cache
-from itertools import chain
+from itertools import chain, islice
 from pathlib import Path
 
 import numpy as np
@@ -31,8 +31,8 @@ END_OF_TEXT = "<|endoftext|>"
 # The bytes with which a white-space character may begin in UTF-8.
 _MAY_BEGIN_SPACE = [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3]
 
-# Together these keep a worker's remembered words near 100 MB.
-MAX_REMEMBERED_WORDS = 650_000
+# Together these keep a worker's remembered words under 50 MB.
+MAX_REMEMBERED_WORDS = 340_000
 MAX_REMEMBERED_WORD_BYTES = 40
 
 # A made-up text on which a vocabulary has to show that it can be applied word by word.
@@ -118,7 +118,8 @@ class Encoder:
         ids = self._tokenize([words[place].decode() for place in missing])
         fresh = Ragged(np.fromiter(chain.from_iterable(ids), self.dtype), bounds_of(list(map(len, ids))))
         if len(self._remembered) + len(missing) > MAX_REMEMBERED_WORDS:
-            self._remembered.clear()
+            # The words that came first are the frequent ones.
+            self._remembered = dict(islice(self._remembered.items(), MAX_REMEMBERED_WORDS * 3 // 4))
         for place, word_ids in zip(missing, fresh.to_binary().to_numpy(zero_copy_only=False), strict=True):
             packed[place] = word_ids
             if len(words[place]) <= MAX_REMEMBERED_WORD_BYTES:
