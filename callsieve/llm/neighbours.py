@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from callsieve.llm.arrays import rows_of_matrix
 from callsieve.llm.pruned_graph import Graph, build_graph
-from callsieve.llm.tasks import arrow_schema, map_groups, ship_package
+from callsieve.llm.tasks import arrow_schema, map_groups, prepare_tasks
 from callsieve.workspace import Scratch, materialize
 
 # A task holds one shard, and queries with about this many components in all.
@@ -67,7 +67,7 @@ def search(index: GraphIndex, queries: DataFrame, k: int = 5, *, beam: int | Non
     id. A query with fewer candidates gets them all, and empty tables give no rows. A wider ``beam``
     finds more of the true neighbours, and None compares each query with every node.
     """
-    ship_package(queries.sparkSession)
+    prepare_tasks(queries.sparkSession)
     # A query may be one of the first ids of a node, so one more is carried.
     first_members = _top(index.members, "digest", k + 1, "vec_id")
     first_ids = first_members.groupBy("digest").agg(F.collect_list("vec_id").alias("vec_ids"))

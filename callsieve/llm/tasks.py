@@ -23,9 +23,17 @@ from callsieve.workspace import scratch_folder
 # Working arrays take some twenty times the bytes of their text. At this size they stay near the processor's cache.
 SLICE_BYTES = 1 << 20
 
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
-def ship_package(spark: SparkSession) -> None:
-    """Make this library importable on the executors, once for each Spark application."""
+
+def prepare_tasks(spark: SparkSession) -> None:
+    """Make this library importable on the executors, and have them send texts to Python in small batches.
+
+    Spark's default of 64 MB is held several times over outside the heap, by the JVM and by the
+    worker. A session that has chosen its own size keeps it.
+    """
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, 2 * SLICE_BYTES)
     _ship(spark.sparkContext)
 
 
@@ -58,12 +66,13 @@ def slices(sizes: np.ndarray) -> Iterator[tuple[int, int]]:
 
 def per_text(spark: SparkSession, compute: Callable[[pa.Array], pa.Array | Sequence], result_type: str) -> Column:
     """A column computed from ``text``. ``compute`` gets a slice of texts, none null, and gives one value for each."""
-    ship_package(spark)
+    prepare_tasks(spark)
     spark_type = DataType.fromDDL(result_type)
     arrow_type = to_arrow_type(spark_type)
 
     def in_slices(texts: pa.Array) -> pa.Array:
         parts = [pa.array(compute(texts.slice(*rows)), arrow_type) for rows in slices(byte_lengths(texts))]
+        pa.default_memory_pool().release_unused()
         return pa.chunked_array(parts, arrow_type).combine_chunks()
 
     return F.arrow_udf(in_slices, spark_type)(text_of())
@@ -77,20 +86,21 @@ def map_slices(
     Results leave the task slice by slice, which suits those as large as their input. ``size`` is
     the weight of a row in bytes, by default that of its ``text``.
     """
-    ship_package(frame.sparkSession)
+    prepare_tasks(frame.sparkSession)
     columns = arrow_schema(schema)
 
     def in_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for rows in slices(batch["_bytes"].to_numpy()):
                 yield pa.RecordBatch.from_pydict(compute(batch.slice(*rows)), columns)
+            pa.default_memory_pool().release_unused()
 
     return frame.withColumn("_bytes", F.octet_length("text") if size is None else size).mapInArrow(in_slices, schema)
 
 
 def map_groups(frame: DataFrame, keys: Sequence[str], compute: Callable[[pa.Table], dict], schema: str) -> DataFrame:
     """As ``map_slices``, for each group of rows. The caller must have bounded the size of the groups."""
-    ship_package(frame.sparkSession)
+    prepare_tasks(frame.sparkSession)
     columns = arrow_schema(schema)
     return frame.groupBy(*keys).applyInArrow(lambda group: pa.Table.from_pydict(compute(group), columns), schema)
 

@@ -21,7 +21,7 @@ from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
 from callsieve.llm.arrays import Ragged, bounds_of
-from callsieve.llm.tasks import ship_package
+from callsieve.llm.tasks import prepare_tasks
 from callsieve.sources.files import Location, child, read_bytes
 
 # How texts are split for the byte-level vocabularies that come as files of ranks.
@@ -68,7 +68,7 @@ def share_vocabulary(spark: SparkSession, path: Location) -> Broadcast:
     probe = " ".join([_PROBE, *encoder.special_tokens]).encode()
     if encoder.encode_all(Ragged.of_bytes(pa.array([probe]))).values.tobytes() != encoder.encode(probe):
         raise ValueError(f"{path} merges tokens across words, which is not supported")
-    ship_package(spark)
+    prepare_tasks(spark)
     return spark.sparkContext.broadcast(file)
 
 
