@@ -10,6 +10,7 @@ import re
 from collections import Counter
 from dataclasses import dataclass, field
 from html.parser import HTMLParser
+from itertools import takewhile
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -43,6 +44,8 @@ _FURNITURE = frozenset(
     "navigation newsletter notice outbrain pager pagination popup promo recommended related replies reply share "
     "sharing sidebar signup social sponsor sponsored subscribe taboola toolbar widget".split()
 )
+# After these words a name tells what an element has or is about, as in has-sidebar, and no longer what it is.
+_QUALIFIERS = frozenset("category has no tag with without".split())
 _NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
@@ -160,7 +163,9 @@ class _Page(HTMLParser):
         names = {tag}
         if attributes:
             declared = " ".join(attributes.get(name, "") for name in ("class", "id", "role"))
-            names.update(map(str.lower, _NAME_WORD.findall(declared)))
+            for name in declared.split():
+                words = map(str.lower, _NAME_WORD.findall(name))
+                names.update(takewhile(lambda word: word not in _QUALIFIERS, words))
             element.hidden |= "hidden" in attributes or attributes.get("aria-hidden") == "true"
             element.hidden |= bool(_HIDING_STYLE.search(attributes.get("style", "")))
         # The header of an article holds its title. Any other is the site's.

@@ -30,6 +30,9 @@ LAYOUTS = {
         <div class="x"><ul>{LINKS}</ul></div><div class="part"><p>End.</div></div>""",
     "table": f"<table><tr><td><ul>{LINKS}</ul><td><h1>Flood</h1>{ONE}<br><br>{TWO}<br> <br>End.<tr><td>Imprint</table>",
     "div paragraphs": f"<div><ul>{LINKS}</ul></div><div><h1>Flood</h1><div>{ONE}</div><div>{TWO}</div><div>End.",
+    "names that mention furniture": f"""<div class="page has-sidebar" id="contentWithAds">
+        <div class="post tag-social category-advertising no-comments"><h2>Flood</h2><p>{ONE}<p>{TWO}<p>End.</div>
+        <div class="sidebar-with-border">{CHATTER * 9}</div></div>""",
     "all in a form": f"""<body class="has-sidebar"><form><div class="with-sidebar"><main><h1>Flood</h1><p>{ONE}</p>
         <ul>{LINKS}</ul><p>{TWO}<span hidden>unseen</span></p><p style="display: none">unseen</p>
         <p>End.</p></main></div></form><form><p>Sign up, today, for more</p><input></form>""",
