@@ -1,11 +1,8 @@
 """Command line of the ready-made queries: ``python -m callsieve.queries NAME --data FOLDER``."""
 
-import argparse
-import inspect
-from collections.abc import Callable, Sequence
-
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
 
+from callsieve.command_line import Query, queries_of, run_query
 from callsieve.queries import (
     cleaning,
     customers,
@@ -18,43 +15,17 @@ from callsieve.queries import (
     quality,
     traffic,
 )
-from callsieve.session import start_session
 
 TOPICS = (cleaning, quality, duplicates, outliers, customers, traffic, estimates, learning, incremental, publishing)
 
 
-def ready_made() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+def ready_made() -> dict[str, Query]:
     """Every query by its name, topic by topic."""
-    return {
-        name: function
-        for topic in TOPICS
-        for name, function in inspect.getmembers(topic, inspect.isfunction)
-        if function.__module__ == topic.__name__
-        and not name.startswith("_")
-        and list(inspect.signature(function).parameters) == ["spark", "data_dir"]
-    }
+    return queries_of(*TOPICS)
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
-    """Run one query, and store its result or show the first rows."""
-    queries = ready_made()
-    summaries = (f"  {name}\n      {inspect.getdoc(query).splitlines()[0]}" for name, query in queries.items())
-    parser = argparse.ArgumentParser(
-        "callsieve.queries",
-        description="Run a ready-made query on a folder of raw Parquet tables.",
-        epilog="\n".join(["queries:", *summaries]),
-        formatter_class=argparse.RawDescriptionHelpFormatter,
-    )
-    parser.add_argument("query", choices=queries, metavar="NAME", help="one of the queries below")
-    parser.add_argument("--data", required=True, help="the folder that holds raw_calls.parquet")
-    parser.add_argument("--output", help="a new folder for the result as Parquet; without it the first rows are shown")
-    options = parser.parse_args(arguments)
-
-    result = queries[options.query](start_session(), options.data)
-    if options.output:
-        result.write.parquet(options.output)
-    else:
-        result.show(truncate=False)
+    run_query("callsieve.queries", ready_made(), "the folder that holds raw_calls.parquet", arguments)
 
 
 if __name__ == "__main__":
