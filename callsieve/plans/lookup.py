@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from callsieve.functions.times import utc_date
-from callsieve.sinks.commits import NO_DAY, AppendTable, Day
+from callsieve.operators.joins import join_on
+from callsieve.sinks.commits import INSERT, NO_DAY, UPSERT, AppendTable, Day, KeyedTable
 from callsieve.workspace import materialize
 
 # Bounds the broadcast of a delivery's key fingerprints to 40 MB. A larger delivery shuffles the days that it reaches.
@@ -38,13 +39,27 @@ def narrow_for_join(
 ) -> tuple[DataFrame, DataFrame]:
     """Both sides of a join on ``keys``, which fix a row's day: the ``incoming`` rows, and the stored that may match.
 
-    Only the delivery's days are read, and they are filtered while they are scanned. The incoming
-    rows come from the scratch space, so that they are cleaned only once.
+    Of a table with days, only the delivery's are read. The stored rows are filtered while they are
+    scanned. The incoming rows come from the scratch space, so that they are cleaned only once.
     """
     incoming = materialize(incoming)
-    days = rows_per_day(incoming, table.day)
+    days = rows_per_day(incoming, table.day) if table.day else {NO_DAY: incoming.count()}
     stored = table.read(days)
     if sum(days.values()) <= MAX_BROADCAST_KEYS:
         wanted = F.broadcast(incoming.select(F.xxhash64(*keys).alias("_wanted")))
         stored = stored.join(wanted, F.xxhash64(*keys) == F.col("_wanted"), "left_semi")
     return incoming, stored
+
+
+def accumulate(table: KeyedTable, amounts: DataFrame, origin: str = "load") -> None:
+    """As the table's next commit, add ``amounts``, one row per key, to the stored ones. Nulls add nothing.
+
+    New keys are committed as inserts, so that later reads need not look for rows that they replace.
+    """
+    if table.log():
+        amounts, stored = narrow_for_join(amounts, table, table.keys)
+        earlier = {name: f"earlier_{name}" for name in table.schema.names if name not in table.keys}
+        known = stored.withColumnsRenamed(earlier).withColumn("change", F.lit(UPSERT))
+        sums = {name: F.coalesce(F.col(name) + F.col(other), name, other) for name, other in earlier.items()}
+        amounts = join_on(amounts, known, table.keys, "left").withColumns(sums).fillna({"change": INSERT})
+    table.commit(amounts, origin)

@@ -15,7 +15,7 @@ from pyspark.sql.types import StructType
 
 from callsieve.functions.totals import SUM_SCHEMA, rounded_totals, usage_sums
 from callsieve.operators.cleaning import parsed
-from callsieve.plans.lookup import day_name
+from callsieve.plans.lookup import accumulate, day_name
 from callsieve.plans.stored_detail import DetailLedger
 from callsieve.sinks.commits import NO_DAY, Entry, KeyedTable
 from callsieve.sources.files import Location, child
@@ -88,7 +88,7 @@ class RetainedDetail:
         earlier = self.cutoff()
         if cutoff > earlier:
             ending = self.ledger.read(self._days_before(cutoff) - self._days_before(earlier))
-            self.expired.accumulate(ending.groupBy("customer_id").agg(*usage_sums()), cutoff.isoformat())
+            accumulate(self.expired, ending.groupBy("customer_id").agg(*usage_sums()), cutoff.isoformat())
         return self.ledger.release(list(chain(*self.ledger.folders(self._days_before(self.cutoff())).values())))
 
     def read(self) -> DataFrame:

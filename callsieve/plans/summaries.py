@@ -21,7 +21,7 @@ from callsieve.operators.intervals import (
     with_sessions,
 )
 from callsieve.operators.traffic import hourly_sums
-from callsieve.plans.lookup import rows_per_day
+from callsieve.plans.lookup import accumulate, rows_per_day
 from callsieve.plans.stored_detail import DetailLedger
 from callsieve.sinks.commits import DELETE, INSERT, NO_DAY, Day, KeyedTable
 from callsieve.sources.files import Location
@@ -67,7 +67,7 @@ class _RunningTotals(Summary):
         """The keys and ``usage_sums`` of detail rows."""
 
     def _apply(self, added: DataFrame) -> None:
-        self.table.accumulate(self._sums(added))
+        accumulate(self.table, self._sums(added))
 
     def read(self) -> DataFrame:
         return self.table.read().select(*self.keys, *rounded_totals())

@@ -159,13 +159,6 @@ class KeyedTable(AppendTable):
             self._write_changes(self.read(due), entry.number, "snapshot", origin)
         return entry
 
-    def accumulate(self, amounts: DataFrame, origin: str = "load") -> None:
-        """As the next commit, add ``amounts``, one row per key, to the stored ones. Nulls add nothing."""
-        earlier = {name: f"earlier_{name}" for name in self.schema.names if name not in self.keys}
-        joined = join_on(amounts, self.read().withColumnsRenamed(earlier), self.keys, "left")
-        sums = {name: F.coalesce(F.col(name) + F.col(other), name, other) for name, other in earlier.items()}
-        self.commit(joined.withColumns(sums), origin)
-
     def read(self, days: Days = None, through: int | None = None) -> DataFrame:
         """The table's rows, now or as they were after commit ``through``.
 

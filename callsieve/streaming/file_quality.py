@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from callsieve.operators.quality import blank_counts, tally_by_file
+from callsieve.plans.lookup import accumulate
 from callsieve.schema import RAW_SCHEMA
 from callsieve.sinks.commits import KeyedTable
 from callsieve.sources.files import Location, child
@@ -35,4 +36,4 @@ class FileQualityStream:
         return counts.select("source_file", "column_name", "null_count", "raw_rows", "negative_duration")
 
     def _store(self, raw: DataFrame, origin: str) -> None:
-        self.table.accumulate(tally_by_file(raw), origin)
+        accumulate(self.table, tally_by_file(raw), origin)

@@ -4,6 +4,7 @@ import re
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from callsieve import workspace
 from callsieve.models.anomalies import anomaly_scores
@@ -18,8 +19,9 @@ from callsieve.plans.call_versions import CallVersions
 from callsieve.plans.stored_detail import DatedDetail, DetailLedger, MergedDetail, ReplaceableDetail
 from callsieve.plans.summaries import CustomerSessions
 from callsieve.queries import estimates, quality
+from callsieve.sinks.commits import INSERT, UPSERT, KeyedTable
 from callsieve.sources.landing import list_batches, read_batches
-from callsieve.sources.tables import read_raw_calls
+from callsieve.sources.tables import local_table, read_raw_calls
 from tests.odd_tables import odd_rows
 from tests.support import assert_same_rows, call, largest_task_share, plan_of, raw_frame, rows_of, shuffles, write_files
 
@@ -85,6 +87,21 @@ def test_a_delivery_beyond_the_bounds_is_not_broadcast_and_loses_no_match(spark,
     assert history.read().join(delivery, "record_hash", "left_semi").join(known, "record_hash", "left_anti").isEmpty()
 
 
+@pytest.mark.usefixtures("as_on_a_cluster")
+def test_totals_are_added_to_without_moving_those_of_other_keys(spark, tmp_path):
+    schema = StructType.fromDDL("key string, total long")
+    table, others = KeyedTable(spark, tmp_path, schema, ["key"]), [(f"other {n}", n) for n in range(500)]
+    lookup.accumulate(table, local_table(spark, [*others, ("a", 1), ("b", None), (None, 3)], schema))
+    amounts = local_table(spark, [("a", None), ("b", 20), (None, 30), ("new", 40)], schema)
+    _, known = lookup.narrow_for_join(amounts, table, table.keys)
+    assert shuffles(known) == 0 and known.count() == 3
+
+    lookup.accumulate(table, amounts)
+    assert_same_rows(rows_of(table.read()), [*others, ("a", 1), ("b", 20), (None, 33), ("new", 40)])
+    changes = dict(rows_of(table.read_write(table.log()[-1].write).select("key", "change")))
+    assert changes == {"a": UPSERT, "b": UPSERT, None: UPSERT, "new": INSERT}
+
+
 @pytest.mark.usefixtures("as_on_a_cluster")
 def test_an_account_with_half_the_calls_is_scored_by_all_tasks(spark):
     rows = [call(call_id=f"K{n}", customer_id=f"A{n % 2 and n}") for n in range(8_000)]

@@ -13,6 +13,7 @@ from callsieve.operators.cleaning import clean
 from callsieve.operators.customers import customer_totals
 from callsieve.operators.quality import tally_by_file
 from callsieve.operators.traffic import hourly_sums
+from callsieve.plans.lookup import accumulate
 from callsieve.plans.summaries import CustomerSessions, CustomerTotals, HourlyTraffic
 from callsieve.sources.landing import read_delivery
 from callsieve.streaming.__main__ import main
@@ -127,7 +128,7 @@ def test_a_record_stream_starts_on_a_loaded_table_and_survives_the_loss_of_its_p
 def test_streams_that_would_count_twice_start_on_a_loaded_table_but_not_without_their_progress(spark, tmp_path):
     history = raw_frame(spark, [call()])
     counts, rows = FileQualityStream(spark, tmp_path / "counts/stream"), LandingStream(spark, tmp_path / "rows/stream")
-    counts.table.accumulate(tally_by_file(history))
+    accumulate(counts.table, tally_by_file(history))
     rows.table.commit(history)
     deliver(counts, tmp_path / "in", [[call()]])
     rows.start(write_files(tmp_path / "landing", {"b.csv": f"{HEADER}\n{csv_line()}"})).awaitTermination()
