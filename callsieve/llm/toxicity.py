@@ -72,7 +72,7 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame, training: Training = T
     examples of both classes the model finds nothing toxic.
     """
     with Scratch(documents.sparkSession) as scratch:
-        examples = _original_examples(documents, labels, training.max_examples, scratch)
+        examples = _original_examples(documents, _draw_labels(labels, training.max_examples), scratch)
         sizes = dict(examples.groupBy("toxic").count().collect())
         if len(sizes) < 2:
             return ToxicityModel(np.empty(0, np.int64), np.empty(0), training.gap)
@@ -195,14 +195,20 @@ def _probability(model: ToxicityModel) -> Column:
     return 1 / (1 + F.exp(-(model.intercept + model.slope * _evidence(model))))
 
 
-def _original_examples(documents: DataFrame, labels: DataFrame, most: int, scratch: Scratch) -> DataFrame:
-    drawn = (
-        labels.where(F.col("toxic").cast("int").isin(0, 1))
-        .groupBy("doc_id")
-        .agg(F.max(F.col("toxic").cast("int")).alias("toxic"))
-        .orderBy(F.xxhash64("doc_id"))
-        .limit(most)
-    )
+def _draw_labels(labels: DataFrame, most: int) -> DataFrame:
+    """The ``most`` labelled ids with the least hashes, each with its label.
+
+    A top-k alone would send that many rows from every partition to one task. So the scan keeps only
+    the range of hashes in which twice as many ids are to be expected.
+    """
+    label, draw = F.col("toxic").try_cast("int"), F.xxhash64("doc_id")
+    usable = labels.where(F.col("doc_id").isNotNull() & label.isin(0, 1))
+    ids = usable.agg(F.approx_count_distinct("doc_id")).first()[0]
+    in_range = draw / 2.0**64 + 0.5 <= 2 * (most + 100) / max(ids, 1)
+    return usable.where(in_range).groupBy("doc_id").agg(F.max(label).alias("toxic")).orderBy(draw).limit(most)
+
+
+def _original_examples(documents: DataFrame, drawn: DataFrame, scratch: Scratch) -> DataFrame:
     signature = per_text(documents.sparkSession, _signatures, "array<long>")
     labelled = documents.select("doc_id", text_of().alias("text")).join(F.broadcast(drawn), "doc_id")
     examples = scratch.store(labelled.withColumns({"signature": signature, "row": F.monotonically_increasing_id()}))

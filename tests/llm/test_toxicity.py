@@ -7,11 +7,11 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from callsieve.llm import queries
+from callsieve.llm import queries, toxicity
 from callsieve.llm.toxicity import Training, drop_toxic, fit_toxicity, maximal_segments, score_toxicity
 from callsieve.sources.tables import local_table
 from tests.llm.support import ODD_TEXTS, documents, no_documents, prose
-from tests.support import data_folder, plan_of, shuffles
+from tests.support import data_folder, plan_of, rows_of, shuffles
 
 LABELS = "doc_id long, toxic int"
 
@@ -76,6 +76,14 @@ def test_without_both_classes_in_the_sample_nothing_is_toxic(spark, labels, most
     assert drop_toxic(table, model).count() == 2
 
 
+@pytest.mark.parametrize("most", [1, 300, 30_000])
+def test_the_draw_is_that_of_sorting_all_labels_by_hash(spark, most):
+    rows = [(doc_id, str(doc_id % 2)) for doc_id in range(20_000)] + [(7, "0")] * 10_000 + [(None, "1"), (-1, "yes")]
+    labels = local_table(spark, rows, "doc_id long, toxic string")
+    by_hash = sorted(rows_of(spark.range(20_000).selectExpr("xxhash64(id)", "id", "int(id % 2)")))
+    assert rows_of(toxicity._draw_labels(labels, most)) == [row[1:] for row in by_hash[:most]]
+
+
 def test_held_out_documents_are_judged_right(spark):
     folder = data_folder("sf0.1")
     labels = spark.read.parquet(str(folder / "labels.parquet"))
