@@ -46,3 +46,25 @@ def running_sums(numbers: Column) -> Column:
         return F.flatten(F.zip_with(blocks, starts, lambda block, start: F.slice(fold(block, start), 2, F.size(block))))
 
     return let(let(numbers, in_blocks), summed)
+
+
+def masked_row() -> Column:
+    """The struct ``row``, with a tag in its ``text`` in place of each of the ``spans``, which are ordered by start."""
+    masked = F.when(F.size("spans") > 0, _masked(text_of("row.text"), F.col("spans"))).otherwise(F.col("row.text"))
+    return F.col("row").withField("text", masked).alias("row")
+
+
+def _masked(text: Column, spans: Column) -> Column:
+    """Cut and tag in time linear in the text, which UTF-32 allows since an offset then needs no counting."""
+
+    def tagged(wide: Column) -> Column:
+        def piece(span: Column, resume: Column) -> Column:
+            stop = F.coalesce(span["start"], (F.length(wide) / 4).cast("int"))
+            # The decoder swallows one byte order mark, so it is given one that is not the text's.
+            kept = F.concat(F.lit(b"\x00\x00\xfe\xff"), F.substring(wide, 4 * resume + 1, 4 * (stop - resume)))
+            tag = F.concat(F.lit("<"), F.upper(span["kind"]), F.lit(">"))
+            return F.when(stop >= resume, F.concat_ws("", F.decode(kept, "UTF-32"), tag))
+
+        return F.array_join(F.zip_with(spans, F.array_prepend(F.sort_array(spans["end"]), 0), piece), "")
+
+    return let(F.encode(text, "UTF-32"), tagged)

@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from callsieve.llm.columns import content_key, let, running_sums, text_of
+from callsieve.llm.columns import content_key, let, masked_row, running_sums, text_of
 from callsieve.operators.joins import salted_join
 from callsieve.workspace import Scratch, materialize
 
@@ -68,8 +68,7 @@ def mask_personal_data(documents: DataFrame, settings: Bootstrap = Bootstrap())
     spans = _spans_by_content(documents, settings)
     may_change = F.exists(_mention_values(), lambda value: _is_identifier(value, settings))
     rows = documents.where(may_change).select("doc_id", F.struct("*").alias("row"), content_key().alias("content"))
-    masked = F.when(F.size("spans") > 0, _masked(text_of("row.text"), F.col("spans"))).otherwise(F.col("row.text"))
-    changed = _with_spans(rows, spans).select(F.col("row").withField("text", masked).alias("row")).select("row.*")
+    changed = _with_spans(rows, spans).select(masked_row()).select("row.*")
     return documents.where(~may_change).union(changed)
 
 
@@ -266,19 +265,3 @@ def _likely_instances(vouched: DataFrame, instances: DataFrame, settings: Bootst
         .where(F.col("trusted") >= settings.min_trusted_share * F.col("count"))
         .select("instance", "best.kind", F.col("best.precision").alias("confidence"))
     )
-
-
-def _masked(text: Column, spans: Column) -> Column:
-    """Cut and tag in time linear in the text, which UTF-32 allows since an offset then needs no counting."""
-
-    def tagged(wide: Column) -> Column:
-        def piece(span: Column, resume: Column) -> Column:
-            stop = F.coalesce(span["start"], (F.length(wide) / 4).cast("int"))
-            # The decoder swallows one byte order mark, so it is given one that is not the text's.
-            kept = F.concat(F.lit(b"\x00\x00\xfe\xff"), F.substring(wide, 4 * resume + 1, 4 * (stop - resume)))
-            tag = F.concat(F.lit("<"), F.upper(span["kind"]), F.lit(">"))
-            return F.when(stop >= resume, F.concat_ws("", F.decode(kept, "UTF-32"), tag))
-
-        return F.array_join(F.zip_with(spans, F.array_prepend(F.sort_array(spans["end"]), 0), piece), "")
-
-    return let(F.encode(text, "UTF-32"), tagged)

@@ -1,4 +1,4 @@
-"""Finding credentials in texts: by their well-known forms, and by the randomness of unknown ones.
+"""Finding and masking credentials: by their well-known forms, and by the randomness of unknown ones.
 
 A key is a run of characters from one class, such as hexadecimal digits, that is about as varied as
 chance would make it. A window slides over every such run, and its Shannon entropy follows from
@@ -16,8 +16,10 @@ from typing import NamedTuple
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from callsieve.llm.columns import masked_row
 from callsieve.llm.tasks import per_text
 
 # Known forms of secrets: the pattern, and the least length of its last group.
@@ -76,9 +78,23 @@ def find_secrets(documents: DataFrame, allowed: AllowList = AllowList(), *, wind
     has no spans, and a long one is scanned whole. Null ids and repeated rows are passed on, and an
     empty table gives an empty one.
     """
+    return documents.select("doc_id", _spans(documents.sparkSession, allowed, window))
+
+
+def mask_secrets(documents: DataFrame, allowed: AllowList = AllowList(), *, window: int = 32) -> DataFrame:
+    """Every row with all its columns, and in ``text`` a tag such as ``<HEX>`` in place of each span.
+
+    Overlapping spans give one tag, that of the first. A text without spans, null and empty ones
+    included, stays as it is. Long texts, null ids, repeated rows and empty tables fare as in
+    ``find_secrets``, and nothing is shuffled.
+    """
+    rows = documents.select(F.struct("*").alias("row"), _spans(documents.sparkSession, allowed, window))
+    return rows.select(masked_row()).select("row.*")
+
+
+def _spans(spark: SparkSession, allowed: AllowList, window: int) -> Column:
     span_type = "array<struct<kind: string, start: int, end: int, entropy: double>>"
-    spans = per_text(documents.sparkSession, partial(_scan, allowed, window), span_type)
-    return documents.select("doc_id", spans.alias("spans"))
+    return per_text(spark, partial(_scan, allowed, window), span_type).alias("spans")
 
 
 def window_entropies(run: str, window: int) -> Iterator[float]:
