@@ -12,6 +12,7 @@ from callsieve.plans.lookup import call_day, rows_per_day
 from callsieve.plans.stored_detail import DetailLedger
 from callsieve.sinks.commits import INSERT, UPSERT, KeyedTable
 from callsieve.sources.files import Location, child
+from callsieve.workspace import concurrently
 
 _ENTRY = (
     "record_hash string, source_file string, call_id string, call_start timestamp, status string, settled_by string"
@@ -34,9 +35,12 @@ class Quarantine:
 
     def load(self, raw: DataFrame) -> None:
         """Add a delivery, and review the entries of the days on which its calls start. It may be repeated."""
-        self.detail.load(raw)
-        self.valid_calls.load(raw.where(parsed("duration_seconds").isNotNull()))
-        days = rows_per_day(normalize(raw), call_day())
+        days, *_ = concurrently(
+            raw.sparkSession,
+            lambda: rows_per_day(normalize(raw), call_day()),
+            lambda: self.detail.load(raw),
+            lambda: self.valid_calls.load(raw.where(parsed("duration_seconds").isNotNull())),
+        )
 
         copy = F.struct("source_file", *CALL_KEY)
         state = F.struct("source_file", *CALL_KEY, "settled_by")

@@ -77,7 +77,8 @@ def _store(frame: DataFrame, folder: str) -> DataFrame:
 def _releasing_shuffle_files(spark: SparkSession) -> Iterator[None]:
     """Nothing reads the shuffles of a finished write, so they need not wait on disk for a garbage collection."""
     already = spark.conf.get(_RELEASE_SHUFFLE_FILES) == "true"
-    spark.conf.set(_RELEASE_SHUFFLE_FILES, True)
+    if not already:
+        spark.conf.set(_RELEASE_SHUFFLE_FILES, True)
     try:
         yield
     finally:
