@@ -30,6 +30,9 @@ _PRIOR_CALLS = 10.0
 # Before any call is seen, a trait is expected to take one of this many values.
 _POSSIBLE_VALUES = 32
 
+# A task sorts its cells several times over, so it takes far more memory than its shuffled bytes suggest to Spark.
+CELLS_PER_TASK = 200_000
+
 
 def _traits() -> dict[str, Column]:
     """Each trait takes a bounded number of values and is never null."""
@@ -65,7 +68,8 @@ def anomaly_scores(detail: DataFrame) -> DataFrame:
     """Each record's ``anomaly_score``, the four surprises that add up to it, and the greatest as ``main_reason``.
 
     Calls without a customer are judged against all calls. The windows see one row per customer
-    and combination of traits, so a large account costs no more than its variety.
+    and combination of traits, so a large account costs no more than its variety. More such cells
+    make more tasks, not larger ones.
     """
     traits = _traits()
     account = F.coalesce("customer_id", F.lit("")).alias("account")
@@ -81,7 +85,9 @@ def anomaly_scores(detail: DataFrame) -> DataFrame:
         return -F.log2(F.when(F.col("account") == "", prior).otherwise(_probability(name, prior, _PRIOR_CALLS)))
 
     surprises = {f"{name}_surprise": surprise(name) for name in FACTORS}
-    scored = _with_counts(cells.join(usual, list(traits)).repartition("account"), "account").withColumns(surprises)
+    tasks = max(detail.sparkSession.sparkContext.defaultParallelism, cells.count() // CELLS_PER_TASK + 1)
+    counted = _with_counts(cells.repartition(tasks, "account"), "account")
+    scored = counted.join(usual, list(traits)).withColumns(surprises)
     reasons = (F.struct(F.col(f"{name}_surprise").alias("bits"), F.lit(name).alias("trait")) for name in FACTORS)
     sizes = cells.withColumnRenamed("calls", "count")
     return salted_join(records, scored, ["account", *traits], spread_by="record_hash", counts=sizes).select(
