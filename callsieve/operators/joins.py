@@ -1,4 +1,4 @@
-"""Joins on grouping keys, and joins that hot keys cannot overload."""
+"""Joins on grouping keys, joins that hot keys cannot overload, and a filter that spares rows a join."""
 
 from collections.abc import Sequence
 from functools import reduce
@@ -6,6 +6,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from callsieve.functions.reuse import built_once
 from callsieve.workspace import materialize
 
 # Bounds each broadcast of a table that has one row per file, measured as JSON text.
@@ -17,6 +18,9 @@ ROWS_PER_SALT = 128
 # Bounds the broadcast of hot keys to 160 kB. A key that misses the list has under a ten-thousandth of the rows.
 MAX_SALTED_KEYS = 10_000
 
+# Bounds the broadcast of a key filter to this many words of 64 bits, under 90 MB in memory.
+FILTER_WORDS = 2_000_000
+
 
 def join_on(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner", also: Sequence[Column] = ()
@@ -81,3 +85,44 @@ def join_per_file(rows: DataFrame, table: DataFrame, how: str = "inner") -> Data
         return rows.where(in_part).join(F.broadcast(table.where(in_part)), "source_file", how)
 
     return reduce(DataFrame.union, map(join_part, range(parts)))
+
+
+class KeyFilter:
+    """A Bloom filter that tells, without moving a row, which rows may have one of a set of keys.
+
+    It never misses a key, and rows with equal keys get the same answer. It also passes some other
+    keys, the more the fuller it is, so an exact join or aggregation of the ``candidates`` must
+    follow. The keys must have the same types in all frames.
+    """
+
+    def __init__(self, fingerprints: DataFrame, keys: Sequence[Column | str]):
+        word, bits = _filter_place(FILTER_WORDS)
+        self.keys = keys
+        self.words = materialize(fingerprints.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_set_bits")))
+
+    @classmethod
+    def of(cls, rows: DataFrame, keys: Sequence[Column | str]) -> "KeyFilter":
+        """The filter of all keys of ``rows``."""
+        return cls(rows.select(_fingerprint(keys)), keys)
+
+    def candidates(self, rows: DataFrame) -> DataFrame:
+        """The rows whose key may be in the set."""
+        return self._select(rows, True)
+
+    def _select(self, rows: DataFrame, passing: bool) -> DataFrame:
+        word, bits = _filter_place(FILTER_WORDS)
+        placed = rows.select("*", _fingerprint(self.keys)).join(F.broadcast(self.words), word == F.col("_word"), "left")
+        passes = F.col("_set_bits").bitwiseAND(bits).eqNullSafe(bits)
+        return placed.where(passes if passing else ~passes).drop("_fingerprint", "_word", "_set_bits")
+
+
+def _fingerprint(keys: Sequence[Column | str]) -> Column:
+    return F.xxhash64(*keys).alias("_fingerprint")
+
+
+@built_once
+def _filter_place(words: int) -> tuple[Column, Column]:
+    """The word of a filter and the three bits in it that stand for a row's fingerprint."""
+    places = (F.shiftrightunsigned("_fingerprint", shift).bitwiseAND(63).cast("int") for shift in (0, 6, 12))
+    first, second, third = (F.call_function("shiftleft", F.lit(1).cast("long"), place) for place in places)
+    return F.shiftrightunsigned("_fingerprint", 18) % words, first.bitwiseOR(second).bitwiseOR(third)

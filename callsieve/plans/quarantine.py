@@ -5,18 +5,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from callsieve.operators.cleaning import is_discarded, normalize, parsed, with_record_hash
-from callsieve.operators.joins import salted_join
-from callsieve.operators.versions import CALL_KEY
-from callsieve.plans.call_versions import CallVersions
-from callsieve.plans.lookup import call_day, rows_per_day
+from callsieve.operators.joins import KeyFilter, salted_join
+from callsieve.operators.versions import CALL_KEY, latest_versions
+from callsieve.plans.lookup import call_day, day_name, delivery_day, rows_per_day
 from callsieve.plans.stored_detail import DetailLedger
-from callsieve.sinks.commits import INSERT, UPSERT, KeyedTable
+from callsieve.sinks.commits import INSERT, UPSERT, AppendTable, KeyedTable
 from callsieve.sources.files import Location, child
-from callsieve.workspace import concurrently
+from callsieve.workspace import concurrently, materialize
 
 _ENTRY = (
     "record_hash string, source_file string, call_id string, call_start timestamp, status string, settled_by string"
 )
+_CALL_DAY = "call_day string, ingestion_date date"
 
 
 class Quarantine:
@@ -25,27 +25,27 @@ class Quarantine:
     A record is 'settled' once the same call id and start have come with a known, valid duration,
     whichever came first, and ``settled_by`` is the hash of the latest such version. Until then it is
     'open', and without an id or a start it is 'unmatchable'. The order of the loads does not matter.
+
+    A small third table notes on which days the calls of each day were delivered, so a load looks
+    for valid versions on those days of the detail only.
     """
 
     def __init__(self, spark: SparkSession, folder: Location):
         self.detail = DetailLedger(spark, child(folder, "detail"))
-        self.valid_calls = CallVersions(spark, child(folder, "valid_calls"))
+        self.call_days = AppendTable(spark, child(folder, "call_days"), StructType.fromDDL(_CALL_DAY))
         schema = StructType.fromDDL(_ENTRY)
         self.table = KeyedTable(spark, child(folder, "entries"), schema, ["record_hash"], call_day())
 
     def load(self, raw: DataFrame) -> None:
         """Add a delivery, and review the entries of the days on which its calls start. It may be repeated."""
-        days, *_ = concurrently(
-            raw.sparkSession,
-            lambda: rows_per_day(normalize(raw), call_day()),
-            lambda: self.detail.load(raw),
-            lambda: self.valid_calls.load(raw.where(parsed("duration_seconds").isNotNull())),
+        days, _ = concurrently(
+            raw.sparkSession, lambda: rows_per_day(normalize(raw), call_day()), lambda: self._load_detail(raw)
         )
 
         copy = F.struct("source_file", *CALL_KEY)
         state = F.struct("source_file", *CALL_KEY, "settled_by")
         arrived = with_record_hash(normalize(raw.where(is_discarded()))).select("record_hash", copy.alias("copy"))
-        entries = (
+        entries = materialize(
             self.table.read(days)
             .select("record_hash", copy.alias("copy"), state.alias("stored"))
             .unionByName(arrived, allowMissingColumns=True)
@@ -53,7 +53,7 @@ class Quarantine:
             .agg(F.min("copy").alias("copy"), F.max("stored").alias("stored"))
             .select("record_hash", "copy.*", "stored")
         )
-        settlers = self.valid_calls.table.read(days).select(*CALL_KEY, F.col("record_hash").alias("settled_by"))
+        settlers = self._valid_versions(entries, list(days)).select(*CALL_KEY, F.col("record_hash").alias("settled_by"))
         is_unmatchable = F.col("call_id").isNull() | F.col("call_start").isNull()
         status = F.when(is_unmatchable, "unmatchable").when(F.col("settled_by").isNull(), "open").otherwise("settled")
         self.table.commit(
@@ -64,3 +64,17 @@ class Quarantine:
 
     def read(self) -> DataFrame:
         return self.table.read()
+
+    def _load_detail(self, raw: DataFrame) -> None:
+        """Also note the days of every write that lacks them, such as one of a load that was stopped."""
+        self.detail.load(raw)
+        noted = {entry.origin for entry in self.call_days.log()}
+        for write in (entry.write for entry in self.detail.log() if entry.write not in noted):
+            days = self.detail.read_write(write).select(day_name(call_day()).alias("call_day"), "ingestion_date")
+            self.call_days.commit(days.distinct(), origin=write)
+
+    def _valid_versions(self, entries: DataFrame, days: list[str]) -> DataFrame:
+        """The latest version with a duration of each entry's call, and of a few others. The calls start on ``days``."""
+        delivered = rows_per_day(self.call_days.read().where(F.col("call_day").isin(days)), delivery_day())
+        timed = self.detail.read(delivered).where(F.col("duration_seconds").isNotNull())
+        return latest_versions(KeyFilter.of(entries, CALL_KEY).candidates(timed))

@@ -2,10 +2,12 @@
 
 import re
 
+import pyarrow.parquet as pq
 import pytest
 
 from callsieve.models import anomalies
 from callsieve.operators.cleaning import clean
+from callsieve.plans.quarantine import Quarantine
 from tests.support import assert_same_rows, call, plan_of, raw_frame, rows_of
 
 
@@ -22,3 +24,13 @@ def test_more_accounts_are_scored_by_more_tasks_with_the_same_scores(spark, monk
     scores = anomalies.anomaly_scores(detail)
     assert int(re.search(r"hashpartitioning\(account#\d+, (\d+)\)", plan_of(scores))[1]) >= tasks
     assert_same_rows(rows_of(scores), expected)
+
+
+def test_a_quarantine_stores_valid_calls_once_and_finds_them_after_a_stopped_load(spark, tmp_path):
+    quarantine = Quarantine(spark, tmp_path)
+    quarantine.detail.load(raw_frame(spark, calls([500], ingestion_date=None)))
+    owed = calls([1, 500, 501], duration_seconds="-1", ingestion_date="2024-04-01")
+    quarantine.load(raw_frame(spark, calls(range(200)) + owed))
+    assert sum(pq.read_metadata(file).num_rows for file in tmp_path.rglob("*.parquet")) < 210
+    statuses = dict(rows_of(quarantine.read().select("call_id", "status")))
+    assert statuses == {"K1": "settled", "K500": "settled", "K501": "open"}
