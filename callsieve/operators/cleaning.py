@@ -133,16 +133,20 @@ def records_keyed_by(raw: DataFrame, field: str) -> DataFrame:
     return valid_records(raw.where(~is_disputed)).unionByName(settled)
 
 
+@built_once
+def derived_columns() -> dict[str, Column]:
+    """The columns that the detail has beyond the normalized fields, from which they follow."""
+    return {
+        "record_hash": record_hash(),
+        "customer_id_is_null": F.col("customer_id").isNull(),
+        "call_duration_minutes": F.col("duration_seconds") / 60.0,
+        "is_international_call": F.col("origin_country") != F.col("destination_country"),
+    }
+
+
 def with_derived_columns(records: DataFrame) -> DataFrame:
-    """Add the columns that the detail has beyond the normalized fields."""
-    return records.withColumns(
-        {
-            "record_hash": record_hash(),
-            "customer_id_is_null": F.col("customer_id").isNull(),
-            "call_duration_minutes": F.col("duration_seconds") / 60.0,
-            "is_international_call": F.col("origin_country") != F.col("destination_country"),
-        }
-    )
+    """Add the ``derived_columns``."""
+    return records.withColumns(derived_columns())
 
 
 def build_detail(records: DataFrame) -> DataFrame:

@@ -105,10 +105,20 @@ class KeyFilter:
         """The filter of all keys of ``rows``."""
         return cls(rows.select(_fingerprint(keys)), keys)
 
+    @classmethod
+    def of_repeats(cls, frames: Sequence[DataFrame], keys: Sequence[Column | str]) -> "KeyFilter":
+        """The filter of the keys that come more than once in the frames together. Only fingerprints are shuffled."""
+        fingerprints = reduce(DataFrame.union, (frame.select(_fingerprint(keys)) for frame in frames))
+        return cls(fingerprints.groupBy("_fingerprint").count().where(F.col("count") > 1), keys)
+
     def candidates(self, rows: DataFrame) -> DataFrame:
         """The rows whose key may be in the set."""
         return self._select(rows, True)
 
+    def others(self, rows: DataFrame) -> DataFrame:
+        """The rows that are no ``candidates``: their key is certainly not in the set."""
+        return self._select(rows, False)
+
     def _select(self, rows: DataFrame, passing: bool) -> DataFrame:
         word, bits = _filter_place(FILTER_WORDS)
         placed = rows.select("*", _fingerprint(self.keys)).join(F.broadcast(self.words), word == F.col("_word"), "left")

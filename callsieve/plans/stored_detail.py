@@ -3,7 +3,7 @@
 Every load takes raw rows, and loading the same delivery again changes nothing.
 """
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -11,15 +11,15 @@ from callsieve.functions.identity import record_key
 from callsieve.operators.cleaning import (
     clean,
     deduplicate_within_files,
+    derived_columns,
     valid_records,
     with_derived_columns,
-    with_record_hash,
 )
-from callsieve.operators.joins import join_per_file
+from callsieve.operators.joins import KeyFilter, join_per_file
 from callsieve.operators.redelivery import delivered_files
 from callsieve.plans.lookup import day_name, delivery_day, narrow_for_join, rows_per_day
 from callsieve.schema import DETAIL_SCHEMA, RAW_SCHEMA
-from callsieve.sinks.commits import DELETE, INSERT, UPSERT, AppendTable, Days, KeyedTable
+from callsieve.sinks.commits import COMPRESSION, DELETE, INSERT, UPSERT, AppendTable, Days, KeyedTable
 from callsieve.sources.files import Location, child, exists
 from callsieve.sources.tables import read_parquet
 from callsieve.workspace import materialize
@@ -27,6 +27,10 @@ from callsieve.workspace import materialize
 _FILE_DAY = ("source_file", "ingestion_date")
 
 
+def _record_keys() -> list[Column]:
+    return list(record_key().values())
+
+
 def _unseen(raw: DataFrame, table: "AppendTable | DatedDetail") -> DataFrame:
     """The detail rows of ``raw`` whose hash is not in the table."""
     incoming, known = narrow_for_join(clean(raw), table)
@@ -87,29 +91,41 @@ class ReplaceableDetail:
 
     def load(self, raw: DataFrame) -> None:
         """Withdraw the stored rows of every file that the raw rows name, and store these in their place."""
-        arrived = materialize(with_record_hash(deduplicate_within_files(valid_records(raw))))
+        arrived = materialize(valid_records(raw).select(*RAW_SCHEMA.names), compression=COMPRESSION)
         # A day that is noted in vain does no harm, so this may come first.
         self.file_days.commit(arrived.select(*_FILE_DAY).distinct())
-        files = materialize(delivered_files(raw).withColumn("is_withdrawn", F.lit(True)))
-        days = rows_per_day(self.file_days.read().join(files, "source_file", "left_semi"), delivery_day())
-        stored = join_per_file(self.table.read(days), files, "left")
+        withdrawn, remaining = self._affected(raw, arrived)
 
-        withdrawn = stored.where("is_withdrawn").select("record_hash", *_FILE_DAY, F.lit(DELETE).alias("change"))
-        affected = arrived.select("record_hash").union(withdrawn.select("record_hash"))
-        remaining = stored.where(F.col("is_withdrawn").isNull()).join(affected, "record_hash", "left_semi")
-        copies = remaining.select(*arrived.columns, F.lit(UPSERT).alias("change")).unionByName(
-            arrived.withColumn("change", F.lit(INSERT))
+        # A record that has no other copy is kept, and needs no shuffle to find that out.
+        repeated = KeyFilter.of_repeats([arrived, remaining], _record_keys())
+        lone = repeated.others(arrived).withColumn("is_kept", F.lit(True))
+        copies = deduplicate_within_files(repeated.candidates(arrived)).unionByName(remaining, allowMissingColumns=True)
+        # The window sees one row per file, however often the record comes.
+        place = F.row_number().over(Window.partitionBy(*_record_keys()).orderBy("source_file"))
+        changes = (
+            copies.withColumn("is_kept", place == 1)
+            .where(~F.col("is_kept").eqNullSafe(F.col("was_kept")))
+            .unionByName(lone, allowMissingColumns=True)
+            .withColumn("change", F.nvl2("was_kept", F.lit(UPSERT), F.lit(INSERT)))
+            .unionByName(withdrawn.withColumn("change", F.lit(DELETE)), allowMissingColumns=True)
         )
-        self.table.commit(self._as_stored(copies).unionByName(withdrawn, allowMissingColumns=True))
+        self.table.commit(changes, derived=derived_columns())
 
     def read(self) -> DataFrame:
         return self.table.read().where("is_kept").drop("is_kept")
 
-    @staticmethod
-    def _as_stored(copies: DataFrame) -> DataFrame:
-        # The window sees one row per file, however often the record comes.
-        place = F.row_number().over(Window.partitionBy(*record_key().values()).orderBy("source_file"))
-        return with_derived_columns(copies.withColumn("is_kept", place == 1))
+    def _affected(self, raw: DataFrame, arrived: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The stored rows of the delivered files, and the other files' copies of records that may come or go."""
+        columns = (*RAW_SCHEMA.names, F.col("is_kept").alias("was_kept"))
+        if self.table.is_new():
+            nothing = self.table.read().select(*columns)
+            return nothing, nothing
+        files = materialize(delivered_files(raw).withColumn("is_withdrawn", F.lit(True)))
+        days = rows_per_day(self.file_days.read().join(files, "source_file", "left_semi"), delivery_day())
+        stored = join_per_file(self.table.read(days), files, "left")
+        withdrawn = stored.where("is_withdrawn").select(*columns)
+        moving = KeyFilter.of(arrived.unionByName(withdrawn.drop("was_kept")), _record_keys())
+        return withdrawn, moving.candidates(stored.where(F.col("is_withdrawn").isNull()).select(*columns))
 
 
 class DatedDetail:

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from callsieve.operators.joins import join_on
+from callsieve.operators.joins import KeyFilter, join_on
 from callsieve.sources.files import Location, child, find_paths, locate, total_bytes, write_text
 from callsieve.sources.tables import load_paths, local_table
 from callsieve.workspace import materialize
@@ -27,6 +27,12 @@ INSERT, UPSERT, DELETE = "insert", "upsert", "delete"
 NO_DAY = "__HIVE_DEFAULT_PARTITION__"
 Days = Collection[str] | None
 
+# Columns that a commit computes only after its rows have been moved to their days, to keep them out of the shuffle.
+Derived = dict[str, Column] | None
+
+# Hashes in hex are most of a stored record. Zstandard halves them, and Snappy cannot shorten them.
+COMPRESSION = "zstd"
+
 
 class Day(NamedTuple):
     """The name of a table's date partitions, and how a row's date is found."""
@@ -59,12 +65,15 @@ class AppendTable:
         names = (path.rpartition("/")[2].split(".") for path in find_paths(self.spark, self.folder, "_log/[0-9]*"))
         return sorted(Entry(int(number), *rest) for number, *rest in names)
 
+    def is_new(self) -> bool:
+        return not self.log()
+
     def next_number(self) -> int:
         return max((entry.number for entry in self.log()), default=-1) + 1
 
-    def commit(self, rows: DataFrame, origin: str = "load") -> Entry:
+    def commit(self, rows: DataFrame, origin: str = "load", derived: Derived = None) -> Entry:
         """Store ``rows`` as the next commit. ``origin`` is a word that the log keeps, to say where they came from."""
-        return self.publish(Entry(self.next_number(), "commit", self.stage(self._by_day(rows)), origin))
+        return self.publish(Entry(self.next_number(), "commit", self.stage(self._by_day(rows, derived)), origin))
 
     def stage(self, rows: DataFrame) -> str:
         """Write rows, as they are partitioned, where no reader sees them yet. Returns the id of the write."""
@@ -72,7 +81,7 @@ class AppendTable:
         self._own_writes.add(write)
         folders = dict([self.day] if self.day else []) | {"write": F.lit(write)}
         stored = rows.select(*self._stored_schema.names).withColumns(folders)
-        stored.write.partitionBy(*folders).parquet(self.folder, mode="append")
+        stored.write.partitionBy(*folders).parquet(self.folder, mode="append", compression=COMPRESSION)
         return write
 
     def publish(self, entry: Entry) -> Entry:
@@ -117,9 +126,10 @@ class AppendTable:
                 file_system.delete(location, True)
         return [folder for folder in folders if _write_of(folder) not in self._own_writes]
 
-    def _by_day(self, rows: DataFrame) -> DataFrame:
+    def _by_day(self, rows: DataFrame, derived: Derived) -> DataFrame:
         """Rebalancing gives a small day one file and splits a large day over many tasks."""
-        return rows.withColumn(*self.day).hint("rebalance", self.day.name) if self.day else rows
+        moved = rows.withColumn(*self.day).hint("rebalance", self.day.name) if self.day else rows
+        return moved.withColumns(derived) if derived else moved
 
     def _read(self, folders: Sequence[str]) -> DataFrame:
         if not folders:
@@ -151,9 +161,9 @@ class KeyedTable(AppendTable):
         self.keys = list(keys)
         self._stored_schema = StructType(list(schema)).add("change", "string").add("commit", "long")
 
-    def commit(self, rows: DataFrame, origin: str = "load") -> Entry:
+    def commit(self, rows: DataFrame, origin: str = "load", derived: Derived = None) -> Entry:
         """Apply ``rows`` as the next commit. They are upserts, unless a column ``change`` says otherwise."""
-        entry = self._write_changes(rows, self.next_number(), "commit", origin)
+        entry = self._write_changes(rows, self.next_number(), "commit", origin, derived)
         touched = self.live_folders(list(self.folders(write=entry.write)))
         if due := [day for day, folders in touched.items() if self._snapshot_is_due(*folders)]:
             self._write_changes(self.read(due), entry.number, "snapshot", origin)
@@ -163,20 +173,23 @@ class KeyedTable(AppendTable):
         """The table's rows, now or as they were after commit ``through``.
 
         A row holds until a later commit upserts or deletes its key. Those keys are stored first, so
-        that Spark knows how few they are, and a table that mostly grows is read without a shuffle.
+        that Spark knows how few they are. Only the rows that may have such a key are joined with them,
+        and the rest of the table is read without a shuffle.
         """
         live = self.live_folders(days, through).values()
         rows = self._read(list(chain(*live))).where(F.col("change") != DELETE)
         if later := [folder for folders in live for folder in folders[1:]]:
             replacements = self._read(later).where(F.col("change") != INSERT)
             ended = materialize(replacements.groupBy(*self.keys).agg(F.max("commit").alias("ended_by")))
-            rows = join_on(rows, ended, self.keys, "left_anti", also=[F.col("commit") < F.col("ended_by")])
+            changed, is_older = KeyFilter.of(ended, self.keys), F.col("commit") < F.col("ended_by")
+            current = join_on(changed.candidates(rows), ended, self.keys, "left_anti", also=[is_older])
+            rows = changed.others(rows).unionByName(current)
         return rows.select(*self.schema.names)
 
-    def _write_changes(self, rows: DataFrame, number: int, kind: str, origin: str) -> Entry:
+    def _write_changes(self, rows: DataFrame, number: int, kind: str, origin: str, derived: Derived = None) -> Entry:
         change = F.col("change") if "change" in rows.columns else F.lit(UPSERT)
         marked = rows.withColumns({"change": change, "commit": F.lit(number).cast("long")})
-        return self.publish(Entry(number, kind, self.stage(self._by_day(marked)), origin))
+        return self.publish(Entry(number, kind, self.stage(self._by_day(marked, derived)), origin))
 
     def _snapshot_is_due(self, base: str, *later: str) -> bool:
         if len(later) < self.SNAPSHOT_AFTER_COMMITS:

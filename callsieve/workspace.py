@@ -38,13 +38,14 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return child(root, f"{purpose}-{uuid.uuid4().hex}")
 
 
-def materialize(frame: DataFrame) -> DataFrame:
+def materialize(frame: DataFrame, **options: str) -> DataFrame:
     """Write ``frame`` to the shared scratch space and read it from there.
 
     This cuts the lineage in a way that survives the loss of executors. It also gives Spark the
-    true size of the table, so a later join broadcasts it only if it is small.
+    true size of the table, so a later join broadcasts it only if it is small. The ``options`` go
+    to the Parquet writer.
     """
-    return _store(frame, scratch_folder(frame.sparkSession, "table"))
+    return _store(frame, scratch_folder(frame.sparkSession, "table"), **options)
 
 
 class Scratch:
@@ -66,10 +67,10 @@ class Scratch:
         file_system.delete(folder, True)
 
 
-def _store(frame: DataFrame, folder: str) -> DataFrame:
+def _store(frame: DataFrame, folder: str, **options: str) -> DataFrame:
     spark = frame.sparkSession
     with _releasing_shuffle_files(spark):
-        frame.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).parquet(folder)
+        frame.write.options(**options).option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).parquet(folder)
     return spark.read.schema(frame.schema).parquet(literal(folder))
 
 

@@ -4,17 +4,39 @@ import re
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from callsieve.models import anomalies
 from callsieve.operators.cleaning import clean
 from callsieve.plans.quarantine import Quarantine
-from tests.support import assert_same_rows, call, plan_of, raw_frame, rows_of
+from callsieve.plans.stored_detail import ReplaceableDetail
+from callsieve.sinks.commits import KeyedTable
+from tests.support import assert_same_rows, call, largest_task_share, plan_of, raw_frame, rows_of
 
 
 def calls(numbers, **fields) -> list[dict]:
     return [call(call_id=f"K{number}", **fields) for number in numbers]
 
 
+def shuffled_columns(*plans: str) -> set[str]:
+    inputs = re.findall(r"^\(\d+\) Exchange\nInput.*", "\n".join(plans), re.MULTILINE)
+    assert inputs
+    return set(re.findall(r"(\w+)#\d+", "".join(inputs)))
+
+
+@pytest.fixture
+def written_plans(monkeypatch) -> list[str]:
+    """The plans of all Parquet writes so far."""
+    plans, write = [], DataFrameWriter.parquet
+
+    def noted(writer, *args, **options):
+        plans.append(plan_of(writer._df))
+        write(writer, *args, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", noted)
+    return plans
+
+
 @pytest.mark.usefixtures("as_on_a_cluster")
 def test_more_accounts_are_scored_by_more_tasks_with_the_same_scores(spark, monkeypatch):
     tasks = spark.sparkContext.defaultParallelism + 10
@@ -34,3 +56,29 @@ def test_a_quarantine_stores_valid_calls_once_and_finds_them_after_a_stopped_loa
     assert sum(pq.read_metadata(file).num_rows for file in tmp_path.rglob("*.parquet")) < 210
     statuses = dict(rows_of(quarantine.read().select("call_id", "status")))
     assert statuses == {"K1": "settled", "K500": "settled", "K501": "open"}
+
+
+def test_replacing_files_shuffles_no_hash_and_rewrites_no_unchanged_copy(spark, tmp_path, written_plans):
+    detail = ReplaceableDetail(spark, tmp_path)
+    detail.load(raw_frame(spark, calls([1, 2, 2]) + calls([3], source_file="c.csv")))
+    detail.load(raw_frame(spark, calls([2, 3, 4], source_file="b.csv")))
+    assert "record_hash" not in shuffled_columns(*written_plans)
+    assert detail.table.read_write(detail.table.log()[-1].write).where("source_file = 'a.csv'").isEmpty()
+    kept = [("K1", "a.csv"), ("K2", "a.csv"), ("K3", "b.csv"), ("K4", "b.csv")]
+    assert_same_rows(rows_of(detail.read().select("call_id", "source_file")), kept)
+
+
+@pytest.mark.usefixtures("as_on_a_cluster")
+def test_rows_that_no_commit_replaced_are_read_where_they_lie(spark, tmp_path, settings):
+    rows = spark.range(0, 800, 1, 8).selectExpr("id", "id AS value")
+    table = KeyedTable(spark, tmp_path, rows.schema, ["id"])
+    table.commit(rows)
+    table.commit(spark.range(10).selectExpr("id", "-id AS value"))
+    # Whatever is shuffled ends up in one task.
+    in_one_task = {
+        "spark.sql.adaptive.coalescePartitions.enabled": True,
+        "spark.sql.adaptive.coalescePartitions.initialPartitionNum": 1,
+    }
+    with settings(in_one_task):
+        assert largest_task_share(table.read()) < 0.3
+    assert_same_rows(rows_of(table.read()), [(n, -n if n < 10 else n) for n in range(800)])
