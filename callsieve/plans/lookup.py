@@ -6,8 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from callsieve.functions.times import utc_date
-from callsieve.operators.joins import join_on
-from callsieve.sinks.commits import INSERT, NO_DAY, UPSERT, AppendTable, Day, KeyedTable
+from callsieve.operators.joins import KeyFilter, join_on
+from callsieve.sinks.commits import COMPRESSION, INSERT, NO_DAY, UPSERT, AppendTable, Day, KeyedTable
 from callsieve.workspace import materialize
 
 # Bounds the broadcast of a delivery's key fingerprints to 40 MB. A larger delivery shuffles the days that it reaches.
@@ -35,14 +35,14 @@ def rows_per_day(rows: DataFrame, day: Day) -> dict[str, int]:
 
 
 def narrow_for_join(
-    incoming: DataFrame, table: AppendTable, keys: Sequence[str] = ("record_hash",)
+    incoming: DataFrame, table: AppendTable, keys: Sequence[Column | str] = ("record_hash",)
 ) -> tuple[DataFrame, DataFrame]:
     """Both sides of a join on ``keys``, which fix a row's day: the ``incoming`` rows, and the stored that may match.
 
     Of a table with days, only the delivery's are read. The stored rows are filtered while they are
     scanned. The incoming rows come from the scratch space, so that they are cleaned only once.
     """
-    incoming = materialize(incoming)
+    incoming = materialize(incoming, compression=COMPRESSION)
     days = rows_per_day(incoming, table.day) if table.day else {NO_DAY: incoming.count()}
     stored = table.read(days)
     if sum(days.values()) <= MAX_BROADCAST_KEYS:
@@ -51,6 +51,22 @@ def narrow_for_join(
     return incoming, stored
 
 
+def sort_out(
+    incoming: DataFrame, table: AppendTable, keys: Sequence[Column | str]
+) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The incoming rows whose key is certainly new and comes once, the other incoming rows, and their stored rivals.
+
+    Only the last two have to be shuffled and compared by key. Among them are some rows without a
+    rival too. As for ``narrow_for_join``, the ``keys`` must fix a row's day.
+    """
+    if table.is_new():
+        incoming, stored = materialize(incoming, compression=COMPRESSION), table.read()
+    else:
+        incoming, stored = narrow_for_join(incoming, table, keys)
+    repeated = KeyFilter.of_repeats([incoming, stored], keys)
+    return repeated.others(incoming), repeated.candidates(incoming), repeated.candidates(stored)
+
+
 def accumulate(table: KeyedTable, amounts: DataFrame, origin: str = "load") -> None:
     """As the table's next commit, add ``amounts``, one row per key, to the stored ones. Nulls add nothing.
 

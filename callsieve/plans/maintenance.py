@@ -14,9 +14,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from callsieve.functions.totals import SUM_SCHEMA, rounded_totals, usage_sums
-from callsieve.operators.cleaning import parsed
+from callsieve.operators.cleaning import parsed, with_derived_columns
 from callsieve.plans.lookup import accumulate, day_name
 from callsieve.plans.stored_detail import DetailLedger
+from callsieve.schema import RAW_SCHEMA, RECORD_FIELDS
 from callsieve.sinks.commits import NO_DAY, Entry, KeyedTable
 from callsieve.sources.files import Location, child
 from callsieve.sources.tables import load_paths, local_table
@@ -51,8 +52,10 @@ def compact(ledger: DetailLedger, target_bytes: int = 128 << 20) -> Compaction:
         old = ledger.read(wanted)
         # One row for each day, so the calendar bounds this broadcast.
         plan = F.broadcast(local_table(ledger.spark, wanted.items(), "day string, files long"))
-        dealt = old.join(plan, day_name(ledger.day) == F.col("day"))
-        write = ledger.stage(dealt.repartition("day", F.pmod(F.xxhash64("record_hash"), "files")))
+        # The derived columns would double the shuffle, so they are computed again. The check below covers them.
+        planned = old.select(*RAW_SCHEMA.names).join(plan, day_name(ledger.day) == F.col("day"))
+        dealt = planned.repartition(ledger.day.value, F.pmod(F.xxhash64(*RECORD_FIELDS), "files"))
+        write = ledger.stage(with_derived_columns(dealt))
         if _checksums(ledger.read_write(write)) != _checksums(old):
             raise RuntimeError(f"The rewritten records of {ledger.folder} differ from the old ones, which stay in use")
         ledger.publish(Entry(ledger.next_number() - 1, "snapshot", write, "compaction"))

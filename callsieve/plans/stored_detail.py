@@ -10,6 +10,7 @@ from pyspark.sql.types import StructType
 from callsieve.functions.identity import record_key
 from callsieve.operators.cleaning import (
     clean,
+    deduplicate,
     deduplicate_within_files,
     derived_columns,
     valid_records,
@@ -17,7 +18,7 @@ from callsieve.operators.cleaning import (
 )
 from callsieve.operators.joins import KeyFilter, join_per_file
 from callsieve.operators.redelivery import delivered_files
-from callsieve.plans.lookup import day_name, delivery_day, narrow_for_join, rows_per_day
+from callsieve.plans.lookup import day_name, delivery_day, narrow_for_join, rows_per_day, sort_out
 from callsieve.schema import DETAIL_SCHEMA, RAW_SCHEMA
 from callsieve.sinks.commits import COMPRESSION, DELETE, INSERT, UPSERT, AppendTable, Days, KeyedTable
 from callsieve.sources.files import Location, child, exists
@@ -31,10 +32,21 @@ def _record_keys() -> list[Column]:
     return list(record_key().values())
 
 
+def _compared(raw: DataFrame, table: "AppendTable | DatedDetail") -> DataFrame:
+    """Each valid record of ``raw`` once, without the derived columns, and its ``stored`` copy's file, if any.
+
+    The stored copy competes for the smallest ``source_file``. Some stored records that did not come
+    again are in the result too, as their own stored copy.
+    """
+    lone, contested, stored = sort_out(valid_records(raw).select(*RAW_SCHEMA.names), table, _record_keys())
+    known = stored.select(*RAW_SCHEMA.names, F.struct("source_file").alias("stored"))
+    merged = deduplicate(contested.unionByName(known, allowMissingColumns=True), F.min("stored").alias("stored"))
+    return merged.unionByName(lone, allowMissingColumns=True)
+
+
 def _unseen(raw: DataFrame, table: "AppendTable | DatedDetail") -> DataFrame:
-    """The detail rows of ``raw`` whose hash is not in the table."""
-    incoming, known = narrow_for_join(clean(raw), table)
-    return incoming.join(known.select("record_hash"), "record_hash", "left_anti")
+    """The valid records of ``raw`` that are not in the table, each once, without the derived columns."""
+    return _compared(raw, table).where(F.col("stored").isNull()).drop("stored")
 
 
 class MergedDetail:
@@ -73,7 +85,7 @@ class DetailLedger(AppendTable):
 
     def load(self, raw: DataFrame, origin: str = "load") -> None:
         """Add the unseen records as the next commit."""
-        self.commit(_unseen(raw, self) if self.log() else clean(raw), origin)
+        self.commit(_unseen(raw, self), origin, derived_columns())
 
 
 class ReplaceableDetail:
@@ -142,13 +154,16 @@ class DatedDetail:
 
     def load(self, raw: DataFrame) -> DataFrame:
         """Add the records that are not stored yet, and return them."""
-        if not exists(self.spark, self.folder):
+        if self.is_new():
             self._append(clean(raw))
             return self.read()
-        added = materialize(_unseen(raw, self))
+        added = materialize(with_derived_columns(_unseen(raw, self)).select(*DETAIL_SCHEMA.names))
         self._append(added)
         return added
 
+    def is_new(self) -> bool:
+        return not exists(self.spark, self.folder)
+
     def read(self, days: Days = None) -> DataFrame:
         rows = read_parquet(self.spark, self.folder, DETAIL_SCHEMA)
         return rows if days is None else rows.where(day_name(self.day).isin(list(days)))

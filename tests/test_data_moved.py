@@ -7,10 +7,13 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from callsieve.models import anomalies
+from callsieve.operators import joins
 from callsieve.operators.cleaning import clean
+from callsieve.plans.maintenance import compact
 from callsieve.plans.quarantine import Quarantine
-from callsieve.plans.stored_detail import ReplaceableDetail
+from callsieve.plans.stored_detail import DetailLedger, ReplaceableDetail
 from callsieve.sinks.commits import KeyedTable
+from tests.odd_tables import odd_rows
 from tests.support import assert_same_rows, call, largest_task_share, plan_of, raw_frame, rows_of
 
 
@@ -82,3 +85,18 @@ def test_rows_that_no_commit_replaced_are_read_where_they_lie(spark, tmp_path, s
     with settings(in_one_task):
         assert largest_task_share(table.read()) < 0.3
     assert_same_rows(rows_of(table.read()), [(n, -n if n < 10 else n) for n in range(800)])
+
+
+@pytest.mark.parametrize("words", [4, 2_000_000])
+def test_loads_and_compaction_shuffle_no_hash_and_are_exact_however_full_the_filters(
+    spark, tmp_path, monkeypatch, written_plans, words
+):
+    monkeypatch.setattr(joins, "FILTER_WORDS", words)
+    rows = [row | {"ingestion_date": "2024-03-01"} for row in odd_rows(300, seed=1)]
+    ledger = DetailLedger(spark, tmp_path)
+    for portion in (rows[:200], rows[150:]):
+        ledger.load(raw_frame(spark, portion))
+    assert compact(ledger).days == ["2024-03-01"]
+    assert "record_hash" not in shuffled_columns(*written_plans)
+    expected = clean(raw_frame(spark, rows)).select("record_hash")
+    assert_same_rows(rows_of(ledger.read().select("record_hash")), rows_of(expected))
