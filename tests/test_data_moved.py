@@ -12,7 +12,9 @@ from callsieve.operators.cleaning import clean
 from callsieve.plans.maintenance import compact
 from callsieve.plans.quarantine import Quarantine
 from callsieve.plans.stored_detail import DetailLedger, ReplaceableDetail
+from callsieve.plans.summaries import CustomerSessions
 from callsieve.sinks.commits import KeyedTable
+from callsieve.streaming.records import RecordStream
 from tests.odd_tables import odd_rows
 from tests.support import assert_same_rows, call, largest_task_share, plan_of, raw_frame, rows_of
 
@@ -100,3 +102,19 @@ def test_loads_and_compaction_shuffle_no_hash_and_are_exact_however_full_the_fil
     assert "record_hash" not in shuffled_columns(*written_plans)
     expected = clean(raw_frame(spark, rows)).select("record_hash")
     assert_same_rows(rows_of(ledger.read().select("record_hash")), rows_of(expected))
+
+
+def stream_three_calls(spark, folder, *summaries) -> RecordStream:
+    """The calls come in two portions, one of them in both."""
+    stream = RecordStream(spark, folder / "stream", *summaries)
+    for numbers in ([1, 2], [2, 3]):
+        raw_frame(spark, calls(numbers)).write.parquet(str(folder / "raw"), mode="append")
+        stream.start(folder / "raw").awaitTermination()
+    return stream
+
+
+def test_streamed_sessions_shuffle_no_hash(spark, tmp_path, written_plans):
+    sessions = CustomerSessions(spark, tmp_path / "sessions")
+    stream_three_calls(spark, tmp_path, sessions)
+    assert "record_hash" not in shuffled_columns(*written_plans)
+    assert rows_of(sessions.read().select("customer_id", "total_calls")) == [("A1", 3)]
