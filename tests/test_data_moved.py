@@ -6,6 +6,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrameWriter
 
+from callsieve import workspace
 from callsieve.models import anomalies
 from callsieve.operators import joins
 from callsieve.operators.cleaning import clean
@@ -118,3 +119,16 @@ def test_streamed_sessions_shuffle_no_hash(spark, tmp_path, written_plans):
     stream_three_calls(spark, tmp_path, sessions)
     assert "record_hash" not in shuffled_columns(*written_plans)
     assert rows_of(sessions.read().select("customer_id", "total_calls")) == [("A1", 3)]
+
+
+def test_a_stream_keeps_no_hash_in_the_scratch_space(spark, tmp_path, monkeypatch):
+    columns, store = set(), workspace._store
+
+    def noted(frame, folder, **options):
+        columns.update(frame.columns)
+        return store(frame, folder, **options)
+
+    monkeypatch.setattr(workspace, "_store", noted)
+    stream = stream_three_calls(spark, tmp_path)
+    assert columns and "record_hash" not in columns
+    assert_same_rows(rows_of(stream.read()), rows_of(clean(raw_frame(spark, calls([1, 2, 3])))))
