@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from callsieve.functions.identity import record_hash
 from callsieve.functions.numbers import finite
-from callsieve.operators.cleaning import clean, normalize, valid_records, with_record_hash
+from callsieve.operators.cleaning import clean, normalize, valid_records
 from callsieve.operators.components import connected_components
 from callsieve.operators.joins import salted_join
 from callsieve.schema import RECORD_FIELDS
@@ -32,19 +32,27 @@ def _holdings(records: DataFrame, record: Column) -> DataFrame:
 
 
 def duplicate_groups(raw: DataFrame) -> DataFrame:
-    """Each valid record that came more than once: how often, in which files, in how many spellings."""
+    """Each valid record that came more than once: how often, in which files, in how many spellings.
+
+    Spellings are numbered by a window, since a second distinct count would make Spark shuffle every
+    row threefold. The window sees one row per file and spelling, however often the record comes.
+    """
     spelled = raw.withColumn("spelling", F.xxhash64(F.to_json(F.array(*RECORD_FIELDS))))
     return (
-        with_record_hash(valid_records(spelled))
+        valid_records(spelled)
+        .groupBy(F.unhex(record_hash()).alias("record_hash"), "source_file", "spelling")
+        .agg(F.count("*").alias("copies"))
+        .withColumn("spelling_number", F.dense_rank().over(Window.partitionBy("record_hash").orderBy("spelling")))
         .groupBy("record_hash")
         .agg(
-            F.count("*").alias("copy_count"),
+            F.sum("copies").alias("copy_count"),
             F.count_distinct("source_file").alias("file_count"),
             F.min("source_file").alias("kept_file"),
             F.max("source_file").alias("last_file"),
-            F.count_distinct("spelling").alias("spelling_count"),
+            F.max("spelling_number").cast("long").alias("spelling_count"),
         )
         .where(F.col("copy_count") > 1)
+        .withColumn("record_hash", F.lower(F.hex("record_hash")))
     )
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrameWriter
 
 from callsieve import workspace
 from callsieve.models import anomalies
-from callsieve.operators import joins
+from callsieve.operators import duplicates, joins
 from callsieve.operators.cleaning import clean
 from callsieve.plans.maintenance import compact
 from callsieve.plans.quarantine import Quarantine
@@ -132,3 +132,11 @@ def test_a_stream_keeps_no_hash_in_the_scratch_space(spark, tmp_path, monkeypatc
     stream = stream_three_calls(spark, tmp_path)
     assert columns and "record_hash" not in columns
     assert_same_rows(rows_of(stream.read()), rows_of(clean(raw_frame(spark, calls([1, 2, 3])))))
+
+
+def test_duplicate_groups_are_counted_without_multiplying_the_rows(spark):
+    copies = [call(), call(), call(call_type="voice"), call(source_file="b.csv"), call(cost_usd="0.50")]
+    raw = raw_frame(spark, copies + calls([2]))
+    groups = duplicates.duplicate_groups(raw)
+    assert "Expand" not in plan_of(groups)
+    assert rows_of(groups) == [(clean(raw_frame(spark, copies)).first().record_hash, 5, 2, "a.csv", "b.csv", 3)]
