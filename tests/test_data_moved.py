@@ -13,7 +13,7 @@ from callsieve.operators.cleaning import clean
 from callsieve.plans.maintenance import compact
 from callsieve.plans.quarantine import Quarantine
 from callsieve.plans.stored_detail import DetailLedger, ReplaceableDetail
-from callsieve.plans.summaries import CustomerSessions
+from callsieve.plans.summaries import CustomerSessions, CustomerTotals
 from callsieve.sinks.commits import KeyedTable
 from callsieve.streaming.records import RecordStream
 from tests.odd_tables import odd_rows
@@ -140,3 +140,10 @@ def test_duplicate_groups_are_counted_without_multiplying_the_rows(spark):
     groups = duplicates.duplicate_groups(raw)
     assert "Expand" not in plan_of(groups)
     assert rows_of(groups) == [(clean(raw_frame(spark, copies)).first().record_hash, 5, 2, "a.csv", "b.csv", 3)]
+
+
+def test_streamed_customer_totals_shuffle_no_hash(spark, tmp_path, written_plans):
+    totals = CustomerTotals(spark, tmp_path / "totals")
+    stream_three_calls(spark, tmp_path, totals)
+    assert "record_hash" not in shuffled_columns(*written_plans)
+    assert rows_of(totals.read()) == [("A1", 3, 3.0, 1.5)]
