@@ -13,7 +13,7 @@ from callsieve.operators.cleaning import clean
 from callsieve.plans.maintenance import compact
 from callsieve.plans.quarantine import Quarantine
 from callsieve.plans.stored_detail import DetailLedger, ReplaceableDetail
-from callsieve.plans.summaries import CustomerSessions, CustomerTotals
+from callsieve.plans.summaries import CustomerSessions, CustomerTotals, HourlyTraffic
 from callsieve.sinks.commits import KeyedTable
 from callsieve.streaming.records import RecordStream
 from tests.odd_tables import odd_rows
@@ -147,3 +147,10 @@ def test_streamed_customer_totals_shuffle_no_hash(spark, tmp_path, written_plans
     stream_three_calls(spark, tmp_path, totals)
     assert "record_hash" not in shuffled_columns(*written_plans)
     assert rows_of(totals.read()) == [("A1", 3, 3.0, 1.5)]
+
+
+def test_streamed_hourly_traffic_shuffles_no_hash(spark, tmp_path, written_plans):
+    hours = HourlyTraffic(spark, tmp_path / "hours")
+    stream_three_calls(spark, tmp_path, hours)
+    assert "record_hash" not in shuffled_columns(*written_plans)
+    assert rows_of(hours.read().drop("hour_start")) == [("VOICE", 3, 3.0, 1.5)]
