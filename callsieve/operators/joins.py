@@ -21,6 +21,10 @@ MAX_SALTED_KEYS = 10_000
 # Bounds the broadcast of a key filter to this many words of 64 bits, under 90 MB in memory.
 FILTER_WORDS = 2_000_000
 
+# Below that bound a filter grows with its keys, and passes at most about one in thirty of the others.
+_KEYS_PER_WORD = 8
+_SPARE_WORDS = 10_000
+
 
 def join_on(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner", also: Sequence[Column] = ()
@@ -96,20 +100,22 @@ class KeyFilter:
     """
 
     def __init__(self, fingerprints: DataFrame, keys: Sequence[Column | str]):
-        word, bits = _filter_place(FILTER_WORDS)
+        size = min(fingerprints.count() // _KEYS_PER_WORD + _SPARE_WORDS, FILTER_WORDS)
         self.keys = keys
-        self.words = materialize(fingerprints.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_set_bits")))
+        self._word = F.shiftrightunsigned("_fingerprint", 18) % size
+        words = fingerprints.groupBy(self._word.alias("_word")).agg(F.bit_or(_filter_bits()).alias("_set_bits"))
+        self._words = F.broadcast(materialize(words))
 
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[Column | str]) -> "KeyFilter":
-        """The filter of all keys of ``rows``."""
+        """The filter of all keys of ``rows``, which are read twice."""
         return cls(rows.select(_fingerprint(keys)), keys)
 
     @classmethod
     def of_repeats(cls, frames: Sequence[DataFrame], keys: Sequence[Column | str]) -> "KeyFilter":
         """The filter of the keys that come more than once in the frames together. Only fingerprints are shuffled."""
         fingerprints = reduce(DataFrame.union, (frame.select(_fingerprint(keys)) for frame in frames))
-        return cls(fingerprints.groupBy("_fingerprint").count().where(F.col("count") > 1), keys)
+        return cls(materialize(fingerprints.groupBy("_fingerprint").count().where(F.col("count") > 1)), keys)
 
     def candidates(self, rows: DataFrame) -> DataFrame:
         """The rows whose key may be in the set."""
@@ -120,8 +126,8 @@ class KeyFilter:
         return self._select(rows, False)
 
     def _select(self, rows: DataFrame, passing: bool) -> DataFrame:
-        word, bits = _filter_place(FILTER_WORDS)
-        placed = rows.select("*", _fingerprint(self.keys)).join(F.broadcast(self.words), word == F.col("_word"), "left")
+        bits = _filter_bits()
+        placed = rows.select("*", _fingerprint(self.keys)).join(self._words, self._word == F.col("_word"), "left")
         passes = F.col("_set_bits").bitwiseAND(bits).eqNullSafe(bits)
         return placed.where(passes if passing else ~passes).drop("_fingerprint", "_word", "_set_bits")
 
@@ -131,8 +137,8 @@ def _fingerprint(keys: Sequence[Column | str]) -> Column:
 
 
 @built_once
-def _filter_place(words: int) -> tuple[Column, Column]:
-    """The word of a filter and the three bits in it that stand for a row's fingerprint."""
+def _filter_bits() -> Column:
+    """The three bits that stand for a row's fingerprint in its word of a filter."""
     places = (F.shiftrightunsigned("_fingerprint", shift).bitwiseAND(63).cast("int") for shift in (0, 6, 12))
     first, second, third = (F.call_function("shiftleft", F.lit(1).cast("long"), place) for place in places)
-    return F.shiftrightunsigned("_fingerprint", 18) % words, first.bitwiseOR(second).bitwiseOR(third)
+    return first.bitwiseOR(second).bitwiseOR(third)

@@ -6,12 +6,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from callsieve.functions.times import utc_date
-from callsieve.operators.joins import KeyFilter, join_on
+from callsieve.operators.joins import FILTER_WORDS, KeyFilter, join_on
 from callsieve.sinks.commits import COMPRESSION, INSERT, NO_DAY, UPSERT, AppendTable, Day, KeyedTable
 from callsieve.workspace import materialize
 
-# Bounds the broadcast of a delivery's key fingerprints to 40 MB. A larger delivery shuffles the days that it reaches.
-MAX_BROADCAST_KEYS = 5_000_000
+# The filter of a larger delivery would pass most stored rows, and is not worth its broadcast.
+MAX_BROADCAST_KEYS = 32 * FILTER_WORDS
 
 
 def delivery_day() -> Day:
@@ -40,15 +40,26 @@ def narrow_for_join(
     """Both sides of a join on ``keys``, which fix a row's day: the ``incoming`` rows, and the stored that may match.
 
     Of a table with days, only the delivery's are read. The stored rows are filtered while they are
-    scanned. The incoming rows come from the scratch space, so that they are cleaned only once.
+    scanned, by a filter of bounded size that also passes some without a match. The incoming rows
+    come from the scratch space, so that they are cleaned only once.
     """
+    incoming, _, matching = _with_stored(incoming, table, keys)
+    return incoming, matching
+
+
+def _with_stored(
+    incoming: DataFrame, table: AppendTable, keys: Sequence[Column | str]
+) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The incoming rows, the stored rows of their days, and those among these that may match."""
     incoming = materialize(incoming, compression=COMPRESSION)
+    if table.is_new():
+        nothing = table.read()
+        return incoming, nothing, nothing
     days = rows_per_day(incoming, table.day) if table.day else {NO_DAY: incoming.count()}
     stored = table.read(days)
-    if sum(days.values()) <= MAX_BROADCAST_KEYS:
-        wanted = F.broadcast(incoming.select(F.xxhash64(*keys).alias("_wanted")))
-        stored = stored.join(wanted, F.xxhash64(*keys) == F.col("_wanted"), "left_semi")
-    return incoming, stored
+    if sum(days.values()) > MAX_BROADCAST_KEYS:
+        return incoming, stored, stored
+    return incoming, stored, KeyFilter.of(incoming, keys).candidates(stored)
 
 
 def sort_out(
@@ -59,11 +70,8 @@ def sort_out(
     Only the last two have to be shuffled and compared by key. Among them are some rows without a
     rival too. As for ``narrow_for_join``, the ``keys`` must fix a row's day.
     """
-    if table.is_new():
-        incoming, stored = materialize(incoming, compression=COMPRESSION), table.read()
-    else:
-        incoming, stored = narrow_for_join(incoming, table, keys)
-    repeated = KeyFilter.of_repeats([incoming, stored], keys)
+    incoming, stored, matching = _with_stored(incoming, table, keys)
+    repeated = KeyFilter.of_repeats([incoming, matching], keys)
     return repeated.others(incoming), repeated.candidates(incoming), repeated.candidates(stored)
 
 

@@ -25,7 +25,8 @@ def follow_landing(
     spark = table.spark
     landing = qualified(spark, landing_folder)
     files = file_source(spark, pace).format("binaryFile").schema(_BINARY_FILE_SCHEMA)
-    arrivals = files.load(child(literal(landing), "*.csv")).select("path")
+    # With a pattern in the path, each look for new files would run one task for every file that ever arrived.
+    arrivals = files.load(literal(landing), recursiveFileLookup=True, pathGlobFilter="*.csv").select("path")
 
     def read_and_store(arrived: DataFrame, origin: str) -> None:
         # Spark lists files repeatedly if a name in the micro-batch looks like a pattern.

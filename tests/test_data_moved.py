@@ -10,6 +10,7 @@ from callsieve import workspace
 from callsieve.models import anomalies
 from callsieve.operators import duplicates, joins
 from callsieve.operators.cleaning import clean
+from callsieve.plans.lookup import narrow_for_join
 from callsieve.plans.maintenance import compact
 from callsieve.plans.quarantine import Quarantine
 from callsieve.plans.stored_detail import DetailLedger, ReplaceableDetail
@@ -154,3 +155,13 @@ def test_streamed_hourly_traffic_shuffles_no_hash(spark, tmp_path, written_plans
     stream_three_calls(spark, tmp_path, hours)
     assert "record_hash" not in shuffled_columns(*written_plans)
     assert rows_of(hours.read().drop("hour_start")) == [("VOICE", 3, 3.0, 1.5)]
+
+
+def test_what_a_lookup_broadcasts_is_bounded_and_loses_no_match(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(joins, "FILTER_WORDS", 400)
+    table = KeyedTable(spark, tmp_path, spark.range(0).schema, ["id"])
+    table.commit(spark.range(5_000))
+    _, known = narrow_for_join(spark.range(4_900, 6_900), table, table.keys)
+    broadcast = set(known.inputFiles()) - set(table.read().inputFiles())
+    assert spark.read.parquet(*broadcast).count() <= 400
+    assert known.where("id >= 4900").count() == 100 and known.count() < 250
