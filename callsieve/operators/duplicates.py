@@ -10,8 +10,8 @@ from callsieve.functions.identity import record_hash
 from callsieve.functions.numbers import finite
 from callsieve.operators.cleaning import clean, normalize, valid_records
 from callsieve.operators.components import connected_components
-from callsieve.operators.joins import salted_join
-from callsieve.schema import RECORD_FIELDS
+from callsieve.operators.joins import KeyFilter, salted_join
+from callsieve.schema import RAW_SCHEMA, RECORD_FIELDS
 from callsieve.workspace import materialize
 
 
@@ -97,25 +97,25 @@ def file_families(raw: DataFrame) -> DataFrame:
 
 
 def call_id_conflicts(raw: DataFrame) -> DataFrame:
-    """The call ids that stand for several records in the detail, and the fields in which those differ."""
+    """The call ids that stand for several records in the detail, and the fields in which those differ.
+
+    A plain count first rules out most ids with one record. The distinct counts are taken apart from
+    the comparison of the fields, which Spark would otherwise sort and shuffle threefold.
+    """
 
     def varies(field: str) -> Column:
         known = F.count(field)
         return (known > 0) & ((known < F.count("*")) | (F.min(field) != F.max(field)))
 
     differing = F.array(*(F.when(varies(field), field) for field in RECORD_FIELDS if field != "call_id"))
-    return (
-        clean(raw)
-        .where(F.col("call_id").isNotNull())
-        .groupBy("call_id")
-        .agg(
-            F.count("*").alias("record_count"),
-            F.count_distinct("customer_id").alias("customer_count"),
-            F.count_distinct("source_file").alias("file_count"),
-            F.array_compact(differing).alias("differing_columns"),
-        )
-        .where(F.col("record_count") > 1)
+    records = materialize(clean(raw).where(F.col("call_id").isNotNull()).select(*RAW_SCHEMA.names))
+    by_id = KeyFilter.of_repeats([records], ["call_id"]).candidates(records).groupBy("call_id")
+    compared = by_id.agg(F.count("*").alias("record_count"), F.array_compact(differing).alias("differing_columns"))
+    counted = by_id.agg(
+        F.count_distinct("customer_id").alias("customer_count"), F.count_distinct("source_file").alias("file_count")
     )
+    conflicts = compared.where(F.col("record_count") > 1).join(counted.hint("merge"), "call_id")
+    return conflicts.select("call_id", "record_count", "customer_count", "file_count", "differing_columns")
 
 
 def redelivered_charges(raw: DataFrame) -> DataFrame:

@@ -165,3 +165,13 @@ def test_what_a_lookup_broadcasts_is_bounded_and_loses_no_match(spark, tmp_path,
     broadcast = set(known.inputFiles()) - set(table.read().inputFiles())
     assert spark.read.parquet(*broadcast).count() <= 400
     assert known.where("id >= 4900").count() == 100 and known.count() < 250
+
+
+def test_fields_of_conflicting_records_are_compared_without_multiplying_the_rows(spark, monkeypatch):
+    rows = calls(range(200)) + calls(range(100), customer_id="A2", cost_usd=None) + calls([150], source_file="b.csv")
+    expected = [(f"K{n}", 2, 2, 1, ["customer_id", "cost_usd"]) for n in range(100)]
+    conflicts = duplicates.call_id_conflicts(raw_frame(spark, rows))
+    assert not re.search(r"\) Expand.*\nInput.*cost_usd", plan_of(conflicts))
+    assert_same_rows(rows_of(conflicts), expected)
+    monkeypatch.setattr(joins, "FILTER_WORDS", 1)
+    assert_same_rows(rows_of(duplicates.call_id_conflicts(raw_frame(spark, rows))), expected)
