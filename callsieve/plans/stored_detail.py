@@ -18,7 +18,7 @@ from callsieve.operators.cleaning import (
 )
 from callsieve.operators.joins import KeyFilter, join_per_file
 from callsieve.operators.redelivery import delivered_files
-from callsieve.plans.lookup import day_name, delivery_day, narrow_for_join, rows_per_day, sort_out
+from callsieve.plans.lookup import day_name, delivery_day, rows_per_day, sort_out
 from callsieve.schema import DETAIL_SCHEMA, RAW_SCHEMA
 from callsieve.sinks.commits import COMPRESSION, DELETE, INSERT, UPSERT, AppendTable, Days, KeyedTable
 from callsieve.sources.files import Location, child, exists
@@ -60,14 +60,10 @@ class MergedDetail:
 
     def load(self, raw: DataFrame) -> None:
         """Merge raw rows in, writing only the records that change."""
-        changes = clean(raw)
-        if self.table.log():
-            changes, known = narrow_for_join(changes, self.table)
-            keepers = known.select("record_hash", F.col("source_file").alias("kept_file"))
-            kept_file = F.col("kept_file")
-            change = F.when(kept_file.isNull(), INSERT).when(F.col("source_file") < kept_file, UPSERT)
-            changes = changes.join(keepers, "record_hash", "left").withColumn("change", change).dropna(subset="change")
-        self.table.commit(changes)
+        stored = F.col("stored")
+        change = F.when(stored.isNull(), INSERT).when(F.col("source_file") < stored["source_file"], UPSERT)
+        changes = _compared(raw, self.table).withColumn("change", change).dropna(subset="change")
+        self.table.commit(changes, derived=derived_columns())
 
     def read(self) -> DataFrame:
         return self.table.read()

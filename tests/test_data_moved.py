@@ -13,7 +13,7 @@ from callsieve.operators.cleaning import clean
 from callsieve.plans.lookup import narrow_for_join
 from callsieve.plans.maintenance import compact
 from callsieve.plans.quarantine import Quarantine
-from callsieve.plans.stored_detail import DetailLedger, ReplaceableDetail
+from callsieve.plans.stored_detail import DetailLedger, MergedDetail, ReplaceableDetail
 from callsieve.plans.summaries import CustomerSessions, CustomerTotals, HourlyTraffic
 from callsieve.sinks.commits import KeyedTable
 from callsieve.streaming.records import RecordStream
@@ -175,3 +175,15 @@ def test_fields_of_conflicting_records_are_compared_without_multiplying_the_rows
     assert_same_rows(rows_of(conflicts), expected)
     monkeypatch.setattr(joins, "FILTER_WORDS", 1)
     assert_same_rows(rows_of(duplicates.call_id_conflicts(raw_frame(spark, rows))), expected)
+
+
+def test_a_merge_shuffles_no_hash_and_writes_only_changes_even_with_a_full_filter(
+    spark, tmp_path, monkeypatch, written_plans
+):
+    monkeypatch.setattr(joins, "FILTER_WORDS", 1)
+    detail = MergedDetail(spark, tmp_path)
+    detail.load(raw_frame(spark, calls(range(200), source_file="b.csv")))
+    detail.load(raw_frame(spark, calls([0, 200]) + calls(range(100), source_file="c.csv")))
+    assert "record_hash" not in shuffled_columns(*written_plans)
+    written = detail.table.read_write(detail.table.log()[-1].write).select("call_id", "source_file", "change")
+    assert_same_rows(rows_of(written), [("K0", "a.csv", "upsert"), ("K200", "a.csv", "insert")])
