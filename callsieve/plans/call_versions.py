@@ -6,8 +6,8 @@ from pyspark.sql.types import StructType
 
 from callsieve.operators.cleaning import records_keyed_by, with_record_hash
 from callsieve.operators.versions import CALL_KEY, VERSION_COLUMNS, latest_versions
-from callsieve.plans.lookup import call_day, narrow_for_join
-from callsieve.schema import DETAIL_SCHEMA
+from callsieve.plans.lookup import call_day, sort_out
+from callsieve.schema import DETAIL_SCHEMA, RAW_SCHEMA
 from callsieve.sinks.commits import INSERT, UPSERT, KeyedTable
 from callsieve.sources.files import Location
 
@@ -21,14 +21,20 @@ class CallVersions:
 
     def load(self, raw: DataFrame) -> None:
         """Insert the new calls among the raw rows, and replace the stored ones that have a newer version."""
-        changes = latest_versions(with_record_hash(records_keyed_by(raw, "call_id")))
-        if self.table.log():
-            version = F.struct("ingestion_date", "record_hash")
-            changes, known = narrow_for_join(changes, self.table, CALL_KEY)
-            stored = known.select(*CALL_KEY, version.alias("stored"))
-            change = F.when(F.col("stored").isNull(), INSERT).when(version > F.col("stored"), UPSERT)
-            changes = changes.join(stored, list(CALL_KEY), "left").withColumn("change", change).dropna(subset="change")
-        self.table.commit(changes)
+        records = records_keyed_by(raw, "call_id").dropna(subset=list(CALL_KEY)).select(*RAW_SCHEMA.names)
+        lone, contested, known = sort_out(records, self.table, CALL_KEY)
+        version = F.struct("ingestion_date", "record_hash")
+        change = F.when(F.col("stored").isNull(), INSERT).when(version > F.col("stored"), UPSERT)
+        changes = (
+            latest_versions(with_record_hash(contested))
+            .join(known.select(*CALL_KEY, version.alias("stored")), list(CALL_KEY), "left")
+            .select(*VERSION_COLUMNS, change.alias("change"))
+            .dropna(subset="change")
+            .unionByName(with_record_hash(lone).select(*VERSION_COLUMNS, F.lit(INSERT).alias("change")))
+        )
+        # The hash travels to its day as bytes, which is half its text.
+        packed = changes.withColumn("record_hash", F.unhex("record_hash"))
+        self.table.commit(packed, derived={"record_hash": F.lower(F.hex("record_hash"))})
 
     def read(self) -> DataFrame:
         return self.table.read()

@@ -10,6 +10,7 @@ from callsieve import workspace
 from callsieve.models import anomalies
 from callsieve.operators import duplicates, joins
 from callsieve.operators.cleaning import clean
+from callsieve.plans import call_versions
 from callsieve.plans.lookup import narrow_for_join
 from callsieve.plans.maintenance import compact
 from callsieve.plans.quarantine import Quarantine
@@ -187,3 +188,15 @@ def test_a_merge_shuffles_no_hash_and_writes_only_changes_even_with_a_full_filte
     assert "record_hash" not in shuffled_columns(*written_plans)
     written = detail.table.read_write(detail.table.log()[-1].write).select("call_id", "source_file", "change")
     assert_same_rows(rows_of(written), [("K0", "a.csv", "upsert"), ("K200", "a.csv", "insert")])
+
+
+def test_only_calls_with_several_versions_are_ranked(spark, tmp_path, monkeypatch):
+    ranked, rank = [], call_versions.latest_versions
+    monkeypatch.setattr(call_versions, "latest_versions", lambda rows: ranked.append(rows.count()) or rank(rows))
+    corrected = calls([1, 2], ingestion_date="2024-03-02", cost_usd="2")
+    versions = call_versions.CallVersions(spark, tmp_path)
+    versions.load(raw_frame(spark, calls(range(100)) + corrected[:1]))
+    versions.load(raw_frame(spark, calls(range(100, 200)) + corrected[1:]))
+    assert ranked == [2, 1]
+    expected = clean(raw_frame(spark, calls([0, *range(3, 200)]) + corrected))
+    assert_same_rows(rows_of(versions.read()), rows_of(expected.select(*versions.table.schema.names)))
