@@ -200,3 +200,12 @@ def test_only_calls_with_several_versions_are_ranked(spark, tmp_path, monkeypatc
     assert ranked == [2, 1]
     expected = clean(raw_frame(spark, calls([0, *range(3, 200)]) + corrected))
     assert_same_rows(rows_of(versions.read()), rows_of(expected.select(*versions.table.schema.names)))
+
+
+def test_a_repeated_delivery_shuffles_no_hash_and_changes_no_total(spark, tmp_path, written_plans):
+    ledger, totals = DetailLedger(spark, tmp_path / "ledger"), CustomerTotals(spark, tmp_path / "totals")
+    for numbers in ([1, 2], [2, 3], [2, 3]):
+        ledger.load(raw_frame(spark, calls(numbers)))
+        totals.catch_up(ledger)
+    assert "record_hash" not in shuffled_columns(*written_plans)
+    assert rows_of(totals.read_with_changes(since=0)) == [("A1", 3, 3.0, 1.5, 1, "updated")]
