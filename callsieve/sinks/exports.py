@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from callsieve.operators.running import running_totals
+from callsieve.sinks.commits import COMPRESSION
 from callsieve.sources.files import Location, literal
 from callsieve.sources.tables import read_parquet
 
@@ -23,7 +24,7 @@ CSV_DIALECT = {
 
 def publish_parquet(frame: DataFrame, path: Location) -> DataFrame:
     """Write a Parquet table and return it as read back."""
-    frame.write.parquet(str(path), mode="overwrite")
+    frame.write.parquet(str(path), mode="overwrite", compression=COMPRESSION)
     return read_parquet(frame.sparkSession, path, frame.schema)
 
 

@@ -10,7 +10,8 @@ from callsieve import workspace
 from callsieve.models import anomalies
 from callsieve.operators import duplicates, joins
 from callsieve.operators.cleaning import clean
-from callsieve.plans import call_versions
+from callsieve.plans import call_versions, outputs
+from callsieve.plans.batch import run_on_rows
 from callsieve.plans.lookup import narrow_for_join
 from callsieve.plans.maintenance import compact
 from callsieve.plans.quarantine import Quarantine
@@ -32,6 +33,13 @@ def shuffled_columns(*plans: str) -> set[str]:
     return set(re.findall(r"(\w+)#\d+", "".join(inputs)))
 
 
+def stored_bytes(files, *columns: str) -> int:
+    groups = [footer.row_group(n) for footer in map(pq.read_metadata, files) for n in range(footer.num_row_groups)]
+    chunks = [group.column(n) for group in groups for n in range(group.num_columns)]
+    assert set(columns) <= {chunk.path_in_schema for chunk in chunks}
+    return sum(chunk.total_compressed_size for chunk in chunks if chunk.path_in_schema in columns)
+
+
 @pytest.fixture
 def written_plans(monkeypatch) -> list[str]:
     """The plans of all Parquet writes so far."""
@@ -209,3 +217,10 @@ def test_a_repeated_delivery_shuffles_no_hash_and_changes_no_total(spark, tmp_pa
         totals.catch_up(ledger)
     assert "record_hash" not in shuffled_columns(*written_plans)
     assert rows_of(totals.read_with_changes(since=0)) == [("A1", 3, 3.0, 1.5, 1, "updated")]
+
+
+def test_a_published_hash_takes_little_more_than_its_32_bytes(spark, tmp_path):
+    raw = raw_frame(spark, calls(range(2_000)))
+    result = run_on_rows(raw, tmp_path)
+    assert stored_bytes((tmp_path / outputs.DETAIL_PATH).glob("*.parquet"), "record_hash") < 2_000 * 40
+    assert_same_rows(rows_of(result.silver_detail), rows_of(clean(raw)))
