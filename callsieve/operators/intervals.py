@@ -12,6 +12,12 @@ from callsieve.operators.running import running_totals
 
 SESSION_GAP_SECONDS = 1_800
 
+# Customers are hashed into this many groups, which bounds what is shuffled and collected to find the busy ones.
+CUSTOMER_GROUPS = 4_096
+
+# A group with more calls is busy.
+BUSY_GROUP_CALLS = 50_000
+
 
 def is_timed_voice_call() -> Column:
     """Whether a record is a voice call that starts before it ends."""
@@ -74,22 +80,26 @@ def peak_concurrent_calls(detail: DataFrame) -> DataFrame:
 
 
 def session_pieces(detail: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
-    """A customer's calls summed up per slot of the clock that is one gap long.
+    """Parts of sessions: single calls, or for busy customers their calls per slot of the clock that is one gap long.
 
-    Calls in one slot always share a session. So the number of pieces is bound by the calendar,
-    however many calls a customer makes.
+    Calls in one slot always share a session. So a customer's pieces are bound by ``BUSY_GROUP_CALLS``
+    or by the calendar. Other customers seldom call twice in a slot, and are spared that shuffle.
     """
-    return (
-        detail.where(F.col("customer_id").isNotNull() & F.col("call_start").isNotNull())
-        .groupBy("customer_id", period_number("call_start", gap_seconds).alias("slot"))
-        .agg(
-            F.min("call_start").alias("first_start"),
-            F.max("call_start").alias("last_start"),
-            F.count("*").alias("total_calls"),
-            F.count_if("is_international_call").alias("international_calls"),
-        )
-        .drop("slot")
+    calls = detail.where(F.col("customer_id").isNotNull() & F.col("call_start").isNotNull()).select(
+        "customer_id",
+        F.col("call_start").alias("first_start"),
+        F.col("call_start").alias("last_start"),
+        F.lit(1).cast("long").alias("total_calls"),
+        F.col("is_international_call").eqNullSafe(True).cast("long").alias("international_calls"),
+    )
+    group = F.pmod(F.xxhash64("customer_id"), CUSTOMER_GROUPS)
+    busy = [row[0] for row in calls.groupBy(group).count().where(F.col("count") > BUSY_GROUP_CALLS).collect()]
+    slots = (
+        calls.where(group.isin(busy))
+        .groupBy("customer_id", period_number("first_start", gap_seconds).alias("slot"))
+        .agg(*(figure.alias(name) for name, figure in session_figures().items()))
     )
+    return calls.where(~group.isin(busy)).unionByName(slots.drop("slot"))
 
 
 def with_sessions(pieces: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:

@@ -13,6 +13,9 @@ from callsieve.workspace import materialize
 # The filter of a larger delivery would pass most stored rows, and is not worth its broadcast.
 MAX_BROADCAST_KEYS = 32 * FILTER_WORDS
 
+# Building a filter shuffles up to one word per key, so it pays only against a multiple of as many stored rows.
+_MIN_ROWS_PER_KEY = 2
+
 
 def delivery_day() -> Day:
     """The ingestion date is part of a record's hash, so all its copies are of one such day."""
@@ -34,6 +37,11 @@ def rows_per_day(rows: DataFrame, day: Day) -> dict[str, int]:
     return dict(rows.groupBy(day_name(day)).count().collect())
 
 
+def worth_filtering(incoming_rows: int, stored_rows: int) -> bool:
+    """Whether a filter of the incoming keys can keep more out of a shuffle than it takes to build."""
+    return incoming_rows <= MAX_BROADCAST_KEYS and stored_rows > _MIN_ROWS_PER_KEY * incoming_rows
+
+
 def narrow_for_join(
     incoming: DataFrame, table: AppendTable, keys: Sequence[Column | str] = ("record_hash",)
 ) -> tuple[DataFrame, DataFrame]:

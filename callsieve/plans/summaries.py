@@ -10,22 +10,26 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from callsieve.functions.times import elapsed_seconds, utc_date
+from callsieve.functions.times import utc_date
 from callsieve.functions.totals import SUM_SCHEMA, rounded_totals
+from callsieve.functions.transit import span_packing
 from callsieve.operators.customers import customer_sums
 from callsieve.operators.intervals import (
-    SESSION_GAP_SECONDS,
     merge_sessions,
     session_figures,
     session_pieces,
     with_sessions,
 )
+from callsieve.operators.joins import KeyFilter
 from callsieve.operators.traffic import hourly_sums
-from callsieve.plans.lookup import accumulate, rows_per_day
+from callsieve.plans.lookup import accumulate, rows_per_day, worth_filtering
 from callsieve.plans.stored_detail import DetailLedger
 from callsieve.sinks.commits import DELETE, INSERT, NO_DAY, Day, KeyedTable
 from callsieve.sources.files import Location
 
+# Spark sizes tasks by shuffled bytes, which say little of the memory that sorting packed rows takes.
+PIECES_PER_TASK = 1_000_000
+
 
 class Summary(ABC):
     """A keyed table that is derived from the records of a ledger."""
@@ -110,44 +114,45 @@ class CustomerSessions(Summary):
     def _day() -> Day:
         """The day on which a session starts. The few that go on beyond the next day have none, and are always read."""
         first, last = utc_date("first_start"), utc_date("last_start")
-        return Day("start_date", F.when(F.datediff(last, first) <= 1, first))
+        day = F.when(F.datediff(last, first) <= 1, first)
+        return Day("start_date", day, span_packing("first_start", "last_start"))
 
     def _apply(self, added: DataFrame) -> None:
-        pieces = session_pieces(added)
-        self.table.commit(self._changes(self._near(added), pieces) if self.table.log() else merge_sessions(pieces))
+        pieces, calls = session_pieces(added), added.count()
+        if self.table.is_new():
+            self.table.commit(merge_sessions(self._by_customer(pieces, calls)))
+            return
+        stored = self._near(added)
+        sessions = stored.count()
+        if worth_filtering(calls, sessions):
+            stored = KeyFilter.of(added, ["customer_id"]).candidates(stored)
+        parts = stored.withColumn("is_new", F.lit(False)).unionByName(pieces.withColumn("is_new", F.lit(True)))
+        self.table.commit(self._changes(self._by_customer(parts, calls + sessions)))
 
     def _near(self, added: DataFrame) -> DataFrame:
-        """The stored sessions that come within a gap of the span of their customer's added calls."""
-        spans = (
-            added.where(F.col("customer_id").isNotNull())
-            .groupBy(F.col("customer_id").alias("caller"))
-            .agg(F.min("call_start").alias("earliest"), F.max("call_start").alias("latest"))
-        )
-        within_reach = (
-            (F.col("customer_id") == F.col("caller"))
-            & (elapsed_seconds("last_start", "earliest") <= SESSION_GAP_SECONDS)
-            & (elapsed_seconds("latest", "first_start") <= SESSION_GAP_SECONDS)
-        )
+        """The stored sessions of the days that the added calls can reach."""
         # A call reaches into the days next to its own, and a session there may have begun the day before.
         offsets = added.select(utc_date("call_start").alias("day"), F.explode(F.lit([-2, -1, 0, 1])).alias("offset"))
         days = rows_per_day(offsets, Day("reached", F.date_add("day", F.col("offset"))))
-        return self.table.read([*days, NO_DAY]).join(spans, within_reach, "left_semi")
+        return self.table.read([*days, NO_DAY])
+
+    def _by_customer(self, parts: DataFrame, rows: int) -> DataFrame:
+        """The one shuffle that all windows over a customer's parts share, for at most so many ``rows``."""
+        tasks = max(self.table.spark.sparkContext.defaultParallelism, rows // PIECES_PER_TASK + 1)
+        return self.table.day.packing.carry(parts, lambda packed: packed.repartition(tasks, "customer_id"))
 
     @staticmethod
-    def _changes(stored: DataFrame, pieces: DataFrame) -> DataFrame:
-        """For each session with a new piece: its insertion, and the deletion of the stored ones in it."""
-        change = F.col("change")
-        parts = stored.withColumn("change", F.lit(DELETE)).unionByName(pieces.withColumn("change", F.lit(INSERT)))
-        session = Window.partitionBy("customer_id", "session")
+    def _changes(parts: DataFrame) -> DataFrame:
+        """For each session with a part that ``is_new``: its insertion, and the deletion of the stored ones in it."""
+        is_new = F.col("is_new")
+        new_first = Window.partitionBy("customer_id", "session").orderBy(is_new.desc())
+        session = new_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
         whole = F.struct(*(figure.over(session).alias(name) for name, figure in session_figures().items()))
-        first_new_start = F.min(F.when(change == INSERT, F.col("first_start"))).over(session)
-        figures = {
-            name: F.when(change == INSERT, F.col("whole")[name]).otherwise(F.col(name)) for name in session_figures()
-        }
+        marks = {"whole": whole, "has_new": F.max(is_new).over(session), "place": F.row_number().over(new_first)}
+        figures = {name: F.when(is_new, F.col("whole")[name]).otherwise(F.col(name)) for name in session_figures()}
         return (
             with_sessions(parts)
-            .withColumns({"whole": whole, "first_new_start": first_new_start})
-            .where(F.col("first_new_start").isNotNull())
-            .where((change == DELETE) | (F.col("first_start") == F.col("first_new_start")))
-            .withColumns(figures)
+            .withColumns(marks)
+            .where(F.col("has_new") & (~is_new | (F.col("place") == 1)))
+            .withColumns(figures | {"change": F.when(is_new, INSERT).otherwise(DELETE)})
         )

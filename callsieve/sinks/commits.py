@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from callsieve.functions.transit import UNPACKED, Packing
 from callsieve.operators.joins import KeyFilter, join_on
 from callsieve.sources.files import Location, child, find_paths, locate, total_bytes, write_text
 from callsieve.sources.tables import load_paths, local_table
@@ -35,10 +36,11 @@ COMPRESSION = "zstd"
 
 
 class Day(NamedTuple):
-    """The name of a table's date partitions, and how a row's date is found."""
+    """The name of a table's date partitions, how a row's date is found, and in what form rows travel there."""
 
     name: str
     value: Column
+    packing: Packing = UNPACKED
 
 
 class Entry(NamedTuple):
@@ -79,7 +81,7 @@ class AppendTable:
         """Write rows, as they are partitioned, where no reader sees them yet. Returns the id of the write."""
         write = uuid.uuid4().hex
         self._own_writes.add(write)
-        folders = dict([self.day] if self.day else []) | {"write": F.lit(write)}
+        folders = ({self.day.name: self.day.value} if self.day else {}) | {"write": F.lit(write)}
         stored = rows.select(*self._stored_schema.names).withColumns(folders)
         stored.write.partitionBy(*folders).parquet(self.folder, mode="append", compression=COMPRESSION)
         return write
@@ -128,8 +130,10 @@ class AppendTable:
 
     def _by_day(self, rows: DataFrame, derived: Derived) -> DataFrame:
         """Rebalancing gives a small day one file and splits a large day over many tasks."""
-        moved = rows.withColumn(*self.day).hint("rebalance", self.day.name) if self.day else rows
-        return moved.withColumns(derived) if derived else moved
+        if self.day:
+            name, value, packing = self.day
+            rows = packing.carry(rows.withColumn(name, value), lambda packed: packed.hint("rebalance", name))
+        return rows.withColumns(derived) if derived else rows
 
     def _read(self, folders: Sequence[str]) -> DataFrame:
         if not folders:

@@ -1,16 +1,18 @@
 """How much the jobs shuffle, store, broadcast and hold in one task. All calls are made up for the tests."""
 
 import re
+from datetime import datetime, timedelta
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrameWriter
 
 from callsieve import workspace
+from callsieve.functions.transit import span_packing
 from callsieve.models import anomalies
-from callsieve.operators import duplicates, joins
+from callsieve.operators import duplicates, intervals, joins
 from callsieve.operators.cleaning import clean
-from callsieve.plans import call_versions, outputs
+from callsieve.plans import call_versions, outputs, summaries
 from callsieve.plans.batch import run_on_rows
 from callsieve.plans.lookup import narrow_for_join
 from callsieve.plans.maintenance import compact
@@ -224,3 +226,50 @@ def test_a_published_hash_takes_little_more_than_its_32_bytes(spark, tmp_path):
     result = run_on_rows(raw, tmp_path)
     assert stored_bytes((tmp_path / outputs.DETAIL_PATH).glob("*.parquet"), "record_hash") < 2_000 * 40
     assert_same_rows(rows_of(result.silver_detail), rows_of(clean(raw)))
+
+
+@pytest.mark.parametrize("length", [None, "seconds"])
+def test_packed_times_are_restored_exactly(spark, length):
+    micros = "NULL, 0, 1, -1, -1000000, 1709287200000000, 1709287260500000, -62135596800000000, 253402300799999999"
+    times = spark.sql(f"SELECT timestamp_micros(col) FROM explode(array({micros}))")
+    lengths = spark.sql(f"SELECT explode(array(NULL, 0, 60, -5, {2**63 - 1}))")
+    rows = times.crossJoin(times).crossJoin(lengths).toDF("first", "last", "seconds")
+    moved = span_packing("first", "last", length).carry(rows, lambda packed: packed.distinct())
+    assert moved.dtypes == rows.dtypes
+    assert_same_rows(rows_of(moved), rows_of(rows))
+
+
+def load_sessions(spark, folder, *deliveries: list[dict]) -> CustomerSessions:
+    ledger, sessions = DetailLedger(spark, folder / "ledger"), CustomerSessions(spark, folder / "sessions")
+    for rows in deliveries:
+        ledger.load(raw_frame(spark, rows))
+    sessions.catch_up(ledger)
+    return sessions
+
+
+@pytest.mark.usefixtures("as_on_a_cluster")
+def test_sessions_are_moved_once_to_their_customer_and_once_to_their_day(spark, tmp_path, monkeypatch, written_plans):
+    monkeypatch.setattr(summaries, "PIECES_PER_TASK", 1)
+    count = spark.sparkContext.defaultParallelism + 5
+    sessions = load_sessions(spark, tmp_path, calls([0]), calls(range(1, count)))
+    assert len(re.findall(r"^\(\d+\) Exchange", written_plans[-1], re.MULTILINE)) == 2
+    assert int(re.search(r"hashpartitioning\(customer_id#\d+, (\d+)\)", written_plans[-1])[1]) >= count
+    assert rows_of(sessions.read().select("total_calls")) == [(count,)]
+
+
+@pytest.mark.parametrize("busy_calls", [0, 2, 1_000])
+def test_sessions_are_the_same_whichever_customers_are_busy(spark, tmp_path, monkeypatch, busy_calls):
+    def at(minute: int) -> datetime:
+        return datetime(2024, 3, 1) + timedelta(minutes=minute)
+
+    def made_by(customer: str, *minutes: int, **fields) -> list[dict]:
+        starts = enumerate(at(minute).isoformat() for minute in minutes)
+        return [call(call_id=f"K{n}", customer_id=customer, call_start=start, **fields) for n, start in starts]
+
+    monkeypatch.setattr(intervals, "BUSY_GROUP_CALLS", busy_calls)
+    hours = range(0, 600, 60)
+    first = made_by("A", 0, 0, 60, 200) + made_by("B", 5) + made_by("C", *hours)
+    second = made_by("A", 30, 30, 31) + made_by("B", 5, origin_country=None)
+    expected = [("A", at(0), at(60), 6, 6), ("A", at(200), at(200), 1, 1), ("B", at(5), at(5), 2, 1)]
+    untouched = [("C", at(minute), at(minute), 1, 1) for minute in hours]
+    assert_same_rows(rows_of(load_sessions(spark, tmp_path, first, second).read()), expected + untouched)
