@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from callsieve.functions.times import utc_date
+from callsieve.functions.transit import Packing, span_packing
 from callsieve.operators.joins import FILTER_WORDS, KeyFilter, join_on
 from callsieve.sinks.commits import COMPRESSION, INSERT, NO_DAY, UPSERT, AppendTable, Day, KeyedTable
 from callsieve.workspace import materialize
@@ -17,9 +18,14 @@ MAX_BROADCAST_KEYS = 32 * FILTER_WORDS
 _MIN_ROWS_PER_KEY = 2
 
 
+def record_packing() -> Packing:
+    """Most calls end when their duration is over, so the end need not travel in full."""
+    return span_packing("call_start", "call_end", "duration_seconds")
+
+
 def delivery_day() -> Day:
     """The ingestion date is part of a record's hash, so all its copies are of one such day."""
-    return Day("ingestion_date", F.col("ingestion_date"))
+    return Day("ingestion_date", F.col("ingestion_date"), record_packing())
 
 
 def call_day() -> Day:

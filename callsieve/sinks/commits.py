@@ -34,6 +34,9 @@ Derived = dict[str, Column] | None
 # Hashes in hex are most of a stored record. Zstandard halves them, and Snappy cannot shorten them.
 COMPRESSION = "zstd"
 
+# For files that only this library reads. Parquet's second version stores numbers and ids as differences.
+COMPACT_PARQUET = {"compression": COMPRESSION, "parquet.writer.version": "v2"}
+
 
 class Day(NamedTuple):
     """The name of a table's date partitions, how a row's date is found, and in what form rows travel there."""
@@ -83,7 +86,7 @@ class AppendTable:
         self._own_writes.add(write)
         folders = ({self.day.name: self.day.value} if self.day else {}) | {"write": F.lit(write)}
         stored = rows.select(*self._stored_schema.names).withColumns(folders)
-        stored.write.partitionBy(*folders).parquet(self.folder, mode="append", compression=COMPRESSION)
+        stored.write.options(**COMPACT_PARQUET).partitionBy(*folders).parquet(self.folder, mode="append")
         return write
 
     def publish(self, entry: Entry) -> Entry:

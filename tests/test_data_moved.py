@@ -11,7 +11,7 @@ from callsieve import workspace
 from callsieve.functions.transit import span_packing
 from callsieve.models import anomalies
 from callsieve.operators import duplicates, intervals, joins
-from callsieve.operators.cleaning import clean
+from callsieve.operators.cleaning import clean, derived_columns, valid_records
 from callsieve.plans import call_versions, outputs, summaries
 from callsieve.plans.batch import run_on_rows
 from callsieve.plans.lookup import narrow_for_join
@@ -42,6 +42,17 @@ def stored_bytes(files, *columns: str) -> int:
     return sum(chunk.total_compressed_size for chunk in chunks if chunk.path_in_schema in columns)
 
 
+def shuffled_types(frame) -> set[str]:
+    """The types of all columns that the frame's shuffles carry."""
+    types, nodes = set(), [frame._jdf.queryExecution().executedPlan().initialPlan()]
+    for node in nodes:
+        nodes.extend(node.children().apply(n) for n in range(node.children().size()))
+        if node.nodeName() == "Exchange":
+            types.update(field.dataType().typeName() for field in node.schema().fields())
+    assert types
+    return types
+
+
 @pytest.fixture
 def written_plans(monkeypatch) -> list[str]:
     """The plans of all Parquet writes so far."""
@@ -273,3 +284,15 @@ def test_sessions_are_the_same_whichever_customers_are_busy(spark, tmp_path, mon
     expected = [("A", at(0), at(60), 6, 6), ("A", at(200), at(200), 1, 1), ("B", at(5), at(5), 2, 1)]
     untouched = [("C", at(minute), at(minute), 1, 1) for minute in hours]
     assert_same_rows(rows_of(load_sessions(spark, tmp_path, first, second).read()), expected + untouched)
+
+
+def test_records_travel_to_their_day_packed_and_their_ids_are_stored_as_differences(spark, tmp_path, monkeypatch):
+    ledger, staged = DetailLedger(spark, tmp_path), []
+    monkeypatch.setattr(ledger, "stage", lambda rows: staged.append(rows) or DetailLedger.stage(ledger, rows))
+    odd = calls([500], call_start=None) + calls([501], call_end="?") + calls([502], duration_seconds=str(2**63 - 1))
+    raw = raw_frame(spark, calls(range(500)) + odd)
+    ledger.commit(valid_records(raw), derived=derived_columns())
+    assert "timestamp" not in shuffled_types(*staged)
+    ids = pq.read_metadata(next(tmp_path.rglob("*.parquet"))).row_group(0).column(ledger.schema.names.index("call_id"))
+    assert "DELTA_BYTE_ARRAY" in ids.encodings
+    assert_same_rows(rows_of(ledger.read()), rows_of(clean(raw)))
