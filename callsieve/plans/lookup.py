@@ -6,9 +6,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from callsieve.functions.times import utc_date
-from callsieve.functions.transit import Packing, span_packing
+from callsieve.functions.transit import UNPACKED, Packing, span_packing
 from callsieve.operators.joins import FILTER_WORDS, KeyFilter, join_on
-from callsieve.sinks.commits import COMPRESSION, INSERT, NO_DAY, UPSERT, AppendTable, Day, KeyedTable
+from callsieve.sinks.commits import COMPACT_PARQUET, INSERT, NO_DAY, UPSERT, AppendTable, Day, KeyedTable
 from callsieve.workspace import materialize
 
 # The filter of a larger delivery would pass most stored rows, and is not worth its broadcast.
@@ -62,10 +62,10 @@ def narrow_for_join(
 
 
 def _with_stored(
-    incoming: DataFrame, table: AppendTable, keys: Sequence[Column | str]
+    incoming: DataFrame, table: AppendTable, keys: Sequence[Column | str], packing: Packing = UNPACKED
 ) -> tuple[DataFrame, DataFrame, DataFrame]:
     """The incoming rows, the stored rows of their days, and those among these that may match."""
-    incoming = materialize(incoming, compression=COMPRESSION)
+    incoming = packing.carry(incoming, lambda packed: materialize(packed, **COMPACT_PARQUET))
     if table.is_new():
         nothing = table.read()
         return incoming, nothing, nothing
@@ -77,14 +77,15 @@ def _with_stored(
 
 
 def sort_out(
-    incoming: DataFrame, table: AppendTable, keys: Sequence[Column | str]
+    incoming: DataFrame, table: AppendTable, keys: Sequence[Column | str], packing: Packing = UNPACKED
 ) -> tuple[DataFrame, DataFrame, DataFrame]:
     """The incoming rows whose key is certainly new and comes once, the other incoming rows, and their stored rivals.
 
     Only the last two have to be shuffled and compared by key. Among them are some rows without a
-    rival too. As for ``narrow_for_join``, the ``keys`` must fix a row's day.
+    rival too. As for ``narrow_for_join``, the ``keys`` must fix a row's day. The incoming rows wait
+    in the scratch space in the form of ``packing``.
     """
-    incoming, stored, matching = _with_stored(incoming, table, keys)
+    incoming, stored, matching = _with_stored(incoming, table, keys, packing)
     repeated = KeyFilter.of_repeats([incoming, matching], keys)
     return repeated.others(incoming), repeated.candidates(incoming), repeated.candidates(stored)
 

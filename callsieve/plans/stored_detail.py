@@ -18,7 +18,7 @@ from callsieve.operators.cleaning import (
 )
 from callsieve.operators.joins import KeyFilter, join_per_file
 from callsieve.operators.redelivery import delivered_files
-from callsieve.plans.lookup import day_name, delivery_day, rows_per_day, sort_out
+from callsieve.plans.lookup import day_name, delivery_day, record_packing, rows_per_day, sort_out
 from callsieve.schema import DETAIL_SCHEMA, RAW_SCHEMA
 from callsieve.sinks.commits import COMPRESSION, DELETE, INSERT, UPSERT, AppendTable, Days, KeyedTable
 from callsieve.sources.files import Location, child, exists
@@ -38,7 +38,8 @@ def _compared(raw: DataFrame, table: "AppendTable | DatedDetail") -> DataFrame:
     The stored copy competes for the smallest ``source_file``. Some stored records that did not come
     again are in the result too, as their own stored copy.
     """
-    lone, contested, stored = sort_out(valid_records(raw).select(*RAW_SCHEMA.names), table, _record_keys())
+    records = valid_records(raw).select(*RAW_SCHEMA.names)
+    lone, contested, stored = sort_out(records, table, _record_keys(), record_packing())
     known = stored.select(*RAW_SCHEMA.names, F.struct("source_file").alias("stored"))
     merged = deduplicate(contested.unionByName(known, allowMissingColumns=True), F.min("stored").alias("stored"))
     return merged.unionByName(lone, allowMissingColumns=True)

@@ -12,7 +12,7 @@ from callsieve.functions.transit import span_packing
 from callsieve.models import anomalies
 from callsieve.operators import duplicates, intervals, joins
 from callsieve.operators.cleaning import clean, derived_columns, valid_records
-from callsieve.plans import call_versions, outputs, summaries
+from callsieve.plans import call_versions, lookup, outputs, summaries
 from callsieve.plans.batch import run_on_rows
 from callsieve.plans.lookup import narrow_for_join
 from callsieve.plans.maintenance import compact
@@ -296,3 +296,23 @@ def test_records_travel_to_their_day_packed_and_their_ids_are_stored_as_differen
     ids = pq.read_metadata(next(tmp_path.rglob("*.parquet"))).row_group(0).column(ledger.schema.names.index("call_id"))
     assert "DELTA_BYTE_ARRAY" in ids.encodings
     assert_same_rows(rows_of(ledger.read()), rows_of(clean(raw)))
+
+
+def test_the_times_of_a_waiting_delivery_take_few_bytes(spark, tmp_path, monkeypatch):
+    files = []
+
+    def noted(frame, **options):
+        stored = workspace.materialize(frame, **options)
+        files.extend(stored.inputFiles())
+        return stored
+
+    def time(second: int) -> str:
+        return (datetime(2024, 3, 1) + timedelta(seconds=second)).isoformat()
+
+    monkeypatch.setattr(lookup, "materialize", noted)
+    starts = [20 * n + n * n % 17 for n in range(3_000)]
+    ledger, totals = DetailLedger(spark, tmp_path / "ledger"), CustomerTotals(spark, tmp_path / "totals")
+    ledger.load(raw_frame(spark, [call(call_start=time(n), call_end=time(n + 60)) for n in starts]).coalesce(1))
+    assert stored_bytes(files, "call_start", "call_end") < 3_000 * 2
+    totals.catch_up(ledger)
+    assert rows_of(totals.read()) == [("A1", 3_000, 3_000.0, 1_500.0)]
