@@ -25,6 +25,9 @@ FILTER_WORDS = 2_000_000
 _KEYS_PER_WORD = 8
 _SPARE_WORDS = 10_000
 
+# 18 bits of a fingerprint choose its places in a word and the rest the word. More would only swell the shuffles.
+_FINGERPRINT_BITS = 40
+
 
 def join_on(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner", also: Sequence[Column] = ()
@@ -133,7 +136,7 @@ class KeyFilter:
 
 
 def _fingerprint(keys: Sequence[Column | str]) -> Column:
-    return F.xxhash64(*keys).alias("_fingerprint")
+    return F.shiftrightunsigned(F.xxhash64(*keys), 64 - _FINGERPRINT_BITS).alias("_fingerprint")
 
 
 @built_once

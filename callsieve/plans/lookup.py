@@ -57,23 +57,21 @@ def narrow_for_join(
     scanned, by a filter of bounded size that also passes some without a match. The incoming rows
     come from the scratch space, so that they are cleaned only once.
     """
-    incoming, _, matching = _with_stored(incoming, table, keys)
-    return incoming, matching
+    incoming, stored, count = _with_stored(incoming, table)
+    if table.is_new() or count > MAX_BROADCAST_KEYS:
+        return incoming, stored
+    return incoming, KeyFilter.of(incoming, keys).candidates(stored)
 
 
 def _with_stored(
-    incoming: DataFrame, table: AppendTable, keys: Sequence[Column | str], packing: Packing = UNPACKED
-) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """The incoming rows, the stored rows of their days, and those among these that may match."""
+    incoming: DataFrame, table: AppendTable, packing: Packing = UNPACKED
+) -> tuple[DataFrame, DataFrame, int]:
+    """The incoming rows, the stored rows of their days, and how many rows are to be looked up there."""
     incoming = packing.carry(incoming, lambda packed: materialize(packed, **COMPACT_PARQUET))
     if table.is_new():
-        nothing = table.read()
-        return incoming, nothing, nothing
+        return incoming, table.read(), 0
     days = rows_per_day(incoming, table.day) if table.day else {NO_DAY: incoming.count()}
-    stored = table.read(days)
-    if sum(days.values()) > MAX_BROADCAST_KEYS:
-        return incoming, stored, stored
-    return incoming, stored, KeyFilter.of(incoming, keys).candidates(stored)
+    return incoming, table.read(days), sum(days.values())
 
 
 def sort_out(
@@ -85,7 +83,8 @@ def sort_out(
     rival too. As for ``narrow_for_join``, the ``keys`` must fix a row's day. The incoming rows wait
     in the scratch space in the form of ``packing``.
     """
-    incoming, stored, matching = _with_stored(incoming, table, keys, packing)
+    incoming, stored, count = _with_stored(incoming, table, packing)
+    matching = KeyFilter.of(incoming, keys).candidates(stored) if worth_filtering(count, stored.count()) else stored
     repeated = KeyFilter.of_repeats([incoming, matching], keys)
     return repeated.others(incoming), repeated.candidates(incoming), repeated.candidates(stored)
 

@@ -316,3 +316,22 @@ def test_the_times_of_a_waiting_delivery_take_few_bytes(spark, tmp_path, monkeyp
     assert stored_bytes(files, "call_start", "call_end") < 3_000 * 2
     totals.catch_up(ledger)
     assert rows_of(totals.read()) == [("A1", 3_000, 3_000.0, 1_500.0)]
+
+
+def test_a_load_builds_a_filter_of_its_keys_only_against_a_much_larger_history(spark, tmp_path, monkeypatch):
+    filtered, build = [], joins.KeyFilter.of
+    monkeypatch.setattr(joins.KeyFilter, "of", lambda rows, keys: filtered.append(rows.count()) or build(rows, keys))
+    ledger, hours = DetailLedger(spark, tmp_path / "ledger"), HourlyTraffic(spark, tmp_path / "hours")
+    for numbers in (range(100), range(50, 150), range(145, 155)):
+        ledger.load(raw_frame(spark, calls(numbers)))
+    assert filtered == [10]
+    hours.catch_up(ledger)
+    assert rows_of(hours.read().drop("hour_start")) == [("VOICE", 155, 155.0, 77.5)]
+
+
+def test_records_that_share_a_fingerprint_stay_apart(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(joins, "_FINGERPRINT_BITS", 6)
+    ledger = DetailLedger(spark, tmp_path)
+    for numbers in (range(60), range(40, 100)):
+        ledger.load(raw_frame(spark, calls(numbers)))
+    assert_same_rows(rows_of(ledger.read()), rows_of(clean(raw_frame(spark, calls(range(100))))))
