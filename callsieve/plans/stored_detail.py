@@ -41,7 +41,9 @@ def _compared(raw: DataFrame, table: "AppendTable | DatedDetail") -> DataFrame:
     records = valid_records(raw).select(*RAW_SCHEMA.names)
     lone, contested, stored = sort_out(records, table, _record_keys(), record_packing())
     known = stored.select(*RAW_SCHEMA.names, F.struct("source_file").alias("stored"))
-    merged = deduplicate(contested.unionByName(known, allowMissingColumns=True), F.min("stored").alias("stored"))
+    copies = contested.unionByName(known, allowMissingColumns=True)
+    # Packing loses nothing, so packed records are equal exactly when the records are.
+    merged = record_packing().carry(copies, lambda packed: deduplicate(packed, F.min("stored").alias("stored")))
     return merged.unionByName(lone, allowMissingColumns=True)
 
 

@@ -335,3 +335,14 @@ def test_records_that_share_a_fingerprint_stay_apart(spark, tmp_path, monkeypatc
     for numbers in (range(60), range(40, 100)):
         ledger.load(raw_frame(spark, calls(numbers)))
     assert_same_rows(rows_of(ledger.read()), rows_of(clean(raw_frame(spark, calls(range(100))))))
+
+
+def test_resent_records_are_compared_packed_and_differ_by_any_time(spark, tmp_path, monkeypatch):
+    ledger, staged = DetailLedger(spark, tmp_path), []
+    monkeypatch.setattr(ledger, "stage", lambda rows: staged.append(rows) or DetailLedger.stage(ledger, rows))
+    times = (None, "1970-01-01T00:00:00", "1970-01-01T00:01:00", "2024-03-01T10:00:00")
+    rows = [call(call_start=a, call_end=b, duration_seconds=n) for a in times for b in times for n in (None, "0", "60")]
+    for delivery in (rows[:30], rows + rows):
+        ledger.load(raw_frame(spark, delivery))
+    assert "timestamp" not in shuffled_types(staged[-1])
+    assert_same_rows(rows_of(ledger.read()), rows_of(clean(raw_frame(spark, rows))))
